@@ -1,0 +1,61 @@
+"""Intermediate tables in the cluster's shared folder, where they survive lost executors."""
+
+from __future__ import annotations
+
+import atexit
+import contextlib
+import tempfile
+import threading
+import uuid
+
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
+
+from lyricmill.sources.locations import OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_run_folders: dict[str, str] = {}
+_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return f"file:{tempfile.gettempdir()}"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path inside this run's own subfolder of the shared folder.
+
+    The subfolder is removed when the process ends.
+    """
+    shared = shared_folder(spark)
+    with _lock:
+        if shared not in _run_folders:
+            path = f"{shared.rstrip('/')}/lyricmill-{uuid.uuid4().hex}"
+            atexit.register(_remove_if_reachable, OwnFolder(spark, path))
+            _run_folders[shared] = path
+    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once and return them without their lineage.
+
+    A Parquet table, unlike a cache or an RDD checkpoint, lets later steps read single columns
+    and tells the optimizer its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_if_reachable(folder: OwnFolder) -> None:
+    with contextlib.suppress(Py4JError, OSError):
+        folder.remove()
