@@ -24,6 +24,24 @@ from lyricmill.sources.outputs import Output
 from lyricmill.sources.scratch import materialize
 from lyricmill.sources.tables import read_table, read_texts, spread_if_small
 
+__all__ = [
+    "multinomial_nb_fit",
+    "bernoulli_nb_fit",
+    "huber_linear_fit",
+    "multinomial_nb_predict",
+    "bernoulli_nb_predict",
+    "huber_linear_predict",
+    "top_terms_per_group",
+    "predict_subgenre",
+    "genre_error_breakdown",
+    "holdout_confusion_matrix",
+    "tune_bernoulli_alpha",
+    "tune_multinomial_grid",
+    "tune_huber_penalty",
+    "classify_catalog_songs",
+    "ensemble_label_corpus",
+]
+
 ENSEMBLE: Mapping[str, Estimator] = {
     "linear": ModifiedHuber(),
     "multinomial": Multinomial(),

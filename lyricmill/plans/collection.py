@@ -20,6 +20,23 @@ from lyricmill.sources.stored_tables import CORPUS_KEY, corpus_table
 from lyricmill.sources.tables import read_table
 from lyricmill.sources.text_files import can_be_file, read_song_tree, write_song_tree
 
+__all__ = [
+    "screen_catalog_titles",
+    "top_songs_per_artist",
+    "match_catalog",
+    "unmatched_artists",
+    "suggest_artist_matches",
+    "build_corpus",
+    "overwritten_songs",
+    "collection_funnel",
+    "flatten_lookup_songs",
+    "save_lookup_songs",
+    "pending_lookups",
+    "refresh_corpus",
+    "export_corpus_tree",
+    "import_corpus_tree",
+]
+
 
 def screen_catalog_titles(
     spark: SparkSession,

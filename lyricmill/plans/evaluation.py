@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lyricmill.operators import evaluation
 from lyricmill.sources.tables import read_table
 
+__all__ = ["hard_vote", "confusion_matrix", "classification_report", "ensemble_gain"]
+
 _RUN_AND_MODEL = ["run_id", "model"]
 
 

@@ -15,6 +15,18 @@ from lyricmill.sources.feature_csv import write_csv
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.tables import read_table
 
+__all__ = [
+    "clean_feature_table",
+    "training_funnel",
+    "balance_genres",
+    "shuffle_songs",
+    "exact_train_split",
+    "random_train_split",
+    "attach_flags_by_position",
+    "stratified_folds",
+    "balanced_class_weights",
+]
+
 
 def clean_feature_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None

@@ -25,6 +25,8 @@ from lyricmill.sources.scratch import materialize
 from lyricmill.sources.stored_tables import corpus_table
 from lyricmill.sources.tables import read_table, spread_if_small
 
+__all__ = ["train_and_evaluate", "rosters_to_reports"]
+
 MODELS = [*ENSEMBLE, "vote"]
 
 PREDICTIONS_SCHEMA = "row_id bigint, genre string, group_no int, is_training int, " + ", ".join(

@@ -23,6 +23,18 @@ from lyricmill.sources.tables import (
     read_texts,
 )
 
+__all__ = [
+    "genre_song_counts",
+    "accepted_song_totals",
+    "build_feature_table",
+    "refresh_song_features",
+    "export_feature_csv",
+    "load_feature_csv",
+    "validate_feature_table",
+    "genre_lyric_profile",
+    "approx_length_quantiles",
+]
+
 # A genre may keep this many songs more than the smallest genre has files.
 CAP_SLACK = 1
 

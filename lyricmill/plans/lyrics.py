@@ -11,6 +11,18 @@ from lyricmill.operators.lexicons import WordTable, lemma_table, polarity_table
 from lyricmill.session import run_together
 from lyricmill.sources.tables import read_table, read_texts
 
+__all__ = [
+    "valid_lyric_lines",
+    "song_structure",
+    "tokenize_lyrics",
+    "lemmatize_tokens",
+    "clean_lyrics",
+    "lexicon_coverage",
+    "line_polarity",
+    "song_sentiment",
+    "artist_sentiment",
+]
+
 _KEY = ["doc_id"]
 
 

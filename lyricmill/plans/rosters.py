@@ -15,6 +15,17 @@ from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import KeyedTable
 from lyricmill.sources.tables import read_table
 
+__all__ = [
+    "clean_pasted_lists",
+    "pasted_list_summary",
+    "read_rosters",
+    "curate_rosters",
+    "export_rosters",
+    "roster_duplicate_report",
+    "merge_pasted_names",
+    "cross_genre_artists",
+]
+
 
 def clean_pasted_lists(
     spark: SparkSession, input_dir: str, output_dir: str | None = None

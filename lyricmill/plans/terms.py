@@ -12,6 +12,15 @@ from lyricmill.operators.ranking import with_position
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.tables import read_texts
 
+__all__ = [
+    "ngram_term_counts",
+    "approx_vocabulary_size",
+    "approx_common_terms",
+    "fit_vocabulary",
+    "term_weights",
+    "term_presence",
+]
+
 
 def ngram_term_counts(spark: SparkSession, input_dir: str, max_words: int = 2) -> DataFrame:
     """Count the words and the pairs of consecutive words in every song."""

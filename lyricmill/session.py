@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lyricmill.sources.locations import Location
+
 
 def write_genre_table(rows: DataFrame, path: str) -> None:
     """Write Parquet with one folder per genre."""
@@ -28,7 +30,11 @@ def write_genre_lines(rows: DataFrame, column: str, path: str) -> None:
 
 def read_genre_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     """Read what `write_genre_lines` wrote as (genre, `column`), labelling lines by their path."""
-    lines = spark.read.schema("value string, genre string").text(path, lineSep="\n")
+    schema = "value string, genre string"
+    if any(name.startswith("genre=") for name in Location(spark, path).names()):
+        lines = spark.read.schema(schema).text(path, lineSep="\n")
+    else:
+        lines = spark.createDataFrame([], schema)
     return _restore_genre(lines).select("genre", F.col("value").alias(column))
 
 

@@ -12,6 +12,8 @@ from lyricmill.sources.stored_tables import AppendTable, KeyedTable, corpus_tabl
 from lyricmill.sources.tables import stream_table
 from lyricmill.streaming.runs import catch_up, stateful_sink
 
+__all__ = ["stream_roster_names", "stream_top_songs", "stream_corpus_upsert"]
+
 _SONG_STATE = (
     "song_id bigint, fetched_at timestamp, artist_key string, verdict string, popularity bigint,"
     " previous_key string"

@@ -15,6 +15,8 @@ from lyricmill.sources.stored_tables import CountTable, KeyedTable
 from lyricmill.sources.tables import stream_table
 from lyricmill.streaming.runs import catch_up, stateful_sink
 
+__all__ = ["stream_bayes_counts", "stream_daily_accuracy"]
+
 _SECONDS_PER_DAY = 86_400
 _TERM_COUNTS = "group_no int, term string, doc_count bigint"
 _DAILY_ACCURACY = (

@@ -15,6 +15,8 @@ from lyricmill.sources.stored_tables import AppendTable
 from lyricmill.sources.tables import feature_schema, read_table, stream_table
 from lyricmill.streaming.runs import catch_up
 
+__all__ = ["stream_song_features", "stream_genre_predictions"]
+
 _KEY = ["doc_id"]
 
 
