@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lyricmill.functions.arrays import let
+from lyricmill.functions.strings import is_ascii
 
 # A word is a maximal run of two or more letters, numbers or underscores.
 WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
+# The same for lower-case ASCII text. Java matches a class of listed characters twice as fast.
+_ASCII_WORD_PATTERN = f"[{string.ascii_lowercase}{string.digits}_]" * 2 + "+"
+
 
 def words(text: Column) -> Column:
     """The lower-case words of a text in order. Null text has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD_PATTERN), 0)
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    quick, general = (
+        F.regexp_extract_all(lowered, F.lit(pattern), 0)
+        for pattern in (_ASCII_WORD_PATTERN, WORD_PATTERN)
+    )
+    return F.when(is_ascii(text), quick).otherwise(general)
 
 
 def ngrams(tokens: Column, length: int) -> Column:

@@ -17,9 +17,8 @@ from pyspark.sql.types import StructType
 
 from lyricmill.functions.arrays import array_literal
 from lyricmill.functions.choices import best_place, majority
-from lyricmill.functions.terms import term_counts
 from lyricmill.models.term_table import Band, TermTable
-from lyricmill.models.vocabulary import TEXT, TrainingSet, Vocabulary, sql_array
+from lyricmill.models.vocabulary import TEXT, TrainingSet, Vocabulary, counted_terms, sql_array
 from lyricmill.session import run_together
 from lyricmill.sources.locations import Location
 from lyricmill.sources.outputs import Output
@@ -135,7 +134,7 @@ class Classifiers:
         The other columns are carried along, and together must identify a document.
         """
         carried = [name for name in documents.columns if name != TEXT]
-        counts = F.inline_outer(term_counts(F.col(TEXT), self.max_words))
+        counts = F.inline_outer(counted_terms(self.max_words))
         width = len(self.classes)
         matched = self.weights.match(
             documents, carried, lambda rows: rows.select(*carried, counts), width * len(self.scorers)

@@ -3,14 +3,15 @@
 The vocabulary may be far too large for one machine, so its weights are learned in two parts.
 
 *Frequent* terms, a bounded number, are learned by L-BFGS. A pass broadcasts their weights and
-sums the gradient over the cached rows. It shuffles no rows and serves all classes and penalties.
+sums the gradient over the cached rows. It shuffles no rows and serves all problems at once.
 
 *Rare* terms stay in tables. During the passes, each row accounts in closed form for what its own
 rare terms will do for it (see `huber_loss`). Their weights are then one aggregation by term.
 That is exact for terms found in a single text. Where texts share rare terms, a join measures
-what was missed, and another sweep starts from there if that is too much. Later sweeps weigh a
-term by its number of texts, which makes each of them a safe ascent step on the dual problem
-(Richtarik and Takac, 2016).
+what was missed, and another sweep starts from there if that is too much. Later sweeps damp a
+row's pull by half the number of other texts on each of its terms, which makes them safe steps of
+parallel coordinate ascent on the dual problem (Richtarik and Takac, 2016). The coupling weakens
+as the training set grows, so a large one needs a single sweep.
 
 Training ends when the duality gap shows that every objective is close to its minimum.
 """
@@ -20,7 +21,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
@@ -45,8 +46,8 @@ DEFAULT_PENALTY = 0.0001
 
 # A gap this small ends training even if the objective itself is close to zero.
 _NEGLIGIBLE_GAP = 5e-5
-# The loss's second derivative is 2 or 0. This is its usual mean near the optimum.
-_TYPICAL_CURVATURE = 0.5
+# A guess at the loss's mean second derivative near the optimum. It affects only the speed.
+_TYPICAL_CURVATURE = 0.1
 # Less work than this, in matrix entries times problems, is not worth a task of its own.
 _WORK_PER_TASK = 2_000_000
 
@@ -75,29 +76,42 @@ class ModifiedHuber:
         self, table: DataFrame, name: str, training: TrainingSet, vocabulary: Vocabulary
     ) -> tuple[DataFrame, Scorer]:
         """Add the column `name`, with a weight per class, to the rows of term statistics."""
-        table, scorers = self.add_penalty_path(table, {name: self.alpha}, training, vocabulary)
-        return table, scorers[name]
+        problems = self.problems(training.class_sizes, self.alpha)
+        if not problems:
+            return table.withColumn(name, F.expr(sql_array([]))), Scorer([])
+        weights, biases = self.solve(problems, training, vocabulary)
+        return table.join(weights.toDF("term", name).hint("merge"), "term", "left"), Scorer(biases)
+
+    def problems(
+        self, class_sizes: Sequence[int], alpha: float, held_out: int | None = None
+    ) -> list[Problem]:
+        """Each class against the rest, for classes of these sizes outside the fold `held_out`."""
+        if alpha <= 0:
+            raise ValueError("alpha must be positive")
+        examples = max(sum(class_sizes), 1)
+        classes = sum(size > 0 for size in class_sizes)
+
+        def weight(size: int) -> float:
+            return examples / (classes * size) if self.balanced and size else 1.0
 
-    def add_penalty_path(
+        return [
+            Problem(class_no, size, weight(size), examples, alpha, held_out)
+            for class_no, size in enumerate(class_sizes)
+        ]
+
+    def solve(
         self,
-        table: DataFrame,
-        alphas: dict[str, float],
+        problems: Sequence[Problem],
         training: TrainingSet,
         vocabulary: Vocabulary,
-    ) -> tuple[DataFrame, dict[str, Scorer]]:
-        """Like `add_weights` for several named penalties, which share their passes."""
-        if min(alphas.values()) <= 0:
-            raise ValueError("alpha must be positive")
-        width = len(training.classes)
-        if not width:
-            nothing = dict.fromkeys(alphas, F.expr(sql_array([])))
-            return table.withColumns(nothing), dict.fromkeys(alphas, Scorer([]))
-        weights, biases = _Trainer(self, list(alphas.values()), training, vocabulary).train()
-        starts = {name: place * width for place, name in enumerate(alphas)}
-        columns = {name: F.slice("weights", start + 1, width) for name, start in starts.items()}
-        scorers = {name: Scorer(biases[start : start + width]) for name, start in starts.items()}
-        joined = table.join(weights.select("term", "weights").hint("merge"), "term", "left")
-        return joined.withColumns(columns).drop("weights"), scorers
+        list_singletons: bool = True,
+    ) -> tuple[DataFrame, list[float]]:
+        """Solve problems together: rows of (term, weights) and the biases, one per problem.
+
+        All terms are trained. Those of a single text are returned only with `list_singletons`.
+        """
+        weights, biases = _Trainer(self, problems, training, vocabulary).train(list_singletons)
+        return weights.select("term", "weights"), biases
 
 
 class _Trainer:
@@ -106,25 +120,26 @@ class _Trainer:
     def __init__(
         self,
         options: ModifiedHuber,
-        alphas: Sequence[float],
+        problems: Sequence[Problem],
         training: TrainingSet,
         vocabulary: Vocabulary,
     ):
         self.options = options
         self.training = training
         self.spark = training.rows.sparkSession
-        self.problems = _one_versus_rest(training, alphas, options.balanced)
+        self.problems = [replace(problem, number=n) for n, problem in enumerate(problems)]
         self.passes = 0
         self.partitions = task_slots(self.spark)
 
         most_terms = options.broadcast_weights // len(self.problems)
         cutoff = vocabulary.table.frequent_from(len(self.problems), most_terms)
         self.rare_terms_are_shared = cutoff > 2
-        frequent = vocabulary.members.filter(F.col("doc_count") >= max(cutoff, 2))
+        members = vocabulary.statistics.filter(~F.col("term").isin(training.common_terms))
+        frequent = members.filter(F.col("doc_count") >= max(cutoff, 2))
         self.frequent = frequent.select("term", "mass", "square_mass").toArrow().sort_by("term")
         self.points = [self._starting_point(problem) for problem in self.problems]
 
-    def train(self) -> tuple[DataFrame, list[float]]:
+    def train(self, list_singletons: bool) -> tuple[DataFrame, list[float]]:
         """Return rows of (term, weights) and the biases, both in the order of the problems."""
         encoded = rows = self._encode().persist()
         try:
@@ -135,13 +150,13 @@ class _Trainer:
                 gaps = self._descend(rows)
                 pulled = self._with_pulls(rows)
                 if not self.rare_terms_are_shared:
-                    return self._weights(pulled), self._biases()
+                    return self._weights(pulled, list_singletons), self._biases()
                 pulled = materialize(pulled, "pulls")
-                weights = self._weights(pulled)
+                weights = self._weights(pulled, list_singletons)
                 coupling = materialize(self._coupling(pulled, weights), "coupling")
                 if rows is not encoded:
                     rows.unpersist()
-                rows = encoded.drop("stiffness", "offsets").join(coupling, "id").persist()
+                rows = encoded.drop("stiffness").join(coupling, "id").persist()
                 if self._is_settled(rows, gaps) or not self._has_passes_left():
                     return weights, self._biases()
         finally:
@@ -167,17 +182,18 @@ class _Trainer:
         split = vectors.withColumn("entries", entries).select(
             F.struct(*self.training.key).alias("id"),
             "class_no",
+            "fold" if "fold" in vectors.columns else F.lit(0).alias("fold"),
             F.filter("entries", lambda entry: entry["slot"].isNotNull()).alias("frequent"),
             F.filter("entries", lambda entry: entry["slot"].isNull()).alias("rare"),
         )
         return split.select(
             "id",
             "class_no",
+            "fold",
             F.col("frequent.slot").alias("slots"),
             F.col("frequent.value").alias("values"),
             "rare",
-            array_sum(F.transform("rare.value", lambda value: value * value)).alias("stiffness"),
-            F.array_repeat(F.lit(0.0), len(self.problems)).alias("offsets"),
+            _own_stiffness().alias("stiffness"),
         )
 
     def _descend(self, rows: DataFrame) -> list[float]:
@@ -245,11 +261,13 @@ class _Trainer:
         schema = rows.select("id", "rare", F.lit(None).cast("array<double>").alias("pulls")).schema
         return rows.mapInArrow(add_pulls, schema)
 
-    def _weights(self, pulled: DataFrame) -> DataFrame:
-        """Store (term, weights, texts) for the whole vocabulary; `texts` for rare terms only."""
+    def _weights(self, pulled: DataFrame, list_singletons: bool) -> DataFrame:
+        """Store rows of (term, weights, texts), with `texts` counted for rare terms only."""
         sums = self._per_problem("sum(value * pulls[{}])").alias("weights")
         postings = pulled.select("pulls", F.inline("rare"))
         rare = postings.groupBy("term").agg(sums, F.count("*").alias("texts"))
+        if not list_singletons:
+            rare = rare.filter(F.col("texts") > 1)
         matrix = np.column_stack(self.points)[:-1]
         frequent = self.spark.createDataFrame(
             pa.table({"term": self.frequent["term"], "weights": as_lists(matrix)})
@@ -261,18 +279,20 @@ class _Trainer:
 
         They are chosen so that `offset + stiffness * pull` is the row's true score on rare terms.
         """
-        postings = pulled.select("id", F.inline("rare")).join(weights.hint("merge"), "term")
+        shared = weights.filter(F.col("texts") > 1).hint("merge")
+        postings = pulled.select("id", F.inline("rare")).join(shared, "term")
         per_row = postings.groupBy("id").agg(
-            F.expr("sum(texts * value * value)").alias("stiffness"),
+            F.expr("sum((texts - 1) / 2 * value * value)").alias("from_others"),
+            F.expr("sum((texts + 1) / 2 * value * value)").alias("on_shared"),
             self._per_problem("sum(value * weights[{}])").alias("scores"),
         )
-        joined = pulled.join(per_row, "id", "left").fillna(0.0, ["stiffness"])
         offsets = F.transform(
             "pulls",
-            lambda pull, place: F.coalesce(F.get("scores", place), F.lit(0.0))
-            - F.col("stiffness") * pull,
+            lambda pull, n: F.coalesce(F.get("scores", n) - F.col("on_shared") * pull, F.lit(0.0)),
         )
-        return joined.select("id", "stiffness", offsets.alias("offsets"), "pulls")
+        stiffness = _own_stiffness() + F.coalesce("from_others", F.lit(0.0))
+        joined = pulled.join(per_row, "id", "left")
+        return joined.select("id", stiffness.alias("stiffness"), offsets.alias("offsets"), "pulls")
 
     def _is_settled(self, rows: DataFrame, gaps: Sequence[float]) -> bool:
         """Whether the true objectives, with the coupling between rows, are close to their best."""
@@ -291,8 +311,8 @@ class _Trainer:
 
     def _starting_point(self, problem: Problem) -> np.ndarray:
         """No weights, and the bias that is best without them."""
-        class_size = self.training.class_sizes[problem.class_no]
-        own, others = problem.class_weight * class_size, problem.examples - class_size
+        own = problem.class_weight * problem.class_size
+        others = problem.examples - problem.class_size
         return np.append(np.zeros(len(self.frequent)), (own - others) / (own + others))
 
     def _preconditioner(self, problem: Problem) -> Callable[[np.ndarray], np.ndarray]:
@@ -318,16 +338,9 @@ class _Trainer:
         return [float(point[-1]) for point in self.points]
 
 
-def _one_versus_rest(
-    training: TrainingSet, alphas: Sequence[float], balanced: bool
-) -> list[Problem]:
-    problems = []
-    mean_size = training.size / len(training.classes)
-    for alpha in alphas:
-        for class_no, size in enumerate(training.class_sizes):
-            weight = mean_size / size if balanced else 1.0
-            problems.append(Problem(len(problems), class_no, weight, alpha, training.size))
-    return problems
+def _own_stiffness() -> Column:
+    """A row's stiffness if it shared none of its rare terms."""
+    return array_sum(F.transform("rare.value", lambda value: value * value))
 
 
 def _penalty(problem: Problem, point: np.ndarray) -> float:

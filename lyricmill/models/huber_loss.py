@@ -32,16 +32,18 @@ def loss_at(
 class SparseRows:
     """A batch of training rows as NumPy arrays.
 
-    A row has its `class_no`, the `slots` and `values` of its frequent terms, its `stiffness` and,
-    for each problem, an offset to its score and (after the first sweep) its last pull.
+    A row has its `class_no`, `fold`, `stiffness` and the `slots` and `values` of its frequent
+    terms. After the first sweep it also has, per problem, `offsets` to its score and its `pulls`.
     """
 
     def __init__(self, batch: pa.RecordBatch):
         self.count = batch.num_rows
         self.classes = batch["class_no"].to_numpy()
+        self.folds = batch["fold"].to_numpy()
         self.stiffness = batch["stiffness"].to_numpy()
-        self.offsets = as_matrix(batch["offsets"])
-        self.last_pulls = as_matrix(batch["pulls"]) if "pulls" in batch.column_names else None
+        swept = "offsets" in batch.column_names
+        self.offsets = as_matrix(batch["offsets"]) if swept else None
+        self.last_pulls = as_matrix(batch["pulls"]) if swept else None
         self._slots = batch["slots"].flatten().to_numpy().astype(np.intp)
         self._values = batch["values"].flatten().to_numpy()
         self._lengths = batch["slots"].value_lengths().to_numpy()
@@ -65,21 +67,24 @@ class Problem:
     """One class against the rest at one penalty.
 
     Attributes:
-        number: its place among the problems that are solved together.
         class_weight: how many times a row of the class counts.
-        examples: the number of all training rows.
+        examples: the number of rows to train on.
+        held_out: the fold whose rows do not count, if there is one.
+        number: its place among the problems that are solved together.
     """
 
-    number: int
     class_no: int
+    class_size: int
     class_weight: float
-    alpha: float
     examples: int
+    alpha: float
+    held_out: int | None = None
+    number: int = 0
 
     def loss_and_gradient(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
         """The batch's part of the mean loss, followed by the gradient of that."""
-        signs, shares = self._signs_and_shares(rows.classes)
-        margins = signs * (rows.scores(point) + rows.offsets[:, self.number])
+        signs, shares = self._signs_and_shares(rows)
+        margins = signs * self._offset_scores(rows, point)
         stiffness = rows.stiffness * shares / self.alpha
         strain = best_strain(margins, stiffness)
         loss = (shares * loss_at(margins, strain, stiffness)).sum()
@@ -87,27 +92,35 @@ class Problem:
 
     def pulls(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
         """What each row adds to the weights of its rare terms, per unit of their values."""
-        signs, shares = self._signs_and_shares(rows.classes)
-        margins = signs * (rows.scores(point) + rows.offsets[:, self.number])
+        signs, shares = self._signs_and_shares(rows)
+        margins = signs * self._offset_scores(rows, point)
         reach = shares / self.alpha
         return signs * reach * best_strain(margins, rows.stiffness * reach)
 
     def audit(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
         """With the rare weights really in place: the batch's part of the objective and of its gap.
 
-        The gap is what the loss exceeds its value at the strain that the pulls were based on.
+        The gap is by how much the loss exceeds its value at the strain behind the last pulls.
         """
-        signs, shares = self._signs_and_shares(rows.classes)
+        signs, shares = self._signs_and_shares(rows)
         pulls = rows.last_pulls[:, self.number]
         rare_scores = rows.offsets[:, self.number] + rows.stiffness * pulls
         margins = signs * (rows.scores(point) + rare_scores)
+        last_strain = signs * pulls * self.alpha / np.where(shares > 0, shares, 1.0)
         loss = (shares * loss_at(margins, best_strain(margins))).sum()
-        assumed = (shares * loss_at(margins, signs * pulls * self.alpha / shares)).sum()
+        assumed = (shares * loss_at(margins, last_strain)).sum()
         return np.array([loss + self.alpha / 2 * (pulls * rare_scores).sum(), loss - assumed])
 
-    def _signs_and_shares(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own = classes == self.class_no
-        return np.where(own, 1.0, -1.0), np.where(own, self.class_weight, 1.0) / self.examples
+    def _offset_scores(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
+        scores = rows.scores(point)
+        return scores if rows.offsets is None else scores + rows.offsets[:, self.number]
+
+    def _signs_and_shares(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        own = rows.classes == self.class_no
+        counts = np.where(own, self.class_weight, 1.0)
+        if self.held_out is not None:
+            counts[rows.folds == self.held_out] = 0.0
+        return np.where(own, 1.0, -1.0), counts / self.examples
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lyricmill.operators import joins
+from lyricmill.operators.partitioning import deal_out
 
 _ROW_OVERHEAD_BYTES = 64
 _VALUE_BYTES = 8
@@ -72,7 +73,7 @@ class TermTable:
             return postings(documents).join(F.broadcast(self.rows), on, "left")
 
         # Both branches read this one exchange, so the documents are computed once.
-        found = postings(documents.repartition(*key))
+        found = postings(deal_out(documents, *key))
         doc_count, term = F.col("doc_count"), F.col("term")
         frequent = F.broadcast(self.rows.filter(doc_count >= cutoff))
         settled = found.join(frequent, on, "left").filter(doc_count.isNotNull() | term.isNull())

@@ -1,39 +1,33 @@
 """Cross-validation over a grid of settings.
 
-The rows of the training set carry a `fold`. For each fold, everything (vocabulary, vector
-lengths, class weights and model) is learned from the other folds alone.
+For each fold, everything (vocabulary, vector lengths, class weights and model) is learned from
+the other folds alone. The folds and candidates nevertheless share their passes over the texts.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lyricmill.functions.arrays import array_literal, let
 from lyricmill.functions.choices import best_place
-from lyricmill.functions.terms import squared_length, term_counts, terms, words_in_term
+from lyricmill.functions.terms import squared_length
 from lyricmill.models.bayes import NaiveBayes
-from lyricmill.models.classifier import Classifiers, class_scores
+from lyricmill.models.folds import Folds
 from lyricmill.models.huber import ModifiedHuber
-from lyricmill.models.term_table import TermTable, measure_bands
-from lyricmill.models.vocabulary import (
-    TEXT,
-    TermSettings,
-    TrainingSet,
-    count_common_terms,
-    sql_array,
-)
+from lyricmill.models.term_table import TermTable
+from lyricmill.models.vocabulary import TermSettings, TrainingSet, distinct_terms, sql_array
 from lyricmill.session import run_together
 from lyricmill.sources.scratch import materialize
 
 ACCURACY_TOLERANCE = 1e-12
 
 _FOLD_ACCURACIES = "candidate int, fold int, accuracy double"
-_FOLD_CONSTANTS = "array<array<array<struct<scales: array<double>, bias: array<double>>>>>"
 
 
 def choose_best(accuracies: DataFrame, candidates: Sequence[dict], schema: str) -> DataFrame:
@@ -58,33 +52,6 @@ def choose_best(accuracies: DataFrame, candidates: Sequence[dict], schema: str)
     )
 
 
-def cross_validate_linear(
-    training: TrainingSet, alphas: Sequence[float], estimator: ModifiedHuber = ModifiedHuber()
-) -> DataFrame:
-    """The accuracy of each penalty on each fold, as (candidate, fold, accuracy).
-
-    The folds are trained side by side, and within a fold the penalties share their passes.
-    """
-    spark = training.rows.sparkSession
-    names = {f"candidate_{number}": alpha for number, alpha in enumerate(alphas)}
-
-    def validate(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        rows = training.rows.select(*training.key, F.col("class_no").alias("label"), "fold", TEXT)
-        others = TrainingSet(rows.filter(~held_out), "label", training.key, training.settings)
-        vocabulary = others.count_terms(estimator.statistics)
-        learned = estimator.add_penalty_path(vocabulary.statistics, names, others, vocabulary)
-        predicted = Classifiers.assemble(others, vocabulary, *learned).vote(rows.filter(held_out))
-        choices = F.posexplode(F.array(*names)).alias("candidate", "predicted")
-        return predicted.select("fold", F.col("label").alias("class_no"), choices)
-
-    folds = [row["fold"] for row in training.rows.select("fold").distinct().collect()]
-    if not folds:
-        return spark.createDataFrame([], _FOLD_ACCURACIES)
-    predictions = run_together(spark, *[partial(validate, fold) for fold in folds])
-    return _fold_accuracies(reduce(DataFrame.unionByName, predictions))
-
-
 def cross_validate_bayes(
     training: TrainingSet, variants: Sequence[TermSettings], estimators: Sequence[NaiveBayes]
 ) -> DataFrame:
@@ -96,9 +63,66 @@ def cross_validate_bayes(
     """
     if len({type(estimator) for estimator in estimators}) != 1:
         raise ValueError("the estimators must share one event model")
+    spark, binary = training.rows.sparkSession, estimators[0].binary
+    if not training.size:
+        return spark.createDataFrame([], _FOLD_ACCURACIES)
+
+    folds = Folds(training, variants)
+    table = _gather_evidence(folds, binary)
+    by_fold = folds.by_fold(table, F.col("evidence"))
+    (scales, biases), bands = run_together(
+        spark, lambda: _class_constants(folds, by_fold, estimators), lambda: folds.measure(table)
+    )
+    scale = folds.constant(scales, "array<array<double>>")
+    weights = [each.weights(F.col("learned"), scale[n]) for n, each in enumerate(estimators)]
+    return _fold_accuracies(folds.predict(TermTable(by_fold, bands), weights, biases, binary))
+
+
+def cross_validate_linear(
+    training: TrainingSet, estimator: ModifiedHuber, alphas: Sequence[float]
+) -> DataFrame:
+    """The accuracy of each penalty on each fold, as (candidate, fold, accuracy).
+
+    Folds that drop the same common terms, as they usually all do, see the same vectors. They are
+    trained in one run, in which a model gives the rows of its own fold no weight.
+    """
+    spark, width = training.rows.sparkSession, len(training.classes)
     if not training.size:
-        return training.rows.sparkSession.createDataFrame([], _FOLD_ACCURACIES)
-    return _fold_accuracies(_BayesGrid(training, list(variants), list(estimators)).predict())
+        return spark.createDataFrame([], _FOLD_ACCURACIES)
+
+    folds = Folds(training, [training.settings])
+    alike = defaultdict(list)
+    for fold, dropped in enumerate(folds.common_terms[0]):
+        alike[tuple(dropped)].append(fold)
+    # The sums of weights only steer the solver, so those of any one fold will do.
+    typical = training.dropping(next(iter(alike)))
+    vocabulary = typical.count_terms(estimator.statistics, [folds.fold_docs()])
+
+    def train(dropped: Sequence[str], members: list[int]) -> tuple[DataFrame, list[float]]:
+        problems = [
+            problem
+            for fold in members
+            for alpha in alphas
+            for problem in estimator.problems(folds.class_sizes[fold], alpha, held_out=fold)
+        ]
+        vectors = training.dropping(dropped)
+        return estimator.solve(problems, vectors, vocabulary, list_singletons=False)
+
+    table = statistics = vocabulary.statistics.withColumn("variant", F.lit(0))
+    runs = [partial(train, dropped, members) for dropped, members in alike.items()]
+    bands, *solutions = run_together(spark, lambda: folds.measure(statistics), *runs)
+
+    span, learned = len(alphas) * width, {}
+    biases = np.zeros((len(folds.numbers), len(alphas), width))
+    for run, (members, (weights, run_biases)) in enumerate(zip(alike.values(), solutions)):
+        table = table.join(weights.toDF("term", f"run_{run}").hint("merge"), "term", "left")
+        biases[members] = np.reshape(run_biases, (len(members), len(alphas), width))
+        for place, fold in enumerate(members):
+            learned[fold] = F.slice(f"run_{run}", place * span + 1, span)
+    in_fold_order = F.array(*[learned[fold] for fold in folds.numbers])
+    terms = TermTable(folds.by_fold(table.filter(F.col("doc_count") > 1), in_fold_order), bands)
+    by_alpha = [F.slice("learned", n * width + 1, width) for n in range(len(alphas))]
+    return _fold_accuracies(folds.predict(terms, by_alpha, [biases.tolist()], binary=False))
 
 
 def _fold_accuracies(predictions: DataFrame) -> DataFrame:
@@ -106,183 +130,71 @@ def _fold_accuracies(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("candidate", "fold").agg(F.avg(right).alias("accuracy"))
 
 
-@dataclass(frozen=True)
-class _BayesGrid:
-    training: TrainingSet
-    variants: list[TermSettings]
-    estimators: list[NaiveBayes]
-
-    @cached_property
-    def class_sizes(self) -> list[list[int]]:
-        """For each fold and class, the rows that are left to train on."""
-        held_out = self.training.rows.groupBy("fold", "class_no").count().collect()
-        folds = max(row["fold"] for row in held_out) + 1
-        sizes = [list(self.training.class_sizes) for _ in range(folds)]
-        for fold, class_no, count in held_out:
-            sizes[fold][class_no] -= count
-        return sizes
-
-    @cached_property
-    def max_docs(self) -> list[list[int]]:
-        """For each variant and fold, the most training texts that may hold a vocabulary term."""
-        return [[each.max_docs(sum(sizes)) for sizes in self.class_sizes] for each in self.variants]
-
-    @property
-    def max_words(self) -> int:
-        """The longest terms that any variant uses."""
-        return max(variant.max_words for variant in self.variants)
-
-    def predict(self) -> DataFrame:
-        """Rows of (candidate, fold, class_no, predicted) for every candidate and example."""
-        by_fold = self._evidence_by_fold()
-        asked_for = by_fold.filter(F.col("held_out_docs") > 0)
-        # A term found in one fold alone is unknown to that fold's models.
-        useful = asked_for.filter(F.col("held_out_docs") < F.col("doc_count"))
-        constants, bands = run_together(
-            by_fold.sparkSession, lambda: self._constants(by_fold), lambda: measure_bands(useful)
-        )
-        own = array_literal(constants, _FOLD_CONSTANTS)[F.col("variant")][F.col("fold")]
-        width = len(self.training.classes)
-        weights, scores = {}, []
-        for place, estimator in enumerate(self.estimators):
-            name = f"weights_{place}"
-            learned = estimator.weights(F.col("evidence"), own[place]["scales"])
-            weights[name] = F.when(F.col("is_member"), learned)
-            scores.append(class_scores(name, width, estimator.binary, own[place]["bias"]))
-
-        key = self.training.key
-        matched = TermTable(useful.withColumns(weights), bands).match(
-            self.training.rows,
-            key,
-            lambda rows: self._counts_by_variant(rows).select(
-                *key, "variant", "fold", "class_no", F.inline_outer("counts")
-            ),
-            values_per_term=width * len(weights),
-            on=["variant", "fold", "term"],
-        )
-        scored = matched.groupBy(*key, "variant", "fold", "class_no").agg(*scores)
-        each = scored.select("*", F.posexplode(F.array(*weights)).alias("place", "scores"))
-        return each.select(
-            (F.col("variant") * len(weights) + F.col("place")).alias("candidate"),
-            "fold",
-            "class_no",
-            best_place(F.col("scores")).alias("predicted"),
-        )
-
-    def _evidence_by_fold(self) -> DataFrame:
-        """For each variant, term and fold: the `evidence` per class from the other folds."""
-        binary = self.estimators[0].binary
-        folds, classes = range(len(self.class_sizes)), range(len(self.training.classes))
-
-        def from_other_folds(fold: int) -> Column:
-            amount = "1" if binary else f"occurrences * units[{fold}]"
-            cells = (f"sum(if(class_no = {k} and fold != {fold}, {amount}, 0))" for k in classes)
-            return F.expr(sql_array(cells))
-
-        postings = self._presence_postings() if binary else self._weighted_postings()
-        table = postings.groupBy("variant", "term").agg(
-            F.count("*").alias("doc_count"),
-            self._count_by_fold().alias("fold_docs"),
-            F.array(*map(from_other_folds, folds)).alias("by_fold"),
-        )
-        stored = materialize(table, "fold-terms")
-        rows = stored.select("*", F.posexplode("by_fold").alias("fold", "evidence"))
-        held_out = F.col("fold_docs")[F.col("fold")]
-        limits = array_literal(self.max_docs, "array<array<bigint>>")
-        member = (F.col("doc_count") - held_out).between(1, limits[F.col("variant")][F.col("fold")])
-        return rows.withColumns({"held_out_docs": held_out, "is_member": member})
-
-    def _constants(self, by_fold: DataFrame) -> list[list[list[dict]]]:
-        """For each variant, fold and estimator: the scale and bias of every class."""
-        cells = by_fold.filter("is_member").select(
-            "variant", "fold", F.posexplode("evidence").alias("class_no", "seen")
-        )
-        sizes = array_literal(self.class_sizes, "array<array<bigint>>")
-        size = sizes[F.col("fold")][F.col("class_no")]
-        totals = F.array(*[F.sum(each.summand(F.col("seen"), size)) for each in self.estimators])
-        summed = cells.groupBy("variant", "fold", "class_no").agg(F.count("*"), totals).collect()
-        found = {tuple(row[:3]): row[3:] for row in summed}
-        empty_vocabulary = (0, [0.0] * len(self.estimators))
-
-        def constants(variant: int, fold: int, place: int) -> dict:
-            estimator, scales, bias = self.estimators[place], [], []
-            for class_no, class_size in enumerate(self.class_sizes[fold]):
-                term_count, sums = found.get((variant, fold, class_no), empty_vocabulary)
-                scales.append(estimator.scale(sums[place], class_size, term_count))
-                # A null score keeps a class without training rows from being predicted.
-                bias.append(estimator.bias(sums[place]) if class_size else None)
-            return {"scales": scales, "bias": bias}
-
-        folds, places = range(len(self.class_sizes)), range(len(self.estimators))
-        return [
-            [[constants(variant, fold, place) for place in places] for fold in folds]
-            for variant in range(len(self.variants))
-        ]
+def _gather_evidence(folds: Folds, binary: bool) -> DataFrame:
+    """For each variant and term, the `evidence` per fold and class from the other folds."""
+    classes = range(len(folds.training.classes))
 
-    def _presence_postings(self) -> DataFrame:
-        present = F.array_distinct(terms(F.col(TEXT), self.max_words))
-        postings = self._with_variants(self.training.rows.withColumn("term", F.explode(present)))
-        return postings.filter(self._variant_uses(F.col("term")))
-
-    def _weighted_postings(self) -> DataFrame:
-        """Postings with `units`: for each fold, the weight of one occurrence in the unit vector.
-
-        It differs between folds because a term near the limit is too common in only some.
-        """
-        common = self._common_terms()
-        dropped = [
-            [
-                [row["term"] for row in common if row["doc_count"] - row["fold_docs"][fold] > limit]
-                for fold, limit in enumerate(limits)
-            ]
-            for limits in self.max_docs
-        ]
-        own_dropped = array_literal(dropped, "array<array<array<string>>>")[F.col("variant")]
-        suspects = [row["term"] for row in common]
-
-        def units(text: Column) -> Column:
-            def unit(lost_terms: Column) -> Column:
-                lost = F.filter(text["common"], lambda e: F.array_contains(lost_terms, e["term"]))
-                return 1 / F.sqrt(F.greatest(text["squares"] - squared_length(lost), F.lit(1.0)))
-
-            return F.transform(own_dropped, unit)
-
-        summary = F.struct(
-            F.filter("counts", lambda entry: entry["term"].isin(suspects)).alias("common"),
-            squared_length(F.col("counts")).alias("squares"),
-        )
-        texts = self._counts_by_variant(self.training.rows).withColumn("units", let(summary, units))
-        postings = texts.select("variant", "fold", "class_no", "units", F.inline_outer("counts"))
-        return postings.dropna(subset=["term"])
-
-    def _common_terms(self) -> list[Row]:
-        """The terms that may be too common for some variant and fold, with their `fold_docs`."""
-        limits = [
-            limit
-            for limits in self.max_docs
-            for limit, sizes in zip(limits, self.class_sizes)
-            if limit < sum(sizes)
-        ]
-        if not limits:
-            return []
-        tallies = [self._count_by_fold().alias("fold_docs")]
-        common = count_common_terms(self.training.rows, min(limits), self.max_words, tallies)
-        return common.collect()
-
-    def _counts_by_variant(self, rows: DataFrame) -> DataFrame:
-        """One row per text and variant, with the `counts` of the terms that the variant uses."""
-        counted = rows.withColumn("counts", term_counts(F.col(TEXT), self.max_words))
-        used = F.filter("counts", lambda entry: self._variant_uses(entry["term"]))
-        return self._with_variants(counted).withColumn("counts", used)
-
-    def _with_variants(self, rows: DataFrame) -> DataFrame:
-        lengths = F.lit([variant.max_words for variant in self.variants])
-        return rows.select("*", F.posexplode(lengths).alias("variant", "max_words"))
-
-    def _variant_uses(self, term: Column) -> Column:
-        limit = F.col("max_words")
-        return (limit == self.max_words) | (words_in_term(term) <= limit)
-
-    def _count_by_fold(self) -> Column:
-        folds = range(len(self.class_sizes))
-        return F.expr(sql_array(f"sum(if(fold = {fold}, 1, 0))" for fold in folds))
+    def from_other_folds(fold: int) -> Column:
+        amount = "1" if binary else f"occurrences * units[{fold}]"
+        cells = (f"sum(if(class_no = {k} and fold != {fold}, {amount}, 0))" for k in classes)
+        return F.expr(sql_array(cells))
+
+    postings = _presence_postings(folds) if binary else _weighted_postings(folds)
+    table = postings.groupBy("variant", "term").agg(
+        F.count("*").alias("doc_count"),
+        folds.fold_docs(),
+        F.array(*map(from_other_folds, folds.numbers)).alias("evidence"),
+    )
+    return materialize(table, "fold-terms")
+
+
+def _presence_postings(folds: Folds) -> DataFrame:
+    postings = folds.training.rows.withColumn("term", F.explode(distinct_terms(folds.max_words)))
+    return folds.with_variants(postings).filter(folds.variant_uses(F.col("term")))
+
+
+def _weighted_postings(folds: Folds) -> DataFrame:
+    """Postings with `units`: for each fold, the weight of one occurrence in the unit vector.
+
+    It differs between folds because a term near the limit is too common in only some of them.
+    """
+    common = folds.common_terms
+    by_fold = array_literal(common, "array<array<array<string>>>")[F.col("variant")]
+    ever_common = sorted({term for variant in common for terms in variant for term in terms})
+
+    def units(text: Column) -> Column:
+        def unit(dropped: Column) -> Column:
+            lost = F.filter(text["common"], lambda entry: F.array_contains(dropped, entry["term"]))
+            return 1 / F.sqrt(F.greatest(text["squares"] - squared_length(lost), F.lit(1.0)))
+
+        return F.transform(by_fold, unit)
+
+    summary = F.struct(
+        F.filter("counts", lambda entry: entry["term"].isin(ever_common)).alias("common"),
+        squared_length(F.col("counts")).alias("squares"),
+    )
+    texts = folds.counts_by_variant(folds.training.rows).withColumn("units", let(summary, units))
+    postings = texts.select("variant", "fold", "class_no", "units", F.inline_outer("counts"))
+    return postings.dropna(subset=["term"])
+
+
+def _class_constants(
+    folds: Folds, by_fold: DataFrame, estimators: Sequence[NaiveBayes]
+) -> tuple[list, list]:
+    """The scales and the biases, each indexed by variant, fold, estimator and class."""
+    cells = by_fold.filter("is_member").select(
+        "variant", "fold", F.posexplode("learned").alias("class_no", "seen")
+    )
+    sizes = array_literal(folds.class_sizes, "array<array<bigint>>")
+    size = sizes[F.col("fold")][F.col("class_no")]
+    totals = F.array(*[F.sum(each.summand(F.col("seen"), size)) for each in estimators])
+    summed = cells.groupBy("variant", "fold", "class_no").agg(F.count("*"), totals).collect()
+
+    shape = (len(folds.variants), len(folds.numbers), len(estimators), len(folds.training.classes))
+    scales, biases = np.zeros(shape), np.zeros(shape)
+    for variant, fold, class_no, vocabulary_size, class_totals in summed:
+        for n, (estimator, total) in enumerate(zip(estimators, class_totals)):
+            class_size = folds.class_sizes[fold][class_no]
+            scales[variant, fold, n, class_no] = estimator.scale(total, class_size, vocabulary_size)
+            biases[variant, fold, n, class_no] = estimator.bias(total)
+    return scales.tolist(), biases.tolist()

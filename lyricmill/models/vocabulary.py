@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,18 @@ class TermSettings:
 DEFAULT_TERMS = TermSettings()
 
 
+@cache
+def counted_terms(max_words: int) -> Column:
+    """The `term_counts` of a row's text."""
+    return term_counts(F.col(TEXT), max_words)
+
+
+@cache
+def distinct_terms(max_words: int) -> Column:
+    """The terms of a row's text, each once."""
+    return F.array_distinct(terms(F.col(TEXT), max_words))
+
+
 class TrainingSet:
     """Labelled texts. Creating one counts its classes.
 
@@ -84,34 +97,40 @@ class TrainingSet:
         common = count_common_terms(self.rows, self.max_docs, self.settings.max_words)
         return [row["term"] for row in common.collect()]
 
+    def dropping(self, common_terms: Iterable[str]) -> TrainingSet:
+        """The same texts with the given `common_terms`, as found in some part of them."""
+        variant = copy.copy(self)
+        variant.common_terms = list(common_terms)
+        return variant
+
     def vectors(self) -> DataFrame:
         """The rows with their vocabulary terms' `counts` and the Euclidean `length` of those.
 
         Every term of a training text is in the vocabulary unless it is too common, so this needs
-        no join.
+        no join. `all_counts` has the common terms too.
         """
-        counts = F.filter(
-            term_counts(F.col(TEXT), self.settings.max_words),
-            lambda entry: ~entry["term"].isin(self.common_terms),
-        )
-        counted = self.rows.select(*self.key, "class_no", counts.alias("counts"))
-        return counted.withColumn("length", F.sqrt(squared_length(F.col("counts"))))
+        counted = self.rows.withColumn("all_counts", counted_terms(self.settings.max_words))
+        kept = F.filter("all_counts", lambda entry: ~entry["term"].isin(self.common_terms))
+        length = F.sqrt(squared_length(F.col("counts")))
+        return counted.withColumn("counts", kept).withColumn("length", length)
 
     def term_weights(self) -> DataFrame:
         """The training texts as unit vectors: one `weight` per row and vocabulary `term`."""
-        entries = self.vectors().select(*self.key, "length", F.inline_outer("counts"))
-        weight = F.col("occurrences") / F.col("length")
-        return entries.dropna(subset=["term"]).select(*self.key, "term", weight.alias("weight"))
-
-    def count_terms(self, statistics: Collection[str] = ()) -> Vocabulary:
-        """Aggregate all texts by term, in one shuffle, into `doc_count` and the named statistics.
-
-        occurrences: the term's total count.
-        class_docs: for each class, the texts that hold the term.
-        class_mass: for each class, the sum of the term's weights in the unit vectors.
-        mass, square_mass: the sum of those weights, and of their squares, over all classes.
+        return self._weighted_postings("counts").select(*self.key, "term", "weight")
+
+    def count_terms(
+        self, statistics: Collection[str] = (), tallies: Sequence[Column] = ()
+    ) -> Vocabulary:
+        """Aggregate all texts by term, in one shuffle, into `doc_count`, statistics and tallies.
+
+        Args:
+            statistics: any of "occurrences" (the term's total count), "class_docs" (for each
+                class, the texts that hold it), "class_mass" (for each class, the sum of its
+                weights in the unit vectors), "mass" and "square_mass" (the sums of those weights
+                and of their squares over all classes).
+            tallies: further aggregates over the rows that hold a term.
         """
-        text, classes = F.col(TEXT), range(len(self.classes))
+        classes = range(len(self.classes))
         sums = {
             "occurrences": "sum(occurrences)",
             "class_docs": sql_array(f"sum(if(class_no = {k}, 1, 0))" for k in classes),
@@ -119,29 +138,24 @@ class TrainingSet:
             "mass": "sum(weight)",
             "square_mass": "sum(weight * weight)",
         }
+        max_words = self.settings.max_words
         if set(statistics) <= {"class_docs"}:
-            present = F.array_distinct(terms(text, self.settings.max_words))
-            postings = self.rows.select("class_no", F.explode(present).alias("term"))
+            postings = self.rows.withColumn("term", F.explode(distinct_terms(max_words)))
         elif set(statistics) <= {"class_docs", "occurrences"}:
-            counts = term_counts(text, self.settings.max_words)
-            postings = self.rows.select("class_no", F.inline(counts))
+            postings = self.rows.select("*", F.inline(counted_terms(max_words)))
         else:
-            postings = self._weighted_postings()
+            postings = self._weighted_postings("all_counts")
         table = postings.groupBy("term").agg(
             F.count("*").alias("doc_count"),
             *[F.expr(sums[name]).alias(name) for name in sorted(statistics)],
+            *tallies,
         )
-        return Vocabulary(materialize(table, "terms"), self.settings.max_words, self.max_docs)
+        return Vocabulary(materialize(table, "terms"), max_words, self.max_docs)
 
-    def _weighted_postings(self) -> DataFrame:
-        """Like `term_weights`, but common terms stay in, so that their texts are counted too."""
-        counts = F.col("counts")
-        counted = self.rows.withColumn("counts", term_counts(F.col(TEXT), self.settings.max_words))
-        kept = F.filter(counts, lambda entry: ~entry["term"].isin(self.common_terms))
-        measured = counted.withColumn("length", F.sqrt(squared_length(kept)))
-        entries = measured.select("class_no", "length", F.inline_outer(counts))
-        weight = F.try_divide("occurrences", "length")
-        return entries.dropna(subset=["term"]).withColumn("weight", weight)
+    def _weighted_postings(self, counts: str) -> DataFrame:
+        # An outer generator, because for an inner one Spark adds a filter that counts again.
+        entries = self.vectors().select("*", F.inline_outer(counts)).dropna(subset=["term"])
+        return entries.withColumn("weight", F.col("occurrences") / F.greatest("length", F.lit(1.0)))
 
 
 @dataclass(frozen=True)
@@ -173,7 +187,7 @@ class Vocabulary:
 
     def term_weights(self, documents: DataFrame, key: Sequence[str]) -> DataFrame:
         """Any texts as unit vectors: one `weight` per document and vocabulary `term`."""
-        counts = F.inline_outer(term_counts(F.col(TEXT), self.max_words))
+        counts = F.inline_outer(counted_terms(self.max_words))
         matched = self.table.match(documents, key, lambda rows: rows.select(*key, counts), 1)
         count = F.col("occurrences").cast("double")
         length = F.sqrt(F.sum(count * count).over(Window.partitionBy(*key)))
@@ -181,7 +195,7 @@ class Vocabulary:
 
     def term_presence(self, documents: DataFrame, key: Sequence[str]) -> DataFrame:
         """Each document's vocabulary terms, and how many of its others are too common or unseen."""
-        found = F.explode_outer(F.array_distinct(terms(F.col(TEXT), self.max_words))).alias("term")
+        found = F.explode_outer(distinct_terms(self.max_words)).alias("term")
         matched = self.table.match(documents, key, lambda rows: rows.select(*key, found), 1)
         present = F.collect_list(F.when(self.is_member, F.col("term")))
         return matched.groupBy(*key).agg(

@@ -1,17 +1,22 @@
-"""An exact join of names that lie within two edits of each other.
+"""Finding each name's nearest candidate within two edits, exactly and without comparing all pairs.
 
 Two such names become equal once a piece is cut out of each at the two edited places. Every name
 therefore emits a signature for each way to make two cuts, and only names that share a signature
 are compared. A signature holds all of a name but the cuts, so a common word such as "the" brings
-no names together, and the candidates are near matches rather than all pairs of a block.
+no names together. Candidates that differ only in the two characters cut out are as near as each
+other by that signature, and only the preferred one is kept. A crowd of similar names thus costs
+a name no more comparisons than there are places to cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lyricmill.session import task_slots
+from lyricmill.operators.grouping import top_per_key
+from lyricmill.operators.partitioning import deal_out
 
 MAX_EDITS = 2
 
@@ -21,20 +26,34 @@ SHORT_NAME = 64
 _GRID_CELLS = 16
 
 
-def near_matches(names: DataFrame, name: str, candidates: DataFrame, candidate: str) -> DataFrame:
-    """All pairs within two insertions, deletions or replacements of a code point.
+def nearest_matches(
+    names: DataFrame, name: str, candidates: DataFrame, candidate: str, preference: Sequence[Column]
+) -> DataFrame:
+    """Pair names with their nearest candidate, if one is at most two edits away.
+
+    An edit inserts, deletes or replaces one code point.
 
     Args:
         names, candidates: narrow tables with no column name in common.
         name, candidate: their string columns, each without repeats.
+        preference: a total order of the candidates that settles ties, the preferred first.
 
     Returns:
         The columns of both tables and the `distance`.
     """
-    pairs = _signatures(names, name).join(_signatures(candidates, candidate), "signature")
-    distance = F.levenshtein(name, candidate, MAX_EDITS)
-    measured = pairs.drop("signature").distinct().withColumn("distance", distance)
-    return measured.filter(F.col("distance") >= 0)
+    # A wide cut hides more than one edit, so those candidates cannot stand in for each other.
+    on_its_own = F.when(F.col("width") > 1, F.col(candidate))
+    alike = Window.partitionBy("signature", "head", "tail", F.length(candidate), on_its_own)
+    offered = _signatures(candidates, candidate).repartition("signature")
+    preferred = offered.withColumn("place", F.row_number().over(alike.orderBy(*preference)))
+    preferred = preferred.filter(F.col("place") == 1).select("signature", *candidates.columns)
+
+    asked = _signatures(names, name).select("signature", *names.columns)
+    # Signatures outnumber names by far, which the optimizer's size estimate does not know.
+    pairs = asked.join(preferred.hint("merge"), "signature").drop("signature")
+    measured = pairs.withColumn("distance", F.levenshtein(name, candidate, MAX_EDITS))
+    near = measured.filter(F.col("distance") >= 0)
+    return top_per_key(near, [name], [F.asc("distance"), *preference], 1).drop("rank")
 
 
 def _signatures(names: DataFrame, name: str) -> DataFrame:
@@ -51,9 +70,8 @@ def _signatures(names: DataFrame, name: str) -> DataFrame:
     widths = F.array_distinct(F.array(_grid_width(length), _grid_width(length + MAX_EDITS)))
     # On a coarse grid, a cut over an inserted character is one longer than its counterpart.
     cut_lengths = F.when(width == 1, F.array(width)).otherwise(F.array(width, width + 1))
-    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = (
-        names.repartition(max(partitions, task_slots(names.sparkSession)), name)
+        deal_out(names, name)
         .withColumn("width", F.explode(widths))
         .withColumn("first_cut", F.explode(cut_lengths))
         .withColumn("second_cut", F.explode(cut_lengths))
@@ -63,8 +81,7 @@ def _signatures(names: DataFrame, name: str) -> DataFrame:
     skipped = head + F.col("first_cut")
     between = F.greatest(length - skipped - F.col("second_cut") - tail, F.lit(0))
     kept = F.concat(F.left(text, head), F.substr(text, skipped + 1, between), F.right(text, tail))
-    # Signatures outnumber names by far, which the optimizer's size estimate does not know.
-    return cuts.select(*names.columns, F.xxhash64(kept).alias("signature")).hint("merge")
+    return cuts.withColumn("signature", F.xxhash64(kept))
 
 
 def _grid_width(length: Column) -> Column:

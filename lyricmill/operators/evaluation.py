@@ -31,13 +31,18 @@ def count_outcomes(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 def fill_matrix(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Complete `count_outcomes` to a square confusion matrix over the classes that occur."""
     classes = F.array_union(F.collect_set("actual"), F.collect_set("predicted"))
-    pair = F.struct("actual", "predicted")
-    counts = F.map_from_entries(F.collect_list(F.struct(pair, "songs")))
-    matrices = outcomes.groupBy(*by).agg(classes.alias("classes"), counts.alias("counts"))
-    cells = matrices.withColumn("actual", F.explode("classes"))
-    cells = cells.withColumn("predicted", F.explode("classes"))
-    songs = F.coalesce(F.try_element_at("counts", pair), F.lit(0))
-    return cells.select(*by, "actual", "predicted", songs.alias("songs"))
+    counted = F.collect_list(F.struct("actual", "predicted", "songs"))
+    matrices = outcomes.groupBy(*by).agg(classes.alias("classes"), counted.alias("counted"))
+
+    def empty_row(actual: Column) -> Column:
+        zero = F.lit(0).cast("bigint").alias("songs")
+        return F.transform(
+            "classes", lambda other: F.struct(actual.alias("actual"), other.alias("predicted"), zero)
+        )
+
+    cells = F.inline(F.concat("counted", F.flatten(F.transform("classes", empty_row))))
+    by_cell = matrices.select(*by, cells).groupBy(*by, "actual", "predicted")
+    return by_cell.agg(F.sum("songs").alias("songs"))
 
 
 def class_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:

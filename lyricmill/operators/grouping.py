@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lyricmill.session import shuffle_partitions
+
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -24,10 +26,10 @@ def top_per_key(
         place = F.row_number().over(Window.partitionBy(*key, *parts).orderBy(*order))
         return candidates.withColumn(rank, place).filter(F.col(rank) <= limit)
 
-    settings = rows.sparkSession.conf
-    if limit > int(settings.get(_GROUP_LIMIT_SETTING)):
-        salts = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = cut(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).drop(rank)
+    spark = rows.sparkSession
+    if limit > int(spark.conf.get(_GROUP_LIMIT_SETTING)):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
+        rows = cut(rows, salt).drop(rank)
     return cut(rows)
 
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lyricmill.session import shuffle_partitions
+
 # The most that is gathered in one place or sent to every executor.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
@@ -38,8 +40,7 @@ def hot_key_salts(keys: DataFrame) -> DataFrame:
     A key is hot if it holds more rows than an average shuffle partition, so there are fewer hot
     keys than partitions and the result can always be broadcast.
     """
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair_share = max(math.ceil(keys.count() / partitions), 1)
+    fair_share = max(math.ceil(keys.count() / shuffle_partitions(keys.sparkSession)), 1)
     hot = keys.groupBy(keys.columns).count().filter(F.col("count") > fair_share)
     return hot.select(*keys.columns, F.ceil(F.col("count") / fair_share).alias("salts"))
 

@@ -1,12 +1,14 @@
 """From raw `lyrics` to structure, cleaned text and sentiment.
 
 Each step adds columns to a song's own row. With word tables of ordinary size, the whole chain is
-one map stage: the texts are read once and never shuffled.
+one map stage: the texts are read once and never shuffled. The large expressions take longer to
+build than a small batch takes to run, so they are built once per process.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +50,8 @@ def explode_valid_lines(
 
 def with_structure(songs: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFrame:
     """Replace `lyrics` by `valid_lines`, `lyric_lines`, `line_cnt` and `verse_chorus_cnt`."""
-    lines = F.col("_lines")
-    split = songs.withColumn("_lines", split_lines(F.col("lyrics")))
-    measured = split.withColumns(
-        {"valid_lines": valid_lines(lines, rules), "verse_chorus_cnt": count_sections(lines, rules)}
-    )
+    lines, measures = _structure_expressions(rules)
+    measured = songs.withColumn("_lines", lines).withColumns(measures)
     return measured.drop("lyrics", "_lines").withColumns(
         {"lyric_lines": F.array_join("valid_lines", " "), "line_cnt": F.size("valid_lines")}
     )
@@ -104,18 +103,9 @@ def with_sentiment(songs: DataFrame, key: Sequence[str], polarities: WordTable)
         songs: rows from `with_structure`.
         polarities: a `polarity_table`.
     """
-    scorable = F.transform(
-        F.filter("valid_lines", is_scorable),
-        lambda line: F.struct(line.alias("text"), sentiment_words(line).alias("words")),
-    )
+    scorable, lowered, compounds = _sentiment_expressions()
     split = with_computed(songs, "_scorable", scorable)
-    lowered = F.transform(F.col("_scorable.words"), lambda words: F.transform(words, F.lower))
     looked_up = polarities.translate(split, key, lowered, "_entries", nested=True)
-    compounds = F.zip_with(
-        "_scorable",
-        "_entries",
-        lambda line, entries: compound_score(line["text"], line["words"], entries),
-    )
     scored = looked_up.withColumn("compounds", compounds).drop("_scorable", "_entries")
     return with_sentiment_profile(scored).drop("compounds")
 
@@ -159,3 +149,30 @@ def count_tokens(songs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `occurrences` of each `token` in raw songs. A song without tokens gives a null one."""
     tokens = with_structure(songs).select(*by, F.explode_outer(song_tokens()).alias("token"))
     return tokens.groupBy(*by, "token").agg(F.count("token").alias("occurrences"))
+
+
+@cache
+def _structure_expressions(rules: LineRules) -> tuple[Column, dict[str, Column]]:
+    """A song's lines, and what is measured on them as `_lines`."""
+    lines = F.col("_lines")
+    measures = {
+        "valid_lines": valid_lines(lines, rules),
+        "verse_chorus_cnt": count_sections(lines, rules),
+    }
+    return split_lines(F.col("lyrics")), measures
+
+
+@cache
+def _sentiment_expressions() -> tuple[Column, Column, Column]:
+    """The lines to score (`_scorable`), their words to look up (`_entries`) and their scores."""
+    scorable = F.transform(
+        F.filter("valid_lines", is_scorable),
+        lambda line: F.struct(line.alias("text"), sentiment_words(line).alias("words")),
+    )
+    lowered = F.transform(F.col("_scorable.words"), lambda words: F.transform(words, F.lower))
+    compounds = F.zip_with(
+        "_scorable",
+        "_entries",
+        lambda line, entries: compound_score(line["text"], line["words"], entries),
+    )
+    return scorable, lowered, compounds

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import operator
+from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,27 +42,30 @@ def with_position(
     are costly to compute.
 
     Args:
-        order: columns that are unique within a group.
+        order: number or string columns that together are unique within a group.
         row_count: the number of rows or a fair estimate, if the caller has it. Saves a count.
     """
-    group = F.struct(*within) if within else F.lit(0)
-    sort_key = F.struct(group.alias("group"), F.struct(*order).alias("order"))
+    sort_key = F.struct(*within, *order)
     cuts = _sample_cuts(rows, sort_key, rows.count() if row_count is None else row_count)
-    bounds = array_literal(cuts, ArrayType(rows.select(sort_key).schema[0].dataType))
-
+    bounds = array_literal(cuts, ArrayType(rows.select(*within, *order).schema))
     ranged = rows.withColumn("_range", _count_below(bounds, len(cuts), sort_key))
     own = F.col("_range")
+
+    def in_group_of(cut_no: Column) -> Column:
+        same = [F.col(column).eqNullSafe(F.get(bounds, cut_no)[column]) for column in within]
+        return reduce(operator.and_, same, F.lit(True))
+
     carried = [0] * (len(cuts) + 1)
     if cuts:
         # Only the group at the end of a range can go on in the next one.
-        ending = ranged.filter(group.eqNullSafe(F.get(bounds, own)["group"]))
-        counts = dict(ending.groupBy("_range").count().collect())
-        for index, cut in enumerate(cuts):
-            same_group = index > 0 and cuts[index - 1]["group"] == cut["group"]
-            carried[index + 1] = counts.get(index, 0) + (carried[index] if same_group else 0)
-
-    goes_on = group.eqNullSafe(F.get(bounds, own - 1)["group"])
-    offset = F.when(goes_on, array_literal(carried, "array<bigint>")[own]).otherwise(0)
+        ending = dict(ranged.groupBy("_range").agg(F.count_if(in_group_of(own))).collect())
+        so_far = Counter()
+        for cut_no, cut in enumerate(cuts):
+            group = tuple(cut.get(column) for column in within)
+            so_far[group] += ending.get(cut_no, 0)
+            carried[cut_no + 1] = so_far[group]
+
+    offset = F.when(in_group_of(own - 1), array_literal(carried, "array<bigint>")[own]).otherwise(0)
     in_range = F.row_number().over(Window.partitionBy("_range", *within).orderBy(*order))
     return ranged.withColumn(name, offset + in_range - 1).drop("_range")
 

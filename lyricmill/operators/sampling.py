@@ -70,10 +70,11 @@ def exact_split(
     """
     row_count = rows.count()
     wanted = math.ceil(Fraction(str(share)) * row_count)
-    draw = F.struct(random_bits(key, "exact-split", seed).alias("bits"), *key)
-    ranked = with_position(rows.select(draw.alias("draw")), ["draw"], row_count=row_count)
-    last = ranked.filter(F.col("position") == wanted - 1).select("draw").scalar()
-    return rows.withColumn("is_training", F.when(draw <= last, 1).otherwise(0))
+    drawn, order = rows.withColumn("_draw", random_bits(key, "exact-split", seed)), ["_draw", *key]
+    ranked = with_position(drawn.select(order), order, row_count=row_count)
+    last = ranked.filter(F.col("position") == wanted - 1).select(F.struct(*order))
+    flag = F.when(F.struct(*order) <= last.scalar(), 1).otherwise(0)
+    return drawn.withColumn("is_training", flag).drop("_draw")
 
 
 def drawn_for_training(

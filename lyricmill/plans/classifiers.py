@@ -17,12 +17,13 @@ from lyricmill.models.vocabulary import DEFAULT_TERMS, TermSettings, TrainingSet
 from lyricmill.operators import corpus, evaluation, preparation, sampling
 from lyricmill.operators.grouping import latest_per_key
 from lyricmill.operators.lyrics import usable_texts
+from lyricmill.operators.partitioning import spread_if_small
 from lyricmill.plans.lyrics import read_lemmas
 from lyricmill.plans.terms import read_training_set
 from lyricmill.session import run_together
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.scratch import materialize
-from lyricmill.sources.tables import read_table, read_texts, spread_if_small
+from lyricmill.sources.tables import read_table, read_texts
 
 __all__ = [
     "multinomial_nb_fit",
@@ -197,8 +198,10 @@ def tune_huber_penalty(
     spark: SparkSession, input_dir: str, alphas: Sequence[float] = LINEAR_ALPHAS
 ) -> DataFrame:
     """Choose the penalty of the linear model by stratified five-fold cross-validation."""
-    accuracies = tuning.cross_validate_linear(_folded_training_set(spark, input_dir), alphas)
-    return _best_alpha(accuracies, alphas)
+    training = _folded_training_set(spark, input_dir)
+    # The models of all folds and penalties share each broadcast.
+    estimator = ModifiedHuber(broadcast_weights=2 * ModifiedHuber.broadcast_weights)
+    return _best_alpha(tuning.cross_validate_linear(training, estimator, alphas), alphas)
 
 
 def classify_catalog_songs(

@@ -5,7 +5,7 @@ vocabulary term, which is plain to read and only feasible for small tables.
 """
 
 from lyricmill.plans.collection_sql import CURRENT_SONGS
-from lyricmill.plans.examples_sql import STRATIFIED_FOLDS, training_rows
+from lyricmill.plans.examples_sql import training_rows
 from lyricmill.plans.lyrics_sql import cleaned
 from lyricmill.plans.terms_sql import TERM_COUNTS
 
@@ -13,20 +13,23 @@ _TRAINING = training_rows()
 _HELD_OUT = "SELECT * FROM song_features WHERE is_training = 0 AND cleaned_lyrics IS NOT NULL"
 _ALPHA = "0.02864::DOUBLE"
 
+# What a term of the text adds to a score, and what every vocabulary term adds.
+_SCORE_PARTS = {"multinomial": ("x * ln(theta)", "0"), "bernoulli": ("ln(p / (1-p))", "ln(1 - p)")}
+
 
 def _counts(texts: str) -> str:
     return TERM_COUNTS.replace("FROM song_features", f"FROM ({texts})")
 
 
-def _model(training: str, alpha: str = _ALPHA, max_words: int = 2, max_df: float = 0.5) -> str:
+def _model(training: str) -> str:
     """Table expressions that end in `model`: (label, term, mass, docs, theta, p)."""
     return f"""
     examples AS MATERIALIZED ({training}),
-    counts AS MATERIALIZED (FROM ({_counts("FROM examples")}) WHERE words <= {max_words}),
+    counts AS MATERIALIZED ({_counts("FROM examples")}),
     classes AS (SELECT label, count(*) AS size FROM examples GROUP BY label),
     vocabulary AS MATERIALIZED (
         SELECT term FROM counts GROUP BY term
-        HAVING count(*) <= {max_df} * (SELECT count(*) FROM examples)
+        HAVING count(*) <= 0.5 * (SELECT count(*) FROM examples)
     ), evidence AS (
         SELECT label, term, sum(x) AS mass, count(*) AS docs
         FROM ({_unit_vectors("FROM counts")}) JOIN examples USING (row_id) GROUP BY ALL
@@ -35,8 +38,9 @@ def _model(training: str, alpha: str = _ALPHA, max_words: int = 2, max_df: float
         FROM (SELECT *, unnest((SELECT list(term) FROM vocabulary)) AS term FROM classes)
         LEFT JOIN evidence USING (label, term)
     ), model AS MATERIALIZED (
-        SELECT *, sum(mass + {alpha}) OVER (PARTITION BY label) AS class_mass,
-               (mass + {alpha}) / class_mass AS theta, (docs + {alpha}) / (size + 2 * {alpha}) AS p
+        SELECT *, sum(mass + {_ALPHA}) OVER (PARTITION BY label) AS class_mass,
+               (mass + {_ALPHA}) / class_mass AS theta,
+               (docs + {_ALPHA}) / (size + 2 * {_ALPHA}) AS p
         FROM grid
     )
     """
@@ -50,10 +54,10 @@ def _unit_vectors(counts: str) -> str:
     """
 
 
-def _scores(kind: str, training: str, texts: str, **settings: object) -> str:
-    gain, base = ("x * ln(theta)", "0") if kind == "multinomial" else ("ln(p / (1 - p))", "ln(1 - p)")
+def _scores(kind: str, training: str, texts: str) -> str:
+    gain, base = _SCORE_PARTS[kind]
     return f"""
-    WITH {_model(training, **settings)}, tested AS MATERIALIZED ({texts})
+    WITH {_model(training)}, tested AS MATERIALIZED ({texts})
     SELECT row_id, label, coalesce(gain, 0) + coalesce(base, 0) AS score
     FROM (SELECT row_id, unnest((SELECT list(label) FROM classes)) AS label FROM tested)
     LEFT JOIN (SELECT label, fsum({base}) AS base FROM model GROUP BY label) USING (label)
@@ -72,11 +76,9 @@ def _best(scores: str) -> str:
     """
 
 
-def predictions(
-    kind: str, training: str = _TRAINING, texts: str = _HELD_OUT, **settings: object
-) -> str:
+def predictions(kind: str, texts: str = _HELD_OUT) -> str:
     """SQL for (row_id, predicted, score) by the "multinomial" or the "bernoulli" model."""
-    return _best(_scores(kind, training, texts, **settings))
+    return _best(_scores(kind, _TRAINING, texts))
 
 
 def usable_texts(songs: str) -> str:
@@ -91,16 +93,6 @@ def _held_out_predictions(kind: str) -> str:
     """
 
 
-def fold_accuracy(kind: str, fold: int, **settings: object) -> str:
-    """SQL for the accuracy on one fold of a model that is fitted on the others."""
-    folded = f"FROM ({_TRAINING}) JOIN ({STRATIFIED_FOLDS}) USING (row_id, group_no)"
-    others, own = f"{folded} WHERE fold <> {fold}", f"{folded} WHERE fold = {fold}"
-    return f"""
-    SELECT avg((predicted IS NOT DISTINCT FROM label)::INT)
-    FROM ({own}) LEFT JOIN ({predictions(kind, others, own, **settings)}) USING (row_id)
-    """
-
-
 MULTINOMIAL_MODEL = f"""
 WITH {_model(_TRAINING)}
 SELECT label AS group_no, term, ln(theta) AS log_prob FROM model WHERE mass > 0

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from lyricmill.functions.titles import EXCLUDED_TERMS
 from lyricmill.operators import catalog, lookups
 from lyricmill.operators.corpus import last_saved
-from lyricmill.operators.edit_distance import near_matches
+from lyricmill.operators.edit_distance import nearest_matches
 from lyricmill.plans.rosters import listed_artists
-from lyricmill.session import run_together
+from lyricmill.session import run_together, shuffle_partitions, task_slots
 from lyricmill.sources.genre_folders import read_genre_table, write_genre_table
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import CORPUS_KEY, corpus_table
@@ -85,10 +85,9 @@ def suggest_artist_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     known = songs.groupBy(F.col("artist_key").alias("suggestion")).agg(F.count("*").alias("songs"))
     listed = listed_artists(spark, input_dir).select("artist_key").distinct()
     unknown = listed.join(known, F.col("artist_key") == F.col("suggestion"), "left_anti")
-    near = near_matches(unknown, "artist_key", known, "suggestion")
-    preference = F.struct("distance", -F.col("songs"), "suggestion", "songs")
-    best = near.groupBy("artist_key").agg(F.min(preference).alias("best"))
-    return best.select("artist_key", "best.suggestion", "best.distance", "best.songs")
+    preference = [F.desc("songs"), F.asc("suggestion")]
+    nearest = nearest_matches(unknown, "artist_key", known, "suggestion", preference)
+    return nearest.select("artist_key", "suggestion", "distance", "songs")
 
 
 def build_corpus(
@@ -224,8 +223,8 @@ def import_corpus_tree(
     """
     songs = read_song_tree(spark, input_dir)
     corpus = corpus_table(Output.at(spark, output_dir))
-    # A task reads only a few dozen small files, which would make as many tiny Parquet files.
-    corpus.upsert(songs.hint("rebalance", "genre"))
+    # Spark gives a task only a few dozen small files, which would make as many tiny Parquet files.
+    corpus.upsert(songs.coalesce(max(shuffle_partitions(spark), task_slots(spark))))
     return corpus.last_change().select(songs.columns)
 
 

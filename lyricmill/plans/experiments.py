@@ -12,6 +12,7 @@ from lyricmill.models.classifier import Classifiers
 from lyricmill.models.vocabulary import TEXT, TrainingSet
 from lyricmill.operators import evaluation, preparation, sampling
 from lyricmill.operators.corpus import only_songs
+from lyricmill.operators.partitioning import spread_if_small
 from lyricmill.operators.rosters import roster_artists
 from lyricmill.plans.classifiers import ENSEMBLE
 from lyricmill.plans.collection import collect_into_corpus
@@ -23,7 +24,7 @@ from lyricmill.sources.locations import Location
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.scratch import materialize
 from lyricmill.sources.stored_tables import corpus_table
-from lyricmill.sources.tables import read_table, spread_if_small
+from lyricmill.sources.tables import read_table
 
 __all__ = ["train_and_evaluate", "rosters_to_reports"]
 
@@ -53,7 +54,7 @@ def run_experiment(
 ) -> DataFrame:
     """The work of `train_and_evaluate`, for features whose `row_id` is unique within a genre."""
     spark = output.spark
-    cleaned = preparation.clean_for_models(features)
+    cleaned = materialize(preparation.clean_for_models(features), "cleaned")
     predictions, _ = run_together(
         spark,
         lambda: (output / "predictions").publish_table(_split_and_predict(cleaned, seed)),

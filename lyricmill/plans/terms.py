@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyricmill.functions.terms import term_counts, words_in_term
-from lyricmill.models.vocabulary import TEXT, TrainingSet, count_common_terms
+from lyricmill.functions.terms import words_in_term
+from lyricmill.models.vocabulary import TEXT, TrainingSet, count_common_terms, counted_terms
 from lyricmill.operators import preparation, profiles
 from lyricmill.operators.ranking import with_position
 from lyricmill.sources.outputs import Output
@@ -25,7 +25,7 @@ __all__ = [
 def ngram_term_counts(spark: SparkSession, input_dir: str, max_words: int = 2) -> DataFrame:
     """Count the words and the pairs of consecutive words in every song."""
     features = read_texts(spark, input_dir, "song_features")
-    counts = features.select("row_id", F.inline(term_counts(F.col(TEXT), max_words)))
+    counts = features.select("row_id", F.inline(counted_terms(max_words)))
     words = words_in_term(F.col("term")).alias("words")
     return counts.select("row_id", "term", words, F.col("occurrences").cast("bigint"))
 

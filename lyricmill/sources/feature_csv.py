@@ -12,12 +12,13 @@ from lyricmill.sources.tables import FEATURE_COLUMNS
 # Columns whose name in a file's header differs from their name in a table.
 HEADER_NAMES = {"group_no": "group", "is_training": "isTraining"}
 
-# Left to itself, Spark trims values and escapes quotes with a backslash, which other tools do
-# not read.
+# Left to itself, Spark trims values, escapes quotes with a backslash, which other tools do not
+# read, and takes NUL for a second escape character.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import urllib.parse
-
 from pyspark.sql import DataFrame, SparkSession
 
+from lyricmill.operators.partitioning import ROW_GROUP_BYTES, spread_if_small
 from lyricmill.session import task_slots
-from lyricmill.sources.locations import Location
 
 # The twelve columns of a feature file, in order.
 FEATURE_COLUMNS = {
@@ -55,9 +53,6 @@ SCHEMAS = {
     "sentiment_lexicon": "token string, kind string, weight double",
 }
 
-# A Parquet row group, which a single task has to read, is usually no larger than this.
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table."""
@@ -70,22 +65,9 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread_if_small(table, table.columns[0])
 
 
-def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by `key` if their files are too few and small to give every core a row group.
-
-    Any other scan is left to be processed where it is read, without a shuffle.
-    """
-    spark = scan.sparkSession
-    slots, files = task_slots(spark), scan.inputFiles()
-    if len(files) >= slots:
-        return scan
-    size = sum(Location(spark, urllib.parse.unquote(uri)).size() for uri in files)
-    return scan.repartition(slots, key) if size < slots * _ROW_GROUP_BYTES else scan
-
-
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table as a stream of its files, about a row group per core in each batch."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.option("maxBytesPerTrigger", task_slots(spark) * _ROW_GROUP_BYTES)
+    reader = reader.option("maxBytesPerTrigger", task_slots(spark) * ROW_GROUP_BYTES)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lyricmill.functions.terms import terms
-from lyricmill.models.vocabulary import DEFAULT_TERMS, TEXT
+from lyricmill.models.vocabulary import DEFAULT_TERMS, distinct_terms
 from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.operators.preparation import training_rows
 from lyricmill.session import run_together, task_slots
@@ -36,7 +35,7 @@ def stream_bayes_counts(
     output = Output.at(spark, output_dir)
     by_term = CountTable(output / "term_counts", _TERM_COUNTS, ["group_no", "term"])
     by_group = CountTable(output / "group_counts", "group_no int, group_rows bigint", ["group_no"])
-    present = F.array_distinct(terms(F.col(TEXT), DEFAULT_TERMS.max_words))
+    present = distinct_terms(DEFAULT_TERMS.max_words)
 
     def add(examples: DataFrame, batch_id: int) -> None:
         dealt = examples.repartition(task_slots(spark), "row_id")

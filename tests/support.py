@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import itertools
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lyricmill.sources.outputs import Output
 from lyricmill.sources.tables import SCHEMAS
 
 
@@ -57,6 +63,71 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change SQL settings for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(name: str, after: int = 0, published: bool = False) -> Iterator[None]:
+    """Expect a job to be stopped at a write to the named output, `after` that many whole ones.
+
+    The files are written by then. With `published`, they have also become the current version.
+    """
+    publish, writes = Output.publish, itertools.count()
+
+    def interrupted(output: Output, write, tag: str = "") -> str:
+        if Path(output.path).name != name or next(writes) < after:
+            return publish(output, write, tag)
+
+        def write_and_stop(path: str) -> None:
+            write(path)
+            raise InterruptedError("stopped by the test")
+
+        publish(output, write if published else write_and_stop, tag)
+        raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(Output, "publish", interrupted)
+        yield
+
+
+def current_folder(spark: SparkSession, output: Path) -> Path:
+    """The folder of an output's current version."""
+    return Path(Output(spark, str(output)).current())
+
+
+def published(spark: SparkSession, output: Path) -> pa.Table:
+    """The current version of a Parquet output, read without Spark."""
+    return pq.read_table(current_folder(spark, output))
+
+
+def csv_records(spark: SparkSession, output: Path) -> tuple[list[str], list[list[str]]]:
+    """The header and the records of a CSV output, as Python's own reader sees them."""
+    header, records = [], []
+    csv.field_size_limit(2**30)
+    for part in current_folder(spark, output).glob("*.csv"):
+        with part.open(encoding="utf-8", newline="") as lines:
+            header, *rest = csv.reader(lines, strict=True)
+            records += rest
+    return header, records
+
+
 class Warehouse:
     """A folder of input tables."""
 
