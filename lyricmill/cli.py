@@ -20,6 +20,7 @@ from lyricmill.plans import (
     examples,
     experiments,
     features,
+    imports,
     lyrics,
     rosters,
     terms,
@@ -32,6 +33,7 @@ from lyricmill.streaming import monitoring, songs
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
+    imports,
     rosters,
     collection,
     lyrics,

@@ -29,7 +29,7 @@ _WORD_EDGE = f"[^{SPACE}{re.escape(string.punctuation)}]"
 
 def is_scorable(line: Column) -> Column:
     """Whether a line has the three space-separated fields that it takes to be scored."""
-    return line.like("% % %")
+    return F.substring_index(line, " ", 2) != line
 
 
 def sentiment_words(line: Column) -> Column:

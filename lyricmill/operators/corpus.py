@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lyricmill.functions.strings import TEXT_SUFFIX
 from lyricmill.operators.grouping import latest_per_key
+from lyricmill.operators.joins import broadcast_if_small, small_broadcast
 
 # The folder beside the genres that holds artist lists instead of songs.
 ROSTER_FOLDER = "all_artists"
@@ -18,13 +19,23 @@ def only_songs(files: DataFrame) -> DataFrame:
 
 
 def last_saved(files: DataFrame) -> DataFrame:
-    """One row per genre and file name. Where the listing has several, the last saved counts."""
-    return latest_per_key(files, ["genre", "song"], ["saved_at", "doc_id"])
+    """One row per genre and file name. Where the listing has several, the last saved counts.
+
+    That is rare, so the repeated names are found first, and the lyrics are shuffled only if there
+    are too many of those to broadcast.
+    """
+    name, order = ["genre", "song"], ["saved_at", "doc_id"]
+    last = F.when(F.count("*") > 1, F.max(F.struct(*order))["doc_id"]).alias("_last")
+    repeated = small_broadcast(files.groupBy(name).agg(last).dropna(subset=["_last"]))
+    if repeated is None:
+        return latest_per_key(files, name, order)
+    is_last = F.col("_last").isNull() | (F.col("_last") == F.col("doc_id"))
+    return files.join(repeated, name, "left").filter(is_last).select(files.columns)
 
 
 def with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add the `group_no` of each row's genre; null for a genre that `groups` does not list."""
-    return rows.join(groups.select("genre", "group_no"), "genre", "left")
+    return rows.join(broadcast_if_small(groups.select("genre", "group_no")), "genre", "left")
 
 
 def count_genres(songs: DataFrame, groups: DataFrame) -> DataFrame:

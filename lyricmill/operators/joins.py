@@ -22,18 +22,23 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
     return table if fits else None
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a derived join side now and broadcast it if it proves small.
+def small_broadcast(rows: DataFrame) -> DataFrame | None:
+    """Compute a join side now and mark it for broadcast if it proves small; else give None.
 
-    Adaptive execution would find that out too, but only after shuffling the other side. Rows
-    that are too large come back unchanged for a shuffle join.
+    Adaptive execution would find the size out too, but only after shuffling the other side.
     """
     table = collect_if_small(rows)
     if table is None:
-        return rows
+        return None
     return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The `small_broadcast` of a join side, or the side unchanged for a shuffle join."""
+    small = small_broadcast(rows)
+    return rows if small is None else small
+
+
 def hot_key_salts(keys: DataFrame) -> DataFrame:
     """For the join key columns of a table, the number of `salts` that each hot key needs.
 

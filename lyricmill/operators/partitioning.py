@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyricmill.session import shuffle_partitions, task_slots
+from lyricmill.session import task_slots, working_partitions
 
 # A Parquet row group, which a single task has to read, is usually no larger than this.
 ROW_GROUP_BYTES = 128 * 2**20
@@ -17,8 +17,7 @@ def deal_out(rows: DataFrame, *key: str) -> DataFrame:
     Adaptive execution would merge the partitions, which look small. A fixed number prevents that,
     and hashing the key keeps this shuffle from being taken for an earlier one on the same key.
     """
-    spark = rows.sparkSession
-    return rows.repartition(max(shuffle_partitions(spark), task_slots(spark)), F.xxhash64(*key))
+    return rows.repartition(working_partitions(rows.sparkSession), F.xxhash64(*key))
 
 
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:

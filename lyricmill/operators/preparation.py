@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lyricmill.functions.strings import is_ascii, strip_digits
+from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.operators.lyrics import MIN_CLEANED_LENGTH, SENTIMENT_COLUMNS
+from lyricmill.sources.scratch import materialize
 
 # Genres that are collected but left out of modelling.
 UNMODELLED_GENRES = ("indie", "edm")
@@ -72,6 +74,7 @@ def count_preparation_steps(features: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.length(text)), F.lit(0)).alias("chars_before"),
         F.min(F.length(strip_digits(text))).alias("shortest"),
     )
+    genres = materialize(genres, "genre-figures")
     named = genres.filter(F.col("genre").isNotNull())
     smallest = named.filter(F.col("clean_rows") > 0).agg(F.min("named_rows")).scalar()
     shortest = F.coalesce(genres.agg(F.min("shortest")).scalar(), F.lit(0))
@@ -102,7 +105,7 @@ def with_broken_rules(features: DataFrame, groups: DataFrame) -> DataFrame:
     }
     broken = [F.when(~kept.eqNullSafe(True), rule) for rule, kept in guarantees.items()]
     expected = groups.select("genre", F.col("group_no").alias("_expected_group"))
-    return features.join(expected, "genre", "left").select(
+    return features.join(broadcast_if_small(expected), "genre", "left").select(
         *features.columns, F.array_compact(F.array(*broken)).alias("broken_rules")
     )
 

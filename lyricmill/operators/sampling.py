@@ -72,7 +72,7 @@ def exact_split(
     wanted = math.ceil(Fraction(str(share)) * row_count)
     drawn, order = rows.withColumn("_draw", random_bits(key, "exact-split", seed)), ["_draw", *key]
     ranked = with_position(drawn.select(order), order, row_count=row_count)
-    last = ranked.filter(F.col("position") == wanted - 1).select(F.struct(*order))
+    last = ranked.filter(F.col("position") == wanted - 1).agg(F.max(F.struct(*order)))
     flag = F.when(F.struct(*order) <= last.scalar(), 1).otherwise(0)
     return drawn.withColumn("is_training", flag).drop("_draw")
 

@@ -13,11 +13,11 @@ from lyricmill.operators import catalog, lookups
 from lyricmill.operators.corpus import last_saved
 from lyricmill.operators.edit_distance import nearest_matches
 from lyricmill.plans.rosters import listed_artists
-from lyricmill.session import run_together, shuffle_partitions, task_slots
+from lyricmill.session import run_together
 from lyricmill.sources.genre_folders import read_genre_table, write_genre_table
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import CORPUS_KEY, corpus_table
-from lyricmill.sources.tables import read_table
+from lyricmill.sources.tables import read_table, read_texts
 from lyricmill.sources.text_files import can_be_file, read_song_tree, write_song_tree
 
 __all__ = [
@@ -204,7 +204,7 @@ def export_corpus_tree(
     Returns for each genre the `files` and `bytes` written, and the rows `skipped` because they have
     no lyrics or a name that cannot be a file name.
     """
-    files = last_saved(read_table(spark, input_dir, "lyric_files"))
+    files = last_saved(read_texts(spark, input_dir, "lyric_files"))
     (Output.at(spark, output_dir) / "song_files").publish(partial(write_song_tree, files))
     written = can_be_file(F.col("genre"), F.col("song"), F.col("lyrics"))
     return files.groupBy("genre").agg(
@@ -221,11 +221,9 @@ def import_corpus_tree(
 
     Returns the songs that were read, each labelled by its folder.
     """
-    songs = read_song_tree(spark, input_dir)
     corpus = corpus_table(Output.at(spark, output_dir))
-    # Spark gives a task only a few dozen small files, which would make as many tiny Parquet files.
-    corpus.upsert(songs.coalesce(max(shuffle_partitions(spark), task_slots(spark))))
-    return corpus.last_change().select(songs.columns)
+    corpus.upsert(read_song_tree(spark, input_dir))
+    return corpus.last_change().select("genre", "song", "lyrics")
 
 
 def _current_songs(spark: SparkSession, input_dir: str) -> DataFrame:

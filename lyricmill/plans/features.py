@@ -131,7 +131,7 @@ def refresh_song_features(
         table.upsert(marked, delete_where=~F.col("long_enough"))
 
     if not table.exists():
-        merge(corpus.last_saved(read_table(spark, input_dir, "lyric_files")), recomputed=False)
+        merge(corpus.last_saved(read_texts(spark, input_dir, "lyric_files")), recomputed=False)
     merge(lookups.last_saves(read_table(spark, input_dir, "artist_lookups")), recomputed=True)
     return table.read()
 

@@ -43,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def working_partitions(spark: SparkSession) -> int:
+    """As many partitions as a shuffle starts with, but at least one for every core."""
+    return max(shuffle_partitions(spark), task_slots(spark))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

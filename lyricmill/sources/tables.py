@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lyricmill.operators.partitioning import ROW_GROUP_BYTES, spread_if_small
 from lyricmill.session import task_slots
@@ -59,6 +60,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store a new input table with its declared columns, and return the stored copy."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(f"{folder}/{name}.parquet")
+    return read_table(rows.sparkSession, folder, name)
+
+
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table for heavy work on its texts. Its first column must be a unique id."""
     table = read_table(spark, folder, name)

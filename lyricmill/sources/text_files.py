@@ -15,20 +15,33 @@ from pyspark.sql import functions as F
 
 from lyricmill.functions.strings import TEXT_SUFFIX, file_name, folder_name, text_file_stem
 from lyricmill.operators.corpus import ROSTER_FOLDER
+from lyricmill.session import working_partitions
 from lyricmill.sources.locations import Location
 
 _LONGEST_FILE_NAME_BYTES = 255
 _BYTE_ORDER_MARK = "\ufeff"
-_TEXT_FILES = {"recursiveFileLookup": True, "pathGlobFilter": f"*{TEXT_SUFFIX}"}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all .txt files below a folder as (path, line_no, line), numbered from 0 in each file.
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read each non-empty .txt file below a folder as one row of (path, text, saved_at)."""
+    reader = spark.read.format("binaryFile")
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=f"*{TEXT_SUFFIX}")
+    texts = files.filter(F.col("length") > 0).select(
+        "path",
+        F.col("content").cast("string").alias("text"),
+        F.col("modificationTime").alias("saved_at"),
+    )
+    # Spark gives a task only a few dozen small files, and each task would write tiny ones.
+    return texts.coalesce(working_partitions(spark))
+
+
+def read_lines(spark: SparkSession, folder: str, suffix: str = TEXT_SUFFIX) -> DataFrame:
+    """Read the files below a folder as (path, line_no, line), numbered from 0 in each file.
 
     A line ends at LF, CR or CRLF. A large file is read as several blocks, each numbered on its
     own and then moved up by the lines of the blocks before it, so no task holds a whole file.
     """
-    lines = spark.read.text(folder, **_TEXT_FILES).select(
+    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
@@ -69,15 +82,16 @@ def write_list_files(lines: DataFrame, folder: str) -> None:
 def read_song_tree(
     spark: SparkSession, root: str, skipped_folders: Sequence[str] = (ROSTER_FOLDER,)
 ) -> DataFrame:
-    """Read a tree of files `<genre>/<song>.txt` as (genre, song, lyrics).
+    """Read a tree of files `<genre>/<song>.txt` as (genre, song, lyrics, path, saved_at).
 
     Empty files, and files or folders whose name starts with a dot or underscore, are skipped.
     """
-    files = spark.read.format("binaryFile").options(**_TEXT_FILES).load(root)
-    songs = files.filter(F.col("length") > 0).select(
+    songs = read_whole_files(spark, root).select(
         folder_name(F.col("path")).alias("genre"),
         file_name(F.col("path")).alias("song"),
-        F.col("content").cast("string").alias("lyrics"),
+        F.col("text").alias("lyrics"),
+        "path",
+        "saved_at",
     )
     hidden = F.col("genre").rlike(r"\A[._]") | F.col("song").rlike(r"\A[._]")
     return songs.filter(~hidden & ~F.col("genre").isin(list(skipped_folders)))

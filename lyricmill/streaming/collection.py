@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricmill.operators import catalog, lookups, rosters
+from lyricmill.operators.joins import small_broadcast
 from lyricmill.session import run_together
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import AppendTable, KeyedTable, corpus_table
 from lyricmill.sources.tables import stream_table
-from lyricmill.streaming.runs import catch_up, stateful_sink
+from lyricmill.streaming.runs import catch_up, for_new_rows
 
 __all__ = ["stream_roster_names", "stream_top_songs", "stream_corpus_upsert"]
 
@@ -37,9 +38,8 @@ def stream_roster_names(
     output = Output.at(spark, output_dir)
     table = AppendTable(output / "roster_names", "genre string, artist string")
     files = rosters.genre_files(stream_table(spark, input_dir, "roster_files"))
-    new_names = rosters.normalized_names(files, "body").dropDuplicates()
-    writer = new_names.writeStream.foreachBatch(stateful_sink(table, table.append))
-    catch_up(writer, output, "roster_names")
+    names = rosters.normalized_names(files, "body")
+    catch_up(for_new_rows(names, table, table.append), output, "roster_names")
     return table.read()
 
 
@@ -61,11 +61,15 @@ def stream_top_songs(
 
     def update(fetches: DataFrame, batch_id: int) -> None:
         newer = states.newer_rows(catalog.current_songs(fetches), ["fetched_at"])
-        states.upsert(newer.withColumn("previous_key", F.col("stored.artist_key")), None, batch_id)
+        changes = newer.withColumn("previous_key", F.col("stored.artist_key"))
+        states.upsert(changes, batch_id=batch_id)
 
         keys = F.explode(F.array("artist_key", "previous_key")).alias("artist_key")
         touched = states.last_change().select(keys).dropna().distinct()
-        songs = states.read().join(touched, "artist_key", "left_semi")
+        songs = states.read()
+        # A shuffle by artist would gather a hot artist's songs before they are cut to the top few.
+        if (few := small_broadcast(touched)) is not None:
+            songs = songs.join(few, "artist_key", "left_semi")
         entry = F.struct("song_rank", "song_id", "popularity")
         top = catalog.top_songs(songs, limit).groupBy("artist_key")
         ranked = touched.join(top.agg(F.collect_list(entry).alias("songs")), "artist_key", "left")

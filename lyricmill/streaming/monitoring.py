@@ -10,17 +10,15 @@ from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.operators.preparation import training_rows
 from lyricmill.session import run_together, task_slots
 from lyricmill.sources.outputs import Output
-from lyricmill.sources.stored_tables import CountTable, KeyedTable
+from lyricmill.sources.stored_tables import CountTable
 from lyricmill.sources.tables import stream_table
-from lyricmill.streaming.runs import catch_up, stateful_sink
+from lyricmill.streaming.runs import catch_up, for_new_rows
 
 __all__ = ["stream_bayes_counts", "stream_daily_accuracy"]
 
 _SECONDS_PER_DAY = 86_400
 _TERM_COUNTS = "group_no int, term string, doc_count bigint"
-_DAILY_ACCURACY = (
-    "scored_on date, model string, logged bigint, judged bigint, correct bigint, accuracy double"
-)
+_DAILY_COUNTS = "scored_on date, model string, logged bigint, judged bigint, correct bigint"
 
 
 def stream_bayes_counts(
@@ -52,7 +50,7 @@ def stream_bayes_counts(
     catch_up(arriving.writeStream.foreachBatch(add), output, "bayes_counts")
 
     groups = broadcast_if_small(by_group.read())
-    max_docs = DEFAULT_TERMS.max_docs(groups.agg(F.sum("group_rows")).first()[0] or 0)
+    max_docs = DEFAULT_TERMS.max_docs(by_group.read().agg(F.sum("group_rows")).first()[0] or 0)
     texts_with_term = F.sum("doc_count").over(Window.partitionBy("term"))
     judged = by_term.read().withColumn("in_vocabulary", texts_with_term <= max_docs)
     return judged.join(groups, "group_no").select(*by_term.columns, "group_rows", "in_vocabulary")
@@ -63,25 +61,23 @@ def stream_daily_accuracy(
 ) -> DataFrame:
     """Track each model's accuracy per UTC day as logged predictions arrive, late or repeated.
 
-    The stream's state is the predictions seen and the running daily counts. Each batch merges the
-    days that it changed into the table `daily_accuracy`.
+    The stream's state is the predictions seen. Each batch adds the counts of its new ones to the
+    table `daily_counts`.
     """
     output = Output.at(spark, output_dir)
-    table = KeyedTable(output / "daily_accuracy", _DAILY_ACCURACY, ["scored_on", "model"])
+    table = CountTable(output / "daily_counts", _DAILY_COUNTS, ["scored_on", "model"])
     # Counted from the epoch, so that the session's time zone plays no part.
     day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / _SECONDS_PER_DAY).cast("int"))
     right = F.col("actual") == F.col("predicted")
-    log = stream_table(spark, input_dir, "prediction_log")
-    daily = (
-        log.dropDuplicates(["example_id", "run_id", "model"])
-        .groupBy(day.alias("scored_on"), "model")
-        .agg(
+
+    def add(predictions: DataFrame, batch_id: int) -> None:
+        counts = predictions.groupBy(day.alias("scored_on"), "model").agg(
             F.count("*").alias("logged"),
             F.count(right).alias("judged"),
             F.count_if(right).alias("correct"),
         )
-        .withColumn("accuracy", F.try_divide("correct", "judged"))
-    )
-    writer = daily.writeStream.outputMode("update").foreachBatch(stateful_sink(table, table.upsert))
-    catch_up(writer, output, "daily_accuracy")
-    return table.read()
+        table.add(counts, batch_id)
+
+    log = stream_table(spark, input_dir, "prediction_log")
+    catch_up(for_new_rows(log, table, add), output, "daily_counts")
+    return table.read().withColumn("accuracy", F.try_divide("correct", "judged"))

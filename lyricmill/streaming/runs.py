@@ -1,10 +1,11 @@
-"""Running a stream until it has caught up with its input."""
+"""Running a stream until it has caught up with its input, and passing on each row once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lyricmill.sources.outputs import Output
@@ -21,19 +22,27 @@ def catch_up(writer: DataStreamWriter, output: Output, name: str) -> None:
         query.stop()
 
 
-def stateful_sink(
-    table: StoredTable, store: Callable[..., None]
-) -> Callable[[DataFrame, int], None]:
-    """A batch handler for a stream with state, which calls `store(rows, batch_id=...)` once.
+def for_new_rows(
+    rows: DataFrame, table: StoredTable, store: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A writer that hands each distinct row of a stream to `store` once, with its batch's id.
 
-    Spark saves a batch's state only as its rows are computed. So a replayed batch that `table`
-    already holds is still run to its end, with its rows discarded.
+    The stream's state is the rows seen. `dropDuplicates` would send all copies of a row to one
+    task; an aggregate merges them before the shuffle. It notes the time of each batch that held a
+    row, and the row is new while there is only one such time.
+
+    Args:
+        table: where `store` writes, which tells whether a replayed batch is already there.
     """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    new_rows = stamped.groupBy(rows.columns).agg(is_new).filter("_is_new").drop("_is_new")
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
-            rows.write.format("noop").mode("append").save()
+            # Spark saves a batch's state only as its rows are computed.
+            batch.write.format("noop").mode("append").save()
         else:
-            store(rows, batch_id=batch_id)
+            store(batch, batch_id)
 
-    return handle
+    return new_rows.writeStream.outputMode("update").foreachBatch(handle)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from lyricmill.functions.terms import term_counts
 from lyricmill.operators import joins, lyrics
 from lyricmill.operators.lexicons import noun_forms
 from lyricmill.plans import lyrics as lyrics_jobs
@@ -68,3 +70,13 @@ def test_word_lists_too_large_to_broadcast_are_joined(spark, awkward, monkeypatc
     result = job(spark, awkward.path)
     assert "ArrowEvalPython" not in plan_of(result)
     awkward.assert_matches(result, sql)
+
+
+@pytest.mark.parametrize("piece", ["WE LOVE IT ", "not very love, ", "𠮷星", "-", "!", " ", "\n", "a."])
+def test_a_text_of_any_shape_is_processed_whole_in_linear_time(spark, awkward, piece):
+    text = piece * 200_000 + " but we hate cities"
+    word_tables = lyrics_jobs.read_word_tables(spark, awkward.path)
+    songs = frame(spark, [(1, text)], "id int, lyrics string")
+    measured = lyrics.with_features(songs, ["id"], *word_tables)
+    last_pair = F.array_contains(term_counts(F.col("cleaned_lyrics"))["term"], "hate city")
+    assert tuples(measured.select(last_pair, "scored_lines")) == [(True, 1)]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lyricmill.operators import edit_distance, grouping, joins, ranking, rosters, vector_sums
+from lyricmill.operators.corpus import last_saved
 from tests.support import assert_rows, frame, tuples
 
 
@@ -80,6 +81,15 @@ def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark):
     assert_rows(joins.salted_join(songs, listed, "id", salts), tuples(songs.join(listed, "artist")))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_the_last_saved_of_equally_named_files_counts(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    kept = [(2, "rock", "a.txt", 9), (4, "rap", "a.txt", 0), (5, "rock", "A.txt", 0)]
+    rows = [*kept, (1, "rock", "a.txt", 9), (3, "rock", "a.txt", 8)]
+    files = frame(spark, rows, "doc_id int, genre string, song string, saved_at int")
+    assert_rows(last_saved(files), kept)
+
+
 def test_only_small_tables_are_collected(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)

@@ -136,5 +136,6 @@ def test_song_files_come_back_as_written(spark, tmp_path):
         ("all_artists", "rock.txt", "x"),
     ]
     text_files.write_song_tree(frame(spark, kept + skipped, SONGS), str(tmp_path / "tree"))
-    assert_rows(text_files.read_song_tree(spark, str(tmp_path / "tree")), kept)
+    songs = text_files.read_song_tree(spark, str(tmp_path / "tree"))
+    assert_rows(songs.select("genre", "song", "lyrics"), kept)
     assert [entry.name for entry in tmp_path.iterdir()] == ["tree"]

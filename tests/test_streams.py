@@ -19,7 +19,7 @@ STREAMS = [
     (songs.stream_song_features, "lyric_files", "feature_log"),
     (songs.stream_genre_predictions, "lyric_files", "genre_predictions"),
     (monitoring.stream_bayes_counts, "song_features", "term_counts"),
-    (monitoring.stream_daily_accuracy, "prediction_log", "daily_accuracy"),
+    (monitoring.stream_daily_accuracy, "prediction_log", "daily_counts"),
 ]
 
 
