@@ -66,12 +66,12 @@ def run_job(
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run its job."""
     options = vars(build_parser().parse_args(argv))
-    name, master, preview = options.pop("job"), options.pop("master"), options.pop("show")
+    name, master, shown = options.pop("job"), options.pop("master"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lyricmill").setLevel(logging.INFO)
     result = run_job(create_session(master), name, **options)
-    if preview:
-        result.show(preview)
+    if shown:
+        result.show(shown)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -137,7 +137,10 @@ class Classifiers:
         counts = F.inline_outer(counted_terms(self.max_words))
         width = len(self.classes)
         matched = self.weights.match(
-            documents, carried, lambda rows: rows.select(*carried, counts), width * len(self.scorers)
+            documents,
+            carried,
+            lambda rows: rows.select(*carried, counts),
+            values_per_term=width * len(self.scorers),
         )
         scores = [
             class_scores(name, width, scorer.binary, array_literal(scorer.bias, "array<double>"))

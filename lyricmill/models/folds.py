@@ -59,8 +59,9 @@ class Folds:
         ]
         found = []
         if binding:
-            rows, tallies = self.training.rows, [self.fold_docs()]
-            found = sorted(count_common_terms(rows, min(binding), self.max_words, tallies).collect())
+            tallies = [self.fold_docs()]
+            common = count_common_terms(self.training.rows, min(binding), self.max_words, tallies)
+            found = sorted(common.collect())
         return [
             [
                 [term for term, total, by_fold in found if total - by_fold[fold] > limit]

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from lyricmill.functions.arrays import array_sum
 from lyricmill.functions.dictionary import look_up
 from lyricmill.models.classifier import Scorer
-from lyricmill.models.huber_loss import Problem, SparseRows, as_lists, as_matrix
+from lyricmill.models.huber_loss import Problem, SparseRows, as_lists
 from lyricmill.models.quasi_newton import Descent, dot
 from lyricmill.models.vocabulary import TrainingSet, Vocabulary, sql_array
 from lyricmill.operators.columns import with_computed
@@ -214,6 +214,8 @@ class _Trainer:
                 penalised = np.append(trial[:-1], 0.0)
                 value = summed[0] + _penalty(problem, trial)
                 descent.observe(value, summed[1:] + problem.alpha * penalised)
+                # The penalty makes the objective strongly convex, so its gradient bounds the gap.
+                # The bias counts like a weight here: the loss curves it far more than the penalty.
                 gaps[problem.number] = dot(descent.gradient, descent.gradient) / (2 * problem.alpha)
             unsolved = [
                 problem
@@ -297,9 +299,10 @@ class _Trainer:
     def _is_settled(self, rows: DataFrame, gaps: Sequence[float]) -> bool:
         """Whether the true objectives, with the coupling between rows, are close to their best."""
         audits = self._pass(rows, self.problems, self.points, Problem.audit)
+        penalties = map(_penalty, self.problems, self.points)
         return all(
-            _is_close(value + _penalty(problem, point), gap + missed, self.options.tolerance)
-            for problem, point, gap, (value, missed) in zip(self.problems, self.points, gaps, audits)
+            _is_close(value + penalty, gap + missed, self.options.tolerance)
+            for penalty, gap, (value, missed) in zip(penalties, gaps, audits)
         )
 
     def _has_passes_left(self) -> bool:
@@ -318,11 +321,11 @@ class _Trainer:
     def _preconditioner(self, problem: Problem) -> Callable[[np.ndarray], np.ndarray]:
         """The inverse Hessian as it would be if terms were independent.
 
-        This amounts to centring and scaling the features, which cuts the passes to a third,
-        but leaves the rows sparse.
+        This amounts to centring and scaling the features, which saves most of the passes, but
+        leaves the rows sparse.
         """
-        mean = self.frequent["mass"].to_numpy() / problem.examples
-        variance = self.frequent["square_mass"].to_numpy() / problem.examples - mean**2
+        mean = self.frequent["mass"].to_numpy() / self.training.size
+        variance = self.frequent["square_mass"].to_numpy() / self.training.size - mean**2
         curvature = problem.alpha + _TYPICAL_CURVATURE * variance
 
         def apply(vector: np.ndarray) -> np.ndarray:

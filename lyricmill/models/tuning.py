@@ -38,7 +38,9 @@ def choose_best(accuracies: DataFrame, candidates: Sequence[dict], schema: str)
         candidates: the settings of each candidate, in the order of their numbers.
         schema: the names and types of the settings.
     """
-    means = sql_array(f"avg(if(candidate = {n}, accuracy, null))" for n in range(len(candidates)))
+    # Without their last digits, equal means are equal whatever order their folds were added in.
+    mean = "round(avg(if(candidate = {}, accuracy, null)), 14)"
+    means = sql_array(map(mean.format, range(len(candidates))))
     settings = array_literal(list(candidates), f"array<struct<{schema}>>")
     rows = accuracies.agg(F.expr(means).alias("means")).select(
         "means", F.posexplode(settings).alias("candidate", "settings")

@@ -182,8 +182,8 @@ class Vocabulary:
 
     @cached_property
     def table(self) -> TermTable:
-        """The statistics, measured for joining."""
-        return TermTable(self.statistics, measure_bands(self.statistics))
+        """The terms with their `doc_count`, measured for joining."""
+        return TermTable(self.statistics.select("term", "doc_count"), measure_bands(self.statistics))
 
     def term_weights(self, documents: DataFrame, key: Sequence[str]) -> DataFrame:
         """Any texts as unit vectors: one `weight` per document and vocabulary `term`."""

@@ -34,11 +34,9 @@ def fill_matrix(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     counted = F.collect_list(F.struct("actual", "predicted", "songs"))
     matrices = outcomes.groupBy(*by).agg(classes.alias("classes"), counted.alias("counted"))
 
-    def empty_row(actual: Column) -> Column:
-        zero = F.lit(0).cast("bigint").alias("songs")
-        return F.transform(
-            "classes", lambda other: F.struct(actual.alias("actual"), other.alias("predicted"), zero)
-        )
+    def empty_row(label: Column) -> Column:
+        actual, zero = label.alias("actual"), F.lit(0).cast("bigint").alias("songs")
+        return F.transform("classes", lambda each: F.struct(actual, each.alias("predicted"), zero))
 
     cells = F.inline(F.concat("counted", F.flatten(F.transform("classes", empty_row))))
     by_cell = matrices.select(*by, cells).groupBy(*by, "actual", "predicted")

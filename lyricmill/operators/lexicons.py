@@ -83,7 +83,10 @@ class WordTable:
                 return listed
             return F.when(F.map_contains_key("_known", word), listed).otherwise(word)
 
-        translated = F.transform(words, (lambda each: F.transform(each, value)) if nested else value)
+        def values(some_words: Column) -> Column:
+            return F.transform(some_words, value)
+
+        translated = F.transform(words, values) if nested else values(words)
         return rows.join(per_row, list(key), "left").withColumn(name, translated).drop("_known")
 
 

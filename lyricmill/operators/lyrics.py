@@ -53,10 +53,15 @@ def with_structure(songs: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFr
     lines, measures = _structure_expressions(rules)
     measured = songs.withColumn("_lines", lines).withColumns(measures)
     return measured.drop("lyrics", "_lines").withColumns(
-        {"lyric_lines": F.array_join("valid_lines", " "), "line_cnt": F.size("valid_lines")}
+        {"lyric_lines": joined_lines(), "line_cnt": F.size("valid_lines")}
     )
 
 
+def joined_lines() -> Column:
+    """A song's `valid_lines` as one text."""
+    return F.array_join("valid_lines", " ")
+
+
 def song_tokens() -> Column:
     """The tokens of a song that has been through `with_structure`."""
     return tokenize(F.col("lyric_lines"))

@@ -21,10 +21,11 @@ def deal_out(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
-    """Deal rows out by `key` if their files are too small to give every core a row group.
+    """Deal rows out by `key` if their files are too small to give half the cores a row group.
 
     Any larger scan is left to be processed where it is read, without a shuffle.
     """
     slots = task_slots(scan.sparkSession)
     estimated_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(slots, key) if estimated_bytes < slots * ROW_GROUP_BYTES else scan
+    is_small = 2 * estimated_bytes < slots * ROW_GROUP_BYTES
+    return scan.repartition(slots, key) if is_small else scan

@@ -156,7 +156,7 @@ WITH judged AS MATERIALIZED (
     WHERE group_no IS NOT NULL
 ), seen AS (SELECT list_distinct(list(actual) || list(predicted)) AS labels FROM judged)
 SELECT actual, predicted, count(row_id) AS songs
-FROM (SELECT actual, unnest(labels) AS predicted FROM (SELECT *, unnest(labels) AS actual FROM seen))
+FROM (SELECT *, unnest(labels) AS predicted FROM (SELECT *, unnest(labels) AS actual FROM seen))
 LEFT JOIN judged USING (actual, predicted) GROUP BY ALL
 """
 

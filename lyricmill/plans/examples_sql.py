@@ -28,7 +28,7 @@ def _balanced(rows: str) -> str:
     return f"""
     WITH labelled AS (SELECT * FROM ({rows}) WHERE genre IS NOT NULL)
     SELECT *, row_number() OVER (PARTITION BY genre ORDER BY row_id) AS genre_rank FROM labelled
-    QUALIFY genre_rank <= (SELECT min(n) FROM (SELECT count(song) AS n FROM labelled GROUP BY genre))
+    QUALIFY genre_rank <= ALL (SELECT count(song) FROM labelled GROUP BY genre)
     """
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lyricmill.functions.randomness import DEFAULT_SEED
 from lyricmill.operators import corpus, lookups, lyrics, preparation, profiles, sampling
-from lyricmill.plans.lyrics import read_lemmas, read_word_tables
+from lyricmill.plans.lyrics import read_lemmas, read_polarities, read_word_tables
 from lyricmill.session import run_together
 from lyricmill.sources.feature_csv import parse_feature_lines, read_csv, write_csv
 from lyricmill.sources.outputs import Output
@@ -38,9 +38,6 @@ __all__ = [
 # A genre may keep this many songs more than the smallest genre has files.
 CAP_SLACK = 1
 
-# The columns that are computed from a song alone.
-SONG_FEATURES = [name for name in FEATURE_COLUMNS if name != "is_training"]
-
 FEATURE_TABLE_SCHEMA = f"doc_id bigint, {feature_schema()}"
 
 
@@ -91,17 +88,23 @@ def publish_features(
     """
     spark, key = output.spark, ["genre", "doc_id"]
 
-    def measure_songs() -> DataFrame:
-        measured = lyrics.with_features(songs, key, *read_word_tables(spark, input_dir))
-        grouped = corpus.with_group(measured, read_table(spark, input_dir, "genre_groups"))
-        qualifying = grouped.filter("long_enough").select("doc_id", *SONG_FEATURES)
-        return materialize(qualifying, "song-features")
+    def qualifying_songs() -> DataFrame:
+        structured = lyrics.with_structure(songs.select(*key, "song", "lyrics"))
+        cleaned = lyrics.with_cleaned_lyrics(structured, key, read_lemmas(spark, input_dir))
+        return materialize(cleaned.filter("long_enough").drop("lyric_lines"), "qualifying")
 
-    qualifying, smallest = run_together(
-        spark, measure_songs, lambda: sampling.smallest_class_size(songs, "genre")
+    qualifying, smallest, polarities = run_together(
+        spark,
+        qualifying_songs,
+        lambda: sampling.smallest_class_size(songs, "genre"),
+        lambda: read_polarities(spark, input_dir),
     )
     capped = sampling.first_per_class(qualifying, "genre", "doc_id", smallest + slack)
-    table = (output / "features").publish_table(sampling.exact_split(capped, key, seed=seed))
+    # Sentiment is half of the work on a song, so it waits until the cap has been applied.
+    scored = lyrics.with_sentiment(sampling.exact_split(capped, key, seed=seed), key, polarities)
+    grouped = corpus.with_group(scored, read_table(spark, input_dir, "genre_groups"))
+    complete = grouped.withColumn("lyric_lines", lyrics.joined_lines())
+    table = (output / "features").publish_table(complete.select("doc_id", *FEATURE_COLUMNS))
     accepted = profiles.with_total_row(table.groupBy("genre").agg(F.count("*").alias("accepted")))
     run_together(
         spark,

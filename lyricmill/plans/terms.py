@@ -36,7 +36,7 @@ def approx_vocabulary_size(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_common_terms(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Preview the terms that stand in over half of the training songs and will be dropped.
+    """Find the terms that stand in over half of the training songs and will be dropped.
 
     This avoids counting all pairs of words, and its shares are nevertheless exact.
     """

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lyricmill.models.classifier import Classifiers
 from lyricmill.operators import corpus, lyrics
 from lyricmill.plans.classifiers import bernoulli_nb_fit
-from lyricmill.plans.features import SONG_FEATURES
 from lyricmill.plans.lyrics import read_lemmas, read_word_tables
 from lyricmill.session import run_together, task_slots
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import AppendTable
-from lyricmill.sources.tables import feature_schema, read_table, stream_table
+from lyricmill.sources.tables import FEATURE_COLUMNS, feature_schema, read_table, stream_table
 from lyricmill.streaming.runs import catch_up
 
 __all__ = ["stream_song_features", "stream_genre_predictions"]
@@ -28,7 +27,8 @@ def stream_song_features(
     Every song with enough text is kept: there is no cap per genre and no training flag.
     """
     output = Output.at(spark, output_dir)
-    table = AppendTable(output / "feature_log", f"doc_id bigint, {feature_schema(*SONG_FEATURES)}")
+    columns = [name for name in FEATURE_COLUMNS if name != "is_training"]
+    table = AppendTable(output / "feature_log", f"doc_id bigint, {feature_schema(*columns)}")
     word_tables = read_word_tables(spark, input_dir)
     groups = read_table(spark, input_dir, "genre_groups")
 

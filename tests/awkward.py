@@ -61,7 +61,7 @@ ODD_LINES = [
     "we cross the bridge at dawn",
     "hold on (yeah)",
     "open ( only",
-    "  　",
+    " \u00a0\u3000",
     "I can't hate, gonna rock-n-roll 24 nights???",
     "WE LOVE IT ALL",
     "WE LOVE 24 OF THEM?????",
@@ -70,7 +70,7 @@ ODD_LINES = [
     "très LOVE x 😀 love…",
     "feet leaves axes bases men women glasses boxes was",
     "a--b c---d e...f g.h 1,000 4:30 i,j k:,1 don't. rock's. 'tis n't",
-    "«café» “naïve” ‘é’ wanna's cannot. 𝐀𝐁 ²",
+    "«café» “naïve” ‘e\u0301’ wanna's cannot. 𝐀𝐁 ²",
     "love  ",
 ]
 
@@ -84,7 +84,7 @@ def _pasted_lines() -> list[tuple]:
     lists = {
         "web_page": ["Nova", "Zed", "The Owls", "the owls", "Unit ٣", "padded cell", "x" * 40],
         "prose": ["", "N", "é" * 39, "é" * 40],
-        "plain": ["﻿Nova", "", " Kay-Z ", "a,b", "...", "two\rlines"],
+        "plain": ["\ufeffNova", "", " Kay-Z ", "a,b", "...", "two\rlines"],
         "alternating": ["1", "Nova", "2", "Mr. Fox", "3"],
         "numbered": ["01 - Nova,02. Zed,,abcde,😀😀 - Ghost,", ""],
         "table": ["Nova"],
@@ -102,7 +102,7 @@ def _pasted_lines() -> list[tuple]:
 
 def _roster_files() -> list[tuple]:
     return [
-        (1, "a/rock.txt", "Kay-Z,kayz,K.A.Y.Z, kayz,,...,Nova,Mr. Fox, Élan\t"),
+        (1, "a/rock.txt", "Kay-Z,kayz,K.A.Y.Z, kayz,,...,Nova,Mr. Fox,\u00a0Élan\t"),
         (9, "b.1/rock.txt", "Ghost\r\nOwls,nova,Novva,Elan,mr fx,Мир"),
         (3, "a/blues.txt", '"Nova",Mr Fox'),
         (4, "trap.txt", "nova"),
@@ -174,7 +174,7 @@ def _artist_lookups() -> list[tuple]:
 
 
 def _lyric_files() -> list[tuple]:
-    breaks = itertools.cycle(["\r\n", "\r", "\x0b", "\x0c", "\r\x1c", "\x1e", "\x85", " "])
+    breaks = itertools.cycle(["\r\n", "\r", "\x0b", "\x0c", "\r\x1c", "\x1e", "\x85", "\u2028"])
     files = [
         ("rock", "Odd.txt", "\n".join(ODD_LINES * 3)),
         ("rock", "Breaks + 100%20 [x] #é.txt", "".join(line + next(breaks) for line in ODD_LINES)),
@@ -228,7 +228,7 @@ def _song_features() -> list[dict]:
     return [
         *rows,
         feature_row(50, None, 2, "LOUD x b4 24 snake_case", song=None, total_sentiment=nan),
-        feature_row(51, "rock", None, "café ée 𝐀𝐁 𝐀", lyric_lines=' a,"b" \\ \r\n\r c\\'),
+        feature_row(51, "rock", None, "café e\u0301e 𝐀𝐁 𝐀", lyric_lines=' a,"b" \\ \r\n\r c\\'),
         feature_row(52, "indie", 4, "", song="", line_cnt=-1, pos_sentiment=None),
         feature_row(53, "rock", 2, None, is_training=None, neg_sentiment=25.1),
         feature_row(54, "edm", 5, "", is_training=0, pos_sentiment=101.0),

@@ -52,7 +52,7 @@ class DenseModels:
 
     def bernoulli(self, texts: Sequence[str], alpha: float = SMOOTHING) -> list:
         members = [self.rows[self.labels == c] > 0 for c in self.classes]
-        chance = np.array([(rows.sum(axis=0) + alpha) / (len(rows) + 2 * alpha) for rows in members])
+        chance = np.array([(own.sum(axis=0) + alpha) / (len(own) + 2 * alpha) for own in members])
         present = self.vectors(texts) > 0
         return self.choose(present @ np.log(chance).T + ~present @ np.log(1 - chance).T)
 

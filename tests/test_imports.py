@@ -24,7 +24,8 @@ def test_pasted_lists(spark, tmp_path):
 
 
 def test_roster_files_are_imported_once(spark, tmp_path):
-    folder = lay_out(tmp_path / "lists", {"b/trap.txt": "Zed", "a/trap.txt": "Nova, É", "x.md": "-"})
+    files = {"b/trap.txt": "Zed", "a/trap.txt": "Nova, É", "notes.md": "ignored"}
+    folder = lay_out(tmp_path / "lists", files)
     imports.import_roster_files(spark, folder, str(tmp_path))
     with pytest.raises(AnalysisException, match="already exists"):
         imports.import_roster_files(spark, folder, str(tmp_path))
@@ -35,7 +36,8 @@ def test_roster_files_are_imported_once(spark, tmp_path):
 def test_lyric_files(spark, tmp_path):
     files = {"rock/b.txt": "\na\nb\nc", "blues/z.txt": "[Intro]\nrain", "all_artists/rock.txt": "x"}
     imports.import_lyric_files(spark, lay_out(tmp_path / "songs", files), str(tmp_path))
-    assert_rows(lyrics.song_structure(spark, str(tmp_path)), [(0, 1, 0, "rain"), (1, 4, 1, " a b c")])
+    expected = [(0, 1, 0, "rain"), (1, 4, 1, " a b c")]
+    assert_rows(lyrics.song_structure(spark, str(tmp_path)), expected)
 
 
 def test_feature_csv(spark, tmp_path):
@@ -47,4 +49,4 @@ def test_feature_csv(spark, tmp_path):
     ]
     folder = lay_out(tmp_path / "csv", {"songs.csv": "\r\n".join(lines)})
     table = imports.import_feature_csv(spark, folder, str(tmp_path))
-    assert_rows(table, [(1, "rock", "a.txt", 2, 'Oh, "la"', "oh la", 2, 0, 0.0, 100.0, 0.0, 0.0, 1)])
+    assert_rows(table, [(1, "rock", "a.txt", 2, 'Oh, "la"', "oh la", 2, 0, 0, 100, 0, 0, 1)])

@@ -72,7 +72,9 @@ def test_word_lists_too_large_to_broadcast_are_joined(spark, awkward, monkeypatc
     awkward.assert_matches(result, sql)
 
 
-@pytest.mark.parametrize("piece", ["WE LOVE IT ", "not very love, ", "𠮷星", "-", "!", " ", "\n", "a."])
+@pytest.mark.parametrize(
+    "piece", ["WE LOVE IT ", "not very love, ", "𠮷星", "-", "!", " ", "\n", "a."]
+)
 def test_a_text_of_any_shape_is_processed_whole_in_linear_time(spark, awkward, piece):
     text = piece * 200_000 + " but we hate cities"
     word_tables = lyrics_jobs.read_word_tables(spark, awkward.path)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lyricmill.models import huber
 from lyricmill.models.bayes import Bernoulli, Multinomial
 from lyricmill.models.classifier import Classifiers
 from lyricmill.models.huber import ModifiedHuber
@@ -16,6 +17,7 @@ from lyricmill.models.inspection import list_weights
 from lyricmill.models.quasi_newton import Descent
 from lyricmill.models.vocabulary import TermSettings, TrainingSet
 from lyricmill.operators import joins
+from lyricmill.operators.vector_sums import sum_over_batches
 from lyricmill.plans import classifiers, classifiers_sql, lyrics_sql, terms, terms_sql
 from lyricmill.sources.outputs import Output
 from tests.dense_models import fit_dense, huber_loss, training_records
@@ -154,6 +156,23 @@ def test_sweeps_reach_the_minimum_when_most_weights_stay_in_tables(spark, sample
     assert_near_minimum(list_weights(model, "linear"), dense, estimator.alpha)
 
 
+def test_training_repeats_after_a_lost_cache_and_on_other_partitions(spark, awkward, monkeypatch):
+    records = training_records(awkward.records("song_features"))
+
+    def weights(examples) -> list[tuple]:
+        model = Classifiers.fit(TrainingSet(examples), {"linear": ModifiedHuber(alpha=0.01)})
+        return tuples(list_weights(model, "linear"))
+
+    def sum_without_cache(*arguments):
+        spark.catalog.clearCache()
+        return sum_over_batches(*arguments)
+
+    undisturbed = weights(frame(spark, records, EXAMPLES))
+    monkeypatch.setattr(huber, "sum_over_batches", sum_without_cache)
+    disturbed = weights(frame(spark, reversed(records), EXAMPLES).repartition(5, "row_id"))
+    assert [row[2] for row in disturbed] == pytest.approx([row[2] for row in undisturbed], abs=1e-9)
+
+
 def test_training_warns_when_it_runs_out_of_passes(spark, caplog):
     estimator = ModifiedHuber(max_passes=3, tolerance=0.0)
     Classifiers.fit(TrainingSet(frame(spark, FOUR_SONGS, EXAMPLES)), {"linear": estimator})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import random
 from collections import Counter
 
@@ -54,7 +53,8 @@ def test_positions_across_many_ranges(spark, monkeypatch, within, partitions):
 
 
 def test_a_large_group_is_numbered_by_many_tasks(spark):
-    placed = ranking.with_position(spark.range(2_000_000).withColumn("genre", F.lit("rock")), ["id"])
+    songs = spark.range(2_000_000).withColumn("genre", F.lit("rock"))
+    placed = ranking.with_position(songs, ["id"], ["genre"])
     wrong = F.count_if(F.col("position") != F.col("id"))
     tasks = tuples(placed.groupBy(F.spark_partition_id()).agg(F.count("*"), wrong))
     assert all(rows < 2_000_000 / 2 and not misplaced for _, rows, misplaced in tasks)
@@ -75,7 +75,8 @@ def test_top_per_key(spark, limit):
 
 def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark):
     songs = spark.range(3000).withColumn("artist", F.expr("if(id % 3 = 0, 0, nullif(id % 50, 7))"))
-    listed = frame(spark, [(0, "rock"), (0, "blues"), (4, "rap"), (99, "edm")], "artist long, g string")
+    entries = [(0, "rock"), (0, "blues"), (4, "rap"), (99, "edm")]
+    listed = frame(spark, entries, "artist bigint, genre string")
     salts = joins.hot_key_salts(songs.select("artist"))
     assert tuples(salts) == [(0, 3)]
     assert_rows(joins.salted_join(songs, listed, "id", salts), tuples(songs.join(listed, "artist")))
@@ -117,7 +118,9 @@ def test_nearest_matches_equal_the_best_of_all_pairs(spark):
     for name in asked:
         similar = [other for other in known if abs(len(name) - len(other)) <= 2]
         ranked = sorted((plain_distance(name, other), -known[other], other) for other in similar)
-        expected += [(name, other, -songs, edits) for edits, songs, other in ranked[:1] if edits < 3]
+        edits, _, nearest = ranked[0] if ranked else (None, None, None)
+        if edits in (0, 1, 2):
+            expected.append((name, nearest, known[nearest], edits))
     assert_rows(found, expected)
 
 

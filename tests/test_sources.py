@@ -58,7 +58,8 @@ def test_a_keyed_table_behaves_like_a_dict(spark, output, monkeypatch, by_genre)
 def test_a_replayed_batch_is_stored_once(spark, output, monkeypatch):
     monkeypatch.setattr(stored_tables, "MAX_PENDING_CHANGES", 2)
     schema = "term string, n bigint"
-    counts, log = CountTable(output / "counts", schema, ["term"]), AppendTable(output / "log", schema)
+    counts = CountTable(output / "counts", schema, ["term"])
+    log = AppendTable(output / "log", schema)
     for batch_id in (0, 0, 1, 2, 2):
         rows = frame(spark, [("la", 1), (f"only {batch_id}", 5)], schema)
         counts.add(rows, batch_id)
@@ -83,7 +84,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_csv_keeps_every_character(spark, output):
     draw = random.Random(2)
-    pieces = [*' ,"\\\n\r\t#é😀﻿\x00\x1a\x85 \'', "\r\n", '""', "null", "NaN"]
+    pieces = [*' ,"\\\n\r\t#é😀\ufeff\x00\x1a\x85\u2028\'', "\r\n", '""', "null", "NaN"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3000)]
     numbers = [0.1, -0.0, 5e-324, float("inf"), float("-inf"), float("nan"), None]
     rows = [(n, text, draw.choice(numbers), text) for n, text in enumerate([*texts, "x," * 10**6])]
@@ -109,16 +110,16 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
 
 
 def test_list_files_come_back_as_written(spark, tmp_path):
-    lines = [(-4, 10, "﻿marked"), (-4, 30, ""), (-4, 20, " é  "), (2**40, 0, "")]
+    lines = [(-4, 10, "\ufeffmarked"), (-4, 30, ""), (-4, 20, " é\u2028 "), (2**40, 0, "")]
     folder = str(tmp_path / "pasted lists")
     text_files.write_list_files(frame(spark, lines, "list_id long, pos long, line string"), folder)
-    expected = [(-4, 0, "﻿marked"), (-4, 1, " é  "), (-4, 2, ""), (2**40, 0, "")]
+    expected = [(-4, 0, "\ufeffmarked"), (-4, 1, " é\u2028 "), (-4, 2, ""), (2**40, 0, "")]
     assert_rows(text_files.read_list_files(spark, folder), expected)
 
 
 def test_song_files_come_back_as_written(spark, tmp_path):
     kept = [
-        ("punk rock", 'a+b %20 [x] {y} "z" #é?*.txt', "﻿one\r\ntwo\n\n"),
+        ("punk rock", 'a+b %20 [x] {y} "z" #é?*.txt', "\ufeffone\r\ntwo\n\n"),
         ("a=b", "c=d.txt", "same"),
         ("a=b", "back\\slash.txt", "same"),
     ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lyricmill.plans import (
@@ -96,19 +98,28 @@ STATED = {
     monitoring.stream_daily_accuracy: results_sql.DAILY_ACCURACY,
 }
 
-each_job = pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
+
+@pytest.fixture(scope="module")
+def warehouses(sample, awkward, empty):
+    return {"sample": sample, "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="module", params=STATED, ids=lambda job: job.__name__)
+def job(request):
+    return request.param
 
 
-@each_job
-def test_on_sample_tables(spark, sample, job):
-    sample.assert_matches(job(spark, sample.path), STATED[job])
+@pytest.fixture(scope="module")
+def comparisons(spark, warehouses, job):
+    """A job's comparisons run side by side, since each mostly waits for Spark."""
 
+    def compare(warehouse) -> None:
+        warehouse.assert_matches(job(spark, warehouse.path), STATED[job])
 
-@each_job
-def test_on_awkward_rows(spark, awkward, job):
-    awkward.assert_matches(job(spark, awkward.path), STATED[job])
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(compare, tables) for name, tables in warehouses.items()}
 
 
-@each_job
-def test_without_rows(spark, empty, job):
-    empty.assert_matches(job(spark, empty.path), STATED[job])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_a_job_gives_what_its_sql_states(comparisons, tables):
+    comparisons[tables].result()

@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from urllib.parse import unquote
 
-import pytest
-
 from lyricmill.operators import lyrics
 from lyricmill.plans import collection, collection_sql, features, features_sql, rosters, rosters_sql
 from lyricmill.sources.outputs import Output

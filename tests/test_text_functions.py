@@ -76,13 +76,13 @@ def test_tokens_of_a_worked_example(spark):
 
 
 @few_large_batches
-@given(texts_of(*" .-,:'’(7nÉ_𝐀́\xa0", "can", "not", "Gonna", "n't", "'s", "'ll", " ", "ab"))
+@given(texts_of(*" .-,:'’(7nÉ_𝐀\u0301\xa0", "can", "not", "Gonna", "n't", "'s", "'ll", " ", "ab"))
 def test_tokens_follow_the_stepwise_rules(spark, texts):
     assert evaluate(spark, tokens.tokenize, texts) == [plain_tokens(text) for text in texts]
 
 
 @few_large_batches
-@given(texts_of(*"\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85   ]", *["a\n", "\n", "[b]\n"] * 4))
+@given(texts_of(*"\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\u2028\u2029 ]", *["a\n", "\n", "[b]\n"] * 4))
 def test_lines_and_sections(spark, texts):
     def measure(text):
         return F.struct(lines.split_lines(text), lines.count_sections(lines.split_lines(text)))
@@ -109,7 +109,7 @@ def test_line_rules(spark, rules, kept):
 
 @pytest.mark.parametrize("max_words", [1, 2, 3])
 @few_large_batches
-@given(texts_of("la ", "LA ", "oh ", "x ", "4", "_", "-", "é", "𝐀", "é", " "))
+@given(texts_of("la ", "LA ", "oh ", "x ", "4", "_", "-", "é", "𝐀", "e\u0301", " "))
 def test_term_counts(spark, max_words, texts):
     counted = evaluate(spark, lambda text: terms.term_counts(text, max_words), texts)
     pairs = [[tuple(entry.values()) for entry in entries] for entries in counted]
@@ -133,7 +133,7 @@ def test_a_very_long_text_is_counted_whole(spark):
         (names.strip_rank_prefix, {"01 - Nova": "Nova", "01. Nova": "ova", "abcde": "", "a": ""}),
         (names.split_name_list, {"a, b,,\r\nc": ["a", " b", "c"], "": [], None: None}),
         (names.normalize_name, {"K.A.Y-Z": "kayz", ' "Él\'s"': " éls", "...": ""}),
-        (names.artist_key, {"\xa0- Mr. Fox\t": "mr fox", "　": "", None: None}),
+        (names.artist_key, {"\xa0- Mr. Fox\t": "mr fox", "\u3000": "", None: None}),
         (strings.text_file_stem, {"a.txt/trap.txt": "trap", "x.txt.txt": "x.txt"}),
         (strings.folder_name, {"file:/songs/punk rock/a.txt": "punk rock"}),
         (strings.strip_digits, {"b4 24 nights": "b  nights"}),
