@@ -17,8 +17,14 @@ from pyspark.sql.types import StructType
 
 from lyricmill.functions.arrays import array_literal
 from lyricmill.functions.choices import best_place, majority
-from lyricmill.models.term_table import Band, TermTable
-from lyricmill.models.vocabulary import TEXT, TrainingSet, Vocabulary, counted_terms, sql_array
+from lyricmill.models.term_table import TEXT, Band, TermTable
+from lyricmill.models.vocabulary import (
+    TrainingSet,
+    Vocabulary,
+    counted_terms,
+    distinct_terms,
+    sql_array,
+)
 from lyricmill.session import run_together
 from lyricmill.sources.locations import Location
 from lyricmill.sources.outputs import Output
@@ -134,14 +140,10 @@ class Classifiers:
         The other columns are carried along, and together must identify a document.
         """
         carried = [name for name in documents.columns if name != TEXT]
-        counts = F.inline_outer(counted_terms(self.max_words))
+        needs_counts = not all(scorer.binary for scorer in self.scorers.values())
+        found = (counted_terms if needs_counts else distinct_terms)(self.max_words)
         width = len(self.classes)
-        matched = self.weights.match(
-            documents,
-            carried,
-            lambda rows: rows.select(*carried, counts),
-            values_per_term=width * len(self.scorers),
-        )
+        matched = self.weights.match(documents, found, width * len(self.scorers))
         scores = [
             class_scores(name, width, scorer.binary, array_literal(scorer.bias, "array<double>"))
             for name, scorer in self.scorers.items()

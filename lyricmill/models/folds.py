@@ -12,12 +12,13 @@ from lyricmill.functions.arrays import array_literal
 from lyricmill.functions.choices import best_place
 from lyricmill.functions.terms import words_in_term
 from lyricmill.models.classifier import class_scores
-from lyricmill.models.term_table import Band, TermTable, measure_bands
+from lyricmill.models.term_table import TEXT, Band, TermTable, measure_bands
 from lyricmill.models.vocabulary import (
     TermSettings,
     TrainingSet,
     count_common_terms,
     counted_terms,
+    distinct_terms,
     sql_array,
 )
 
@@ -70,22 +71,18 @@ class Folds:
             for limits in self.max_docs
         ]
 
-    def with_variants(self, rows: DataFrame) -> DataFrame:
-        """Each row once per `variant`."""
-        lengths = F.lit([variant.max_words for variant in self.variants])
-        return rows.select("*", F.posexplode(lengths).alias("variant", "max_words"))
+    def found_terms(self, binary: bool) -> Column:
+        """A text's terms for all variants: each once if `binary`, else with their occurrences."""
+        return (distinct_terms if binary else counted_terms)(self.max_words)
 
-    def variant_uses(self, term: Column) -> Column:
-        """Whether a term is short enough for the variant of a row from `with_variants`."""
+    def by_variant(self, rows: DataFrame, binary: bool) -> DataFrame:
+        """Each row once per `variant`, with its `found` terms cut to those the variant uses."""
+        lengths = F.lit([variant.max_words for variant in self.variants])
+        repeated = rows.select("*", F.posexplode(lengths).alias("variant", "max_words"))
         limit = F.col("max_words")
-        return (limit == self.max_words) | (words_in_term(term) <= limit)
-
-    def counts_by_variant(self, rows: DataFrame) -> DataFrame:
-        """One row per text and variant, with the `counts` of the terms that the variant uses."""
-        counted = self.with_variants(rows.withColumn("counts", counted_terms(self.max_words)))
-        used = F.filter("counts", lambda entry: self.variant_uses(entry["term"]))
-        uses_all = F.col("max_words") == self.max_words
-        return counted.withColumn("counts", F.when(uses_all, F.col("counts")).otherwise(used))
+        short = F.filter("found", lambda it: words_in_term(it if binary else it["term"]) <= limit)
+        used = F.when(limit == self.max_words, F.col("found")).otherwise(short)
+        return repeated.withColumn("found", used).drop("max_words")
 
     def by_fold(self, table: DataFrame, learned: Column) -> DataFrame:
         """Turn rows of (variant, term, doc_count, fold_docs) into one row per `fold`.
@@ -126,12 +123,11 @@ class Folds:
         """
         key, width = self.training.key, len(self.training.classes)
         named = {f"model_{n}": F.when(F.col("is_member"), each) for n, each in enumerate(weights)}
-        carried = [*key, "variant", "fold", "class_no"]
         matched = TermTable(_shared_terms(terms.rows).withColumns(named), terms.bands).match(
-            self.training.rows,
-            key,
-            lambda rows: self.counts_by_variant(rows).select(*carried, F.inline_outer("counts")),
+            self.training.rows.select(*key, "fold", "class_no", TEXT),
+            self.found_terms(binary),
             values_per_term=width * len(named),
+            expand=lambda rows: self.by_variant(rows, binary),
             on=["variant", "fold", "term"],
         )
         # A null bias keeps a class without training rows from being predicted.
@@ -144,7 +140,7 @@ class Folds:
         ]
         bias = self.constant(usable, "array<array<double>>")
         scores = [class_scores(name, width, binary, bias[n]) for n, name in enumerate(named)]
-        scored = matched.groupBy(carried).agg(*scores)
+        scored = matched.groupBy(*key, "variant", "fold", "class_no").agg(*scores)
         each = scored.select("*", F.posexplode(F.array(*named)).alias("model", "scores"))
         return each.select(
             (F.col("variant") * len(named) + F.col("model")).alias("candidate"),

@@ -9,9 +9,9 @@ sums the gradient over the cached rows. It shuffles no rows and serves all probl
 rare terms will do for it (see `huber_loss`). Their weights are then one aggregation by term.
 That is exact for terms found in a single text. Where texts share rare terms, a join measures
 what was missed, and another sweep starts from there if that is too much. Later sweeps damp a
-row's pull by half the number of other texts on each of its terms, which makes them safe steps of
-parallel coordinate ascent on the dual problem (Richtarik and Takac, 2016). The coupling weakens
-as the training set grows, so a large one needs a single sweep.
+row's pull by the number of other texts on its terms, as in parallel coordinate ascent on the dual
+problem (Richtarik and Takac, 2016). Rare terms couple the rows of a large training set only
+weakly, so one sweep is the rule.
 
 Training ends when the duality gap shows that every objective is close to its minimum.
 """
@@ -50,6 +50,10 @@ _NEGLIGIBLE_GAP = 5e-5
 _TYPICAL_CURVATURE = 0.1
 # Less work than this, in matrix entries times problems, is not worth a task of its own.
 _WORK_PER_TASK = 2_000_000
+# A sweep costs far more than a pass, so none is spent on barely moved points.
+_LEAST_STEPS = 4
+# Light damping is quick. It doubles whenever a sweep does not help, up to where ascent is certain.
+_LIGHT_DAMPING, _SAFE_DAMPING = 0.125, 0.5
 
 
 @dataclass(frozen=True)
@@ -146,6 +150,7 @@ class _Trainer:
             entries = rows.agg(F.sum(F.size("slots"))).first()[0]
             tasks = math.ceil((entries + 1) * len(self.problems) / _WORK_PER_TASK)
             self.partitions = min(tasks, self.partitions)
+            damping, last_excess = _LIGHT_DAMPING, math.inf
             while True:
                 gaps = self._descend(rows)
                 pulled = self._with_pulls(rows)
@@ -153,12 +158,16 @@ class _Trainer:
                     return self._weights(pulled, list_singletons), self._biases()
                 pulled = materialize(pulled, "pulls")
                 weights = self._weights(pulled, list_singletons)
-                coupling = materialize(self._coupling(pulled, weights), "coupling")
+                coupling = materialize(self._coupling(pulled, weights, damping), "coupling")
                 if rows is not encoded:
                     rows.unpersist()
                 rows = encoded.drop("stiffness").join(coupling, "id").persist()
-                if self._is_settled(rows, gaps) or not self._has_passes_left():
+                excess = self._worst_excess(rows, gaps)
+                if excess <= 1 or not self._has_passes_left():
                     return weights, self._biases()
+                if excess >= last_excess:
+                    damping = min(2 * damping, _SAFE_DAMPING)
+                last_excess = excess
         finally:
             rows.unpersist()
             encoded.unpersist()
@@ -205,7 +214,7 @@ class _Trainer:
         # Most of the tolerance is left for the coupling between rows, where there is any.
         tolerance = self.options.tolerance / (4 if self.rare_terms_are_shared else 1)
         gaps = [math.inf] * len(descents)
-        unsolved = self.problems
+        unsolved, enough = self.problems, self.passes + _LEAST_STEPS
         while unsolved and self._has_passes_left():
             trials = [descents[problem.number].trial for problem in unsolved]
             sums = self._pass(rows, unsolved, trials, Problem.loss_and_gradient)
@@ -220,7 +229,8 @@ class _Trainer:
             unsolved = [
                 problem
                 for problem in unsolved
-                if not _is_close(descents[problem.number].value, gaps[problem.number], tolerance)
+                if self.passes < enough
+                or _excess(descents[problem.number].value, gaps[problem.number], tolerance) > 1
             ]
         self.points = [descent.point for descent in descents]
         logger.info("linear models: %d passes so far", self.passes)
@@ -276,16 +286,18 @@ class _Trainer:
         )
         return materialize(rare.unionByName(frequent, allowMissingColumns=True), "weights")
 
-    def _coupling(self, pulled: DataFrame, weights: DataFrame) -> DataFrame:
+    def _coupling(self, pulled: DataFrame, weights: DataFrame, damping: float) -> DataFrame:
         """Each row's stiffness and offsets for the next sweep, beside its current pulls.
 
         They are chosen so that `offset + stiffness * pull` is the row's true score on rare terms.
         """
         shared = weights.filter(F.col("texts") > 1).hint("merge")
         postings = pulled.select("id", F.inline("rare")).join(shared, "term")
+        own = F.col("value") * F.col("value")
+        from_others = own * (F.col("texts") - 1) * damping
         per_row = postings.groupBy("id").agg(
-            F.expr("sum((texts - 1) / 2 * value * value)").alias("from_others"),
-            F.expr("sum((texts + 1) / 2 * value * value)").alias("on_shared"),
+            F.sum(from_others).alias("from_others"),
+            F.sum(own + from_others).alias("on_shared"),
             self._per_problem("sum(value * weights[{}])").alias("scores"),
         )
         offsets = F.transform(
@@ -296,12 +308,12 @@ class _Trainer:
         joined = pulled.join(per_row, "id", "left")
         return joined.select("id", stiffness.alias("stiffness"), offsets.alias("offsets"), "pulls")
 
-    def _is_settled(self, rows: DataFrame, gaps: Sequence[float]) -> bool:
-        """Whether the true objectives, with the coupling between rows, are close to their best."""
+    def _worst_excess(self, rows: DataFrame, gaps: Sequence[float]) -> float:
+        """The largest `_excess` of the true objectives, with the coupling between rows."""
         audits = self._pass(rows, self.problems, self.points, Problem.audit)
         penalties = map(_penalty, self.problems, self.points)
-        return all(
-            _is_close(value + penalty, gap + missed, self.options.tolerance)
+        return max(
+            _excess(value + penalty, gap + missed, self.options.tolerance)
             for penalty, gap, (value, missed) in zip(penalties, gaps, audits)
         )
 
@@ -350,6 +362,6 @@ def _penalty(problem: Problem, point: np.ndarray) -> float:
     return problem.alpha / 2 * dot(point[:-1], point[:-1])
 
 
-def _is_close(value: float, gap: float, tolerance: float) -> bool:
-    """Whether an objective is within tolerance of its minimum, which is `value - gap` or more."""
-    return gap <= tolerance * (value - gap) + _NEGLIGIBLE_GAP
+def _excess(value: float, gap: float, tolerance: float) -> float:
+    """A gap as a multiple of what is tolerated. The minimum is `value - gap` or more."""
+    return gap / (tolerance * max(value - gap, 0.0) + _NEGLIGIBLE_GAP)

@@ -8,10 +8,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lyricmill.operators import joins
 from lyricmill.operators.partitioning import deal_out
 
+# The column that holds a document's text.
+TEXT = "cleaned_lyrics"
+
 _ROW_OVERHEAD_BYTES = 64
 _VALUE_BYTES = 8
 
@@ -52,31 +56,40 @@ class TermTable:
     def match(
         self,
         documents: DataFrame,
-        key: Sequence[str],
-        postings: Callable[[DataFrame], DataFrame],
+        found: Column,
         values_per_term: int,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
         on: Sequence[str] = ("term",),
     ) -> DataFrame:
-        """Left-join the terms of documents to this table.
+        """Left-join the terms of documents to this table. A document without any gets a null term.
 
         A table that fits is broadcast. Of a larger one only the frequent terms are: they are the
         hot keys and most of any text, so just the evenly spread rare terms are left to shuffle.
 
         Args:
-            key: the columns that identify a document.
-            postings: turns documents into one row per `term`, or one null term if there is none.
+            documents: `cleaned_lyrics` and the columns to carry, which identify a document.
+            found: a document's distinct terms, as strings or as structs that have a `term`.
             values_per_term: how many numbers will be read from each row of this table.
+            expand: applied to the documents once they have the column `found`.
         """
-        on = list(on)
+        on, carried = list(on), [name for name in documents.columns if name != TEXT]
+        tokenized = documents.select(*carried, found.alias("found"))
+
+        def postings(rows: DataFrame) -> DataFrame:
+            plain = rows.schema["found"].dataType.elementType == StringType()
+            each = F.explode_outer("found").alias("term") if plain else F.inline_outer("found")
+            return (expand(rows) if expand else rows).select("*", each).drop("found")
+
         cutoff = self.frequent_from(values_per_term)
         if cutoff == 1:
-            return postings(documents).join(F.broadcast(self.rows), on, "left")
+            return postings(tokenized).join(F.broadcast(self.rows), on, "left")
 
-        # Both branches read this one exchange, so the documents are computed once.
-        found = postings(deal_out(documents, *key))
+        # Both branches read this one exchange, so the texts are cleaned and tokenized once.
+        all_terms = postings(deal_out(tokenized, *carried))
         doc_count, term = F.col("doc_count"), F.col("term")
         frequent = F.broadcast(self.rows.filter(doc_count >= cutoff))
-        settled = found.join(frequent, on, "left").filter(doc_count.isNotNull() | term.isNull())
-        remaining = found.filter(term.isNotNull()).join(frequent, on, "left_anti")
+        looked_up = all_terms.join(frequent, on, "left")
+        settled = looked_up.filter(doc_count.isNotNull() | term.isNull())
+        remaining = all_terms.filter(term.isNotNull()).join(frequent, on, "left_anti")
         rare = self.rows.filter(doc_count < cutoff).hint("merge")
         return settled.unionByName(remaining.join(rare, on, "left"))

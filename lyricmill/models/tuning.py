@@ -21,7 +21,7 @@ from lyricmill.models.bayes import NaiveBayes
 from lyricmill.models.folds import Folds
 from lyricmill.models.huber import ModifiedHuber
 from lyricmill.models.term_table import TermTable
-from lyricmill.models.vocabulary import TermSettings, TrainingSet, distinct_terms, sql_array
+from lyricmill.models.vocabulary import TermSettings, TrainingSet, sql_array
 from lyricmill.session import run_together
 from lyricmill.sources.scratch import materialize
 
@@ -141,8 +141,13 @@ def _gather_evidence(folds: Folds, binary: bool) -> DataFrame:
         cells = (f"sum(if(class_no = {k} and fold != {fold}, {amount}, 0))" for k in classes)
         return F.expr(sql_array(cells))
 
-    postings = _presence_postings(folds) if binary else _weighted_postings(folds)
-    table = postings.groupBy("variant", "term").agg(
+    tokenized = folds.training.rows.withColumn("found", folds.found_terms(binary))
+    texts = folds.by_variant(tokenized, binary)
+    if binary:
+        postings = texts.withColumn("term", F.explode_outer("found"))
+    else:
+        postings = texts.withColumn("units", _units(folds)).select("*", F.inline_outer("found"))
+    table = postings.dropna(subset=["term"]).groupBy("variant", "term").agg(
         F.count("*").alias("doc_count"),
         folds.fold_docs(),
         F.array(*map(from_other_folds, folds.numbers)).alias("evidence"),
@@ -150,13 +155,8 @@ def _gather_evidence(folds: Folds, binary: bool) -> DataFrame:
     return materialize(table, "fold-terms")
 
 
-def _presence_postings(folds: Folds) -> DataFrame:
-    postings = folds.training.rows.withColumn("term", F.explode(distinct_terms(folds.max_words)))
-    return folds.with_variants(postings).filter(folds.variant_uses(F.col("term")))
-
-
-def _weighted_postings(folds: Folds) -> DataFrame:
-    """Postings with `units`: for each fold, the weight of one occurrence in the unit vector.
+def _units(folds: Folds) -> Column:
+    """For each fold, the weight of one occurrence in the unit vector of a text's `found` terms.
 
     It differs between folds because a term near the limit is too common in only some of them.
     """
@@ -172,12 +172,10 @@ def _weighted_postings(folds: Folds) -> DataFrame:
         return F.transform(by_fold, unit)
 
     summary = F.struct(
-        F.filter("counts", lambda entry: entry["term"].isin(ever_common)).alias("common"),
-        squared_length(F.col("counts")).alias("squares"),
+        F.filter("found", lambda entry: entry["term"].isin(ever_common)).alias("common"),
+        squared_length(F.col("found")).alias("squares"),
     )
-    texts = folds.counts_by_variant(folds.training.rows).withColumn("units", let(summary, units))
-    postings = texts.select("variant", "fold", "class_no", "units", F.inline_outer("counts"))
-    return postings.dropna(subset=["term"])
+    return let(summary, units)
 
 
 def _class_constants(

@@ -15,12 +15,10 @@ from pyspark.sql.types import ArrayType
 
 from lyricmill.functions.arrays import array_literal
 from lyricmill.functions.terms import squared_length, term_counts, terms, word_runs, words
-from lyricmill.models.term_table import TermTable, measure_bands
+from lyricmill.models.term_table import TEXT, TermTable, measure_bands
 from lyricmill.operators.sampling import class_counts
 from lyricmill.sources.scratch import materialize
 
-TEXT = "cleaned_lyrics"
-
 # Models keep one number per class in every term's row.
 MAX_CLASSES = 1000
 
@@ -183,20 +181,19 @@ class Vocabulary:
     @cached_property
     def table(self) -> TermTable:
         """The terms with their `doc_count`, measured for joining."""
-        return TermTable(self.statistics.select("term", "doc_count"), measure_bands(self.statistics))
+        counts = self.statistics.select("term", "doc_count")
+        return TermTable(counts, measure_bands(counts))
 
     def term_weights(self, documents: DataFrame, key: Sequence[str]) -> DataFrame:
         """Any texts as unit vectors: one `weight` per document and vocabulary `term`."""
-        counts = F.inline_outer(counted_terms(self.max_words))
-        matched = self.table.match(documents, key, lambda rows: rows.select(*key, counts), 1)
+        matched = self.table.match(documents.select(*key, TEXT), counted_terms(self.max_words), 1)
         count = F.col("occurrences").cast("double")
         length = F.sqrt(F.sum(count * count).over(Window.partitionBy(*key)))
         return matched.filter(self.is_member).select(*key, "term", (count / length).alias("weight"))
 
     def term_presence(self, documents: DataFrame, key: Sequence[str]) -> DataFrame:
         """Each document's vocabulary terms, and how many of its others are too common or unseen."""
-        found = F.explode_outer(distinct_terms(self.max_words)).alias("term")
-        matched = self.table.match(documents, key, lambda rows: rows.select(*key, found), 1)
+        matched = self.table.match(documents.select(*key, TEXT), distinct_terms(self.max_words), 1)
         present = F.collect_list(F.when(self.is_member, F.col("term")))
         return matched.groupBy(*key).agg(
             F.array_join(F.sort_array(present), "|").alias("present_terms"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lyricmill.functions.randomness import DEFAULT_SEED
 from lyricmill.models.classifier import Classifiers
-from lyricmill.models.vocabulary import TEXT, TrainingSet
+from lyricmill.models.term_table import TEXT
+from lyricmill.models.vocabulary import TrainingSet
 from lyricmill.operators import evaluation, preparation, sampling
 from lyricmill.operators.corpus import only_songs
 from lyricmill.operators.partitioning import spread_if_small

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricmill.functions.terms import words_in_term
-from lyricmill.models.vocabulary import TEXT, TrainingSet, count_common_terms, counted_terms
+from lyricmill.models.term_table import TEXT
+from lyricmill.models.vocabulary import TrainingSet, count_common_terms, counted_terms
 from lyricmill.operators import preparation, profiles
 from lyricmill.operators.ranking import with_position
 from lyricmill.sources.outputs import Output

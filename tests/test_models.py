@@ -148,7 +148,7 @@ def test_the_linear_model_is_close_to_the_minimum(spark, request, tables):
 
 def test_sweeps_reach_the_minimum_when_most_weights_stay_in_tables(spark, sample, caplog):
     # Ten times the penalty couples the rows as tightly as ten times the songs would.
-    estimator = ModifiedHuber(alpha=0.001, tolerance=0.02, broadcast_weights=2000)
+    estimator = ModifiedHuber(alpha=0.001, tolerance=0.02, broadcast_weights=4000)
     with caplog.at_level(logging.INFO, "lyricmill"):
         model = Classifiers.fit(terms.read_training_set(spark, sample.path), {"linear": estimator})
     assert caplog.text.count("passes so far") > 1

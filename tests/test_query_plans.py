@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from lyricmill.operators import catalog, lyrics, partitioning
-from lyricmill.plans import collection, examples, terms
+from lyricmill.operators import catalog, joins, lyrics, partitioning
+from lyricmill.plans import classifiers, collection, examples, terms
 from lyricmill.plans import lyrics as lyrics_jobs
 from lyricmill.plans.rosters import listed_artists
 from lyricmill.sources.tables import read_table
@@ -77,3 +77,11 @@ def test_the_training_filter_reaches_the_scan(spark, sample):
     plan = plan_of(terms.read_training_set(spark, sample.path).term_weights())
     assert re.search(r"PushedFilters: [^\n]*is_training,1", plan)
     assert "Exchange" not in plan and plan.count("sort_array") == 1
+
+
+def test_scoring_against_a_large_vocabulary_tokenizes_once(spark, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2500)
+    predictions = classifiers.multinomial_nb_predict(spark, awkward.path)
+    predictions.collect()
+    final_plan = plan_of(predictions).partition("Initial Plan")[0]
+    assert "ReusedExchange" in final_plan and final_plan.count("sort_array") == 1
