@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from lyricmill.functions.arrays import array_literal
 from lyricmill.functions.choices import best_place, majority
+from lyricmill.locations import Location
 from lyricmill.models.term_table import TEXT, Band, TermTable
 from lyricmill.models.vocabulary import (
     TrainingSet,
@@ -26,7 +27,6 @@ from lyricmill.models.vocabulary import (
     sql_array,
 )
 from lyricmill.session import run_together
-from lyricmill.sources.locations import Location
 from lyricmill.sources.outputs import Output
 
 

@@ -37,8 +37,8 @@ from lyricmill.models.quasi_newton import Descent, dot
 from lyricmill.models.vocabulary import TrainingSet, Vocabulary, sql_array
 from lyricmill.operators.columns import with_computed
 from lyricmill.operators.vector_sums import sum_over_batches
+from lyricmill.scratch import materialize
 from lyricmill.session import task_slots
-from lyricmill.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

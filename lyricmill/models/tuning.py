@@ -22,8 +22,8 @@ from lyricmill.models.folds import Folds
 from lyricmill.models.huber import ModifiedHuber
 from lyricmill.models.term_table import TermTable
 from lyricmill.models.vocabulary import TermSettings, TrainingSet, sql_array
+from lyricmill.scratch import materialize
 from lyricmill.session import run_together
-from lyricmill.sources.scratch import materialize
 
 ACCURACY_TOLERANCE = 1e-12
 

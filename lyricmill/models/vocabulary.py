@@ -17,7 +17,7 @@ from lyricmill.functions.arrays import array_literal
 from lyricmill.functions.terms import squared_length, term_counts, terms, word_runs, words
 from lyricmill.models.term_table import TEXT, TermTable, measure_bands
 from lyricmill.operators.sampling import class_counts
-from lyricmill.sources.scratch import materialize
+from lyricmill.scratch import materialize
 
 # Models keep one number per class in every term's row.
 MAX_CLASSES = 1000

@@ -16,7 +16,7 @@ from lyricmill.functions.names import artist_key
 from lyricmill.functions.titles import EXCLUDED_TERMS, KEPT, song_file_name, title_verdict
 from lyricmill.operators.grouping import latest_per_key, top_per_key
 from lyricmill.operators.joins import hot_key_salts, salted_join
-from lyricmill.sources.scratch import materialize
+from lyricmill.scratch import materialize
 
 SONGS_PER_ARTIST = 30
 

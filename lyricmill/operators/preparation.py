@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lyricmill.functions.strings import is_ascii, strip_digits
 from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.operators.lyrics import MIN_CLEANED_LENGTH, SENTIMENT_COLUMNS
-from lyricmill.sources.scratch import materialize
+from lyricmill.scratch import materialize
 
 # Genres that are collected but left out of modelling.
 UNMODELLED_GENRES = ("indie", "edm")

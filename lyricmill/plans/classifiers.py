@@ -20,9 +20,9 @@ from lyricmill.operators.lyrics import usable_texts
 from lyricmill.operators.partitioning import spread_if_small
 from lyricmill.plans.lyrics import read_lemmas
 from lyricmill.plans.terms import read_training_set
+from lyricmill.scratch import materialize
 from lyricmill.session import run_together
 from lyricmill.sources.outputs import Output
-from lyricmill.sources.scratch import materialize
 from lyricmill.sources.tables import read_table, read_texts
 
 __all__ = [

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricmill.functions.randomness import DEFAULT_SEED
+from lyricmill.locations import Location
 from lyricmill.models.classifier import Classifiers
 from lyricmill.models.term_table import TEXT
 from lyricmill.models.vocabulary import TrainingSet
@@ -20,10 +21,9 @@ from lyricmill.plans.collection import collect_into_corpus
 from lyricmill.plans.examples import publish_cleaned
 from lyricmill.plans.features import FEATURE_TABLE_SCHEMA, publish_features
 from lyricmill.plans.rosters import curate_rosters, stored_roster_entries
+from lyricmill.scratch import materialize
 from lyricmill.session import run_together
-from lyricmill.sources.locations import Location
 from lyricmill.sources.outputs import Output
-from lyricmill.sources.scratch import materialize
 from lyricmill.sources.stored_tables import corpus_table
 from lyricmill.sources.tables import read_table
 

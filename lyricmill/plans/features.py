@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from lyricmill.functions.randomness import DEFAULT_SEED
 from lyricmill.operators import corpus, lookups, lyrics, preparation, profiles, sampling
 from lyricmill.plans.lyrics import read_lemmas, read_polarities, read_word_tables
+from lyricmill.scratch import materialize
 from lyricmill.session import run_together
 from lyricmill.sources.feature_csv import parse_feature_lines, read_csv, write_csv
 from lyricmill.sources.outputs import Output
-from lyricmill.sources.scratch import materialize
 from lyricmill.sources.stored_tables import CORPUS_KEY, KeyedTable
 from lyricmill.sources.tables import (
     FEATURE_COLUMNS,

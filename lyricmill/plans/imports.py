@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lyricmill.functions.strings import folder_name, text_file_stem
 from lyricmill.operators.ranking import with_position
+from lyricmill.scratch import materialize
 from lyricmill.sources.feature_csv import parse_feature_lines
-from lyricmill.sources.scratch import materialize
 from lyricmill.sources.tables import write_table
 from lyricmill.sources.text_files import read_lines, read_song_tree, read_whole_files
 

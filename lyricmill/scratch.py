@@ -11,7 +11,7 @@ import uuid
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from lyricmill.sources.locations import OwnFolder
+from lyricmill.locations import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lyricmill.sources.locations import Location
+from lyricmill.locations import Location
 
 
 def write_genre_table(rows: DataFrame, path: str) -> None:

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lyricmill.sources.locations import Location
-from lyricmill.sources.scratch import scratch_path
+from lyricmill.locations import Location
+from lyricmill.scratch import scratch_path
 
 DONE_MARKER = "_DONE"
 

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lyricmill.functions.strings import TEXT_SUFFIX, file_name, folder_name, text_file_stem
+from lyricmill.locations import Location
 from lyricmill.operators.corpus import ROSTER_FOLDER
 from lyricmill.session import working_partitions
-from lyricmill.sources.locations import Location
 
 _LONGEST_FILE_NAME_BYTES = 255
 _BYTE_ORDER_MARK = "\ufeff"

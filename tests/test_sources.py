@@ -9,7 +9,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lyricmill.sources import feature_csv, scratch, stored_tables, text_files
+from lyricmill import scratch
+from lyricmill.sources import feature_csv, stored_tables, text_files
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import AppendTable, CountTable, KeyedTable
 from tests.support import assert_rows, csv_records, frame, session_settings, tuples
