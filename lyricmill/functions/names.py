@@ -15,6 +15,7 @@ IGNORED_PUNCTUATION = "\".'-"
 # Phrases that mark a line of a ranking page as page furniture. Case matters.
 PAGE_CLUTTER = ("The ", "added", "listed on")
 
+# Lengths, in characters, by which names are told from prose, ranks and scraps of a page.
 LONGEST_NAME = 39
 SHORTEST_PAGE_NAME = 4
 RANK_PREFIX_WIDTH = len("01 - ")

@@ -19,6 +19,7 @@ from lyricmill.functions.arrays import array_literal
 from lyricmill.models.classifier import Scorer
 from lyricmill.models.vocabulary import TrainingSet, Vocabulary
 
+# The third of the eight values that `tune_bernoulli_alpha` tries, to five decimals.
 DEFAULT_SMOOTHING = 0.02864
 
 

@@ -3,7 +3,7 @@
 The vocabulary may be far too large for one machine, so its weights are learned in two parts.
 
 *Frequent* terms, a bounded number, are learned by L-BFGS. A pass broadcasts their weights and
-sums the gradient over the cached rows. It shuffles no rows and serves all problems at once.
+sums the gradient over the stored rows. It shuffles no rows and serves all problems at once.
 
 *Rare* terms stay in tables. During the passes, each row accounts in closed form for what its own
 rare terms will do for it (see `huber_loss`). Their weights are then one aggregation by term.
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from lyricmill.functions.arrays import array_sum
 from lyricmill.functions.dictionary import look_up
 from lyricmill.models.classifier import Scorer
-from lyricmill.models.huber_loss import Problem, SparseRows, as_lists
+from lyricmill.models.huber_loss import Problem, SparseRows, SweptRows, as_lists
 from lyricmill.models.quasi_newton import Descent, dot
 from lyricmill.models.vocabulary import TrainingSet, Vocabulary, sql_array
 from lyricmill.operators.columns import with_computed
@@ -50,6 +50,8 @@ _NEGLIGIBLE_GAP = 5e-5
 _TYPICAL_CURVATURE = 0.1
 # Less work than this, in matrix entries times problems, is not worth a task of its own.
 _WORK_PER_TASK = 2_000_000
+# One step of descent, and the two passes that close a sweep.
+_LEAST_PASSES = 3
 # A sweep costs far more than a pass, so none is spent on barely moved points.
 _LEAST_STEPS = 4
 # Light damping is quick. It doubles whenever a sweep does not help, up to where ascent is certain.
@@ -76,6 +78,10 @@ class ModifiedHuber:
 
     statistics: ClassVar[tuple[str, ...]] = ("mass", "square_mass")
 
+    def __post_init__(self) -> None:
+        if self.max_passes < _LEAST_PASSES:
+            raise ValueError(f"max_passes must be at least {_LEAST_PASSES}")
+
     def add_weights(
         self, table: DataFrame, name: str, training: TrainingSet, vocabulary: Vocabulary
     ) -> tuple[DataFrame, Scorer]:
@@ -133,44 +139,40 @@ class _Trainer:
         self.spark = training.rows.sparkSession
         self.problems = [replace(problem, number=n) for n, problem in enumerate(problems)]
         self.passes = 0
-        self.partitions = task_slots(self.spark)
 
         most_terms = options.broadcast_weights // len(self.problems)
         cutoff = vocabulary.table.frequent_from(len(self.problems), most_terms)
         self.rare_terms_are_shared = cutoff > 2
         members = vocabulary.statistics.filter(~F.col("term").isin(training.common_terms))
         frequent = members.filter(F.col("doc_count") >= max(cutoff, 2))
-        self.frequent = frequent.select("term", "mass", "square_mass").toArrow().sort_by("term")
+        columns = ["term", "doc_count", "mass", "square_mass"]
+        self.frequent = frequent.select(columns).toArrow().sort_by("term")
         self.points = [self._starting_point(problem) for problem in self.problems]
+        work = self.frequent["doc_count"].to_numpy().sum() * len(self.problems)
+        self.partitions = min(int(work) // _WORK_PER_TASK + 1, task_slots(self.spark))
 
     def train(self, list_singletons: bool) -> tuple[DataFrame, list[float]]:
         """Return rows of (term, weights) and the biases, both in the order of the problems."""
-        encoded = rows = self._encode().persist()
-        try:
-            entries = rows.agg(F.sum(F.size("slots"))).first()[0]
-            tasks = math.ceil((entries + 1) * len(self.problems) / _WORK_PER_TASK)
-            self.partitions = min(tasks, self.partitions)
-            damping, last_excess = _LIGHT_DAMPING, math.inf
-            while True:
-                gaps = self._descend(rows)
-                pulled = self._with_pulls(rows)
-                if not self.rare_terms_are_shared:
-                    return self._weights(pulled, list_singletons), self._biases()
-                pulled = materialize(pulled, "pulls")
-                weights = self._weights(pulled, list_singletons)
-                coupling = materialize(self._coupling(pulled, weights, damping), "coupling")
-                if rows is not encoded:
-                    rows.unpersist()
-                rows = encoded.drop("stiffness").join(coupling, "id").persist()
-                excess = self._worst_excess(rows, gaps)
-                if excess <= 1 or not self._has_passes_left():
-                    return weights, self._biases()
-                if excess >= last_excess:
-                    damping = min(2 * damping, _SAFE_DAMPING)
-                last_excess = excess
-        finally:
-            rows.unpersist()
-            encoded.unpersist()
+        encoded = rows = materialize(self._encode(), "vectors")
+        damping, last_excess = _LIGHT_DAMPING, math.inf
+        while True:
+            gaps = self._descend(rows)
+            pulled = self._with_pulls(rows)
+            if not self.rare_terms_are_shared:
+                return self._weights(pulled, list_singletons), self._biases()
+
+            pulled = materialize(pulled, "pulls")
+            weights = self._weights(pulled, list_singletons)
+            coupled = _with_coupling(pulled, weights, damping, len(self.problems))
+            excess = self._worst_excess(coupled, gaps)
+            if excess <= 1 or not self._has_passes_left():
+                return weights, self._biases()
+
+            next_start = coupled.select("id", "stiffness", "offsets")
+            rows = materialize(encoded.drop("stiffness").join(next_start, "id"), "vectors")
+            if excess >= last_excess:
+                damping = min(2 * damping, _SAFE_DAMPING)
+            last_excess = excess
 
     def _encode(self) -> DataFrame:
         """Split each unit vector into numbered frequent terms and named rare ones."""
@@ -213,113 +215,90 @@ class _Trainer:
         ]
         # Most of the tolerance is left for the coupling between rows, where there is any.
         tolerance = self.options.tolerance / (4 if self.rare_terms_are_shared else 1)
-        gaps = [math.inf] * len(descents)
         unsolved, enough = self.problems, self.passes + _LEAST_STEPS
-        while unsolved and self._has_passes_left():
-            trials = [descents[problem.number].trial for problem in unsolved]
-            sums = self._pass(rows, unsolved, trials, Problem.loss_and_gradient)
-            for problem, trial, summed in zip(unsolved, trials, sums):
-                descent = descents[problem.number]
-                penalised = np.append(trial[:-1], 0.0)
-                value = summed[0] + _penalty(problem, trial)
-                descent.observe(value, summed[1:] + problem.alpha * penalised)
-                # The penalty makes the objective strongly convex, so its gradient bounds the gap.
-                # The bias counts like a weight here: the loss curves it far more than the penalty.
-                gaps[problem.number] = dot(descent.gradient, descent.gradient) / (2 * problem.alpha)
-            unsolved = [
-                problem
-                for problem in unsolved
-                if self.passes < enough
-                or _excess(descents[problem.number].value, gaps[problem.number], tolerance) > 1
-            ]
+        cached = rows.drop("id", "rare").persist()
+        try:
+            while unsolved and self._has_passes_left():
+                self._step(cached, unsolved, [descents[each.number] for each in unsolved])
+                if self.passes >= enough:
+                    unsolved = [
+                        each
+                        for each, descent in zip(self.problems, descents)
+                        if _excess(descent.value, _gap(each, descent), tolerance) > 1
+                    ]
+        finally:
+            cached.unpersist()
         self.points = [descent.point for descent in descents]
         logger.info("linear models: %d passes so far", self.passes)
-        return gaps
+        return list(map(_gap, self.problems, descents))
 
-    def _pass(
-        self,
-        rows: DataFrame,
-        problems: Sequence[Problem],
-        points: Sequence[np.ndarray],
-        measure: Callable[[Problem, SparseRows, np.ndarray], np.ndarray],
-    ) -> np.ndarray:
-        """Sum a measure over all rows in one job; the result has a row per problem."""
-        sent = self.spark.sparkContext.broadcast(points)
+    def _step(self, rows: DataFrame, problems: list[Problem], descents: list[Descent]) -> None:
+        """Evaluate the problems at their trial points, all in one job."""
+        trials = self.spark.sparkContext.broadcast([descent.trial for descent in descents])
 
         def summarize(batch: pa.RecordBatch) -> np.ndarray:
             sparse = SparseRows(batch)
-            pairs = zip(problems, sent.value)
-            return np.concatenate([measure(each, sparse, point) for each, point in pairs])
+            pairs = zip(problems, trials.value)
+            return np.concatenate([each.loss_and_gradient(sparse, trial) for each, trial in pairs])
 
         self.passes += 1
         try:
-            sums = sum_over_batches(rows.drop("id", "rare"), self.partitions, summarize)
+            sums = sum_over_batches(rows, self.partitions, summarize)
         finally:
-            sent.destroy()
-        return sums.reshape(len(problems), -1)
+            trials.destroy()
+        for problem, descent, summed in zip(problems, descents, sums.reshape(len(problems), -1)):
+            penalised = np.append(descent.trial[:-1], 0.0)
+            value = summed[0] + _penalty(problem, descent.trial)
+            descent.observe(value, summed[1:] + problem.alpha * penalised)
 
     def _with_pulls(self, rows: DataFrame) -> DataFrame:
-        """Rows of (id, rare, pulls) at the current points."""
+        """The rows' rare terms, with their `scores` and `pulls` at the current points."""
         problems, points = self.problems, self.spark.sparkContext.broadcast(self.points)
+        kept = ["id", "class_no", "fold", "rare"]
 
         def add_pulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sparse = SparseRows(batch)
-                pulls = [each.pulls(sparse, point) for each, point in zip(problems, points.value)]
-                kept = batch.select(["id", "rare"])
-                yield kept.append_column("pulls", as_lists(np.column_stack(pulls)))
+                scores = [sparse.scores(point) for point in points.value]
+                pulls = [each.pulls(sparse, score) for each, score in zip(problems, scores)]
+                scored = batch.select(kept).append_column("scores", as_lists(scores))
+                yield scored.append_column("pulls", as_lists(pulls))
 
         self.passes += 1
-        schema = rows.select("id", "rare", F.lit(None).cast("array<double>").alias("pulls")).schema
-        return rows.mapInArrow(add_pulls, schema)
+        added = dict.fromkeys(["scores", "pulls"], F.lit(None).cast("array<double>"))
+        return rows.mapInArrow(add_pulls, rows.select(kept).withColumns(added).schema)
 
     def _weights(self, pulled: DataFrame, list_singletons: bool) -> DataFrame:
         """Store rows of (term, weights, texts), with `texts` counted for rare terms only."""
-        sums = self._per_problem("sum(value * pulls[{}])").alias("weights")
+        sums = _weighted_sums("pulls", len(self.problems)).alias("weights")
         postings = pulled.select("pulls", F.inline("rare"))
         rare = postings.groupBy("term").agg(sums, F.count("*").alias("texts"))
         if not list_singletons:
             rare = rare.filter(F.col("texts") > 1)
-        matrix = np.column_stack(self.points)[:-1]
+        learned = as_lists([point[:-1] for point in self.points])
         frequent = self.spark.createDataFrame(
-            pa.table({"term": self.frequent["term"], "weights": as_lists(matrix)})
+            pa.table({"term": self.frequent["term"], "weights": learned})
         )
         return materialize(rare.unionByName(frequent, allowMissingColumns=True), "weights")
 
-    def _coupling(self, pulled: DataFrame, weights: DataFrame, damping: float) -> DataFrame:
-        """Each row's stiffness and offsets for the next sweep, beside its current pulls.
+    def _worst_excess(self, coupled: DataFrame, gaps: Sequence[float]) -> float:
+        """The largest `_excess` of the true objectives, with the coupling between rows."""
+        problems = self.problems
 
-        They are chosen so that `offset + stiffness * pull` is the row's true score on rare terms.
-        """
-        shared = weights.filter(F.col("texts") > 1).hint("merge")
-        postings = pulled.select("id", F.inline("rare")).join(shared, "term")
-        own = F.col("value") * F.col("value")
-        from_others = own * (F.col("texts") - 1) * damping
-        per_row = postings.groupBy("id").agg(
-            F.sum(from_others).alias("from_others"),
-            F.sum(own + from_others).alias("on_shared"),
-            self._per_problem("sum(value * weights[{}])").alias("scores"),
-        )
-        offsets = F.transform(
-            "pulls",
-            lambda pull, n: F.coalesce(F.get("scores", n) - F.col("on_shared") * pull, F.lit(0.0)),
-        )
-        stiffness = _own_stiffness() + F.coalesce("from_others", F.lit(0.0))
-        joined = pulled.join(per_row, "id", "left")
-        return joined.select("id", stiffness.alias("stiffness"), offsets.alias("offsets"), "pulls")
+        def summarize(batch: pa.RecordBatch) -> np.ndarray:
+            swept = SweptRows(batch)
+            return np.concatenate([problem.audit(swept) for problem in problems])
 
-    def _worst_excess(self, rows: DataFrame, gaps: Sequence[float]) -> float:
-        """The largest `_excess` of the true objectives, with the coupling between rows."""
-        audits = self._pass(rows, self.problems, self.points, Problem.audit)
-        penalties = map(_penalty, self.problems, self.points)
+        self.passes += 1
+        audits = sum_over_batches(coupled.drop("id"), self.partitions, summarize).reshape(-1, 2)
+        penalties = map(_penalty, problems, self.points)
         return max(
             _excess(value + penalty, gap + missed, self.options.tolerance)
             for penalty, gap, (value, missed) in zip(penalties, gaps, audits)
         )
 
     def _has_passes_left(self) -> bool:
-        """Whether there is room for a descent step and the two passes that close a sweep."""
-        if self.passes + 3 <= self.options.max_passes:
+        if self.passes + _LEAST_PASSES <= self.options.max_passes:
             return True
         logger.warning("linear models: stopping after %d passes, before convergence", self.passes)
         return False
@@ -346,13 +325,39 @@ class _Trainer:
 
         return apply
 
-    def _per_problem(self, template: str) -> Column:
-        return F.expr(sql_array(template.format(problem.number) for problem in self.problems))
-
     def _biases(self) -> list[float]:
         return [float(point[-1]) for point in self.points]
 
 
+def _with_coupling(pulled: DataFrame, weights: DataFrame, damping: float, width: int) -> DataFrame:
+    """Replace each row's rare terms by its `stiffness` and `offsets` for another sweep.
+
+    They are chosen so that `offset + stiffness * pull` is the row's true score on rare terms.
+    """
+    shared = weights.filter(F.col("texts") > 1).hint("merge")
+    postings = pulled.select("id", F.inline("rare")).join(shared, "term")
+    own = F.col("value") * F.col("value")
+    from_others = own * (F.col("texts") - 1) * damping
+    per_row = postings.groupBy("id").agg(
+        F.sum(from_others).alias("from_others"),
+        F.sum(own + from_others).alias("on_shared"),
+        _weighted_sums("weights", width).alias("gains"),
+    )
+    offsets = F.transform(
+        "pulls",
+        lambda pull, n: F.coalesce(F.get("gains", n) - F.col("on_shared") * pull, F.lit(0.0)),
+    )
+    stiffness = _own_stiffness() + F.coalesce("from_others", F.lit(0.0))
+    joined = pulled.join(per_row, "id", "left")
+    coupled = joined.withColumns({"stiffness": stiffness, "offsets": offsets})
+    return coupled.drop("rare", "from_others", "on_shared", "gains")
+
+
+def _weighted_sums(arrays: str, width: int) -> Column:
+    """An aggregate: the element-wise sum of an array column, each row times its `value`."""
+    return F.expr(sql_array(f"sum(value * {arrays}[{place}])" for place in range(width)))
+
+
 def _own_stiffness() -> Column:
     """A row's stiffness if it shared none of its rare terms."""
     return array_sum(F.transform("rare.value", lambda value: value * value))
@@ -362,6 +367,14 @@ def _penalty(problem: Problem, point: np.ndarray) -> float:
     return problem.alpha / 2 * dot(point[:-1], point[:-1])
 
 
+def _gap(problem: Problem, descent: Descent) -> float:
+    """How far the objective can still fall: the penalty makes it strongly convex.
+
+    The bias counts like a weight here, since the loss curves it far more than the penalty would.
+    """
+    return dot(descent.gradient, descent.gradient) / (2 * problem.alpha)
+
+
 def _excess(value: float, gap: float, tolerance: float) -> float:
     """A gap as a multiple of what is tolerated. The minimum is `value - gap` or more."""
     return gap / (tolerance * max(value - gap, 0.0) + _NEGLIGIBLE_GAP)

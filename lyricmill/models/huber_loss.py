@@ -9,6 +9,7 @@ factor called its *stiffness*, and the best strain still has a closed form.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,21 +30,34 @@ def loss_at(
     return strain * (1 - margins) - strain**2 * (0.25 + stiffness / 2)
 
 
-class SparseRows:
+class _Rows:
     """A batch of training rows as NumPy arrays.
 
-    A row has its `class_no`, `fold`, `stiffness` and the `slots` and `values` of its frequent
-    terms. After the first sweep it also has, per problem, `offsets` to its score and its `pulls`.
+    A row has its `class_no`, `fold` and `stiffness`. After the first sweep it also has `offsets`:
+    for each problem, the part of its score that other rows' pulls decide.
     """
 
     def __init__(self, batch: pa.RecordBatch):
-        self.count = batch.num_rows
         self.classes = batch["class_no"].to_numpy()
         self.folds = batch["fold"].to_numpy()
         self.stiffness = batch["stiffness"].to_numpy()
-        swept = "offsets" in batch.column_names
-        self.offsets = as_matrix(batch["offsets"]) if swept else None
-        self.last_pulls = as_matrix(batch["pulls"]) if swept else None
+        self.offsets = as_matrix(batch["offsets"]) if "offsets" in batch.column_names else None
+
+
+class SweptRows(_Rows):
+    """Rows with what a sweep ended on: per problem, their `pulls` and frequent terms' `scores`."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        super().__init__(batch)
+        self.pulls = as_matrix(batch["pulls"])
+        self.scores = as_matrix(batch["scores"])
+
+
+class SparseRows(_Rows):
+    """Rows with the `slots` and `values` of their frequent terms."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        super().__init__(batch)
         self._slots = batch["slots"].flatten().to_numpy().astype(np.intp)
         self._values = batch["values"].flatten().to_numpy()
         self._lengths = batch["slots"].value_lengths().to_numpy()
@@ -52,7 +66,7 @@ class SparseRows:
 
     def scores(self, point: np.ndarray) -> np.ndarray:
         """Each row's product with a vector of weights that ends with the bias."""
-        scores = np.full(self.count, point[-1])
+        scores = np.full(len(self.classes), point[-1])
         scores[self._filled] += np.add.reduceat(point[self._slots] * self._values, self._starts)
         return scores
 
@@ -84,38 +98,37 @@ class Problem:
     def loss_and_gradient(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
         """The batch's part of the mean loss, followed by the gradient of that."""
         signs, shares = self._signs_and_shares(rows)
-        margins = signs * self._offset_scores(rows, point)
+        margins = signs * (rows.scores(point) + self._offsets(rows))
         stiffness = rows.stiffness * shares / self.alpha
         strain = best_strain(margins, stiffness)
         loss = (shares * loss_at(margins, strain, stiffness)).sum()
         return np.append(loss, rows.combine(-signs * shares * strain, len(point)))
 
-    def pulls(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
-        """What each row adds to the weights of its rare terms, per unit of their values."""
+    def pulls(self, rows: SparseRows, scores: np.ndarray) -> np.ndarray:
+        """What rows with these scores add to their rare terms' weights, per unit of value."""
         signs, shares = self._signs_and_shares(rows)
-        margins = signs * self._offset_scores(rows, point)
+        margins = signs * (scores + self._offsets(rows))
         reach = shares / self.alpha
         return signs * reach * best_strain(margins, rows.stiffness * reach)
 
-    def audit(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
+    def audit(self, rows: SweptRows) -> np.ndarray:
         """With the rare weights really in place: the batch's part of the objective and of its gap.
 
         The gap is by how much the loss exceeds its value at the strain behind the last pulls.
         """
         signs, shares = self._signs_and_shares(rows)
-        pulls = rows.last_pulls[:, self.number]
-        rare_scores = rows.offsets[:, self.number] + rows.stiffness * pulls
-        margins = signs * (rows.scores(point) + rare_scores)
+        pulls = rows.pulls[:, self.number]
+        rare_scores = self._offsets(rows) + rows.stiffness * pulls
+        margins = signs * (rows.scores[:, self.number] + rare_scores)
         last_strain = signs * pulls * self.alpha / np.where(shares > 0, shares, 1.0)
         loss = (shares * loss_at(margins, best_strain(margins))).sum()
         assumed = (shares * loss_at(margins, last_strain)).sum()
         return np.array([loss + self.alpha / 2 * (pulls * rare_scores).sum(), loss - assumed])
 
-    def _offset_scores(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
-        scores = rows.scores(point)
-        return scores if rows.offsets is None else scores + rows.offsets[:, self.number]
+    def _offsets(self, rows: _Rows) -> np.ndarray | float:
+        return 0.0 if rows.offsets is None else rows.offsets[:, self.number]
 
-    def _signs_and_shares(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    def _signs_and_shares(self, rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
         own = rows.classes == self.class_no
         counts = np.where(own, self.class_weight, 1.0)
         if self.held_out is not None:
@@ -128,7 +141,8 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """A matrix as a column with an array per row."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+def as_lists(vectors: Sequence[np.ndarray]) -> pa.Array:
+    """Equally long vectors as one column, whose arrays have an element from each."""
+    matrix = np.column_stack(vectors)
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(vectors)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -64,7 +64,8 @@ class TermTable:
         """Left-join the terms of documents to this table. A document without any gets a null term.
 
         A table that fits is broadcast. Of a larger one only the frequent terms are: they are the
-        hot keys and most of any text, so just the evenly spread rare terms are left to shuffle.
+        hot keys and most of any text, so just the rare terms are left to shuffle. Should copies of
+        one document make a rare term hot, adaptive execution splits that partition of the join.
 
         Args:
             documents: `cleaned_lyrics` and the columns to carry, which identify a document.

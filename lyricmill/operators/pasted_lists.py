@@ -15,7 +15,8 @@ from lyricmill.operators.grouping import join_in_order
 
 LAYOUTS = ("web_page", "prose", "plain", "alternating", "numbered")
 
-_LINES_PER_CHUNK = 4096
+# A long list is sorted and joined in pieces of this many lines.
+LINES_PER_CHUNK = 4096
 
 
 def extract_names(lines: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def summarize_lists(lines: DataFrame) -> DataFrame:
     A long list is sorted and joined in chunks by many tasks; only the joined chunks meet.
     """
     key = ["list_id", "genre"]
-    names = extract_names(lines).withColumn("chunk", F.floor(F.col("pos") / _LINES_PER_CHUNK))
+    names = extract_names(lines).withColumn("chunk", F.floor(F.col("pos") / LINES_PER_CHUNK))
     chunks = join_in_order(names, [*key, "chunk"], ["pos", "item_no"], "artist", ",")
     joined = join_in_order(chunks, key, ["chunk"], "artist", ",")
     summary = count_names(lines).join(joined.withColumnRenamed("artist", "names"), key, "left")

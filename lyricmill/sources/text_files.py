@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lyricmill.functions.strings import TEXT_SUFFIX, file_name, folder_name, text_file_stem
 from lyricmill.locations import Location
 from lyricmill.operators.corpus import ROSTER_FOLDER
+from lyricmill.operators.grouping import join_in_order
+from lyricmill.operators.pasted_lists import LINES_PER_CHUNK
 from lyricmill.session import working_partitions
 
 _LONGEST_FILE_NAME_BYTES = 255
@@ -70,9 +72,11 @@ def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
 def write_list_files(lines: DataFrame, folder: str) -> None:
     """Write (list_id, pos, line) as one file `<list_id>.txt` per list, in order of `pos`.
 
-    One file has one writer, which streams the sorted lines and never holds them all.
+    A long list is sorted and joined in chunks by many tasks. Its one writer only streams those.
     """
-    pieces = lines.repartition("list_id").sortWithinPartitions("list_id", "pos").select(
+    chunked = lines.withColumn("chunk", F.floor(F.col("pos") / LINES_PER_CHUNK))
+    chunks = join_in_order(chunked, ["list_id", "chunk"], ["pos"], "line", "\n")
+    pieces = chunks.repartition("list_id").sortWithinPartitions("list_id", "chunk").select(
         F.concat(F.col("list_id").cast("string"), F.lit(TEXT_SUFFIX)).alias("path"),
         F.concat("line", F.lit("\n")).alias("text"),
     )
@@ -126,8 +130,8 @@ def _write_files(pieces: DataFrame, root: str, protect_first_character: bool = F
     Line readers take a leading U+FEFF for an encoding mark and drop it. With
     `protect_first_character`, a text that starts with that character gets a mark in front.
     """
-    location = Location(pieces.sparkSession, root)
-    uri = re.sub(r"^s3[an]:", "s3:", location.uri())
+    # Arrow has one scheme for S3 where Hadoop has several.
+    uri = re.sub(r"^s3[an]:", "s3:", Location(pieces.sparkSession, root).uri())
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(uri)

@@ -11,7 +11,8 @@ from lyricmill.plans import classifiers, collection, examples, terms
 from lyricmill.plans import lyrics as lyrics_jobs
 from lyricmill.plans.rosters import listed_artists
 from lyricmill.sources.tables import read_table
-from tests.support import plan_of, session_settings
+from tests.awkward import feature_row
+from tests.support import Warehouse, plan_of, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -85,3 +86,19 @@ def test_scoring_against_a_large_vocabulary_tokenizes_once(spark, awkward, monke
     predictions.collect()
     final_plan = plan_of(predictions).partition("Initial Plan")[0]
     assert "ReusedExchange" in final_plan and final_plan.count("sort_array") == 1
+
+
+def test_copies_of_one_text_do_not_meet_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    trained = [feature_row(-1, "rock", 2, "loud"), feature_row(-2, "blues", 1, "rain")]
+    copies = [feature_row(n, "rock", 2, "loud", is_training=0) for n in range(20_000)]
+    warehouse = Warehouse.create(tmp_path, song_features=trained + copies)
+    scaled_down = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+    }
+    with session_settings(spark, scaled_down):
+        predictions = classifiers.bernoulli_nb_predict(spark, warehouse.path)
+        assert [row.predicted for row in predictions.collect()] == [2] * len(copies)
+    assert "SortMergeJoin(skew=true)" in plan_of(predictions)
