@@ -1,8 +1,7 @@
-"""Turning folders of plain files into the input tables of the other jobs.
+"""Turning plain files, or what an earlier job has stored, into input tables.
 
-Here the input folder holds the plain files, and the output folder receives `<table>.parquet`. An
-existing table is never replaced. Ids are positions in the sorted listing, so the same files always
-give the same table.
+Here the input folder holds those files, and the output folder receives `<table>.parquet`. An
+existing table is never replaced. Ids are positions in the sorted listing.
 """
 
 from __future__ import annotations
@@ -12,14 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyricmill.functions.strings import folder_name, text_file_stem
+from lyricmill.functions.strings import TEXT_SUFFIX, folder_name, text_file_stem
 from lyricmill.operators.ranking import with_position
 from lyricmill.scratch import materialize
 from lyricmill.sources.feature_csv import parse_feature_lines
+from lyricmill.sources.genre_folders import has_genre_folders, read_genre_lines
+from lyricmill.sources.outputs import Output
+from lyricmill.sources.stored_tables import CORPUS_KEY, corpus_table
 from lyricmill.sources.tables import write_table
 from lyricmill.sources.text_files import read_lines, read_song_tree, read_whole_files
 
-__all__ = ["import_pasted_lists", "import_roster_files", "import_lyric_files", "import_feature_csv"]
+__all__ = [
+    "import_pasted_lists",
+    "import_roster_files",
+    "import_lyric_files",
+    "import_stored_corpus",
+    "import_feature_csv",
+]
 
 
 def import_pasted_lists(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -32,10 +40,20 @@ def import_pasted_lists(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def import_roster_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Make the table `roster_files` from comma-joined artist files named `<genre>.txt`."""
-    files = _numbered(read_whole_files(spark, input_dir), ["path"], "file_id")
-    named = files.withColumnsRenamed({"path": "file_path", "text": "body"})
-    return write_table(named, output_dir, "roster_files")
+    """Make the table `roster_files` from comma-joined artist files named `<genre>.txt`.
+
+    The input may also be a version of `pasted_names`, `rosters` or `roster_export`. Each of its
+    lines then counts as a file.
+    """
+    if has_genre_folders(spark, input_dir):
+        lines = read_genre_lines(spark, input_dir, "body")
+        files = lines.withColumn("file_path", F.concat("genre", F.lit(TEXT_SUFFIX)))
+    else:
+        texts = read_whole_files(spark, input_dir)
+        files = texts.withColumnsRenamed({"path": "file_path", "text": "body"})
+    ordered = files.withColumn("first_name", F.substring_index("body", ",", 1))
+    numbered = _numbered(ordered, ["file_path", "first_name"], "file_id")
+    return write_table(numbered, output_dir, "roster_files")
 
 
 def import_lyric_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -44,6 +62,16 @@ def import_lyric_files(spark: SparkSession, input_dir: str, output_dir: str) ->
     return write_table(songs, output_dir, "lyric_files")
 
 
+def import_stored_corpus(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Make the table `lyric_files` from the `corpus` in the output folder of a collecting job."""
+    corpus = corpus_table(Output(spark, input_dir))
+    if not corpus.exists():
+        raise FileNotFoundError(f"no corpus in {input_dir}")
+    songs = with_position(corpus.read(), CORPUS_KEY, name="doc_id")
+    saved_at = F.coalesce("finished_at", F.current_timestamp())
+    return write_table(songs.withColumn("saved_at", saved_at), output_dir, "lyric_files")
+
+
 def import_feature_csv(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Make the tables `feature_csv_lines` and `song_features` from twelve-column CSV files.
 

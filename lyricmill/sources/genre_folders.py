@@ -13,6 +13,11 @@ from pyspark.sql.types import StructType
 from lyricmill.locations import Location
 
 
+def has_genre_folders(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is laid out by genre and holds at least one."""
+    return any(name.startswith("genre=") for name in Location(spark, path).names())
+
+
 def write_genre_table(rows: DataFrame, path: str) -> None:
     """Write Parquet with one folder per genre."""
     rows.write.partitionBy("genre").parquet(path)
@@ -31,7 +36,7 @@ def write_genre_lines(rows: DataFrame, column: str, path: str) -> None:
 def read_genre_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     """Read what `write_genre_lines` wrote as (genre, `column`), labelling lines by their path."""
     schema = "value string, genre string"
-    if any(name.startswith("genre=") for name in Location(spark, path).names()):
+    if has_genre_folders(spark, path):
         lines = spark.read.schema(schema).text(path, lineSep="\n")
     else:
         lines = spark.createDataFrame([], schema)

@@ -40,9 +40,9 @@ def test_feature_table(spark, request, tmp_path, tables):
     assert_rows(totals, [*per_genre, (True, "all", len(rows))])
 
 
-def test_training_run(spark, sample, tmp_path):
-    result = experiments.train_and_evaluate(spark, sample.path, str(tmp_path)).toArrow()
-    balanced = sample.query(examples_sql.BALANCED_EXAMPLES)
+def checked_test_rows(result, warehouse) -> list[dict]:
+    """Check a training run's rows against SQL and dense models, and return the tested ones."""
+    balanced = warehouse.query(examples_sql.BALANCED_EXAMPLES)
     described = ["row_id", "genre", "group_no"]
     assert_rows(result.select(described), tuples(balanced.select(described)))
 
@@ -57,6 +57,27 @@ def test_training_run(spark, sample, tmp_path):
     assert [row["bernoulli"] for row in tested] == dense.bernoulli(texts)
     agreeing = sum(row["linear"] == exact for row, exact in zip(tested, dense.linear(texts)))
     assert agreeing >= 0.9 * len(tested)
+    return tested
+
+
+def assert_group_sizes(scores, warehouse) -> None:
+    """The chain's balanced songs per group are those that the stages' SQL gives in a row."""
+    corpus = warehouse.query(CHAINED_CORPUS)
+    numbered = f"SELECT doc_id AS row_id, * FROM ({features_sql.CAPPED_FEATURES})"
+    table = warehouse.query(numbered, lyric_files=corpus)
+    balanced = warehouse.query(examples_sql.BALANCED_EXAMPLES, song_features=table)
+    sizes = Counter(balanced["group_no"].to_pylist())
+    expected = [(model, *size) for model in experiments.MODELS for size in sizes.items()]
+    assert_rows(scores.select(["model", "group_no", "songs"]), expected)
+
+
+def test_training_run_on_awkward_rows(spark, awkward):
+    assert checked_test_rows(experiments.train_and_evaluate(spark, awkward.path).toArrow(), awkward)
+
+
+def test_training_run_beats_the_commonest_group_and_reports_it(spark, sample, tmp_path):
+    result = experiments.train_and_evaluate(spark, sample.path, str(tmp_path)).toArrow()
+    tested = checked_test_rows(result, sample)
 
     commonest = max(Counter(row["group_no"] for row in tested).values())
     reports = published(spark, tmp_path / "class_reports").to_pylist()
@@ -86,18 +107,14 @@ def test_the_chain_resumes_at_the_stage_that_stopped(spark, sample, tmp_path, mo
     assert [len(list((output / name).finished())) for name in names] == [1, 1, 1, 1, 2, 1]
     assert_rows(published(spark, tmp_path / "predictions"), before_stop)
 
-    corpus = sample.query(CHAINED_CORPUS)
-    numbered = f"SELECT doc_id AS row_id, * FROM ({features_sql.CAPPED_FEATURES})"
-    table = sample.query(numbered, lyric_files=corpus)
-    balanced = sample.query(examples_sql.BALANCED_EXAMPLES, song_features=table)
-    sizes = Counter(balanced["group_no"].to_pylist())
-    expected = [(model, *size) for model in experiments.MODELS for size in sizes.items()]
-    assert_rows(scores.select(["model", "group_no", "songs"]), expected)
+    assert_group_sizes(scores, sample)
     for model in experiments.MODELS:
         groups = [row for row in scores.to_pylist() if row["model"] == model]
         found = sum(row["recall"] * row["support"] for row in groups)
         assert found > max(row["support"] for row in groups)
 
 
-def test_the_chain_runs_through_without_rows(spark, empty):
-    assert experiments.rosters_to_reports(spark, empty.path).count() == 0
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_the_chain_on_odd_tables(spark, request, tables):
+    warehouse = request.getfixturevalue(tables)
+    assert_group_sizes(experiments.rosters_to_reports(spark, warehouse.path), warehouse)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from lyricmill.plans import imports, lyrics, rosters
-from tests.support import assert_rows
+from lyricmill.plans import collection, imports, lyrics, rosters, rosters_sql
+from tests.support import assert_rows, current_folder, tuples
 
 
 def lay_out(root, files: dict[str, str]) -> str:
@@ -50,3 +50,20 @@ def test_feature_csv(spark, tmp_path):
     folder = lay_out(tmp_path / "csv", {"songs.csv": "\r\n".join(lines)})
     table = imports.import_feature_csv(spark, folder, str(tmp_path))
     assert_rows(table, [(1, "rock", "a.txt", 2, 'Oh, "la"', "oh la", 2, 0, 0, 100, 0, 0, 1)])
+
+
+def test_exported_rosters_can_be_read_as_roster_files(spark, sample, tmp_path):
+    rosters.export_rosters(spark, sample.path, str(tmp_path))
+    exported = current_folder(spark, tmp_path / "roster_export")
+    imports.import_roster_files(spark, str(exported), str(tmp_path))
+    entries = rosters.read_rosters(spark, str(tmp_path)).select("genre", "artist")
+    sample.assert_matches(entries, f"SELECT genre, artist FROM ({rosters_sql.CURATED_NAMES})")
+
+
+def test_a_collected_corpus_becomes_the_lyric_files(spark, awkward, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        imports.import_stored_corpus(spark, str(tmp_path), str(tmp_path))
+    collected = collection.build_corpus(spark, awkward.path, str(tmp_path))
+    files = imports.import_stored_corpus(spark, str(tmp_path), str(tmp_path))
+    songs = sorted(tuples(collected.select("genre", "song", "lyrics")))
+    assert_rows(files.drop("saved_at"), [(doc_id, *song) for doc_id, song in enumerate(songs)])

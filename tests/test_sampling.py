@@ -13,6 +13,11 @@ from lyricmill.plans import examples, features, terms, terms_sql
 from tests.support import assert_rows, frame, tuples
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def warehouse(request):
+    return request.getfixturevalue(request.param)
+
+
 def assert_fair(rows: list[tuple]) -> None:
     """Rows of (id, class, trains): about 80% train in every class and in both halves by id."""
     parts = defaultdict(list)
@@ -37,16 +42,16 @@ def test_draws_depend_on_the_seed_and_not_on_the_partitions(spark, monkeypatch,
     assert tuples(draw(spark.range(500).repartition(17), ["id"])) == whole
 
 
-def test_exact_train_split(spark, sample):
-    rows = tuples(examples.exact_train_split(spark, sample.path))
+def test_exact_train_split(spark, warehouse):
+    rows = tuples(examples.exact_train_split(spark, warehouse.path))
     assert sum(flag for *_, flag in rows) == math.ceil(len(rows) * 4 / 5)
     assert_fair(rows)
 
 
-def test_random_train_split(spark, sample):
-    rows = tuples(examples.random_train_split(spark, sample.path))
+def test_random_train_split(spark, warehouse):
+    rows = tuples(examples.random_train_split(spark, warehouse.path))
     usable = "SELECT row_id, group_no, cleaned_lyrics FROM song_features WHERE group_no IS NOT NULL"
-    assert [row[:3] for row in rows] == tuples(sample.query(usable).drop_null())
+    assert [row[:3] for row in rows] == tuples(warehouse.query(usable).drop_null())
     assert_fair([(row_id, group_no, side == "train") for row_id, group_no, _, side in rows])
 
 
@@ -57,9 +62,9 @@ def test_a_row_keeps_its_side_when_others_go(spark):
     assert sides(spark.range(0, 300, 7)) < sides(spark.range(300))
 
 
-def test_shuffle_songs(spark, sample):
-    places = [place for *_, place in sorted(tuples(examples.shuffle_songs(spark, sample.path)))]
-    count = len(sample.records("song_features"))
+def test_shuffle_songs(spark, warehouse):
+    places = [place for *_, place in sorted(tuples(examples.shuffle_songs(spark, warehouse.path)))]
+    count = len(warehouse.records("song_features"))
     assert sorted(places) == list(range(count))
     assert abs(np.corrcoef(places, range(count))[0, 1]) < 5 / math.sqrt(count)
 
