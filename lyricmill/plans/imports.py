@@ -32,7 +32,7 @@ __all__ = [
 
 def import_pasted_lists(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Make the table `pasted_lines` from files named `<layout>/<genre>.txt`."""
-    lines = materialize(read_lines(spark, input_dir), "lines")
+    lines = read_lines(spark, input_dir)
     lists = _numbered(lines.select("path").distinct(), ["path"], "list_id")
     path = F.col("path")
     labels = {"genre": text_file_stem(path), "layout": folder_name(path), "pos": F.col("line_no")}
@@ -78,7 +78,8 @@ def import_feature_csv(spark: SparkSession, input_dir: str, output_dir: str) ->
     The second, which is returned, has the sound lines only; `load_feature_csv` tells what is wrong
     with the others.
     """
-    numbered = _numbered(read_lines(spark, input_dir, ".csv"), ["path", "line_no"], "line_id")
+    read = read_lines(spark, input_dir, ".csv")
+    numbered = with_position(read, ["path", "line_no"], name="line_id")
     lines = write_table(numbered, output_dir, "feature_csv_lines")
     sound = parse_feature_lines(lines).filter(F.col("status") == "ok")
     return write_table(sound.withColumnRenamed("line_id", "row_id"), output_dir, "song_features")

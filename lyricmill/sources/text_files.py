@@ -17,7 +17,9 @@ from lyricmill.functions.strings import TEXT_SUFFIX, file_name, folder_name, tex
 from lyricmill.locations import Location
 from lyricmill.operators.corpus import ROSTER_FOLDER
 from lyricmill.operators.grouping import join_in_order
+from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.operators.pasted_lists import LINES_PER_CHUNK
+from lyricmill.scratch import materialize
 from lyricmill.session import working_partitions
 
 _LONGEST_FILE_NAME_BYTES = 255
@@ -40,27 +42,26 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str, suffix: str = TEXT_SUFFIX) -> DataFrame:
     """Read the files below a folder as (path, line_no, line), numbered from 0 in each file.
 
-    A line ends at LF, CR or CRLF. A large file is read as several blocks, each numbered on its
-    own and then moved up by the lines of the blocks before it, so no task holds a whole file.
+    A line ends at LF, CR or CRLF. A large file is read as several blocks, whose lines get
+    consecutive ids. Only a count per block is shuffled, to learn how far to shift those ids.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").select(
-        F.col("_metadata.file_path").alias("path"),
+    files = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    read = files.select(
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line"),
     )
-    earlier = Window.partitionBy("path").orderBy("block")
-    offsets = lines.groupBy("path", "block").count().select(
-        "path", "block", (F.sum("count").over(earlier) - F.col("count")).alias("offset")
-    )
-    in_block = Window.partitionBy("path", "block").orderBy("read_order")
-    numbered = lines.withColumn("read_order", F.monotonically_increasing_id()).withColumn(
-        "place", F.row_number().over(in_block) - 1
-    )
-    # The path is a URI, in which a plus sign is not the space that `url_decode` takes it for.
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return numbered.join(offsets, ["path", "block"]).select(
-        path.alias("path"), (F.col("offset") + F.col("place")).alias("line_no"), "line"
-    )
+    # Stored, because another scan could hand out other ids.
+    lines = materialize(read, "lines")
+    block = ["uri", "block"]
+    sizes = lines.groupBy(block).agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
+    earlier = F.sum("size").over(Window.partitionBy("uri").orderBy("block")) - F.col("size")
+    # In a URI, a plus sign is not the space that `url_decode` takes it for.
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path")
+    shifts = sizes.select(*block, path, (earlier - F.col("first_id")).alias("shift"))
+    line_no = (F.col("id") + F.col("shift")).alias("line_no")
+    return lines.join(broadcast_if_small(shifts), block).select("path", line_no, "line")
 
 
 def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
