@@ -16,6 +16,10 @@ class Location:
         """The absolute URI, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """The absolute path with its file system, without the escapes of a URI."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._files.exists(self._path)

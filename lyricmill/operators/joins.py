@@ -1,25 +1,40 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joins that move little and stay balanced when one key holds much of a table."""
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, NullType, StringType, StructField
 
+from lyricmill.scratch import materialize
 from lyricmill.session import shuffle_partitions
 
 # The most that is gathered in one place or sent to every executor.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
 
+# A Bloom filter has at most 2**20 words of 64 bits, and a key sets three bits of one word.
+_FILTER_ADDRESS_BITS = 20
+_FILTER_PROBES = 3
+
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
-    """All rows as an Arrow table if they are small enough to broadcast, else None."""
-    table = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    fits = table.num_rows <= BROADCAST_ROWS and table.nbytes <= BROADCAST_BYTES
-    return table if fits else None
+    """All rows as an Arrow table if the executors find them small enough to broadcast, else None.
+
+    The rows are computed twice, so they should be cheap or stored.
+    """
+    return rows.toArrow() if rows.agg(_fits_broadcast(rows)).first()[0] else None
+
+
+def store_join_side(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute and store a join side now, and tell whether it is small enough to broadcast."""
+    size = Observation()
+    stored = materialize(rows.observe(size, _fits_broadcast(rows).alias("fits")), "side")
+    return stored, size.get["fits"]
 
 
 def small_broadcast(rows: DataFrame) -> DataFrame | None:
@@ -27,16 +42,35 @@ def small_broadcast(rows: DataFrame) -> DataFrame | None:
 
     Adaptive execution would find the size out too, but only after shuffling the other side.
     """
-    table = collect_if_small(rows)
-    if table is None:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    stored, is_small = store_join_side(rows)
+    return F.broadcast(stored) if is_small else None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The `small_broadcast` of a join side, or the side unchanged for a shuffle join."""
-    small = small_broadcast(rows)
-    return rows if small is None else small
+    """The `small_broadcast` of a join side, or else its stored copy for a shuffle join."""
+    stored, is_small = store_join_side(rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Thin rows out ahead of a join, without a shuffle, by a Bloom filter of the other side's keys.
+
+    All rows that match stay, and a few others. The filter's size is bounded whatever the number
+    of keys; beyond some ten million it merely lets more rows through.
+
+    Args:
+        keys: the join columns alone, with the names and types that they have in `rows`.
+    """
+    digest = F.xxhash64(*keys.columns)
+    address = F.shiftrightunsigned(digest, 64 - _FILTER_ADDRESS_BITS)
+    places = [F.shiftright(digest, 6 * probe).bitwiseAND(63) for probe in range(_FILTER_PROBES)]
+    bits = reduce(
+        Column.bitwiseOR,
+        (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places),
+    )
+    words = keys.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
+    is_set = (address == F.col("_address")) & (F.col("_word").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def hot_key_salts(keys: DataFrame) -> DataFrame:
@@ -67,3 +101,19 @@ def salted_join(large: DataFrame, other: DataFrame, spread_by: str, salts: DataF
     copies = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     copied = with_salts(other).withColumn("_salt", copies)
     return dealt.drop("salts").join(copied.drop("salts"), [*key, "_salt"]).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> Column:
+    row_bytes = sum((_value_bytes(field) for field in rows.schema), F.lit(0).cast("long"))
+    total_bytes = F.coalesce(F.sum(row_bytes), F.lit(0))
+    return (F.count("*") <= BROADCAST_ROWS) & (total_bytes <= BROADCAST_BYTES)
+
+
+def _value_bytes(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    if isinstance(field.dataType, (AtomicType, NullType)):
+        return F.lit(8)
+    # A nested number takes 8 bytes in a row, and at least 2 as JSON.
+    return F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)).cast("long") * 4 + 8

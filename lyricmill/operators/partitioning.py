@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,21 @@ def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
 
     Any larger scan is left to be processed where it is read, without a shuffle.
     """
-    slots = task_slots(scan.sparkSession)
-    estimated_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    is_small = 2 * estimated_bytes < slots * ROW_GROUP_BYTES
+    spark = scan.sparkSession
+    slots = task_slots(spark)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_small = 2 * source_bytes(scan) < slots * min(split_bytes, ROW_GROUP_BYTES)
     return scan.repartition(slots, key) if is_small else scan
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of all that rows are read from. Sources of unknown size count nothing."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """Enough partitions for every core, and for each to get about `bytes_each` of the sources."""
+    return max(working_partitions(rows.sparkSession), math.ceil(source_bytes(rows) / bytes_each))

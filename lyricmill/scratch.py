@@ -50,10 +50,35 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     A Parquet table, unlike a cache or an RDD checkpoint, lets later steps read single columns
     and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+class Scratch(contextlib.AbstractContextManager):
+    """Intermediate tables of one step, removed together as soon as they are superseded."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._path = scratch_path(spark, label)
+        self._folder = OwnFolder(spark, self._path)
+
+    def path(self) -> str:
+        """A fresh path that lasts until `release`."""
+        return f"{self._path}/{uuid.uuid4().hex[:12]}"
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like the function `materialize`, but the table lasts only until `release`."""
+        return _stored(rows, self.path())
+
+    def release(self) -> None:
+        """Remove the tables."""
+        _remove_if_reachable(self._folder)
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _remove_if_reachable(folder: OwnFolder) -> None:
