@@ -1,0 +1,144 @@
+"""Parquet folders that are bucketed and sorted by a key, so that joins need not shuffle them."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lyricmill.locations import Location
+from lyricmill.operators.joins import hot_key_salts, salted_join
+from lyricmill.session import working_partitions
+from lyricmill.sources.outputs import Output
+
+
+@dataclass(frozen=True)
+class BucketLayout:
+    """How a folder is bucketed. The files are the only state: no metastore has to remember them."""
+
+    schema: str
+    key: str
+    buckets: int
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write one sorted file per bucket into a new folder."""
+        spark = rows.sparkSession
+        writer = rows.repartition(self.buckets, self.key).write
+        writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
+        with _external_table(spark) as name:
+            location = Location(spark, path).absolute()
+            writer.saveAsTable(name, "parquet", path=location, compression="zstd")
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows of a folder, with their bucketing known to the optimizer."""
+        location = Location(spark, path).absolute().replace("\\", "\\\\").replace("'", "\\'")
+        with _external_table(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({self.key})"
+                f" SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return spark.table(name)
+
+
+class DigestStore:
+    """A persistent table with one row per `digest`, to which unseen digests are appended.
+
+    Every append publishes one run, bucketed and sorted by digest. A run that was not finished is
+    ignored, so a stopped job can simply be repeated. The store takes one writer at a time.
+
+    Args:
+        columns: the schema of the columns that follow `digest`.
+        buckets: for a new store; by default the session's shuffle partitions. An existing store
+            keeps its number until it is compacted.
+    """
+
+    def __init__(self, output: Output, columns: str, buckets: int | None = None):
+        self._output = output
+        self._schema = f"digest binary, {columns}"
+        self._first_buckets = buckets or working_partitions(output.spark)
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets of the next run."""
+        newest = next(self._output.finished(), None)
+        return int(newest.tag.partition("-")[2]) if newest else self._first_buckets
+
+    def runs(self) -> list[DataFrame]:
+        """The stored runs, the oldest first. No digest is in two of them."""
+        runs = []
+        for version in self._output.finished():
+            kind, _, buckets = version.tag.partition("-")
+            runs.append(self._layout(int(buckets)).read(self._output.spark, version.path))
+            if kind == "all":
+                break
+        return runs[::-1]
+
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return reduce(DataFrame.union, self.runs() or [self._nothing()])
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose digest is not stored, by a sort-merge anti-join with each run."""
+        for run in self.runs():
+            rows = rows.join(run.select("digest").hint("merge"), "digest", "left_anti")
+        return rows
+
+    def append(self, rows: DataFrame) -> None:
+        """Store those of the rows, which have distinct digests, that are `unseen`."""
+        self._publish(self.unseen(rows), "added", self.buckets)
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite all runs as one, with more buckets if the store has outgrown them."""
+        self._publish(self.read(), "all", buckets or self.buckets)
+
+    def look_up(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add the stored columns to rows by their `digest`; null where it is not stored.
+
+        Rows travel to the buckets, which stay in place. Rows of a digest that is frequent enough
+        to overload a bucket are dealt out by `spread_by` instead. Rows are read several times.
+        """
+        spark = rows.sparkSession
+        salts = hot_key_salts(rows.select("digest"))
+        hot = salts.collect()
+        if not hot:
+            return self._join_runs(rows)
+        salts = spark.createDataFrame(hot, salts.schema)
+        digests = F.broadcast(salts.select("digest"))
+        frequent = rows.join(digests, "digest", "left_semi")
+        dealt = salted_join(frequent, self._join_runs(salts.select("digest")), spread_by, salts)
+        return self._join_runs(rows.join(digests, "digest", "left_anti")).unionByName(dealt)
+
+    def _join_runs(self, rows: DataFrame) -> DataFrame:
+        runs = self.runs() or [self._nothing()]
+        stored = runs[0].columns[1:]
+        found = [f"_run_{number}" for number in range(len(runs))]
+        for name, run in zip(found, runs):
+            side = run.select("digest", F.struct(*stored).alias(name))
+            rows = rows.join(side.hint("merge"), "digest", "left")
+        return rows.withColumns({name: F.coalesce(*found)[name] for name in stored}).drop(*found)
+
+    def _publish(self, rows: DataFrame, kind: str, buckets: int) -> None:
+        rows = rows.select(self._nothing().columns)
+        layout = self._layout(buckets)
+        self._output.publish(lambda path: layout.write(rows, path), f"{kind}-{buckets}")
+
+    def _layout(self, buckets: int) -> BucketLayout:
+        return BucketLayout(self._schema, "digest", buckets)
+
+    def _nothing(self) -> DataFrame:
+        return self._output.spark.createDataFrame([], self._schema).limit(0)
+
+
+@contextmanager
+def _external_table(spark: SparkSession) -> Iterator[str]:
+    """A catalog name for the moment. Dropping an external table leaves its files alone."""
+    name = f"lyricmill_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
