@@ -18,11 +18,16 @@ _ROW_OVERHEAD_BYTES = 16
 def sized_blocks(
     batches: Iterable[pa.RecordBatch], column: str, size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup batches, in order, into blocks that end once they hold `size` bytes of `column`."""
+    """Regroup batches, in order, into blocks that end once they hold `size` bytes.
+
+    Args:
+        column: holds each row's bytes, or their number.
+    """
     held, room = [], size
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        ends = offsets_of(lengths + _ROW_OVERHEAD_BYTES)
+        values = batch[column]
+        lengths = values if pa.types.is_integer(values.type) else pc.binary_length(values)
+        ends = offsets_of(lengths.fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES)
         first = 0
         while first < batch.num_rows:
             stop = min(int(np.searchsorted(ends, ends[first] + room)), batch.num_rows)
@@ -70,6 +75,11 @@ def begins_run(values: np.ndarray) -> np.ndarray:
     return begins
 
 
+def shares_run(begins: np.ndarray) -> np.ndarray:
+    """From the result of `begins_run`, whether each value has an equal neighbour."""
+    return ~(begins & np.roll(begins, -1))
+
+
 def combine_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of each ordered pair of 64-bit values."""
     mixed = first * _GOLDEN

@@ -27,9 +27,12 @@ class BucketLayout:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write one sorted file per bucket into a new folder."""
+        self.write_in_place(rows.repartition(self.buckets, self.key), path)
+
+    def write_in_place(self, rows: DataFrame, path: str) -> None:
+        """Write without a shuffle, a file per task and bucket. This suits few, large rows."""
         spark = rows.sparkSession
-        writer = rows.repartition(self.buckets, self.key).write
-        writer = writer.bucketBy(self.buckets, self.key).sortBy(self.key)
+        writer = rows.write.bucketBy(self.buckets, self.key).sortBy(self.key)
         with _external_table(spark) as name:
             location = Location(spark, path).absolute()
             writer.saveAsTable(name, "parquet", path=location, compression="zstd")

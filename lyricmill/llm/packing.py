@@ -33,9 +33,10 @@ def pack_documents(documents: DataFrame, encoder: TextEncoder, max_length: int =
     are not read. An empty table gives no sequence.
 
     Returns:
-        Per sequence `doc_id`, `start` (the document's tokens before it), `length` (its bucket),
-        `doc_tokens`, `ids` (little-endian 32-bit), their checksum `ids_crc32`, and `sequence_id`.
-        That counts from 0 by `length`, `doc_id` and `start`, so a bucket is a range of ids.
+        Per piece `doc_id`, `start` (the document's tokens before it), `length` (its bucket), the
+        checksum `ids_crc32`, `doc_tokens`, `sequence_id`, `offset` and `ids` (little-endian
+        32-bit). Sequences count from 0 by `length`, `doc_id` and `start`, so a bucket is a range
+        of them. A piece has its sequence to itself, so its `offset` there is always 0.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
@@ -46,7 +47,10 @@ def pack_documents(documents: DataFrame, encoder: TextEncoder, max_length: int =
 
     pieces = document_texts(documents).mapInArrow(decompose, _PIECES)
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
-    return with_position(pieces, ["length", "doc_id", "start"], name="sequence_id")
+    numbered = with_position(pieces, ["length", "doc_id", "start"], name="sequence_id")
+    return numbered.withColumn("offset", F.lit(0).cast("long")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 def write_buckets(sequences: DataFrame, output: Output) -> DataFrame:

@@ -9,11 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyricmill.llm.documents import read_corpus_table
+from lyricmill.llm.chat import audit_conversations, format_conversations
+from lyricmill.llm.decontamination import contamination_report
+from lyricmill.llm.documents import ascending_batches, fold_of_document, read_corpus_table
 from lyricmill.llm.exact_dedup import DigestIndex
+from lyricmill.llm.language_model import score_documents
 from lyricmill.llm.packing import pack_documents, write_buckets
+from lyricmill.llm.simhash import near_duplicate_groups
+from lyricmill.llm.suffix_index import SuffixIndex, remove_spans
 from lyricmill.llm.token_files import read_token_files, write_token_files
 from lyricmill.llm.tokenizing import TextEncoder
+from lyricmill.llm.toxicity import THRESHOLD, ToxicityModel, ToxicityTrainer
 from lyricmill.llm.warc import WebArchive, page_id_of, page_records, warc_field
 from lyricmill.sources.outputs import Output
 
@@ -21,6 +27,10 @@ END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 EXPORT_TOKENIZER = "word_bpe_49k.json"
 
+# Of five folds, the one that each model does not learn from.
+TOXICITY_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
+
 
 def archive_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the pages as WARC records in `web_archive`, and describe the records read back."""
@@ -37,6 +47,12 @@ def archive_pages(spark: SparkSession, folder: str, output: str | None = None) -
     )
 
 
+def chat_transcripts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Format the conversations as `transcripts`, and digest what is parsed back from them."""
+    formatted = format_conversations(read_corpus_table(spark, folder, "conversations"))
+    return audit_conversations((Output.at(spark, output) / "transcripts").publish_table(formatted))
+
+
 def exact_duplicates(
     spark: SparkSession, folder: str, output: str | None = None, batches: int = 2
 ) -> DataFrame:
@@ -54,11 +70,19 @@ def packed_sequences(
     sequences = pack_documents(read_corpus_table(spark, folder, "documents"), encoder)
     if output:
         sequences = write_buckets(sequences, Output(spark, output) / "sequence_buckets")
-    # A piece has its sequence to itself, so it always starts there at 0.
-    offset = F.lit(0).cast("long").alias("offset")
-    return sequences.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset
-    )
+    return sequences.drop("ids")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for each document whether it holds a benchmark passage, even with words substituted."""
+    benchmark = read_corpus_table(spark, folder, "benchmark")
+    return contamination_report(read_corpus_table(spark, folder, "documents"), benchmark)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a trigram model that is learnt from four fifths of them."""
+    learns = fold_of_document() != LANGUAGE_MODEL_TEST_FOLD
+    return score_documents(read_corpus_table(spark, folder, "documents"), learns)
 
 
 def export_token_ids(
@@ -69,3 +93,51 @@ def export_token_ids(
     documents = read_corpus_table(spark, folder, "documents")
     path = write_token_files(documents, encoder, Output.at(spark, output) / "token_files")
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints are linked by steps of at most three bits."""
+    groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train and store `toxicity_model`, and score all documents with it."""
+    model = train_toxicity_model(spark, folder)
+    model.save(Output.at(spark, output) / "toxicity_model")
+    return model.score(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        (fold_of_document() == TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def repeated_passages(
+    spark: SparkSession, folder: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Cut out every 400-byte string that occurs twice, and store what is left as `trimmed_texts`.
+
+    The documents enter a fresh suffix index in `batches` steps, which does not affect the result.
+    """
+    documents = read_corpus_table(spark, folder, "documents")
+    index = SuffixIndex(Output.at(spark, None))
+    for number, batch in enumerate(ascending_batches(documents, batches)):
+        index.add(batch, name=f"batch {number}")
+    trimmed = remove_spans(documents, index.repeated_spans(documents))
+    if output:
+        trimmed = (Output(spark, output) / "trimmed_texts").publish_table(trimmed)
+    return trimmed.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def train_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Learn toxicity from the labelled documents outside the test fold."""
+    labels = read_corpus_table(spark, folder, "labels")
+    learnt = labels.filter(fold_of_document() != TOXICITY_TEST_FOLD)
+    return ToxicityTrainer().fit(read_corpus_table(spark, folder, "documents"), learnt)
