@@ -2,27 +2,36 @@
 
 Every change is one version of an `Output` and therefore happens completely or not at all.
 A streaming job passes its batch id with the change, and a replayed batch is then skipped.
+
+Changes are folded together only with others of similar size. So `n` changes leave about `log n`
+layers to read, and each row is rewritten about `log n` times.
 """
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lyricmill.locations import Location
 from lyricmill.operators.grouping import latest_per_key
+from lyricmill.operators.joins import broadcast_if_small, possible_matches
 from lyricmill.sources.genre_folders import read_genre_table, write_genre_table
 from lyricmill.sources.outputs import Output, Version
 
-# What a version holds: the whole table, all changes since then, or a single change.
+# What a version holds: the whole table, all changes after the version whose number follows the
+# word, or a single change.
 _FULL, _FOLDED, _CHANGE = "full", "folded", "change"
 
-# Changes are folded into one once there are this many, which keeps reading cheap.
-MAX_PENDING_CHANGES = 16
+# The newest layers are folded into one once this many of them are of similar size.
+LAYERS_PER_FOLD = 4
+# A layer is of similar size unless it has more than this many times the bytes of all newer ones.
+_SIZE_RATIO = 1.25
 
 _DELETED = "_deleted"
 
@@ -54,15 +63,30 @@ class StoredTable(ABC):
     def _layers(self) -> tuple[list[Version], list[Version]]:
         """The last full version, if there is one, and the changes after it, the oldest first."""
         changes: list[Version] = []
-        folded = False
+        wanted_up_to = math.inf
         for version in self.output.finished():
-            if version.tag.startswith(_FULL):
+            kind = version.tag.partition("-")[0]
+            if kind == _FULL:
                 return [version], changes
-            if not folded:
+            if version.number <= wanted_up_to:
                 changes.insert(0, version)
-                folded = version.tag.startswith(_FOLDED)
+                if kind.startswith(_FOLDED):
+                    wanted_up_to = int(kind.removeprefix(_FOLDED) or 0)
         return [], changes
 
+    def _fold_similar(self, fold: Callable[[Sequence[Version]], DataFrame]) -> None:
+        """Replace the newest layers by the result of `fold`, if enough are of similar size."""
+        older, similar, size = self._layers()[1], [], 0
+        while older:
+            layer_size = Location(self.output.spark, older[-1].path).size()
+            if similar and layer_size > _SIZE_RATIO * size:
+                break
+            similar.insert(0, older.pop())
+            size += layer_size
+        if len(similar) >= LAYERS_PER_FOLD:
+            after = older[-1].number if older else 0
+            self._store(fold(similar), f"{_FOLDED}{after}", self._last_batch())
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         spark = self.output.spark
         if not versions:
@@ -106,9 +130,7 @@ class CountTable(StoredTable):
         """Add to the stored counts without reading them."""
         if self.has_batch(batch_id):
             return
-        _, changes = self._layers()
-        if len(changes) >= MAX_PENDING_CHANGES:
-            self._store(self._summed(changes), _FOLDED, self._last_batch())
+        self._fold_similar(self._summed)
         self._store(counts, _CHANGE, batch_id)
 
     def read(self) -> DataFrame:
@@ -140,13 +162,11 @@ class KeyedTable(StoredTable):
         """
         if self.has_batch(batch_id):
             return
-        base, changes = self._layers()
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        if not base:
+        if not self.exists():
             self._store(rows.filter(~deleted), _FULL, batch_id)
             return
-        if len(changes) >= MAX_PENDING_CHANGES:
-            self._store(self._newest(changes), _FOLDED, self._last_batch())
+        self._fold_similar(lambda versions: self._newest([*map(self._layer, versions)]))
         self._store(rows.withColumn(_DELETED, deleted), _CHANGE, batch_id)
 
     def insert_missing(self, rows: DataFrame) -> None:
@@ -154,22 +174,35 @@ class KeyedTable(StoredTable):
         self.upsert(rows.join(self.read(), self.key, "left_anti") if self.exists() else rows)
 
     def read(self) -> DataFrame:
-        base, changes = self._layers()
-        if not base:
-            return self._scan([])
-        stored = self._layer(base[0])
-        if changes:
-            changed = self._newest(changes)
-            untouched = stored.join(changed, self.key, "left_anti")
-            stored = untouched.unionByName(changed.filter(~F.col(_DELETED)))
-        return stored.select(self.columns)
+        return self._merged(self._all_layers())
+
+    def read_matching(self, values: DataFrame) -> DataFrame:
+        """All current rows that match one of `values` on its columns, and a few other current rows.
+
+        The layers are thinned out as they are scanned, so only about those rows are ever shuffled.
+        """
+        layers = self._all_layers()
+        if layers and values.columns != self.key:
+            stacked = reduce(DataFrame.unionByName, layers)
+            values = possible_matches(stacked, values).select(self.key)
+        return self._merged([possible_matches(layer, values) for layer in layers])
+
+    def changed_rows(self, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+        """The rows that are not stored with these values. Only hashes are shuffled to find out."""
+        if not self.exists():
+            return rows
+        values = F.xxhash64(*compared, *map(F.isnull, compared)).alias("_values")
+        given, stored = (side.select(*self.key, values) for side in (rows, self.read()))
+        changed = given.join(stored, given.columns, "left_anti").select(self.key)
+        return rows.join(broadcast_if_small(changed), self.key, "left_semi")
 
     def newer_rows(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored, or that come after the stored row in `order`.
 
         The struct `stored` holds the row that each would replace.
         """
-        current = self.read().select(*self.key, F.struct("*").alias("stored"))
+        current = self.read_matching(rows.select(self.key))
+        current = current.select(*self.key, F.struct("*").alias("stored"))
         stored_order = F.struct(*[f"stored.{name}" for name in order])
         return rows.join(current, self.key, "left").filter(F.struct(*order) > stored_order)
 
@@ -184,11 +217,25 @@ class KeyedTable(StoredTable):
             return read_genre_table(spark, version.path, schema)
         return spark.read.schema(schema).parquet(version.path)
 
-    def _newest(self, changes: Sequence[Version]) -> DataFrame:
-        if len(changes) == 1:
-            return self._layer(changes[0])
-        layers = [self._layer(each).withColumn("_version", F.lit(each.number)) for each in changes]
-        stacked = reduce(DataFrame.unionByName, layers)
+    def _all_layers(self) -> list[DataFrame]:
+        base, changes = self._layers()
+        return [*map(self._layer, base + changes)]
+
+    def _merged(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if not layers:
+            return self._scan([])
+        stored, *changes = layers
+        if changes:
+            changed = self._newest(changes)
+            untouched = stored.join(changed, self.key, "left_anti")
+            stored = untouched.unionByName(changed.filter(~F.col(_DELETED)))
+        return stored.select(self.columns)
+
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        numbered = [layer.withColumn("_version", F.lit(n)) for n, layer in enumerate(layers)]
+        stacked = reduce(DataFrame.unionByName, numbered)
         return latest_per_key(stacked, self.key, ["_version"]).drop("_version")
 
     def _write(self, rows: DataFrame, path: str) -> None:
@@ -203,7 +250,7 @@ class KeyedTable(StoredTable):
 # A stored song with its origin: a lyrics file, a catalog entry or a search answer.
 CORPUS_SCHEMA = (
     "genre string, song string, lyrics string, artist string, doc_id bigint, song_id bigint,"
-    " lookup_id bigint, song_rank int, finished_at timestamp"
+    " fetched_at timestamp, lookup_id bigint, song_rank int, finished_at timestamp"
 )
 CORPUS_KEY = ["genre", "song"]
 

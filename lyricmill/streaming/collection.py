@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricmill.operators import catalog, lookups, rosters
-from lyricmill.operators.joins import small_broadcast
 from lyricmill.session import run_together
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import AppendTable, KeyedTable, corpus_table
@@ -66,10 +65,7 @@ def stream_top_songs(
 
         keys = F.explode(F.array("artist_key", "previous_key")).alias("artist_key")
         touched = states.last_change().select(keys).dropna().distinct()
-        songs = states.read()
-        # A shuffle by artist would gather a hot artist's songs before they are cut to the top few.
-        if (few := small_broadcast(touched)) is not None:
-            songs = songs.join(few, "artist_key", "left_semi")
+        songs = states.read_matching(touched)
         entry = F.struct("song_rank", "song_id", "popularity")
         top = catalog.top_songs(songs, limit).groupBy("artist_key")
         ranked = touched.join(top.agg(F.collect_list(entry).alias("songs")), "artist_key", "left")

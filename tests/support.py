@@ -6,6 +6,7 @@ import csv
 import io
 import itertools
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -70,6 +71,12 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def shuffled_row_counts(rows: DataFrame) -> list[float]:
+    """How many rows passed through each shuffle of a DataFrame that has been collected."""
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plan_of(rows, "formatted"))
+    return [float(count) for count in counts]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change SQL settings for a while."""
