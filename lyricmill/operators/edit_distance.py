@@ -1,11 +1,14 @@
 """Finding each name's nearest candidate within two edits, exactly and without comparing all pairs.
 
-Two such names become equal once a piece is cut out of each at the two edited places. Every name
-therefore emits a signature for each way to make two cuts, and only names that share a signature
-are compared. A signature holds all of a name but the cuts, so a common word such as "the" brings
-no names together. Candidates that differ only in the two characters cut out are as near as each
-other by that signature, and only the preferred one is kept. A crowd of similar names thus costs
-a name no more comparisons than there are places to cut.
+Two such names become equal once at most two characters are cut out of each: where they first differ
+from the left, and where from the right. Every name therefore emits a signature for each way to make
+up to two cuts, and only names that share a signature are compared. A signature holds all of a name
+but the cuts, so a common word or a long common beginning brings no names together.
+
+A long name stays cheap because it can first differ from another only at a *fork*, a place after
+which names with the same beginning, or the same end, go on differently. Candidates that differ only
+in the characters cut out are as near as each other by that signature, and only the preferred one is
+kept. A crowd of similar names thus costs a name no more comparisons than there are places to cut.
 """
 
 from __future__ import annotations
@@ -17,13 +20,12 @@ from pyspark.sql import functions as F
 
 from lyricmill.operators.grouping import top_per_key
 from lyricmill.operators.partitioning import deal_out
+from lyricmill.scratch import materialize
 
 MAX_EDITS = 2
 
-# Names up to this length are cut by single characters. Longer ones are cut on a coarser grid,
-# which keeps the number of signatures per name bounded.
-SHORT_NAME = 64
-_GRID_CELLS = 16
+# Nearly every place this close to either end is a fork, so these are cut without finding out.
+_MARGIN = 12
 
 
 def nearest_matches(
@@ -41,49 +43,67 @@ def nearest_matches(
     Returns:
         The columns of both tables and the `distance`.
     """
-    # A wide cut hides more than one edit, so those candidates cannot stand in for each other.
-    on_its_own = F.when(F.col("width") > 1, F.col(candidate))
-    alike = Window.partitionBy("signature", "head", "tail", F.length(candidate), on_its_own)
-    offered = _signatures(candidates, candidate).repartition("signature")
-    preferred = offered.withColumn("place", F.row_number().over(alike.orderBy(*preference)))
-    preferred = preferred.filter(F.col("place") == 1).select("signature", *candidates.columns)
-
-    asked = _signatures(names, name).select("signature", *names.columns)
-    # Signatures outnumber names by far, which the optimizer's size estimate does not know.
-    pairs = asked.join(preferred.hint("merge"), "signature").drop("signature")
+    pairs = candidate_pairs(names, name, candidates, candidate, preference)
     measured = pairs.withColumn("distance", F.levenshtein(name, candidate, MAX_EDITS))
     near = measured.filter(F.col("distance") >= 0)
     return top_per_key(near, [name], [F.asc("distance"), *preference], 1).drop("rank")
 
 
-def _signatures(names: DataFrame, name: str) -> DataFrame:
-    """Hash what is left of each name between and around two cuts.
+def candidate_pairs(
+    names: DataFrame, name: str, candidates: DataFrame, candidate: str, preference: Sequence[Column]
+) -> DataFrame:
+    """The pairs that `nearest_matches` measures, once for each signature that they share."""
+    names, candidates = materialize(names, "names"), materialize(candidates, "candidates")
+    forks = materialize(_forks(names.select(name).union(candidates.select(candidate))), "forks")
+    offered = _signatures(candidates, candidate, forks)
+    preferred = top_per_key(offered, ["signature", "first", "second"], preference, 1)
+    preferred = preferred.select("signature", *candidates.columns)
+
+    asked = _signatures(names, name, forks).select("signature", *names.columns)
+    # Signatures outnumber names by far, which the optimizer's size estimate does not know.
+    return asked.join(preferred.hint("merge"), "signature").drop("signature")
 
-    The first cut starts `head` characters from the start and the second ends `tail` characters
-    from the end, so an edit under one cut does not move the other. Cuts may overlap or be empty,
-    which covers names with fewer than two edits.
-    """
-    text, length = F.col(name), F.length(name)
-    width, head, tail = F.col("width"), F.col("head"), F.col("tail")
 
-    # A pair meets on the grid of its longer name.
-    widths = F.array_distinct(F.array(_grid_width(length), _grid_width(length + MAX_EDITS)))
-    # On a coarse grid, a cut over an inserted character is one longer than its counterpart.
-    cut_lengths = F.when(width == 1, F.array(width)).otherwise(F.array(width, width + 1))
+def _forks(texts: DataFrame) -> DataFrame:
+    """For the `name_id` of each text that has forks beyond the margins, their 0-based places."""
+    text, depth, letter = F.col("text"), F.col("depth"), F.col("letter")
+    long_ones = texts.toDF("text").filter(F.length(text) >= _MARGIN).distinct()
+    both_ways = long_ones.withColumn("backwards", F.explode(F.lit([False, True])))
+    spelled = F.split(F.when(F.col("backwards"), F.reverse(text)).otherwise(text), "")
+    letters = both_ways.select(
+        _name_id(text), F.length(text).alias("length"), "backwards", spelled.alias("spelled")
+    )
+    letters = letters.select("*", F.posexplode(F.array_append("spelled", "")).alias("depth", "letter"))
+
+    # A running hash of all that was read before each letter.
+    reading = Window.partitionBy("name_id", "backwards").orderBy(depth)
+    earlier = reading.rowsBetween(Window.unboundedPreceding, -1)
+    path = F.bit_xor(F.xxhash64("backwards", depth, letter)).over(earlier)
+    steps = letters.drop("spelled").withColumn("path", path).filter(depth >= _MARGIN)
+    forking = steps.groupBy("path").agg((F.min(letter) != F.max(letter)).alias("is_fork"))
+
+    # Two neighbouring insertions can hide the fork from the right, hence the second place.
+    from_right, from_left = F.array(F.col("length") - 1 - depth), F.array(depth, depth + 1)
+    places = F.when(F.col("backwards"), from_right).otherwise(from_left)
+    at_forks = steps.join(forking.filter("is_fork"), "path", "left_semi")
+    return at_forks.groupBy("name_id").agg(F.flatten(F.collect_list(places)).alias("forks"))
+
+
+def _signatures(names: DataFrame, name: str, forks: DataFrame) -> DataFrame:
+    """Hash each name without its characters at `first` and `second`. The place -1 cuts nothing."""
+    text, length, first, second = F.col(name), F.length(name), F.col("first"), F.col("second")
+    margins = F.concat(F.sequence(F.lit(-1), F.lit(_MARGIN)), F.sequence(length - _MARGIN, length))
+    places = F.array_union(margins, F.coalesce("forks", F.array()))
+    forked = deal_out(names.select("*", _name_id(text)).join(forks, "name_id", "left"), name)
     cuts = (
-        deal_out(names, name)
-        .withColumn("width", F.explode(widths))
-        .withColumn("first_cut", F.explode(cut_lengths))
-        .withColumn("second_cut", F.explode(cut_lengths))
-        .withColumn("head", F.explode(F.sequence(F.lit(0), length, width)))
-        .withColumn("tail", F.explode(F.sequence(F.lit(0), length - head, width)))
+        forked.withColumn("places", F.filter(places, lambda at: at.between(-1, length - 1)))
+        .withColumn("second", F.explode("places"))
+        .withColumn("first", F.explode(F.filter("places", lambda at: (at < second) | (at == -1))))
     )
-    skipped = head + F.col("first_cut")
-    between = F.greatest(length - skipped - F.col("second_cut") - tail, F.lit(0))
-    kept = F.concat(F.left(text, head), F.substr(text, skipped + 1, between), F.right(text, tail))
-    return cuts.withColumn("signature", F.xxhash64(kept))
+    between = F.substr(text, first + 2, second - first - 1)
+    kept = F.concat(F.left(text, first), between, F.substr(text, second + 2))
+    return cuts.select(*names.columns, "first", "second", F.xxhash64(kept).alias("signature"))
 
 
-def _grid_width(length: Column) -> Column:
-    coarse = F.pow(F.lit(2), F.ceil(F.log2(length / _GRID_CELLS))).cast("int")
-    return F.when(length <= SHORT_NAME, 1).otherwise(coarse)
+def _name_id(text: Column) -> Column:
+    return F.unhex(F.md5(text)).alias("name_id")
