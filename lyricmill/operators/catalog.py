@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lyricmill.functions.names import artist_key
 from lyricmill.functions.titles import EXCLUDED_TERMS, KEPT, song_file_name, title_verdict
 from lyricmill.operators.grouping import latest_per_key, top_per_key
-from lyricmill.operators.joins import hot_key_salts, salted_join
+from lyricmill.operators.joins import hot_key_salts, possible_matches, salted_join
 from lyricmill.scratch import materialize
 
 SONGS_PER_ARTIST = 30
@@ -34,8 +34,13 @@ def current_songs(
 
 
 def with_lyrics(songs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Attach the lyrics of each song's latest fetch."""
-    latest = latest_per_key(catalog, ["song_id"], ["fetched_at"])
+    """Attach their lyrics to some of the `current_songs`, which keep `song_id` and `fetched_at`.
+
+    The scan is thinned out to about these fetches, so that hardly any other lyrics are shuffled.
+    """
+    songs = materialize(songs, "chosen-songs")
+    fetches = possible_matches(catalog, songs.select("song_id", "fetched_at"))
+    latest = latest_per_key(fetches, ["song_id"], ["fetched_at"])
     return songs.join(latest.select("song_id", "lyrics").hint("merge"), "song_id")
 
 
@@ -69,13 +74,23 @@ def title_winners(taken: DataFrame) -> DataFrame:
     return latest_per_key(taken, ["genre", "title"], ["last_entry", "song_rank"])
 
 
+def corpus_entries(artists: DataFrame, songs: DataFrame, limit: int = SONGS_PER_ARTIST) -> DataFrame:
+    """The `title_winners` under their file names: (genre, song, song_id, artist, fetched_at)."""
+    song = song_file_name(F.col("title")).alias("song")
+    winners = title_winners(taken_songs(artists, songs, limit))
+    return winners.select("genre", song, "song_id", "artist", "fetched_at")
+
+
 def collect_songs(
-    artists: DataFrame, catalog: DataFrame, limit: int = SONGS_PER_ARTIST
+    artists: DataFrame,
+    catalog: DataFrame,
+    limit: int = SONGS_PER_ARTIST,
+    excluded_terms: Mapping[str, str] = EXCLUDED_TERMS,
+    non_song_terms: Sequence[str] = (),
 ) -> DataFrame:
-    """The corpus that the rosters yield, as (genre, song, song_id, artist, lyrics)."""
-    winners = title_winners(taken_songs(artists, current_songs(catalog), limit))
-    named = winners.withColumn("song", song_file_name(F.col("title")))
-    return with_lyrics(named, catalog).select("genre", "song", "song_id", "artist", "lyrics")
+    """The corpus that the rosters yield, as its `corpus_entries` with `lyrics`."""
+    entries = corpus_entries(artists, current_songs(catalog, excluded_terms, non_song_terms), limit)
+    return with_lyrics(entries, catalog).select(*entries.columns, "lyrics")
 
 
 def title_losers(taken: DataFrame) -> DataFrame:

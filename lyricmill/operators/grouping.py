@@ -39,12 +39,17 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def join_in_order(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], column: str, separator: str
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    column: str,
+    separator: str,
+    *tallies: Column,
 ) -> DataFrame:
-    """One row per key, with the group's values of `column` joined in `order`.
+    """One row per key, with any `tallies` and the group's values of `column` joined in `order`.
 
     The group is held in memory, so the key must bound its size. To join more than that, join
     bounded chunks first and then join the chunks.
     """
     items = F.sort_array(F.collect_list(F.struct(*order, F.col(column).alias("_item"))))
-    return rows.groupBy(*key).agg(F.array_join(items["_item"], separator).alias(column))
+    return rows.groupBy(*key).agg(*tallies, F.array_join(items["_item"], separator).alias(column))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from lyricmill.functions.names import artist_key, normalize_name, split_name_list
 from lyricmill.functions.strings import TEXT_SUFFIX, text_file_stem
 from lyricmill.operators.grouping import join_in_order
+from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.operators.ranking import with_position
 
-NAMES_PER_LINE = 100_000
+NAMES_PER_PART = 100_000
 
 
 def genre_files(files: DataFrame) -> DataFrame:
@@ -57,24 +58,27 @@ def duplicate_report(files: DataFrame, curated: DataFrame) -> DataFrame:
     return report.withColumn("duplicates", F.col("names_before") - F.col("names_after"))
 
 
-def roster_lines(names: DataFrame, names_per_line: int = NAMES_PER_LINE) -> DataFrame:
-    """Join each genre's distinct names by commas in code-point order: (genre, line_no, roster).
+def roster_parts(names: DataFrame, names_per_part: int = NAMES_PER_PART) -> DataFrame:
+    """Each genre's distinct names as one comma-joined line in code-point order, cut into parts.
 
-    A roster longer than `names_per_line` goes on in further lines, which other tasks build.
+    Returns (genre, part_no, text). A part ends with the comma after its last name, or with the
+    line break, and the parts of a long roster are built by different tasks.
     """
+    sizes = broadcast_if_small(names.groupBy("genre").count())
     placed = with_position(names.select("genre", "artist"), ["artist"], ["genre"])
-    lined = placed.select(
+    ending = F.when(F.col("position") + 1 < F.col("count"), ",").otherwise("\n")
+    items = placed.join(sizes, "genre").select(
         "genre",
         "position",
-        F.floor(F.col("position") / names_per_line).alias("line_no"),
-        F.col("artist").alias("roster"),
+        F.floor(F.col("position") / names_per_part).alias("part_no"),
+        F.concat("artist", ending).alias("text"),
     )
-    return join_in_order(lined, ["genre", "line_no"], ["position"], "roster", ",")
+    return join_in_order(items, ["genre", "part_no"], ["position"], "text", "")
 
 
-def single_line_rosters(names: DataFrame, names_per_line: int = NAMES_PER_LINE) -> DataFrame:
-    """`roster_lines` joined into one (genre, roster) row per genre."""
-    return join_in_order(roster_lines(names, names_per_line), ["genre"], ["line_no"], "roster", ",")
+def names_in_parts(parts: DataFrame) -> DataFrame:
+    """Replace the `text` of `roster_parts` by `roster`: its names without the closing character."""
+    return parts.withColumn("roster", F.left("text", F.length("text") - 1)).drop("text")
 
 
 def roster_entries(files: DataFrame) -> DataFrame:
@@ -105,3 +109,30 @@ def artists_in_several_genres(artists: DataFrame, groups: DataFrame) -> DataFram
         F.size(F.collect_set("group_no")).cast("bigint").alias("group_count"),
     )
     return by_artist.filter(F.col("genre_count") > 1)
+
+
+def audit_artists(predictions: DataFrame, listed: DataFrame) -> DataFrame:
+    """Compare the groups `predicted` for each artist's songs with the `group_no`s that list them.
+
+    Returns:
+        Per `artist_key` its `songs`, their commonest prediction (ties to the smallest) with its
+        `votes_for`, the `group_count` of its rosters, the `agreeing_songs` predicted as any of
+        those groups, and a `verdict`: "unlisted", "no_group", "confirmed" or "contradicted".
+    """
+    judged = predictions.dropna(subset="predicted")
+    votes = judged.groupBy("artist_key", "predicted").agg(F.count("*").alias("votes"))
+    groups = listed.groupBy("artist_key").agg(F.collect_set("group_no").alias("groups"))
+    is_listed = F.array_contains("groups", F.col("predicted"))
+    winner = F.min(F.struct(-F.col("votes"), "predicted"))["predicted"]
+    tallied = votes.join(groups, "artist_key", "left").groupBy("artist_key")
+    tallied = tallied.agg(
+        F.sum("votes").alias("songs"),
+        winner.alias("predicted"),
+        F.max("votes").alias("votes_for"),
+        F.coalesce(F.max(F.array_size("groups")), F.lit(0)).cast("bigint").alias("group_count"),
+        F.sum(F.when(is_listed, F.col("votes")).otherwise(0)).alias("agreeing_songs"),
+        F.first("groups").alias("groups"),
+    )
+    verdict = F.when(F.col("groups").isNull(), "unlisted").when(F.col("group_count") == 0, "no_group")
+    verdict = verdict.when(is_listed, "confirmed").otherwise("contradicted")
+    return tallied.withColumn("verdict", verdict).drop("groups")

@@ -12,13 +12,15 @@ from lyricmill.functions.titles import EXCLUDED_TERMS
 from lyricmill.operators import catalog, lookups
 from lyricmill.operators.corpus import last_saved
 from lyricmill.operators.edit_distance import nearest_matches
+from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.plans.rosters import listed_artists
+from lyricmill.scratch import materialize
 from lyricmill.session import run_together
 from lyricmill.sources.genre_folders import read_genre_table, write_genre_table
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import CORPUS_KEY, corpus_table
 from lyricmill.sources.tables import read_table, read_texts
-from lyricmill.sources.text_files import can_be_file, read_song_tree, write_song_tree
+from lyricmill.sources.text_files import read_song_tree, reason_against_file, write_song_tree
 
 __all__ = [
     "screen_catalog_titles",
@@ -27,6 +29,7 @@ __all__ = [
     "unmatched_artists",
     "suggest_artist_matches",
     "build_corpus",
+    "rescreen_corpus",
     "overwritten_songs",
     "collection_funnel",
     "flatten_lookup_songs",
@@ -37,6 +40,9 @@ __all__ = [
     "import_corpus_tree",
 ]
 
+# Words in a title that usually mark an entry as no song.
+NON_SONG_TERMS = ("skit", "tracklist", "interview")
+
 
 def screen_catalog_titles(
     spark: SparkSession,
@@ -95,16 +101,20 @@ def build_corpus(
     input_dir: str,
     output_dir: str | None = None,
     songs_per_artist: int = catalog.SONGS_PER_ARTIST,
+    excluded_terms: Mapping[str, str] = EXCLUDED_TERMS,
+    non_song_terms: Sequence[str] = (),
 ) -> DataFrame:
     """Collect each roster artist's most popular songs and store them by genre and title.
 
     Of a genre's songs with one title, that of the artist listed last is kept. The songs are merged
     into the table `corpus`, where songs stored under other titles stay. Artists without a song are
-    published as `unmatched_artists`. Returns the collected songs.
+    published as `unmatched_artists`. The terms are those of `screen_catalog_titles`. Returns the
+    collected songs.
     """
     artists = listed_artists(spark, input_dir)
     fetches = read_table(spark, input_dir, "song_catalog")
-    return collect_into_corpus(artists, fetches, Output.at(spark, output_dir), songs_per_artist)
+    rules = songs_per_artist, excluded_terms, non_song_terms
+    return collect_into_corpus(artists, fetches, Output.at(spark, output_dir), *rules)
 
 
 def collect_into_corpus(
@@ -112,9 +122,13 @@ def collect_into_corpus(
     fetches: DataFrame,
     output: Output,
     songs_per_artist: int = catalog.SONGS_PER_ARTIST,
+    excluded_terms: Mapping[str, str] = EXCLUDED_TERMS,
+    non_song_terms: Sequence[str] = (),
 ) -> DataFrame:
     """The work of `build_corpus`, for roster artists and a catalog from anywhere."""
-    songs = catalog.collect_songs(artists, fetches, songs_per_artist)
+    songs = catalog.collect_songs(
+        artists, fetches, songs_per_artist, excluded_terms, non_song_terms
+    )
     unmatched = catalog.artists_without_songs(artists, catalog.current_songs(fetches))
     corpus = corpus_table(output)
     run_together(
@@ -122,7 +136,47 @@ def collect_into_corpus(
         lambda: corpus.upsert(songs),
         lambda: (output / "unmatched_artists").publish_table(unmatched),
     )
-    return corpus.last_change().select(songs.columns)
+    return corpus.last_change().select(songs.columns).drop("fetched_at")
+
+
+def rescreen_corpus(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    excluded_terms: Mapping[str, str] = EXCLUDED_TERMS,
+    non_song_terms: Sequence[str] = NON_SONG_TERMS,
+) -> DataFrame:
+    """Bring a collected corpus in line with new title terms, and report every change.
+
+    The old corpus is what `build_corpus` collects by default; it is stored first if the output has
+    no `corpus` yet. Songs that the terms rule out are removed, and their artists' next songs move
+    up. All changes are merged in one step and published as `corpus_changes`. Returns each file of
+    either corpus with its `action`: "kept", "removed", "added" or "replaced".
+    """
+    output = Output.at(spark, output_dir)
+    corpus = corpus_table(output)
+    artists = listed_artists(spark, input_dir)
+    fetches = read_table(spark, input_dir, "song_catalog")
+    old, new = (
+        materialize(catalog.corpus_entries(artists, catalog.current_songs(fetches, *terms)), "songs")
+        for terms in ((), (excluded_terms, non_song_terms))
+    )
+    if not corpus.exists():
+        corpus.upsert(catalog.with_lyrics(old, fetches))
+
+    old_id, new_id = F.col("old_song_id"), F.col("song_id")
+    action = F.when(new_id.isNull(), "removed").when(old_id.isNull(), "added")
+    action = action.when(old_id != new_id, "replaced").otherwise("kept").alias("action")
+    both = old.select(*CORPUS_KEY, new_id.alias("old_song_id")).join(new, CORPUS_KEY, "full")
+    report = materialize(both.select(*CORPUS_KEY, old_id, new_id, action), "actions")
+
+    # Compared with what is stored, so that a rerun fetches nothing twice.
+    incoming = catalog.with_lyrics(corpus.changed_rows(new, ["song_id", "fetched_at"]), fetches)
+    ruled_out = report.filter("action = 'removed'").select(CORPUS_KEY)
+    corpus.upsert(incoming.unionByName(ruled_out, True), delete_where=new_id.isNull())
+    (output / "corpus_changes").publish_table(report.filter("action != 'kept'"))
+    stored = report.join(corpus.read().select(*CORPUS_KEY, "artist", "lyrics"), CORPUS_KEY, "left")
+    return stored.select(*CORPUS_KEY, old_id, new_id, "artist", "lyrics", "action")
 
 
 def overwritten_songs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -180,20 +234,30 @@ def pending_lookups(
 def refresh_corpus(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly fetched songs into the stored corpus: replace, insert and keep the rest.
 
-    Lyrics files that the table `corpus` lacks are stored first. The merge then writes only the
-    incoming songs, and becomes visible all at once. Returns the corpus as stored, with the `action`
-    that each file met.
+    New and edited lyrics files are stored in the table `corpus` first. The merge then writes only
+    the incoming songs, and becomes visible all at once. Returns the files and incoming songs as
+    stored, with the `action` that each met in this run. Songs that only an earlier run or another
+    job has stored stay in the table, but are not returned.
     """
     corpus = corpus_table(Output.at(spark, output_dir))
-    corpus.insert_missing(last_saved(read_table(spark, input_dir, "lyric_files")))
+    files = last_saved(read_table(spark, input_dir, "lyric_files"))
     incoming = lookups.last_saves(read_table(spark, input_dir, "artist_lookups"))
-    corpus.upsert(incoming.join(corpus.read().select(*CORPUS_KEY, "doc_id"), CORPUS_KEY, "left"))
-    action = (
-        F.when(F.col("lookup_id").isNull(), "kept")
-        .when(F.col("doc_id").isNull(), "inserted")
-        .otherwise("replaced")
-    )
-    return corpus.read().select("genre", "song", "doc_id", "lyrics", action.alias("action"))
+    names = incoming.select(CORPUS_KEY).join(files.select(*CORPUS_KEY, "doc_id"), CORPUS_KEY, "left")
+    names = broadcast_if_small(names)
+
+    pending = files
+    if corpus.exists():
+        overwritten = broadcast_if_small(corpus.read().join(names, CORPUS_KEY).select(CORPUS_KEY))
+        pending = files.join(overwritten, CORPUS_KEY, "left_anti")
+    corpus.upsert(corpus.changed_rows(pending, ["doc_id", "lyrics"]))
+    corpus.upsert(incoming.join(names, CORPUS_KEY))
+
+    stored = corpus.read().select(*CORPUS_KEY, "doc_id", "lyrics")
+    listed = files.select(CORPUS_KEY).union(names.select(CORPUS_KEY))
+    unlisted = broadcast_if_small(stored.select(CORPUS_KEY).join(listed, CORPUS_KEY, "left_anti"))
+    action = F.when(F.col("doc_id").isNull(), "inserted").otherwise("replaced").alias("action")
+    current = stored.join(unlisted, CORPUS_KEY, "left_anti")
+    return current.join(names.select(*CORPUS_KEY, action), CORPUS_KEY, "left").fillna("kept", "action")
 
 
 def export_corpus_tree(
@@ -201,16 +265,24 @@ def export_corpus_tree(
 ) -> DataFrame:
     """Write the corpus as `song_files`, a tree with a folder per genre and a file per song.
 
-    Returns for each genre the `files` and `bytes` written, and the rows `skipped` because they have
-    no lyrics or a name that cannot be a file name.
+    Returns for each genre the `files` and `bytes` written, and all other rows as `skipped`. Those
+    are published as `skipped_songs` with their `reason`: "no_lyrics", "unsafe_name", or
+    "superseded" by a later file of the same name.
     """
-    files = last_saved(read_texts(spark, input_dir, "lyric_files"))
-    (Output.at(spark, output_dir) / "song_files").publish(partial(write_song_tree, files))
-    written = can_be_file(F.col("genre"), F.col("song"), F.col("lyrics"))
-    return files.groupBy("genre").agg(
-        F.count_if(written).alias("files"),
-        F.sum(F.when(written, F.octet_length("lyrics")).otherwise(0)).alias("bytes"),
-        F.count_if(~written).alias("skipped"),
+    output = Output.at(spark, output_dir)
+    rows = read_texts(spark, input_dir, "lyric_files").withColumn("reason", reason_against_file())
+    files = last_saved(rows.filter(F.col("reason").isNull()))
+    (output / "song_files").publish(partial(write_song_tree, files))
+
+    sizes = files.select("doc_id", F.octet_length("lyrics").alias("bytes"))
+    outcomes = rows.select("doc_id", "genre", "song", "reason").join(sizes, "doc_id", "left")
+    outcomes, is_skipped = materialize(outcomes, "outcomes"), F.col("bytes").isNull()
+    skipped = outcomes.filter(is_skipped).drop("bytes").fillna("superseded", "reason")
+    (output / "skipped_songs").publish_table(skipped)
+    return outcomes.groupBy("genre").agg(
+        F.count("bytes").alias("files"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
+        F.count_if(is_skipped).alias("skipped"),
     )
 
 

@@ -15,12 +15,17 @@ QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY fetched_at DESC) = 1
 
 TITLE_VERDICTS = f"SELECT song_id, title, verdict FROM ({CURRENT_SONGS})"
 
-RANKED_SONGS = f"""
-SELECT *, (row_number() OVER (
-    PARTITION BY artist_key ORDER BY popularity DESC NULLS LAST, song_id))::INT AS song_rank
-FROM ({CURRENT_SONGS}) WHERE verdict = 'kept' AND artist_key <> ''
-QUALIFY song_rank <= 30
-"""
+
+def _ranked_songs(wanted: str = "true") -> str:
+    return f"""
+    SELECT *, (row_number() OVER (
+        PARTITION BY artist_key ORDER BY popularity DESC NULLS LAST, song_id))::INT AS song_rank
+    FROM ({CURRENT_SONGS}) WHERE verdict = 'kept' AND artist_key <> '' AND {wanted}
+    QUALIFY song_rank <= 30
+    """
+
+
+RANKED_SONGS = _ranked_songs()
 
 TOP_SONGS = f"SELECT artist_key, song_rank, song_id, title, popularity FROM ({RANKED_SONGS})"
 
@@ -58,12 +63,12 @@ QUALIFY row_number() OVER (PARTITION BY artist_key ORDER BY distance, songs DESC
 """
 
 
-def taken_songs(artists: str = ROSTER_ARTISTS) -> str:
+def taken_songs(artists: str = ROSTER_ARTISTS, songs: str = RANKED_SONGS) -> str:
     """SQL for the songs that roster artists take, each with the winner of its title."""
     return f"""
     SELECT *, first(song_id) OVER saves AS winner_song_id,
            first(artist_key) OVER saves AS winner_key
-    FROM ({RANKED_SONGS}) JOIN ({artists}) USING (artist_key)
+    FROM ({songs}) JOIN ({artists}) USING (artist_key)
     WINDOW saves AS (PARTITION BY genre, title ORDER BY last_pos DESC, song_rank DESC)
     """
 
@@ -73,6 +78,20 @@ SELECT genre, title || '.txt' AS song, song_id, artist, lyrics
 FROM ({taken_songs()}) WHERE song_id = winner_song_id
 """
 
+_REAL_SONGS = _ranked_songs("NOT regexp_matches(lower(title), 'skit|tracklist|interview')")
+
+RESCREENED_CORPUS = f"""
+WITH fresh AS (
+    SELECT genre, title || '.txt' AS song, song_id, artist, lyrics
+    FROM ({taken_songs(songs=_REAL_SONGS)}) WHERE song_id = winner_song_id
+)
+SELECT genre, song, old_song_id, song_id, artist, lyrics,
+       CASE WHEN song_id = old_song_id THEN 'kept' WHEN song_id <> old_song_id THEN 'replaced'
+            WHEN song_id IS NULL THEN 'removed' ELSE 'added' END AS action
+FROM (SELECT genre, song, song_id AS old_song_id FROM ({COLLECTED_CORPUS}))
+FULL JOIN fresh USING (genre, song)
+"""
+
 OVERWRITTEN_SONGS = f"""
 SELECT genre, song_id, title, winner_song_id, artist_key = winner_key AS same_artist
 FROM ({taken_songs()}) WHERE song_id <> winner_song_id
@@ -143,10 +162,13 @@ SELECT genre, count(*) FILTER (written) AS files,
        coalesce(sum(strlen(lyrics)) FILTER (written), 0)::BIGINT AS bytes,
        count(*) FILTER (NOT written) AS skipped
 FROM (
-    SELECT *, lyrics IS NOT NULL AND greatest(strlen(genre), strlen(song)) <= 255
-              AND NOT regexp_matches(genre, '[/:\x00]|^\.?\.?$')
-              AND NOT regexp_matches(song, '[/:\x00]|^\.?\.?$') AS written
-    FROM ({STORED_FILES})
+    SELECT *, writable AND 1 = row_number() OVER (
+        PARTITION BY genre, song, writable ORDER BY saved_at DESC, doc_id DESC) AS written
+    FROM (
+        SELECT *, lyrics IS NOT NULL AND NOT regexp_matches(genre, '[/:]|^\.?\.?$')
+                  AND NOT regexp_matches(song, '[/:]|^\.?\.?$') AS writable
+        FROM lyric_files
+    )
 )
 GROUP BY genre
 """

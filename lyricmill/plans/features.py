@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lyricmill.functions.randomness import DEFAULT_SEED
 from lyricmill.operators import corpus, lookups, lyrics, preparation, profiles, sampling
+from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.plans.lyrics import read_lemmas, read_polarities, read_word_tables
 from lyricmill.scratch import materialize
 from lyricmill.session import run_together
@@ -119,24 +120,34 @@ def refresh_song_features(
 ) -> DataFrame:
     """Bring stored song features up to date, recomputing only new and overwritten songs.
 
-    The first run fills the table `current_features` from the lyrics files. Every run then merges in
-    the songs of the search answers; one whose new text is too short loses its row. Returns the
-    table, in which `recomputed` marks the features that come from a search answer.
+    The table `current_features` notes a hash of the text behind each row. Every run merges in the
+    lyrics files and the songs of the search answers whose text differs from that, and deletes the
+    rows of files that are gone. A song whose text is too short keeps only its hash. Returns the
+    songs that have features; `recomputed` marks those whose text comes from this run's answers.
     """
-    kept = ["genre", "song", "cleaned_lyrics", "line_cnt", "verse_chorus_cnt"]
-    schema = f"{feature_schema(*kept, *lyrics.SENTIMENT_COLUMNS)}, recomputed boolean"
+    features = ["cleaned_lyrics", "line_cnt", "verse_chorus_cnt", *lyrics.SENTIMENT_COLUMNS]
+    schema = f"{feature_schema(*CORPUS_KEY, *features)}, text_hash bigint"
     table = KeyedTable(Output.at(spark, output_dir) / "current_features", schema, CORPUS_KEY)
     word_tables = read_word_tables(spark, input_dir)
 
-    def merge(files: DataFrame, recomputed: bool) -> None:
-        measured = lyrics.with_features(corpus.only_songs(files), CORPUS_KEY, *word_tables)
-        marked = measured.withColumn("recomputed", F.lit(recomputed))
-        table.upsert(marked, delete_where=~F.col("long_enough"))
-
-    if not table.exists():
-        merge(corpus.last_saved(read_texts(spark, input_dir, "lyric_files")), recomputed=False)
-    merge(lookups.last_saves(read_table(spark, input_dir, "artist_lookups")), recomputed=True)
-    return table.read()
+    def merge(files: DataFrame) -> None:
+        songs = corpus.only_songs(files).withColumn("text_hash", F.xxhash64("lyrics"))
+        changed = table.changed_rows(songs, ["text_hash"])
+        measured = lyrics.with_features(changed, CORPUS_KEY, *word_tables)
+        usable = {name: F.when(F.col("long_enough"), F.col(name)) for name in features}
+        table.upsert(measured.withColumns(usable))
+
+    incoming = lookups.last_saves(read_table(spark, input_dir, "artist_lookups"))
+    names = broadcast_if_small(incoming.select(*CORPUS_KEY, F.lit(True).alias("recomputed")))
+    files = corpus.last_saved(read_texts(spark, input_dir, "lyric_files"))
+    if table.exists():
+        listed = files.select(CORPUS_KEY).union(names.select(CORPUS_KEY))
+        gone = table.read().select(CORPUS_KEY).join(listed, CORPUS_KEY, "left_anti")
+        table.upsert(gone, delete_where=F.lit(True))
+    merge(files.join(names, CORPUS_KEY, "left_anti"))
+    merge(incoming)
+    current = table.read().filter(F.col("cleaned_lyrics").isNotNull()).drop("text_hash")
+    return current.join(names, CORPUS_KEY, "left").fillna(False, "recomputed")
 
 
 def export_feature_csv(

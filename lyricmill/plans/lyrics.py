@@ -87,8 +87,9 @@ def song_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
 def artist_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile each catalog artist's mood over the songs that collection would take."""
     fetches = read_table(spark, input_dir, "song_catalog")
-    top = catalog.top_songs(catalog.current_songs(fetches)).select("artist_key", "song_id")
-    songs = lyrics.with_structure(catalog.with_lyrics(top, fetches))
+    top = catalog.top_songs(catalog.current_songs(fetches))
+    chosen = top.select("artist_key", "song_id", "fetched_at")
+    songs = lyrics.with_structure(catalog.with_lyrics(chosen, fetches))
     scored = lyrics.with_sentiment(songs, ["song_id"], read_polarities(spark, input_dir))
     line_counts = ("scored_lines", "positive_lines", "negative_lines")
     return scored.groupBy("artist_key").agg(

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricmill.operators import pasted_lists, rosters
+from lyricmill.operators.grouping import join_in_order
 from lyricmill.operators.ranking import with_position
+from lyricmill.scratch import materialize
 from lyricmill.session import run_together
-from lyricmill.sources.genre_folders import read_genre_lines, write_genre_lines
+from lyricmill.sources.genre_folders import read_genre_parts, write_genre_lines, write_genre_parts
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import KeyedTable
 from lyricmill.sources.tables import read_table
@@ -66,14 +68,15 @@ def read_rosters(spark: SparkSession, input_dir: str) -> DataFrame:
 def curate_rosters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Normalise the hand-kept artist files and write one roster without duplicates per genre.
 
-    Publishes `rosters` (comma-joined text in a folder per genre), `roster_duplicates` (the counts
-    before and after) and `curated_names`, the returned rows of (genre, artist, mentions).
+    Publishes `rosters` (per genre a folder of numbered parts that make up one comma-joined line),
+    `roster_duplicates` (the counts before and after) and `curated_names`, the returned rows of
+    (genre, artist, mentions).
     """
     output = Output.at(spark, output_dir)
     files = read_table(spark, input_dir, "roster_files")
     names = (output / "curated_names").publish_table(rosters.curated_names(files))
     report = rosters.duplicate_report(files, names)
-    write_rosters = partial(write_genre_lines, rosters.roster_lines(names), "roster")
+    write_rosters = partial(write_genre_parts, rosters.roster_parts(names))
     run_together(
         spark,
         lambda: (output / "rosters").publish(write_rosters),
@@ -84,21 +87,22 @@ def curate_rosters(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def stored_roster_entries(output: Output) -> DataFrame:
     """The (genre, artist) entries of the rosters that `curate_rosters` last published."""
-    lines = read_genre_lines(output.spark, (output / "rosters").current(), "roster")
-    return lines.select("genre", F.explode(F.split("roster", ",")).alias("artist"))
+    parts = rosters.names_in_parts(read_genre_parts(output.spark, (output / "rosters").current()))
+    return parts.select("genre", F.explode(F.split("roster", ",")).alias("artist"))
 
 
 def export_rosters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each genre's curated artists as a single comma-joined line, and read the lines back.
 
-    This form is for tools that read a roster in one piece. It needs a genre's names to fit one
-    string, which the rosters of `curate_rosters` do not.
+    `roster_export` is written in parts, like the rosters of `curate_rosters`, at any size. Only the
+    returned column `roster`, if it is used, needs a genre's names to fit one string.
     """
     curated = rosters.curated_names(read_table(spark, input_dir, "roster_files"))
-    write = partial(write_genre_lines, rosters.single_line_rosters(curated), "roster")
+    write = partial(write_genre_parts, rosters.roster_parts(materialize(curated, "names")))
     path = (Output.at(spark, output_dir) / "roster_export").publish(write)
-    artists = (F.regexp_count("roster", F.lit(",")) + 1).cast("bigint").alias("artists")
-    return read_genre_lines(spark, path, "roster").select("genre", artists, "roster")
+    parts = rosters.names_in_parts(read_genre_parts(spark, path))
+    artists = F.sum(F.regexp_count("roster", F.lit(",")) + 1).alias("artists")
+    return join_in_order(parts, ["genre"], ["part_no"], "roster", ",", artists)
 
 
 def roster_duplicate_report(spark: SparkSession, input_dir: str) -> DataFrame:

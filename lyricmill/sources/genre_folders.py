@@ -6,11 +6,16 @@ through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lyricmill.locations import Location
+from lyricmill.sources.text_files import write_files
+
+# How Spark names the folder of an empty value, and the characters that it escapes in others.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 def has_genre_folders(spark: SparkSession, path: str) -> bool:
@@ -35,12 +40,35 @@ def write_genre_lines(rows: DataFrame, column: str, path: str) -> None:
 
 def read_genre_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
     """Read what `write_genre_lines` wrote as (genre, `column`), labelling lines by their path."""
+    return _read_text(spark, path, lineSep="\n").select("genre", F.col("value").alias(column))
+
+
+def write_genre_parts(parts: DataFrame, path: str) -> None:
+    """Write (genre, part_no, text) as numbered files, which in order make up each genre's text."""
+
+    def escape(character: Column) -> Column:
+        code = F.concat(F.lit("%"), F.hex(character))
+        return F.when(character.rlike(_ESCAPED), code).otherwise(character)
+
+    escaped = F.array_join(F.transform(F.split("genre", ""), escape), "")
+    folder = F.when(F.col("genre") == "", _EMPTY_VALUE).otherwise(escaped)
+    file = F.format_string("genre=%s/part-%09d.txt", folder, "part_no")
+    write_files(parts.select(file.alias("path"), "text"), path)
+
+
+def read_genre_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Read what `write_genre_parts` wrote, labelling the parts by their paths."""
+    part_no = F.regexp_extract("file_name", "[0-9]+", 0).cast("bigint").alias("part_no")
+    files = _read_text(spark, path, wholetext=True)
+    return files.select("genre", part_no, F.col("value").alias("text"))
+
+
+def _read_text(spark: SparkSession, path: str, **options) -> DataFrame:
     schema = "value string, genre string"
-    if has_genre_folders(spark, path):
-        lines = spark.read.schema(schema).text(path, lineSep="\n")
-    else:
-        lines = spark.createDataFrame([], schema)
-    return _restore_genre(lines).select("genre", F.col("value").alias(column))
+    if not has_genre_folders(spark, path):
+        return spark.createDataFrame([], f"{schema}, file_name string")
+    files = spark.read.schema(schema).text(path, **options)
+    return _restore_genre(files.select("*", "_metadata.file_name"))
 
 
 def _restore_genre(rows: DataFrame) -> DataFrame:

@@ -22,14 +22,18 @@ from lyricmill.operators.pasted_lists import LINES_PER_CHUNK
 from lyricmill.scratch import materialize
 from lyricmill.session import working_partitions
 
+# A song whose names no file system takes is kept as JSON, in this folder, under their hash.
+_SIDE_FOLDER, _SIDE_SUFFIX = "long-names", ".json"
 _LONGEST_FILE_NAME_BYTES = 255
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read each non-empty .txt file below a folder as one row of (path, text, saved_at)."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=f"*{TEXT_SUFFIX}")
+def read_whole_files(
+    spark: SparkSession, folder: str, suffixes: Sequence[str] = (TEXT_SUFFIX,)
+) -> DataFrame:
+    """Read each non-empty file with such a suffix below a folder as (path, text, saved_at)."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(folder, pathGlobFilter="*{" + ",".join(suffixes) + "}")
     texts = files.filter(F.col("length") > 0).select(
         "path",
         F.col("content").cast("string").alias("text"),
@@ -81,7 +85,7 @@ def write_list_files(lines: DataFrame, folder: str) -> None:
         F.concat(F.col("list_id").cast("string"), F.lit(TEXT_SUFFIX)).alias("path"),
         F.concat("line", F.lit("\n")).alias("text"),
     )
-    _write_files(pieces, folder, protect_first_character=True)
+    write_files(pieces, folder, protect_first_character=True)
 
 
 def read_song_tree(
@@ -91,38 +95,48 @@ def read_song_tree(
 
     Empty files, and files or folders whose name starts with a dot or underscore, are skipped.
     """
-    songs = read_whole_files(spark, root).select(
-        folder_name(F.col("path")).alias("genre"),
-        file_name(F.col("path")).alias("song"),
-        F.col("text").alias("lyrics"),
-        "path",
-        "saved_at",
+    path, text = F.col("path"), F.col("text")
+    plain = F.struct(
+        folder_name(path).alias("genre"), file_name(path).alias("song"), text.alias("lyrics")
     )
+    is_plain = path.endswith(TEXT_SUFFIX)
+    aside = F.from_json(text, "genre string, song string, lyrics string")
+    files = read_whole_files(spark, root, (TEXT_SUFFIX, _SIDE_SUFFIX))
+    songs = files.select(F.inline(F.array(F.when(is_plain, plain).otherwise(aside))), path, "saved_at")
+    is_song = F.col("song").endswith(TEXT_SUFFIX) & (F.col("lyrics") != "")
+    is_song &= is_plain | path.endswith(_side_path())
     hidden = F.col("genre").rlike(r"\A[._]") | F.col("song").rlike(r"\A[._]")
-    return songs.filter(~hidden & ~F.col("genre").isin(list(skipped_folders)))
+    return songs.filter(is_song & ~hidden & ~F.col("genre").isin(list(skipped_folders)))
 
 
-def can_be_file(genre: Column, song: Column, lyrics: Column) -> Column:
-    """Whether a song has lyrics and names that are safe as one folder and one file name."""
+def reason_against_file() -> Column:
+    """Why a row of (genre, song, lyrics) gives no file: "no_lyrics", "unsafe_name" or else null."""
 
-    def is_safe(name: Column) -> Column:
-        fits = F.octet_length(name).between(1, _LONGEST_FILE_NAME_BYTES)
-        return fits & ~name.rlike(r"[/:\x00]") & ~name.isin(".", "..")
+    def is_unsafe(name: str) -> Column:
+        return F.col(name).rlike("[/:]") | F.col(name).isin("", ".", "..")
 
-    return lyrics.isNotNull() & is_safe(genre) & is_safe(song)
+    reason = F.when(F.col("lyrics").isNull(), "no_lyrics")
+    return reason.when(is_unsafe("genre") | is_unsafe("song"), "unsafe_name")
 
 
 def write_song_tree(songs: DataFrame, root: str) -> None:
     """Write (genre, song, lyrics), one row per genre and song, as files `<genre>/<song>`.
 
-    Rows that fail `can_be_file` give no file.
+    Every row without a `reason_against_file` gives one. If a name is too long for a file system or
+    holds a null character, the file is `long-names/<hash>.json`, which `read_song_tree` restores.
     """
-    writable = songs.filter(can_be_file(F.col("genre"), F.col("song"), F.col("lyrics")))
-    path = F.concat_ws("/", "genre", "song")
-    _write_files(writable.select(path.alias("path"), F.col("lyrics").alias("text")), root)
 
+    def fits(name: str) -> Column:
+        return (F.octet_length(name) <= _LONGEST_FILE_NAME_BYTES) & ~F.col(name).contains("\0")
+
+    is_plain = fits("genre") & fits("song")
+    path = F.when(is_plain, F.concat_ws("/", "genre", "song")).otherwise(_side_path())
+    text = F.when(is_plain, F.col("lyrics")).otherwise(F.to_json(F.struct("genre", "song", "lyrics")))
+    writable = songs.filter(reason_against_file().isNull())
+    write_files(writable.select(path.alias("path"), text.alias("text")), root)
 
-def _write_files(pieces: DataFrame, root: str, protect_first_character: bool = False) -> None:
+
+def write_files(pieces: DataFrame, root: str, protect_first_character: bool = False) -> None:
     """Write each run of adjacent (path, text) rows as one file, from the executors.
 
     Spark's own writers cannot choose file names. A file is written under a hidden name and then
@@ -154,3 +168,8 @@ def _write_files(pieces: DataFrame, root: str, protect_first_character: bool = F
 
     pieces.mapInArrow(write_partition, pieces.schema).count()
     Location(pieces.sparkSession, f"{root}/_SUCCESS").write_text("")
+
+
+def _side_path() -> Column:
+    digest = F.sha2(F.concat_ws("/", "genre", "song"), 256)
+    return F.concat(F.lit(f"{_SIDE_FOLDER}/"), digest, F.lit(_SIDE_SUFFIX))

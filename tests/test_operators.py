@@ -100,10 +100,11 @@ def test_only_small_tables_are_collected(spark, monkeypatch):
 
 
 def test_nearest_matches_equal_the_best_of_all_pairs(spark):
-    """Short names over five letters crowd together; long ones straddle the changes of grid."""
+    """Short names over five letters crowd together; long ones are cut only at their forks."""
     draw, letters = random.Random(5), "abé𝐀 "
-    lengths = [*range(9)] * 25 + [20, 62, 63, 64, 65, 66, 90, 127, 128, 129]
+    lengths = [*range(9)] * 25 + [11, 12, 13, 20, 24, 25, 26, 27, 62, 63, 64, 65, 66, 90, 127, 128, 129]
     stems = ["".join(draw.choices(letters, k=length)) for length in lengths]
+    stems += ["a" * 40, "ab" * 25, "b" * 20 + "a" * 30]
     known = {misspell(stem, n, letters, draw): draw.randrange(3) for stem in stems for n in (0, 1)}
     asked = {misspell(stem, edits, letters, draw) for stem in stems for edits in (1, 2, 2, 2, 2, 3)}
     found = edit_distance.nearest_matches(
@@ -124,6 +125,18 @@ def test_nearest_matches_equal_the_best_of_all_pairs(spark):
     assert_rows(found, expected)
 
 
+def test_a_long_common_beginning_brings_no_more_names_together(spark):
+    draw = random.Random(6)
+    ends = [{"".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(400)} for _ in range(2)]
+
+    def pairs(length: int) -> int:
+        beginning = ("the grand orchestra of " * 3)[: length - 7] + "_"
+        names, others = (frame(spark, [(beginning + e,) for e in side], "a string") for side in ends)
+        return edit_distance.candidate_pairs(names, "a", others.toDF("b"), "b", [F.asc("b")]).count()
+
+    assert pairs(62) == pairs(72) < 1000
+
+
 def test_vectors_are_summed_through_a_tree(spark, monkeypatch):
     monkeypatch.setattr(vector_sums, "FAN_IN", 3)
 
@@ -135,12 +148,11 @@ def test_vectors_are_summed_through_a_tree(spark, monkeypatch):
     assert list(vector_sums.sum_over_batches(rows, 12, moments)) == [800, sum(range(200, 1000))]
 
 
-def test_a_long_roster_is_built_in_bounded_lines(spark):
+def test_the_parts_of_a_long_roster_make_up_one_line(spark):
     artists = sorted(["", " x", "é", *(f"artist {number}" for number in range(20))])
     names = frame(spark, [("rock", artist) for artist in artists], "genre string, artist string")
-    lines = [("rock", n, ",".join(artists[10 * n : 10 * n + 10])) for n in range(3)]
-    assert_rows(rosters.roster_lines(names, names_per_line=10), lines)
-    assert_rows(rosters.single_line_rosters(names, 10), [("rock", ",".join(artists))])
+    parts = [("rock", n, ",".join(artists[10 * n :][:10]) + end) for n, end in enumerate(",,\n")]
+    assert_rows(rosters.roster_parts(names, names_per_part=10), parts)
 
 
 def test_tidy_rosters_trim_names_and_drop_empty_ones(spark):

@@ -66,6 +66,14 @@ def test_collecting_shuffles_the_lyrics_once(spark, sample):
     assert sum("lyrics" in columns for columns in shuffled) == 1
 
 
+def test_only_the_chosen_lyrics_are_shuffled(spark, sample):
+    fetches = read_table(spark, sample.path, "song_catalog")
+    chosen = catalog.current_songs(fetches).orderBy("song_id").limit(5)
+    songs = catalog.with_lyrics(chosen, fetches)
+    assert len(songs.collect()) == 5
+    assert 5 <= max(shuffled_row_counts(songs)) <= 10
+
+
 @pytest.mark.parametrize(
     "job", [collection.match_catalog, collection.unmatched_artists, examples.balance_genres]
 )

@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,14 @@ from lyricmill import scratch
 from lyricmill.sources import feature_csv, stored_tables, text_files
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import AppendTable, CountTable, KeyedTable
-from tests.support import assert_rows, csv_records, frame, session_settings, tuples
+from tests.support import (
+    assert_rows,
+    csv_records,
+    frame,
+    session_settings,
+    shuffled_row_counts,
+    tuples,
+)
 
 SONGS = "genre string, song string, lyrics string"
 
@@ -41,7 +49,7 @@ def test_a_stopped_write_leaves_the_last_version_current(spark, output):
 
 @pytest.mark.parametrize("by_genre", [False, True])
 def test_a_keyed_table_behaves_like_a_dict(spark, output, monkeypatch, by_genre):
-    monkeypatch.setattr(stored_tables, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(stored_tables, "LAYERS_PER_FOLD", 2)
     table = KeyedTable(output, SONGS, ["genre", "song"], by_genre)
     keys = [(genre, song) for genre in ("r&b/soul", "007", "") for song in "abc"]
     draw, expected = random.Random(1), {}
@@ -57,7 +65,7 @@ def test_a_keyed_table_behaves_like_a_dict(spark, output, monkeypatch, by_genre)
 
 
 def test_a_replayed_batch_is_stored_once(spark, output, monkeypatch):
-    monkeypatch.setattr(stored_tables, "MAX_PENDING_CHANGES", 2)
+    monkeypatch.setattr(stored_tables, "LAYERS_PER_FOLD", 2)
     schema = "term string, n bigint"
     counts = CountTable(output / "counts", schema, ["term"])
     log = AppendTable(output / "log", schema)
@@ -71,6 +79,35 @@ def test_a_replayed_batch_is_stored_once(spark, output, monkeypatch):
     assert log.read().count() == 6
 
 
+def test_many_changes_leave_few_layers_and_rewrite_little(spark, output):
+    table = CountTable(output, "id bigint, n bigint", ["id"])
+    batches, rows = 18, 2000
+    for batch in range(batches):
+        table.add(spark.range(batch * rows, (batch + 1) * rows, 1, 1).withColumn("n", F.col("id")))
+    current = table.read()
+    assert current.count() == batches * rows
+    assert len({Path(file).parent for file in current.inputFiles()}) <= 6
+    written = sum(pq.read_metadata(file).num_rows for file in Path(output.path).rglob("*.parquet"))
+    assert written <= 3 * batches * rows
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_table(spark, output):
+    table = KeyedTable(output, "id bigint, version int", ["id"])
+    for version in range(3):
+        table.upsert(spark.range(20_000).withColumn("version", F.lit(version)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        newer = table.newer_rows(frame(spark, [(7, 3), (8, 1)], table.schema), ["version"])
+        assert [(row.id, row.stored.version) for row in newer.collect()] == [(7, 2)]
+    assert 0 < max(shuffled_row_counts(newer)) <= 10
+
+
+def test_released_scratch_tables_are_removed(spark):
+    with scratch.Scratch(spark, "numbers") as tables:
+        (file,) = tables.materialize(spark.range(0, 3, 1, 1)).inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
@@ -122,6 +159,8 @@ def test_song_files_come_back_as_written(spark, tmp_path):
     kept = [
         ("punk rock", 'a+b %20 [x] {y} "z" #é?*.txt', "\ufeffone\r\ntwo\n\n"),
         ("a=b", "c=d.txt", "same"),
+        ("rock", "歌" * 90 + ".txt", '"too long"\r\nfor a file name\n'),
+        ("é" * 200, "nul\0.txt", "x"),
         ("a=b", "back\\slash.txt", "same"),
     ]
     skipped = [
@@ -132,7 +171,9 @@ def test_song_files_come_back_as_written(spark, tmp_path):
         ("rock", "_a=b.txt", "x"),
         ("rock", "_metadata.txt", "x"),
         ("rock", "a: b.txt", "x"),
-        ("rock", "é" * 200 + ".txt", "x"),
+        ("rock", "é" * 200 + ".md", "x"),
+        ("rock", "é" * 200 + " empty.txt", ""),
+        ("long-names", "forged.json", '{"genre": "rock", "song": "forged.txt", "lyrics": "x"}'),
         (".git", "a.txt", "x"),
         ("..", "escape.txt", "x"),
         ("all_artists", "rock.txt", "x"),

@@ -5,21 +5,36 @@ from __future__ import annotations
 from collections import Counter
 from urllib.parse import unquote
 
+import pytest
+
 from lyricmill.operators import lyrics
 from lyricmill.plans import collection, collection_sql, features, features_sql, rosters, rosters_sql
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import corpus_table
-from tests.support import Warehouse, assert_rows, current_folder, published, stopping_at, tuples
+from tests.support import Warehouse, assert_rows, at, current_folder, published, stopping_at, tuples
 
 
 def text_by_genre(folder) -> dict[str, str]:
     texts = {}
-    for file in folder.glob("genre=*/*.txt"):
+    for file in sorted(folder.glob("genre=*/*.txt")):
         genre = unquote(file.parent.name.removeprefix("genre="))
         texts[genre] = texts.get(genre, "") + file.read_bytes().decode()
     return texts
 
 
+@pytest.fixture
+def computed(monkeypatch) -> list[str]:
+    """The songs whose features get computed."""
+    names, with_features = [], lyrics.with_features
+
+    def watched(songs, *rest):
+        names.extend(song for (song,) in tuples(songs.select("song")))
+        return with_features(songs, *rest)
+
+    monkeypatch.setattr(lyrics, "with_features", watched)
+    return names
+
+
 def test_pasted_lists(spark, awkward, tmp_path):
     names = tuples(rosters.clean_pasted_lists(spark, awkward.path, str(tmp_path)))
     written = text_by_genre(current_folder(spark, tmp_path / "pasted_names"))["r&b/soul"]
@@ -41,6 +56,87 @@ def test_a_second_run_replaces_the_rosters(spark, awkward, tmp_path):
     assert_rows(report, [("rap", 1, 3, 2, 1), ("trap", 1, 1, 1, 0)])
 
 
+def test_a_roster_of_many_parts_splits_into_all_its_names(spark, tmp_path):
+    names = [f"n{number:06}" for number in range(250_001)]
+    warehouse = Warehouse.create(tmp_path / "in", roster_files=[(1, "a=b%.txt", ",".join(names))])
+    rosters.curate_rosters(spark, warehouse.path, str(tmp_path))
+    folder = current_folder(spark, tmp_path / "rosters")
+    assert len(list(folder.glob("genre=*/*.txt"))) == 3
+    assert text_by_genre(folder)["a=b%"].removesuffix("\n").split(",") == names
+
+
+def test_the_song_tree_accounts_for_every_row(spark, tmp_path):
+    files = [
+        (1, "rock", "a.txt", "old", at(0)),
+        (2, "rock", "a.txt", "newer", at(1)),
+        (3, "rock", "a.txt", None, at(2)),
+        (4, "rock", "b/c.txt", "x", at(0)),
+        (5, "rock", "歌" * 90 + ".txt", "la", at(0)),
+    ]
+    warehouse = Warehouse.create(tmp_path / "in", lyric_files=files)
+    report = collection.export_corpus_tree(spark, warehouse.path, str(tmp_path))
+    assert_rows(report, [("rock", 2, 7, 3)])
+    skipped = published(spark, tmp_path / "skipped_songs").select(["doc_id", "reason"])
+    assert_rows(skipped, [(1, "superseded"), (3, "no_lyrics"), (4, "unsafe_name")])
+    assert (current_folder(spark, tmp_path / "song_files") / "rock/a.txt").read_text() == "newer"
+
+
+@pytest.fixture
+def two_days(tmp_path) -> list[Warehouse]:
+    """Input for two refreshes. Each song's text is one word, repeated until it is long enough."""
+
+    def day(name: str, files: dict[str, str], answered: dict[str, str]) -> Warehouse:
+        stored = [
+            (ord(song), "rock", f"{song}.txt", f"{word} " * 100, at(0))
+            for song, word in files.items()
+        ]
+        songs = [{"heading": f'"{s}" by X:', "lyrics": f"{w} " * 100} for s, w in answered.items()]
+        answers = [(1, "rock", "X", songs, at(1))]
+        return Warehouse.create(tmp_path / name, lyric_files=stored, artist_lookups=answers)
+
+    first = {"A": "same", "B": "draft", "C": "filed", "G": "gone", "S": "shrinks"}
+    second = {"A": "same", "B": "edited", "C": "filed", "D": "fetched", "E": "added", "S": "x"}
+    return [
+        day("first", first, {"C": "answer", "D": "fetched", "H": "once", "K": "again"}),
+        day("second", second, {"F": "fresh", "K": "again"}),
+    ]
+
+
+def test_a_second_refresh_gives_the_corpus_of_a_fresh_run(spark, two_days, tmp_path):
+    for day in two_days:
+        refreshed = collection.refresh_corpus(spark, day.path, str(tmp_path))
+        day.assert_matches(refreshed, collection_sql.REFRESHED_CORPUS)
+    stored = tuples(corpus_table(Output(spark, str(tmp_path))).read().select("song"))
+    assert "".join(song[0] for (song,) in stored) == "ABCDEFGHKS"
+
+
+def test_a_second_refresh_computes_just_the_changed_features(spark, two_days, tmp_path, computed):
+    for day in two_days:
+        computed.clear()
+        refreshed = features.refresh_song_features(spark, day.path, str(tmp_path))
+        day.assert_matches(refreshed, features_sql.REFRESHED_FEATURES)
+    assert sorted(computed) == [f"{song}.txt" for song in "BCEFS"]
+
+
+def test_a_stopped_rescreening_loses_no_song_and_a_rerun_completes_it(spark, awkward, tmp_path):
+    def rescreen():
+        terms = {"non_song_terms": ["ONG 5"]}
+        return collection.rescreen_corpus(spark, awkward.path, str(tmp_path), **terms)
+
+    def stored():
+        return corpus_table(Output(spark, str(tmp_path))).read().select(columns)
+
+    columns = ["genre", "song", "song_id", "artist", "lyrics"]
+    with stopping_at("corpus", after=1):
+        rescreen()
+    awkward.assert_matches(stored(), collection_sql.COLLECTED_CORPUS)
+    expected = tuples(collection.build_corpus(spark, awkward.path, non_song_terms=["ong 5"]))
+    assert_rows(rescreen().filter("action != 'removed'").select(columns), expected)
+    assert_rows(stored(), expected)
+    changes = tuples(published(spark, tmp_path / "corpus_changes").select(["song", "action"]))
+    assert ("Song 5.txt", "removed") in changes and "added" in dict(changes).values()
+
+
 def test_collecting_keeps_songs_stored_under_other_titles(spark, awkward, tmp_path):
     def by_name(rows) -> dict:
         return {row[:2]: row[2] for row in tuples(rows.select(["genre", "song", "lyrics"]))}
@@ -79,16 +175,10 @@ def test_merging_names_again_adds_nothing(spark, awkward, tmp_path):
     assert not list(current_folder(spark, tmp_path / "merged_rosters").rglob("*.parquet"))
 
 
-def test_refreshing_features_computes_only_incoming_songs(spark, awkward, tmp_path, monkeypatch):
+def test_refreshing_features_computes_only_incoming_songs(spark, awkward, tmp_path, computed):
     with stopping_at("current_features", after=1):
         features.refresh_song_features(spark, awkward.path, str(tmp_path))
-    computed, with_features = [], lyrics.with_features
-
-    def watched(songs, *rest):
-        computed.extend(song for (song,) in tuples(songs.select("song")))
-        return with_features(songs, *rest)
-
-    monkeypatch.setattr(lyrics, "with_features", watched)
+    computed.clear()
     refreshed = features.refresh_song_features(spark, awkward.path, str(tmp_path))
     awkward.assert_matches(refreshed, features_sql.REFRESHED_FEATURES)
     assert set(computed) == {"Home.txt", "Long.txt", "Loose.txt", " a/b: c .txt"}
