@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lyricmill.plans import (
     classifiers,
     collection,
+    ensembles,
     evaluation,
     examples,
     experiments,
@@ -43,6 +44,7 @@ _JOB_MODULES = (
     classifiers,
     evaluation,
     experiments,
+    ensembles,
     collection_streams,
     songs,
     monitoring,
@@ -91,7 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="leave out under spark-submit")
         command.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.default not in (inspect.Parameter.empty, None):
+            if parameter.name == "model_dir":
+                command.add_argument("--model", dest="model_dir", required=True, metavar="FOLDER")
+            elif parameter.default not in (inspect.Parameter.empty, None):
                 _add_option(command, parameter.name, parameter.default)
     return parser
 

@@ -1,8 +1,9 @@
 """Naive Bayes with equal priors, in the two event models of McCallum and Nigam (1998).
 
-Both need one number per term and class, its *evidence*, and one total per class over the
-vocabulary. The formulas are column expressions, so that cross-validation can apply them to many
-folds in one table.
+Both need one number for each term and each class that saw it, its *evidence*, and one total per
+class over the vocabulary. All terms that a class never saw share one weight, so a model grows with
+the pairs that occur, not with terms times classes. The formulas are column expressions, so that
+cross-validation can apply them to many folds in one table.
 """
 
 from __future__ import annotations
@@ -45,6 +46,10 @@ class NaiveBayes(ABC):
     def summand(self, evidence: Column, class_size: Column) -> Column:
         """What a vocabulary term adds to its class's total."""
 
+    @abstractmethod
+    def unseen_summand(self, class_size: int) -> float:
+        """The `summand` of a term without evidence."""
+
     @abstractmethod
     def scale(self, total: float, class_size: int, vocabulary_size: int) -> float:
         """The constant of a class against which evidence is measured."""
@@ -64,16 +69,36 @@ class NaiveBayes(ABC):
     def add_weights(
         self, table: DataFrame, name: str, training: TrainingSet, vocabulary: Vocabulary
     ) -> tuple[DataFrame, Scorer]:
-        """Add the column `name`, with a weight per class, to the rows of term statistics."""
-        evidence, sizes = F.col(self.evidence), training.class_sizes
-        sums = [F.sum(self.summand(evidence[k], F.lit(size))) for k, size in enumerate(sizes)]
-        terms, *totals = vocabulary.members.agg(F.count("*"), *sums).first()
-        totals = [total or 0.0 for total in totals]
+        """Add the column `name`: for the classes that saw a term, its weight above `unseen`."""
+        sizes = training.class_sizes
+        terms, totals = self._totals(vocabulary, sizes)
         scales = [self.scale(total, size, terms) for total, size in zip(totals, sizes)]
         unseen = [math.log(self.odds(0.0, scale)) for scale in scales] if all(scales) else None
-        weights = self.weights(evidence, array_literal(scales, "array<double>"))
-        bias = [self.bias(total) for total in totals]
-        return table.withColumn(name, weights), Scorer(bias, self.binary, unseen)
+
+        def gain(class_no: Column, seen: Column) -> Column:
+            scale = array_literal(scales, "array<double>")[class_no]
+            return F.log(self.odds(seen, scale) / self.odds(0.0, scale))
+
+        scorer = Scorer([self.bias(total) for total in totals], self.binary, unseen)
+        gains = F.when(vocabulary.is_member, F.transform_values(self.evidence, gain))
+        return table.withColumn(name, gains), scorer
+
+    def _totals(self, vocabulary: Vocabulary, sizes: list[int]) -> tuple[int, list[float]]:
+        """The size of the vocabulary, and each class's total over it."""
+        size = array_literal(sizes, "array<bigint>")[F.col("class_no")]
+        pairs = vocabulary.members.select(F.posexplode(self.evidence)).toDF("at", "class_no", "seen")
+        summed = pairs.groupBy("class_no").agg(
+            F.count_if(F.col("at") == 0).alias("first_of"),
+            F.count("*").alias("terms"),
+            F.sum(self.summand(F.col("seen"), size)).alias("total"),
+        )
+        summed = summed.collect()
+        terms = sum(row.first_of for row in summed)
+        totals = [terms * self.unseen_summand(size) for size in sizes]
+        for row in summed:
+            others = (terms - row.terms) * self.unseen_summand(sizes[row.class_no])
+            totals[row.class_no] = row.total + others
+        return terms, totals
 
 
 class Multinomial(NaiveBayes):
@@ -88,6 +113,9 @@ class Multinomial(NaiveBayes):
     def summand(self, evidence: Column, class_size: Column) -> Column:
         return evidence
 
+    def unseen_summand(self, class_size: int) -> float:
+        return 0.0
+
     def scale(self, total: float, class_size: int, vocabulary_size: int) -> float:
         return total + self.alpha * vocabulary_size
 
@@ -111,6 +139,9 @@ class Bernoulli(NaiveBayes):
     def summand(self, evidence: Column, class_size: Column) -> Column:
         return F.log1p(-(evidence + self.alpha) / (class_size + 2 * self.alpha))
 
+    def unseen_summand(self, class_size: int) -> float:
+        return math.log1p(-self.alpha / (class_size + 2 * self.alpha))
+
     def scale(self, total: float, class_size: int, vocabulary_size: int) -> float:
         return class_size + self.alpha
 

@@ -8,27 +8,26 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from lyricmill.functions.arrays import array_literal
 from lyricmill.functions.choices import best_place, majority
 from lyricmill.locations import Location
-from lyricmill.models.term_table import TEXT, Band, TermTable
-from lyricmill.models.vocabulary import (
-    TrainingSet,
-    Vocabulary,
-    counted_terms,
-    distinct_terms,
-    sql_array,
-)
+from lyricmill.models.term_table import COUNTS, TEXT, Band, TermTable
+from lyricmill.models.vocabulary import TrainingSet, Vocabulary, sql_array, terms_of
 from lyricmill.session import run_together
 from lyricmill.sources.outputs import Output
 
+# Up to this many classes, each gets an aggregate of its own in generated code.
+CLASSES_SIDE_BY_SIDE = 64
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -37,7 +36,8 @@ class Scorer:
     Attributes:
         bias: each class's score for a text without vocabulary terms.
         binary: a term counts once if present, instead of by its weight in the unit vector.
-        unseen: each class's weight for a term it never saw, where that is the same for all.
+        unseen: each class's weight for a term it never saw, where that is the same for all. The
+            column then maps the classes that did see a term to how much more it weighs for them.
     """
 
     bias: list[float]
@@ -63,7 +63,8 @@ class Classifiers:
     """One or more fitted classifiers over the same classes and vocabulary.
 
     Attributes:
-        weights: has an array column per classifier, null for terms outside the vocabulary.
+        weights: has a column per classifier, indexed by class and null for terms outside the vocabulary.
+        notes: JSON values that are stored with the classifiers, such as how texts were prepared.
     """
 
     classes: list
@@ -71,6 +72,7 @@ class Classifiers:
     max_words: int
     scorers: dict[str, Scorer]
     weights: TermTable
+    notes: dict = field(default_factory=dict)
 
     @classmethod
     def fit(cls, training: TrainingSet, estimators: Mapping[str, Estimator]) -> Classifiers:
@@ -114,10 +116,11 @@ class Classifiers:
             saved["max_words"],
             {name: Scorer(**scorer) for name, scorer in saved["scorers"].items()},
             TermTable(rows, tuple(Band(*band) for band in saved["bands"])),
+            saved["notes"],
         )
 
-    def save(self, output: Output) -> Classifiers:
-        """Publish the classifiers with their vocabulary and return the stored copy."""
+    def save(self, output: Output, **notes: object) -> Classifiers:
+        """Publish the classifiers with their vocabulary and further notes, and return the stored copy."""
         description = {
             "classes": self.classes,
             "label_type": self.label_type,
@@ -125,6 +128,7 @@ class Classifiers:
             "scorers": {name: asdict(scorer) for name, scorer in self.scorers.items()},
             "schema": self.weights.rows.schema.jsonValue(),
             "bands": self.weights.bands,
+            "notes": self.notes | notes,
         }
 
         def write(path: str) -> None:
@@ -134,21 +138,29 @@ class Classifiers:
         output.publish(write)
         return self.load(output)
 
+    def only(self, name: str) -> Classifiers:
+        """One of the classifiers on its own."""
+        weights = TermTable(self.weights.rows.select("term", "doc_count", name), self.weights.bands)
+        return replace(self, scorers={name: self.scorers[name]}, weights=weights)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Replace `cleaned_lyrics` by an array of class scores per classifier.
 
         The other columns are carried along, and together must identify a document.
         """
-        carried = [name for name in documents.columns if name != TEXT]
+        carried = documents.drop(TEXT, COUNTS).columns
         needs_counts = not all(scorer.binary for scorer in self.scorers.values())
-        found = (counted_terms if needs_counts else distinct_terms)(self.max_words)
-        width = len(self.classes)
-        matched = self.weights.match(documents, found, width * len(self.scorers))
-        scores = [
-            class_scores(name, width, scorer.binary, array_literal(scorer.bias, "array<double>"))
-            for name, scorer in self.scorers.items()
-        ]
-        return matched.groupBy(carried).agg(*scores)
+        found = terms_of(documents, self.max_words, needs_counts)
+        matched = self.weights.match(documents, found, len(self.classes) * len(self.scorers))
+        return matched.groupBy(carried).agg(*map(self._scores, self.scorers))
+
+    def all_weights(self, name: str) -> Column:
+        """A term's weight for every class, as an expression over the rows of `weights`."""
+        return F.transform(self.unseen(name), lambda base, k: base + F.nvl(F.col(name)[k], F.lit(0)))
+
+    def unseen(self, name: str) -> Column:
+        """A classifier's `Scorer.unseen` as an array; zeros if it has none."""
+        return array_literal(self.scorers[name].unseen or [0] * len(self.classes), "array<double>")
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Like `score`, but each classifier's column is its (predicted, score)."""
@@ -170,13 +182,44 @@ class Classifiers:
         """The class at a 0-based place of a score or weight array."""
         return F.get(array_literal(self.classes, f"array<{self.label_type}>"), place)
 
+    def _scores(self, name: str) -> Column:
+        scorer = self.scorers[name]
+        bias = array_literal(scorer.bias, "array<double>")
+        is_sparse = isinstance(self.weights.rows.schema[name].dataType, MapType)
+        unseen = self.unseen(name) if is_sparse else None
+        return class_scores(name, len(self.classes), scorer.binary, bias, unseen)
+
+
+def class_scores(
+    weights: str, classes: int, binary: bool, bias: Column, unseen: Column | None = None
+) -> Column:
+    """Aggregate a document's matched terms into an array of scores named like the `weights`.
 
-def class_scores(weights: str, classes: int, binary: bool, bias: Column) -> Column:
-    """Aggregate a document's matched terms into an array of scores named like the `weights`."""
-    if binary:
-        sums = sql_array(f"sum({weights}[{k}])" for k in range(classes))
+    The weights are an array by class or, with `unseen`, a map of gains over that array.
+    """
+    amount = f"if({weights} is null, null, {'1D' if binary else 'double(occurrences)'})"
+    if classes <= CLASSES_SIDE_BY_SIDE:
+        sums = F.expr(sql_array(f"nvl(sum({amount} * {weights}[{k}]), 0)" for k in range(classes)))
     else:
-        length = f"sqrt(sum(if({weights} is null, null, double(occurrences) * occurrences)))"
-        sums = sql_array(f"sum(occurrences * {weights}[{k}]) / {length}" for k in range(classes))
-    scores = F.zip_with(bias, F.expr(sums), lambda start, gain: start + F.coalesce(gain, F.lit(0)))
+        places = F.map_keys(weights) if unseen is not None else F.expr(f"sequence(0, {classes - 1})")
+        values = F.map_values(weights) if unseen is not None else F.col(weights)
+        scaled = F.transform(values, lambda value: value * F.expr(amount))
+        sums = _sums_by_place(F.when(F.isnotnull(weights), places), scaled, classes)
+    if unseen is not None:
+        total = F.expr(f"sum({amount})")
+        sums = F.zip_with(sums, unseen, lambda gain, base: gain + base * total)
+    length = F.lit(1.0) if binary else F.expr(f"sqrt(sum({amount} * {amount}))")
+    scores = F.zip_with(bias, sums, lambda start, gain: start + F.nvl(gain / length, F.lit(0)))
     return scores.alias(weights)
+
+
+def _sums_by_place(places: Column, values: Column, width: int) -> Column:
+    """An aggregate over pairs of arrays: for each place below `width`, the sum of its values."""
+
+    @F.arrow_udf("array<double>")
+    def add_up(places: pa.Array, values: pa.Array) -> pa.Array:
+        cells = places.value_parent_indices().to_numpy() * width + places.flatten().to_numpy()
+        sums = np.bincount(cells, values.flatten().to_numpy(), len(places) * width).astype(float)
+        return pa.ListArray.from_arrays(np.arange(len(places) + 1, dtype=np.int32) * width, sums)
+
+    return add_up(F.flatten(F.collect_list(places)), F.flatten(F.collect_list(values)))

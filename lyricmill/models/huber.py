@@ -1,43 +1,38 @@
 """One-versus-rest linear models with modified Huber loss and an L2 penalty.
 
-The vocabulary may be far too large for one machine, so its weights are learned in two parts.
+Training is one L-BFGS iteration over all terms that two or more texts share, and it ends when the
+gradient proves every objective close to its minimum. A term of a single text needs no iteration:
+its row accounts for it in closed form (see `huber_loss`).
 
-*Frequent* terms, a bounded number, are learned by L-BFGS. A pass broadcasts their weights and
-sums the gradient over the stored rows. It shuffles no rows and serves all problems at once.
-
-*Rare* terms stay in tables. During the passes, each row accounts in closed form for what its own
-rare terms will do for it (see `huber_loss`). Their weights are then one aggregation by term.
-That is exact for terms found in a single text. Where texts share rare terms, a join measures
-what was missed, and another sweep starts from there if that is too much. Later sweeps damp a
-row's pull by the number of other texts on its terms, as in parallel coordinate ascent on the dual
-problem (Richtarik and Takac, 2016). Rare terms couple the rows of a large training set only
-weakly, so one sweep is the rule.
-
-Training ends when the duality gap shows that every objective is close to its minimum.
+The solver sees only inner products, so the weights can lie anywhere. Those of the most frequent
+terms are broadcast, as far as a budget allows, and the rest stay in a table (see `joined_weights`).
+The budget thus decides how weights travel, but not which steps are taken or when they end.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyricmill.functions.arrays import array_sum
 from lyricmill.functions.dictionary import look_up
 from lyricmill.models.classifier import Scorer
-from lyricmill.models.huber_loss import Problem, SparseRows, SweptRows, as_lists
-from lyricmill.models.quasi_newton import Descent, dot
+from lyricmill.models.huber_loss import Problem, SparseRows, as_lists
+from lyricmill.models.joined_weights import JoinedWeights, squared_values
+from lyricmill.models.quasi_newton import SLOTS, VectorFreeDescent
 from lyricmill.models.vocabulary import TrainingSet, Vocabulary, sql_array
+from lyricmill.models.weight_slices import Step, WeightSlice
 from lyricmill.operators.columns import with_computed
 from lyricmill.operators.vector_sums import sum_over_batches
-from lyricmill.scratch import materialize
+from lyricmill.scratch import Scratch, materialize
 from lyricmill.session import task_slots
 
 logger = logging.getLogger(__name__)
@@ -46,16 +41,16 @@ DEFAULT_PENALTY = 0.0001
 
 # A gap this small ends training even if the objective itself is close to zero.
 _NEGLIGIBLE_GAP = 5e-5
-# A guess at the loss's mean second derivative near the optimum. It affects only the speed.
-_TYPICAL_CURVATURE = 0.1
 # Less work than this, in matrix entries times problems, is not worth a task of its own.
 _WORK_PER_TASK = 2_000_000
-# One step of descent, and the two passes that close a sweep.
-_LEAST_PASSES = 3
-# A sweep costs far more than a pass, so none is spent on barely moved points.
-_LEAST_STEPS = 4
-# Light damping is quick. It doubles whenever a sweep does not help, up to where ascent is certain.
-_LIGHT_DAMPING, _SAFE_DAMPING = 0.125, 0.5
+# The matrix entries in about 100 MB, the most that one task should hold.
+_ENTRIES_PER_TASK = 8_000_000
+# Problems take turns so that their weights fit the budget, but never fewer than this at a time.
+_LEAST_PROBLEMS_PER_TURN = 8
+
+
+class ConvergenceError(RuntimeError):
+    """Training used up its passes before every objective was within the tolerance."""
 
 
 @dataclass(frozen=True)
@@ -66,22 +61,19 @@ class ModifiedHuber:
         alpha: the penalty on the weights. The bias is not penalised.
         balanced: a class's own rows count n / (classes * class size) times instead of once.
         tolerance: by what share an objective may exceed its minimum.
-        max_passes: the most passes over the training rows.
-        broadcast_weights: the most weights that a pass sends to the executors.
+        max_passes: the most passes for one model. Beyond them, training raises `ConvergenceError`.
+        broadcast_weights: the most weights that a pass sends to every executor. Training holds
+            twenty times as many numbers in this process.
     """
 
     alpha: float = DEFAULT_PENALTY
     balanced: bool = True
     tolerance: float = 0.04
     max_passes: int = 400
-    broadcast_weights: int = 2**20
+    broadcast_weights: int = 2**21
 
     statistics: ClassVar[tuple[str, ...]] = ("mass", "square_mass")
 
-    def __post_init__(self) -> None:
-        if self.max_passes < _LEAST_PASSES:
-            raise ValueError(f"max_passes must be at least {_LEAST_PASSES}")
-
     def add_weights(
         self, table: DataFrame, name: str, training: TrainingSet, vocabulary: Vocabulary
     ) -> tuple[DataFrame, Scorer]:
@@ -120,67 +112,110 @@ class ModifiedHuber:
 
         All terms are trained. Those of a single text are returned only with `list_singletons`.
         """
-        weights, biases = _Trainer(self, problems, training, vocabulary).train(list_singletons)
-        return weights.select("term", "weights"), biases
+        turn = self.broadcast_weights // max(vocabulary.table.terms_from(2), 1)
+        turn = min(max(turn, _LEAST_PROBLEMS_PER_TURN), len(problems))
+        with Scratch(training.rows.sparkSession, "training") as scratch:
+            trainer = _Trainer(self, turn, training, vocabulary, scratch)
+            solved = [
+                trainer.train(problems[first : first + turn], list_singletons)
+                for first in range(0, len(problems), turn)
+            ]
+        weights = solved[0][0]
+        for later, _ in solved[1:]:
+            both = weights.join(later.toDF("term", "later"), "term")
+            weights = both.select("term", F.concat("weights", "later").alias("weights"))
+        return weights, [bias for _, biases in solved for bias in biases]
+
+
+@dataclass
+class _Search:
+    """The progress on one problem. `solution` is the slot of its final point."""
+
+    problem: Problem
+    descent: VectorFreeDescent = field(default_factory=VectorFreeDescent)
+    centres: np.ndarray = field(default_factory=lambda: np.zeros(2 * SLOTS))
+    solution: int | None = None
+
+    def step(self) -> Step:
+        is_open = self.solution is None
+        mixture = self.descent.mixture if is_open else np.eye(2 * SLOTS)[self.solution]
+        return Step(self.problem.number, self.problem.alpha, mixture, self.descent.slot)
+
+    def observe(self, loss: float, measures: np.ndarray, tolerance: float) -> None:
+        """Learn from the mean loss at the trial and from the sum of `WeightSlice.measure`.
+
+        The penalty makes the objective strongly convex, so the gradient bounds how far it can still
+        fall. The bias counts like a weight there: the loss curves it far more than a penalty would.
+        """
+        (squares, slopes), products = measures[:2], measures[2:].reshape(3, -1)
+        value, gap = loss + self.problem.alpha / 2 * squares, slopes / (2 * self.problem.alpha)
+        self.centres = products[2]
+        if gap <= tolerance * max(value - gap, 0.0) + _NEGLIGIBLE_GAP:
+            self.solution = self.descent.slot
+        else:
+            self.descent.observe(value, products[:2])
 
 
 class _Trainer:
-    """The state of one training run: a point (frequent weights, then bias) per problem."""
+    """The training rows, encoded for solving up to `width` problems at a time."""
 
     def __init__(
         self,
         options: ModifiedHuber,
-        problems: Sequence[Problem],
+        width: int,
         training: TrainingSet,
         vocabulary: Vocabulary,
+        scratch: Scratch,
     ):
-        self.options = options
-        self.training = training
-        self.spark = training.rows.sparkSession
-        self.problems = [replace(problem, number=n) for n, problem in enumerate(problems)]
-        self.passes = 0
-
-        most_terms = options.broadcast_weights // len(self.problems)
-        cutoff = vocabulary.table.frequent_from(len(self.problems), most_terms)
-        self.rare_terms_are_shared = cutoff > 2
-        members = vocabulary.statistics.filter(~F.col("term").isin(training.common_terms))
-        frequent = members.filter(F.col("doc_count") >= max(cutoff, 2))
-        columns = ["term", "doc_count", "mass", "square_mass"]
-        self.frequent = frequent.select(columns).toArrow().sort_by("term")
-        self.points = [self._starting_point(problem) for problem in self.problems]
-        work = self.frequent["doc_count"].to_numpy().sum() * len(self.problems)
-        self.partitions = min(int(work) // _WORK_PER_TASK + 1, task_slots(self.spark))
-
-    def train(self, list_singletons: bool) -> tuple[DataFrame, list[float]]:
+        self.options, self.spark = options, training.rows.sparkSession
+        cutoff = max(vocabulary.table.frequent_from(width, options.broadcast_weights // width), 2)
+        mean = F.col("mass") / training.size
+        variance = F.col("square_mass") / training.size - mean * mean
+        columns = "term", mean.alias("mean"), variance.alias("variance")
+        terms = vocabulary.statistics.filter(~F.col("term").isin(training.common_terms))
+        self.frequent = terms.filter(F.col("doc_count") >= cutoff).select(*columns).toArrow()
+        self.frequent = self.frequent.sort_by("term")
+
+        entries = vocabulary.table.postings()
+        for_speed = min(entries * width // _WORK_PER_TASK + 1, task_slots(self.spark))
+        self.tasks = max(for_speed, math.ceil(entries / _ENTRIES_PER_TASK))
+        self.rows, self.joined = scratch.materialize(self._encode(training)), None
+        rare = terms.filter(F.col("doc_count").between(2, cutoff - 1)).select(*columns)
+        if cutoff > 2 and not rare.isEmpty():
+            self.joined = JoinedWeights(rare, self.rows, self.tasks, scratch)
+
+    def train(
+        self, problems: Sequence[Problem], list_singletons: bool
+    ) -> tuple[DataFrame, list[float]]:
         """Return rows of (term, weights) and the biases, both in the order of the problems."""
-        encoded = rows = materialize(self._encode(), "vectors")
-        damping, last_excess = _LIGHT_DAMPING, math.inf
-        while True:
-            gaps = self._descend(rows)
-            pulled = self._with_pulls(rows)
-            if not self.rare_terms_are_shared:
-                return self._weights(pulled, list_singletons), self._biases()
-
-            pulled = materialize(pulled, "pulls")
-            weights = self._weights(pulled, list_singletons)
-            coupled = _with_coupling(pulled, weights, damping, len(self.problems))
-            excess = self._worst_excess(coupled, gaps)
-            if excess <= 1 or not self._has_passes_left():
-                return weights, self._biases()
-
-            next_start = coupled.select("id", "stiffness", "offsets")
-            rows = materialize(encoded.drop("stiffness").join(next_start, "id"), "vectors")
-            if excess >= last_excess:
-                damping = min(2 * damping, _SAFE_DAMPING)
-            last_excess = excess
-
-    def _encode(self) -> DataFrame:
-        """Split each unit vector into numbered frequent terms and named rare ones."""
+        searches = [_Search(replace(problem, number=n)) for n, problem in enumerate(problems)]
+        weights = self._starting_weights(problems)
+        rows = self.rows.drop("id", "others")
+        if self.joined:
+            self.joined.start(len(problems))
+        else:
+            rows.persist()
+        try:
+            passes = 0
+            while unsolved := [search for search in searches if search.solution is None]:
+                passes += 1
+                if passes >= self.options.max_passes:
+                    raise ConvergenceError(f"{len(unsolved)} models need over {passes} passes")
+                self._pass(rows, weights, unsolved)
+            logger.info("%d linear models converged in %d passes", len(problems), passes)
+            return self._solutions(weights, searches, list_singletons)
+        finally:
+            rows.unpersist()
+            if self.joined:
+                self.joined.release()
+
+    def _encode(self, training: TrainingSet) -> DataFrame:
+        """Split each unit vector into numbered frequent terms and named `others`."""
         numbers = pa.array(np.arange(len(self.frequent), dtype=np.int32))
         slots = self.spark.sparkContext.broadcast(
             pa.table({"word": self.frequent["term"], "value": numbers})
         )
-        vectors = with_computed(self.training.vectors(), "counts", F.col("counts"))
+        vectors = with_computed(training.vectors(), "counts", F.col("counts"))
         entries = F.zip_with(
             "counts",
             look_up(F.col("counts.term"), slots, "array<int>"),
@@ -191,190 +226,99 @@ class _Trainer:
             ),
         )
         split = vectors.withColumn("entries", entries).select(
-            F.struct(*self.training.key).alias("id"),
             "class_no",
             "fold" if "fold" in vectors.columns else F.lit(0).alias("fold"),
             F.filter("entries", lambda entry: entry["slot"].isNotNull()).alias("frequent"),
-            F.filter("entries", lambda entry: entry["slot"].isNull()).alias("rare"),
+            F.filter("entries", lambda entry: entry["slot"].isNull()).alias("others"),
         )
         return split.select(
-            "id",
+            F.monotonically_increasing_id().alias("id"),
             "class_no",
             "fold",
             F.col("frequent.slot").alias("slots"),
             F.col("frequent.value").alias("values"),
-            "rare",
-            _own_stiffness().alias("stiffness"),
+            "others",
+            squared_values("others").alias("stiffness"),
         )
 
-    def _descend(self, rows: DataFrame) -> list[float]:
-        """Improve all points until they are close to their best; return the gaps that are left."""
-        descents = [
-            Descent(point, self._preconditioner(problem))
-            for problem, point in zip(self.problems, self.points)
-        ]
-        # Most of the tolerance is left for the coupling between rows, where there is any.
-        tolerance = self.options.tolerance / (4 if self.rare_terms_are_shared else 1)
-        unsolved, enough = self.problems, self.passes + _LEAST_STEPS
-        cached = rows.drop("id", "rare").persist()
-        try:
-            while unsolved and self._has_passes_left():
-                self._step(cached, unsolved, [descents[each.number] for each in unsolved])
-                if self.passes >= enough:
-                    unsolved = [
-                        each
-                        for each, descent in zip(self.problems, descents)
-                        if _excess(descent.value, _gap(each, descent), tolerance) > 1
-                    ]
-        finally:
-            cached.unpersist()
-        self.points = [descent.point for descent in descents]
-        logger.info("linear models: %d passes so far", self.passes)
-        return list(map(_gap, self.problems, descents))
-
-    def _step(self, rows: DataFrame, problems: list[Problem], descents: list[Descent]) -> None:
-        """Evaluate the problems at their trial points, all in one job."""
-        trials = self.spark.sparkContext.broadcast([descent.trial for descent in descents])
+    def _starting_weights(self, problems: Sequence[Problem]) -> WeightSlice:
+        """The frequent terms without weight, and last the bias that is best then."""
+        size = len(self.frequent)
+        vectors = np.zeros((len(problems), 2 * SLOTS, size + 1))
+        for number, problem in enumerate(problems):
+            own = problem.class_weight * problem.class_size
+            others = problem.examples - problem.class_size
+            vectors[number, 0, -1] = (own - others) / (own + others)
+        mean, variance = self.frequent["mean"].to_numpy(), self.frequent["variance"].to_numpy()
+        penalised = np.append(np.ones(size), 0.0)
+        return WeightSlice(np.append(mean, 0.0), np.append(variance, 1.0), vectors, penalised)
+
+    def _pass(self, rows: DataFrame, weights: WeightSlice, searches: list[_Search]) -> None:
+        """Evaluate the trial point of each search."""
+        steps = [search.step() for search in searches]
+        trials = self.spark.sparkContext.broadcast(_trials(weights, searches))
 
         def summarize(batch: pa.RecordBatch) -> np.ndarray:
             sparse = SparseRows(batch)
-            pairs = zip(problems, trials.value)
-            return np.concatenate([each.loss_and_gradient(sparse, trial) for each, trial in pairs])
+            return np.concatenate([each.loss_and_gradient(sparse, at) for each, at in trials.value])
 
-        self.passes += 1
         try:
-            sums = sum_over_batches(rows, self.partitions, summarize)
+            if self.joined:
+                rows = self.joined.scored_rows(steps).drop("others")
+            sums = sum_over_batches(rows.drop("joined"), self.tasks, summarize)
+            sums = sums.reshape(len(steps), -1)
+            steps = [step._replace(bias_slope=summed[-1]) for step, summed in zip(steps, sums)]
+            for step, summed in zip(steps, sums):
+                weights.record(step, summed[1:])
+            measures = np.array([weights.measure(step) for step in steps])
+            if self.joined:
+                measures += self.joined.record(steps, _with_pulls(rows, "joined", trials))
         finally:
             trials.destroy()
-        for problem, descent, summed in zip(problems, descents, sums.reshape(len(problems), -1)):
-            penalised = np.append(descent.trial[:-1], 0.0)
-            value = summed[0] + _penalty(problem, descent.trial)
-            descent.observe(value, summed[1:] + problem.alpha * penalised)
-
-    def _with_pulls(self, rows: DataFrame) -> DataFrame:
-        """The rows' rare terms, with their `scores` and `pulls` at the current points."""
-        problems, points = self.problems, self.spark.sparkContext.broadcast(self.points)
-        kept = ["id", "class_no", "fold", "rare"]
-
-        def add_pulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sparse = SparseRows(batch)
-                scores = [sparse.scores(point) for point in points.value]
-                pulls = [each.pulls(sparse, score) for each, score in zip(problems, scores)]
-                scored = batch.select(kept).append_column("scores", as_lists(scores))
-                yield scored.append_column("pulls", as_lists(pulls))
-
-        self.passes += 1
-        added = dict.fromkeys(["scores", "pulls"], F.lit(None).cast("array<double>"))
-        return rows.mapInArrow(add_pulls, rows.select(kept).withColumns(added).schema)
-
-    def _weights(self, pulled: DataFrame, list_singletons: bool) -> DataFrame:
-        """Store rows of (term, weights, texts), with `texts` counted for rare terms only."""
-        sums = _weighted_sums("pulls", len(self.problems)).alias("weights")
-        postings = pulled.select("pulls", F.inline("rare"))
-        rare = postings.groupBy("term").agg(sums, F.count("*").alias("texts"))
-        if not list_singletons:
-            rare = rare.filter(F.col("texts") > 1)
-        learned = as_lists([point[:-1] for point in self.points])
-        frequent = self.spark.createDataFrame(
-            pa.table({"term": self.frequent["term"], "weights": learned})
-        )
-        return materialize(rare.unionByName(frequent, allowMissingColumns=True), "weights")
-
-    def _worst_excess(self, coupled: DataFrame, gaps: Sequence[float]) -> float:
-        """The largest `_excess` of the true objectives, with the coupling between rows."""
-        problems = self.problems
-
-        def summarize(batch: pa.RecordBatch) -> np.ndarray:
-            swept = SweptRows(batch)
-            return np.concatenate([problem.audit(swept) for problem in problems])
-
-        self.passes += 1
-        audits = sum_over_batches(coupled.drop("id"), self.partitions, summarize).reshape(-1, 2)
-        penalties = map(_penalty, problems, self.points)
-        return max(
-            _excess(value + penalty, gap + missed, self.options.tolerance)
-            for penalty, gap, (value, missed) in zip(penalties, gaps, audits)
-        )
-
-    def _has_passes_left(self) -> bool:
-        if self.passes + _LEAST_PASSES <= self.options.max_passes:
-            return True
-        logger.warning("linear models: stopping after %d passes, before convergence", self.passes)
-        return False
-
-    def _starting_point(self, problem: Problem) -> np.ndarray:
-        """No weights, and the bias that is best without them."""
-        own = problem.class_weight * problem.class_size
-        others = problem.examples - problem.class_size
-        return np.append(np.zeros(len(self.frequent)), (own - others) / (own + others))
-
-    def _preconditioner(self, problem: Problem) -> Callable[[np.ndarray], np.ndarray]:
-        """The inverse Hessian as it would be if terms were independent.
-
-        This amounts to centring and scaling the features, which saves most of the passes, but
-        leaves the rows sparse.
-        """
-        mean = self.frequent["mass"].to_numpy() / self.training.size
-        variance = self.frequent["square_mass"].to_numpy() / self.training.size - mean**2
-        curvature = problem.alpha + _TYPICAL_CURVATURE * variance
-
-        def apply(vector: np.ndarray) -> np.ndarray:
-            weights = (vector[:-1] - mean * vector[-1]) / curvature
-            return np.append(weights, vector[-1] / _TYPICAL_CURVATURE - dot(mean, weights))
-
-        return apply
-
-    def _biases(self) -> list[float]:
-        return [float(point[-1]) for point in self.points]
-
-
-def _with_coupling(pulled: DataFrame, weights: DataFrame, damping: float, width: int) -> DataFrame:
-    """Replace each row's rare terms by its `stiffness` and `offsets` for another sweep.
-
-    They are chosen so that `offset + stiffness * pull` is the row's true score on rare terms.
-    """
-    shared = weights.filter(F.col("texts") > 1).hint("merge")
-    postings = pulled.select("id", F.inline("rare")).join(shared, "term")
-    own = F.col("value") * F.col("value")
-    from_others = own * (F.col("texts") - 1) * damping
-    per_row = postings.groupBy("id").agg(
-        F.sum(from_others).alias("from_others"),
-        F.sum(own + from_others).alias("on_shared"),
-        _weighted_sums("weights", width).alias("gains"),
-    )
-    offsets = F.transform(
-        "pulls",
-        lambda pull, n: F.coalesce(F.get("gains", n) - F.col("on_shared") * pull, F.lit(0.0)),
-    )
-    stiffness = _own_stiffness() + F.coalesce("from_others", F.lit(0.0))
-    joined = pulled.join(per_row, "id", "left")
-    coupled = joined.withColumns({"stiffness": stiffness, "offsets": offsets})
-    return coupled.drop("rare", "from_others", "on_shared", "gains")
-
-
-def _weighted_sums(arrays: str, width: int) -> Column:
-    """An aggregate: the element-wise sum of an array column, each row times its `value`."""
-    return F.expr(sql_array(f"sum(value * {arrays}[{place}])" for place in range(width)))
-
-
-def _own_stiffness() -> Column:
-    """A row's stiffness if it shared none of its rare terms."""
-    return array_sum(F.transform("rare.value", lambda value: value * value))
-
-
-def _penalty(problem: Problem, point: np.ndarray) -> float:
-    return problem.alpha / 2 * dot(point[:-1], point[:-1])
-
-
-def _gap(problem: Problem, descent: Descent) -> float:
-    """How far the objective can still fall: the penalty makes it strongly convex.
-
-    The bias counts like a weight here, since the loss curves it far more than the penalty would.
-    """
-    return dot(descent.gradient, descent.gradient) / (2 * problem.alpha)
+        for search, summed, measured in zip(searches, sums, measures):
+            search.observe(summed[0], measured, self.options.tolerance)
 
+    def _solutions(
+        self, weights: WeightSlice, searches: list[_Search], list_singletons: bool
+    ) -> tuple[DataFrame, list[float]]:
+        steps, trials = [search.step() for search in searches], _trials(weights, searches)
+        learned = as_lists([point[:-1] for _, point in trials])
+        table = pa.table({"term": self.frequent["term"], "weights": learned})
+        table = self.spark.createDataFrame(table)
+        if self.joined:
+            table = table.union(self.joined.trial(steps))
+        if list_singletons:
+            rows = self.rows
+            if self.joined:
+                rows = self.joined.scored_rows(steps)
+                entries = F.transform("others", lambda entry: entry.dropFields("slot"))
+                own = F.array_except(entries, F.coalesce("joined", F.array()))
+                rows = rows.withColumn("others", own)
+            pulled = _with_pulls(rows, "others", self.spark.sparkContext.broadcast(trials))
+            scaled = F.transform("pulls", lambda pull: pull * F.col("value"))
+            table = table.union(pulled.select("pulls", F.inline("others")).select("term", scaled))
+        return materialize(table, "weights"), [float(point[-1]) for _, point in trials]
+
+
+def _trials(weights: WeightSlice, searches: list[_Search]) -> list[tuple[Problem, np.ndarray]]:
+    """Each problem, renumbered, with its frequent weights and its bias for uncentred rows."""
+    trials = []
+    for number, search in enumerate(searches):
+        step = search.step()
+        point = weights.trial(step)
+        point[-1] -= step.mixture @ search.centres
+        trials.append((replace(search.problem, number=number), point))
+    return trials
+
+
+def _with_pulls(rows: DataFrame, entries: str, trials: Broadcast) -> DataFrame:
+    """Each row's column `entries` with its `pulls`, one for each of the `_trials`."""
+
+    def add_pulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sparse = SparseRows(batch)
+            pulls = as_lists([problem.pulls(sparse, point) for problem, point in trials.value])
+            yield batch.select([entries]).append_column("pulls", pulls)
 
-def _excess(value: float, gap: float, tolerance: float) -> float:
-    """A gap as a multiple of what is tolerated. The minimum is `value - gap` or more."""
-    return gap / (tolerance * max(value - gap, 0.0) + _NEGLIGIBLE_GAP)
+    pulls = F.lit(None).cast("array<double>").alias("pulls")
+    return rows.mapInArrow(add_pulls, rows.select(entries, pulls).schema)

@@ -3,8 +3,8 @@
 At the margin z the loss is the largest value of `a * (1 - z) - a**2 / 4` for a *strain* `a`
 between 0 and 4: nothing from z = 1 on, a square down to z = -1 and a line below. At the optimum,
 every weight is the sum of its rows' values, each times the row's *pull*, which is its signed and
-scaled strain. A row's rare terms thus raise its own margin in proportion to its strain, by a
-factor called its *stiffness*, and the best strain still has a closed form.
+scaled strain. The terms that no other row has thus raise a row's margin in proportion to its
+strain, by a factor called its *stiffness*, and the best strain still has a closed form.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ def loss_at(
     return strain * (1 - margins) - strain**2 * (0.25 + stiffness / 2)
 
 
-class _Rows:
+class SparseRows:
     """A batch of training rows as NumPy arrays.
 
-    A row has its `class_no`, `fold` and `stiffness`. After the first sweep it also has `offsets`:
-    for each problem, the part of its score that other rows' pulls decide.
+    A row has its `class_no`, `fold` and `stiffness`, and the `slots` and `values` of the terms whose
+    weights are broadcast. If other weights are joined, `offsets` has their part of its scores.
     """
 
     def __init__(self, batch: pa.RecordBatch):
@@ -42,22 +42,6 @@ class _Rows:
         self.folds = batch["fold"].to_numpy()
         self.stiffness = batch["stiffness"].to_numpy()
         self.offsets = as_matrix(batch["offsets"]) if "offsets" in batch.column_names else None
-
-
-class SweptRows(_Rows):
-    """Rows with what a sweep ended on: per problem, their `pulls` and frequent terms' `scores`."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        super().__init__(batch)
-        self.pulls = as_matrix(batch["pulls"])
-        self.scores = as_matrix(batch["scores"])
-
-
-class SparseRows(_Rows):
-    """Rows with the `slots` and `values` of their frequent terms."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        super().__init__(batch)
         self._slots = batch["slots"].flatten().to_numpy().astype(np.intp)
         self._values = batch["values"].flatten().to_numpy()
         self._lengths = batch["slots"].value_lengths().to_numpy()
@@ -104,31 +88,17 @@ class Problem:
         loss = (shares * loss_at(margins, strain, stiffness)).sum()
         return np.append(loss, rows.combine(-signs * shares * strain, len(point)))
 
-    def pulls(self, rows: SparseRows, scores: np.ndarray) -> np.ndarray:
-        """What rows with these scores add to their rare terms' weights, per unit of value."""
+    def pulls(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
+        """What each row adds to the best weights of its terms, per unit of their value."""
         signs, shares = self._signs_and_shares(rows)
-        margins = signs * (scores + self._offsets(rows))
+        margins = signs * (rows.scores(point) + self._offsets(rows))
         reach = shares / self.alpha
         return signs * reach * best_strain(margins, rows.stiffness * reach)
 
-    def audit(self, rows: SweptRows) -> np.ndarray:
-        """With the rare weights really in place: the batch's part of the objective and of its gap.
-
-        The gap is by how much the loss exceeds its value at the strain behind the last pulls.
-        """
-        signs, shares = self._signs_and_shares(rows)
-        pulls = rows.pulls[:, self.number]
-        rare_scores = self._offsets(rows) + rows.stiffness * pulls
-        margins = signs * (rows.scores[:, self.number] + rare_scores)
-        last_strain = signs * pulls * self.alpha / np.where(shares > 0, shares, 1.0)
-        loss = (shares * loss_at(margins, best_strain(margins))).sum()
-        assumed = (shares * loss_at(margins, last_strain)).sum()
-        return np.array([loss + self.alpha / 2 * (pulls * rare_scores).sum(), loss - assumed])
-
-    def _offsets(self, rows: _Rows) -> np.ndarray | float:
+    def _offsets(self, rows: SparseRows) -> np.ndarray | float:
         return 0.0 if rows.offsets is None else rows.offsets[:, self.number]
 
-    def _signs_and_shares(self, rows: _Rows) -> tuple[np.ndarray, np.ndarray]:
+    def _signs_and_shares(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         own = rows.classes == self.class_no
         counts = np.where(own, self.class_weight, 1.0)
         if self.held_out is not None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from lyricmill.functions.arrays import array_literal
 from lyricmill.functions.choices import without_place
@@ -17,19 +18,17 @@ TOP_TERMS = 25
 _ADVANTAGE_DECIMALS = 9
 
 
-def list_weights(
-    models: Classifiers, name: str, evidence: str | None = None, with_bias: bool = True
-) -> DataFrame:
+def list_weights(models: Classifiers, name: str, with_bias: bool = True) -> DataFrame:
     """One classifier as rows of (label, term, weight).
 
+    The weight that a naive Bayes class gives to all terms it never saw is listed once, as "<other>".
+
     Args:
-        evidence: for naive Bayes, the statistic that tells which classes saw a term. The weight
-            that a class gives to all terms it never saw is then listed once, as "<other>".
         with_bias: list each class's bias as "<bias>".
     """
     scorer = models.scorers[name]
-    listed = _by_class(models, name, evidence).select("place", "term", "weight")
-    constants = {OTHER_TERMS: scorer.unseen if evidence else [], BIAS: with_bias and scorer.bias}
+    listed = _by_class(models, name).select("place", "term", "weight")
+    constants = {OTHER_TERMS: scorer.unseen, BIAS: with_bias and scorer.bias}
     extra = [
         {"place": place, "term": term, "weight": weight}
         for term, weights in constants.items()
@@ -42,15 +41,13 @@ def list_weights(
     return listed.unionByName(extra_rows).select(label, "term", "weight")
 
 
-def strongest_terms(
-    models: Classifiers, name: str, evidence: str | None = None, limit: int = TOP_TERMS
-) -> DataFrame:
+def strongest_terms(models: Classifiers, name: str, limit: int = TOP_TERMS) -> DataFrame:
     """Each class's terms with the largest lead in weight over the next best class.
 
     Returns (label, term_rank, term, advantage); nothing if there is only one class.
     """
-    rival = F.array_max(without_place(F.col(name), F.col("place")))
-    leads = _by_class(models, name, evidence).select(
+    rival = F.array_max(without_place(models.all_weights(name), F.col("place")))
+    leads = _by_class(models, name).select(
         models.label(F.col("place")).alias("label"),
         "term",
         (F.col("weight") - rival).alias("advantage"),
@@ -61,7 +58,8 @@ def strongest_terms(
     return best.select("label", "term_rank", "term", "advantage")
 
 
-def _by_class(models: Classifiers, name: str, evidence: str | None) -> DataFrame:
-    rows = models.weights.rows.select("*", F.posexplode_outer(name).alias("place", "weight"))
-    weighted = rows.filter(F.col("weight").isNotNull())
-    return weighted.filter(F.col(evidence)[F.col("place")] > 0) if evidence else weighted
+def _by_class(models: Classifiers, name: str) -> DataFrame:
+    is_sparse = isinstance(models.weights.rows.schema[name].dataType, MapType)
+    entries = (F.explode_outer if is_sparse else F.posexplode_outer)(name).alias("place", "stored")
+    rows = models.weights.rows.select("*", entries).filter(F.col("stored").isNotNull())
+    return rows.withColumn("weight", F.col("stored") + models.unseen(name)[F.col("place")])

@@ -13,6 +13,9 @@ import numpy as np
 _MEMORY = 8
 _SUFFICIENT_DECREASE = 1e-4
 
+# The points that the remembered steps connect, and the one on trial.
+SLOTS = _MEMORY + 2
+
 
 def dot(left: np.ndarray, right: np.ndarray) -> float:
     """An inner product that leaves BLAS's threads asleep, which would compete with Spark's."""
@@ -24,12 +27,19 @@ class Descent:
 
     Args:
         precondition: multiplies a vector by an estimate of the inverse Hessian.
+        product: the inner product of two vectors.
 
     Attributes:
         point, value, gradient: the best point so far, and the objective there.
     """
 
-    def __init__(self, start: np.ndarray, precondition: Callable[[np.ndarray], np.ndarray]):
+    def __init__(
+        self,
+        start: np.ndarray,
+        precondition: Callable[[np.ndarray], np.ndarray],
+        product: Callable[[np.ndarray, np.ndarray], float] = dot,
+    ):
+        self._dot = product
         self.point = self.trial = start
         self.value = np.inf
         self.gradient: np.ndarray | None = None
@@ -40,12 +50,12 @@ class Descent:
         """Move to the trial point and propose the next, or propose a shorter step."""
         if self.gradient is not None:
             step, change = self.trial - self.point, gradient - self.gradient
-            slope = dot(self.gradient, step)
+            slope = self._dot(self.gradient, step)
             if value > self.value + _SUFFICIENT_DECREASE * slope:
                 vertex = -slope / (2 * (value - self.value - slope))
                 self.trial = self.point + min(max(vertex, 0.1), 0.5) * step
                 return
-            if (curvature := dot(step, change)) > 0:
+            if (curvature := self._dot(step, change)) > 0:
                 self._history.append((step, change, curvature))
         self.point, self.value, self.gradient = self.trial, value, gradient
         self.trial = self.point - self._inverse_hessian_times(gradient)
@@ -53,12 +63,50 @@ class Descent:
     def _inverse_hessian_times(self, vector: np.ndarray) -> np.ndarray:
         shares = []
         for step, change, curvature in reversed(self._history):
-            shares.append(dot(step, vector) / curvature)
+            shares.append(self._dot(step, vector) / curvature)
             vector = vector - shares[-1] * change
         vector = self._precondition(vector)
         if self._history:
             _, change, curvature = self._history[-1]
-            vector *= curvature / dot(change, self._precondition(change))
+            vector *= curvature / self._dot(change, self._precondition(change))
         for step, change, curvature in self._history:
-            vector += (shares.pop() - dot(change, vector) / curvature) * step
+            vector += (shares.pop() - self._dot(change, vector) / curvature) * step
         return vector
+
+
+class VectorFreeDescent:
+    """The same descent for vectors that are spread over a cluster (Chen et al. 2014).
+
+    The caller stores `2 * SLOTS` vectors: a point in each slot, and then each slot's preconditioned
+    gradient. Every trial is a `mixture` of those, so their inner products are all that is needed
+    here. The start is the point in slot 0.
+
+    Attributes:
+        slot: where the caller is to store the trial and its gradient.
+    """
+
+    def __init__(self) -> None:
+        self.slot = 0
+        self._products = np.zeros((2 * SLOTS, 2 * SLOTS))
+        self._units = np.eye(2 * SLOTS)
+        self._descent = Descent(self._units[0], np.copy, lambda a, b: a @ self._products @ b)
+
+    @property
+    def mixture(self) -> np.ndarray:
+        """The factor of each stored vector in the next trial point."""
+        return self._descent.trial
+
+    def observe(self, value: float, products: np.ndarray) -> None:
+        """Learn from the trial, which has been stored in `slot`.
+
+        Args:
+            products: of its point, and of its preconditioned gradient, with all stored vectors,
+                in the metric that the preconditioner inverts.
+        """
+        stored = [self.slot, SLOTS + self.slot]
+        self._products[stored], self._products[:, stored] = products, products.T
+        trial, gradient = self._units[stored]
+        self._descent.trial = trial
+        self._descent.observe(value, gradient)
+        if self._descent.point is trial:
+            self.slot = (self.slot + 1) % SLOTS

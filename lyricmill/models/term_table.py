@@ -15,6 +15,8 @@ from lyricmill.operators.partitioning import deal_out
 
 # The column that holds a document's text.
 TEXT = "cleaned_lyrics"
+# The column that may stand in for it, with the text's `term_counts`.
+COUNTS = "all_counts"
 
 _ROW_OVERHEAD_BYTES = 64
 _VALUE_BYTES = 8
@@ -42,6 +44,14 @@ class TermTable:
     rows: DataFrame
     bands: tuple[Band, ...]
 
+    def terms_from(self, min_docs: int) -> int:
+        """The number of terms in at least `min_docs` documents, a power of two."""
+        return sum(band.terms for band in self.bands if band.min_docs >= min_docs)
+
+    def postings(self) -> int:
+        """The sum of `doc_count`, or up to half less."""
+        return sum(band.terms * band.min_docs for band in self.bands)
+
     def frequent_from(self, values_per_term: int, max_terms: int | None = None) -> int:
         """The least `doc_count` from which on all terms fit one broadcast; 1 if every term does."""
         row_bytes = _ROW_OVERHEAD_BYTES + values_per_term * _VALUE_BYTES
@@ -73,7 +83,7 @@ class TermTable:
             values_per_term: how many numbers will be read from each row of this table.
             expand: applied to the documents once they have the column `found`.
         """
-        on, carried = list(on), [name for name in documents.columns if name != TEXT]
+        on, carried = list(on), documents.drop(TEXT, COUNTS).columns
         tokenized = documents.select(*carried, found.alias("found"))
 
         def postings(rows: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql.types import ArrayType
 
 from lyricmill.functions.arrays import array_literal
 from lyricmill.functions.terms import squared_length, term_counts, terms, word_runs, words
-from lyricmill.models.term_table import TEXT, TermTable, measure_bands
+from lyricmill.models.term_table import COUNTS, TEXT, TermTable, measure_bands
 from lyricmill.operators.sampling import class_counts
 from lyricmill.scratch import materialize
 
-# Models keep one number per class in every term's row.
-MAX_CLASSES = 1000
+# How each statistic of a term is summed over the rows that hold it.
+_SUMS = {"occurrences": "occurrences", "mass": "weight", "square_mass": "weight * weight"}
+_SUMS_BY_CLASS = {"class_docs": "1D", "class_mass": "weight"}
 
 
 @dataclass(frozen=True)
@@ -55,37 +56,42 @@ def distinct_terms(max_words: int) -> Column:
     return F.array_distinct(terms(F.col(TEXT), max_words))
 
 
-class TrainingSet:
-    """Labelled texts. Creating one counts its classes.
+def with_counts(texts: DataFrame, settings: TermSettings = DEFAULT_TERMS) -> DataFrame:
+    """Replace each text by its term counts. Stored, these spare all later passes the tokenizing."""
+    return texts.withColumn(COUNTS, counted_terms(settings.max_words)).drop(TEXT)
 
-    Args:
-        examples: rows with the `key` columns and non-null `label` and `cleaned_lyrics`.
 
-    Attributes:
-        classes: the distinct labels, ascending.
-        rows: the examples with `class_no`, their label's place among the classes.
+def terms_of(rows: DataFrame, max_words: int, counted: bool) -> Column:
+    """The `counted_terms` or the `distinct_terms` of rows, which may come from `with_counts`."""
+    if COUNTS in rows.columns:
+        return F.col(COUNTS) if counted else F.col(COUNTS)["term"]
+    return (counted_terms if counted else distinct_terms)(max_words)
+
+
+class TrainingTexts:
+    """The texts that a vocabulary is learned from. Their labels play no part.
+
+    Args:
+        rows: the `key` columns and a non-null `cleaned_lyrics`, or the result of `with_counts`.
     """
 
     def __init__(
         self,
-        examples: DataFrame,
-        label: str = "group_no",
+        rows: DataFrame,
         key: Sequence[str] = ("row_id",),
         settings: TermSettings = DEFAULT_TERMS,
     ):
-        counts = class_counts(examples, label).orderBy(label).limit(MAX_CLASSES + 1).collect()
-        if len(counts) > MAX_CLASSES:
-            raise ValueError(f"{label} has more than {MAX_CLASSES} distinct values")
-        self.key = list(key)
-        self.settings = settings
-        self.classes = [row[label] for row in counts]
-        self.class_sizes = [row["examples"] for row in counts]
-        self.size = sum(self.class_sizes)
-        self.max_docs = settings.max_docs(self.size)
-        self.label_type = examples.schema[label].dataType
-        labels = array_literal(self.classes, ArrayType(self.label_type))
-        place = F.array_position(labels, F.col(label)) - 1
-        self.rows = examples.withColumn("class_no", place.cast("int"))
+        self.rows, self.key, self.settings = rows, list(key), settings
+
+    @cached_property
+    def size(self) -> int:
+        """The number of texts."""
+        return self.rows.count()
+
+    @property
+    def max_docs(self) -> int:
+        """In how many of the texts a vocabulary term may stand."""
+        return self.settings.max_docs(self.size)
 
     @cached_property
     def common_terms(self) -> list[str]:
@@ -95,7 +101,7 @@ class TrainingSet:
         common = count_common_terms(self.rows, self.max_docs, self.settings.max_words)
         return [row["term"] for row in common.collect()]
 
-    def dropping(self, common_terms: Iterable[str]) -> TrainingSet:
+    def dropping(self, common_terms: Iterable[str]) -> TrainingTexts:
         """The same texts with the given `common_terms`, as found in some part of them."""
         variant = copy.copy(self)
         variant.common_terms = list(common_terms)
@@ -107,8 +113,8 @@ class TrainingSet:
         Every term of a training text is in the vocabulary unless it is too common, so this needs
         no join. `all_counts` has the common terms too.
         """
-        counted = self.rows.withColumn("all_counts", counted_terms(self.settings.max_words))
-        kept = F.filter("all_counts", lambda entry: ~entry["term"].isin(self.common_terms))
+        counted = self.rows.withColumn(COUNTS, self._terms(counted=True))
+        kept = F.filter(COUNTS, lambda entry: ~entry["term"].isin(self.common_terms))
         length = F.sqrt(squared_length(F.col("counts")))
         return counted.withColumn("counts", kept).withColumn("length", length)
 
@@ -119,36 +125,33 @@ class TrainingSet:
     def count_terms(
         self, statistics: Collection[str] = (), tallies: Sequence[Column] = ()
     ) -> Vocabulary:
-        """Aggregate all texts by term, in one shuffle, into `doc_count`, statistics and tallies.
+        """Aggregate all texts by term into `doc_count`, statistics and tallies.
 
         Args:
-            statistics: any of "occurrences" (the term's total count), "class_docs" (for each
-                class, the texts that hold it), "class_mass" (for each class, the sum of its
-                weights in the unit vectors), "mass" and "square_mass" (the sums of those weights
-                and of their squares over all classes).
-            tallies: further aggregates over the rows that hold a term.
+            statistics: any of "occurrences" (the term's total count), "mass" and "square_mass"
+                (the sums of its weights in the unit vectors, and of their squares). A `TrainingSet`
+                also offers "class_docs" and "class_mass". These map only the classes that saw the
+                term to its texts and its mass there.
+            tallies: further aggregates over the rows that hold a term. They cannot be combined
+                with statistics by class.
         """
-        classes = range(len(self.classes))
-        sums = {
-            "occurrences": "sum(occurrences)",
-            "class_docs": sql_array(f"sum(if(class_no = {k}, 1, 0))" for k in classes),
-            "class_mass": sql_array(f"sum(if(class_no = {k}, weight, 0))" for k in classes),
-            "mass": "sum(weight)",
-            "square_mass": "sum(weight * weight)",
-        }
-        max_words = self.settings.max_words
-        if set(statistics) <= {"class_docs"}:
-            postings = self.rows.withColumn("term", F.explode(distinct_terms(max_words)))
-        elif set(statistics) <= {"class_docs", "occurrences"}:
-            postings = self.rows.select("*", F.inline(counted_terms(max_words)))
+        wanted = set(statistics)
+        if wanted <= {"class_docs"}:
+            postings = self.rows.withColumn("term", F.explode(self._terms(counted=False)))
+        elif wanted <= {"class_docs", "occurrences"}:
+            postings = self.rows.select("*", F.inline(self._terms(counted=True)))
         else:
-            postings = self._weighted_postings("all_counts")
-        table = postings.groupBy("term").agg(
-            F.count("*").alias("doc_count"),
-            *[F.expr(sums[name]).alias(name) for name in sorted(statistics)],
-            *tallies,
-        )
-        return Vocabulary(materialize(table, "terms"), max_words, self.max_docs)
+            postings = self._weighted_postings(COUNTS)
+        amounts = {"doc_count": "1", **{n: (_SUMS | _SUMS_BY_CLASS)[n] for n in sorted(wanted)}}
+        sums = [F.sum(F.expr(amount)).alias(name) for name, amount in amounts.items()]
+        if wanted & _SUMS_BY_CLASS.keys():
+            postings = postings.groupBy("term", "class_no").agg(*sums)
+            sums = [(_by_class if n in _SUMS_BY_CLASS else F.sum)(n).alias(n) for n in amounts]
+        table = materialize(postings.groupBy("term").agg(*sums, *tallies), "terms")
+        return Vocabulary(table, self.settings.max_words, self.max_docs)
+
+    def _terms(self, counted: bool) -> Column:
+        return terms_of(self.rows, self.settings.max_words, counted)
 
     def _weighted_postings(self, counts: str) -> DataFrame:
         # An outer generator, because for an inner one Spark adds a filter that counts again.
@@ -156,6 +159,31 @@ class TrainingSet:
         return entries.withColumn("weight", F.col("occurrences") / F.greatest("length", F.lit(1.0)))
 
 
+class TrainingSet(TrainingTexts):
+    """Texts with a non-null `label`. Creating one counts its classes, however many they are.
+
+    Attributes:
+        classes: the distinct labels, ascending.
+        rows: the examples with `class_no`, their label's place among the classes.
+    """
+
+    def __init__(
+        self,
+        examples: DataFrame,
+        label: str = "group_no",
+        key: Sequence[str] = ("row_id",),
+        settings: TermSettings = DEFAULT_TERMS,
+    ):
+        counts = sorted(class_counts(examples, label).collect())
+        self.classes = [row[label] for row in counts]
+        self.class_sizes = [row["examples"] for row in counts]
+        self.size = sum(self.class_sizes)
+        self.label_type = examples.schema[label].dataType
+        labels = array_literal(self.classes, ArrayType(self.label_type))
+        place = F.array_position(labels, F.col(label)) - 1
+        super().__init__(examples.withColumn("class_no", place.cast("int")), key, settings)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The statistics of all training terms. Those in at most `max_docs` texts are the vocabulary.
@@ -218,14 +246,30 @@ def count_common_terms(
         counted = postings.groupBy("term").agg(F.count("*").alias("doc_count"), *tallies)
         return counted.filter(F.col("doc_count") > max_docs)
 
-    all_words = words(F.col(TEXT))
+    is_counted = COUNTS in texts.columns
+    stored = F.col(COUNTS)["term"]
+    all_words = F.filter(stored, lambda it: ~it.contains(" ")) if is_counted else words(F.col(TEXT))
     if max_words == 1:
         return common_among(all_words)
     common_words = [word for (word,) in common_among(all_words).select("term").collect()]
-    masked = F.transform(all_words, lambda word: F.when(word.isin(common_words), word))
+
+    def is_common(word: Column) -> Column:
+        return word.isin(common_words)
+
+    def has_common_ends(term: Column) -> Column:
+        first, last = F.substring_index(term, " ", 1), F.substring_index(term, " ", -1)
+        return is_common(first) & is_common(last)
+
+    if is_counted:
+        return common_among(F.filter(stored, has_common_ends))
+    masked = F.transform(all_words, lambda word: F.when(is_common(word), word))
     return common_among(F.array_compact(word_runs(masked, max_words)))
 
 
+def _by_class(statistic: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("class_no", statistic)))
+
+
 def sql_array(items: Iterable[str]) -> str:
     """SQL for an array of doubles. Wide aggregates are built much faster as text than by calls."""
     return f"cast(array({', '.join(items)}) as array<double>)"

@@ -43,6 +43,19 @@ def fill_matrix(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     return by_cell.agg(F.sum("songs").alias("songs"))
 
 
+def class_names(groups: DataFrame) -> DataFrame:
+    """Each `group_no` with its smallest `report_name`, or null."""
+    return groups.groupBy("group_no").agg(F.min("report_name").alias("report_name"))
+
+
+def with_class_names(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add `actual_name` and `predicted_name` to the cells of a confusion matrix."""
+    named = cells
+    for side in ("actual", "predicted"):
+        named = named.join(class_names(groups).toDF(side, f"{side}_name"), side, "left")
+    return named.select(*cells.columns, "actual_name", "predicted_name")
+
+
 def class_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each `label`'s support, hits, precision, recall and F1 from `count_outcomes`. 0/0 is 0."""
     label, actual, predicted = F.col("label"), F.col("actual"), F.col("predicted")
@@ -71,9 +84,7 @@ def class_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def report_classes(outcomes: DataFrame, by: Sequence[str], groups: DataFrame) -> DataFrame:
     """`class_metrics` named from `groups`, plus the entries "macro", "weighted" and "accuracy"."""
-    names = groups.groupBy(F.col("group_no").alias("label")).agg(
-        F.min("report_name").alias("class_name")
-    )
+    names = class_names(groups).toDF("label", "class_name")
     classes = class_metrics(outcomes, by).join(names, "label", "left")
 
     # Every class adds to its own entry and to the three summaries, each a weighted mean.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,33 @@ from pyspark.sql import functions as F
 from lyricmill.functions.strings import is_ascii, strip_digits
 from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.operators.lyrics import MIN_CLEANED_LENGTH, SENTIMENT_COLUMNS
+from lyricmill.operators.sampling import first_per_class
 from lyricmill.scratch import materialize
 
 # Genres that are collected but left out of modelling.
 UNMODELLED_GENRES = ("indie", "edm")
 
+CLEANED_COLUMNS = ["row_id", "genre", "song", "group_no", "cleaned_lyrics"]
+
 _PERCENT_TOLERANCE = 1e-6
 
 
+class Examples(NamedTuple):
+    """A feature table on its way to the models. Each figure is None if no row defines it.
+
+    Attributes:
+        cleaned: the rows of `clean_for_models`, with all their columns.
+        balanced: those of them that are left to learn from and to test.
+        text_length: what the texts were cut to.
+        genre_rows: the most rows that a genre kept.
+    """
+
+    cleaned: DataFrame
+    balanced: DataFrame
+    text_length: int | None
+    genre_rows: int | None
+
+
 def is_training_row(label: str = "group_no") -> Column:
     """Whether a row is flagged for training and has a label and a text. Never null."""
     usable = F.col(label).isNotNull() & F.col("cleaned_lyrics").isNotNull()
@@ -57,16 +77,36 @@ def clean_for_models(
     length: int | None = None,
 ) -> DataFrame:
     """The rows that meet `is_modelled`, with digits deleted and all texts cut to one length."""
-    text = strip_digits(F.col("cleaned_lyrics")).alias("cleaned_lyrics")
-    kept = features.filter(is_modelled(excluded_genres))
-    stripped = kept.select("row_id", "genre", "song", "group_no", text)
+    kept = features.filter(is_modelled(excluded_genres)).select(CLEANED_COLUMNS)
+    stripped = kept.withColumn("cleaned_lyrics", strip_digits(F.col("cleaned_lyrics")))
     return truncate_to_shortest(stripped, "cleaned_lyrics", length)
 
 
-def count_preparation_steps(features: DataFrame) -> DataFrame:
+def cut_text(length: int | None) -> Column:
+    """A row's text as `clean_for_models` leaves it, given the length to cut to."""
+    return F.left(strip_digits(F.col("cleaned_lyrics")), F.lit(length or 0))
+
+
+def prepare_examples(
+    features: DataFrame, excluded_genres: Sequence[str] = UNMODELLED_GENRES
+) -> Examples:
+    """Clean the rows, cut each genre to the named songs of the smallest, and drop unlabelled ones."""
+    kept = features.filter(is_modelled(excluded_genres))
+    shortest = F.min(F.length(strip_digits(F.col("cleaned_lyrics")))).alias("shortest")
+    genres = kept.groupBy("genre").agg(shortest, F.count("song").alias("named"))
+    named = F.when(F.col("genre").isNotNull(), F.col("named"))
+    text_length, genre_rows = genres.agg(F.min("shortest"), F.min(named)).first()
+    cleaned = kept.withColumn("cleaned_lyrics", cut_text(text_length))
+    balanced = first_per_class(cleaned.dropna(subset="genre"), "genre", "row_id", genre_rows or 0)
+    return Examples(cleaned, balanced.dropna(subset="group_no"), text_length, genre_rows)
+
+
+def count_preparation_steps(
+    features: DataFrame, excluded_genres: Sequence[str] = UNMODELLED_GENRES
+) -> DataFrame:
     """For each genre, the rows and characters that cleaning and balancing leave."""
     text = F.col("text")
-    marked = features.withColumn("text", F.when(is_modelled(), F.col("cleaned_lyrics")))
+    marked = features.withColumn("text", F.when(is_modelled(excluded_genres), F.col("cleaned_lyrics")))
     genres = marked.groupBy("genre").agg(
         F.count("*").alias("input_rows"),
         F.count(text).alias("clean_rows"),

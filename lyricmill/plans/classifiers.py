@@ -14,11 +14,14 @@ from lyricmill.models.bayes import DEFAULT_SMOOTHING, Bernoulli, Multinomial
 from lyricmill.models.classifier import Classifiers, Estimator
 from lyricmill.models.huber import DEFAULT_PENALTY, ModifiedHuber
 from lyricmill.models.vocabulary import DEFAULT_TERMS, TermSettings, TrainingSet
-from lyricmill.operators import corpus, evaluation, preparation, sampling
+from lyricmill.operators import catalog, corpus, evaluation, preparation, sampling
 from lyricmill.operators.grouping import latest_per_key
+from lyricmill.operators.joins import broadcast_if_small
 from lyricmill.operators.lyrics import usable_texts
 from lyricmill.operators.partitioning import spread_if_small
+from lyricmill.operators.rosters import audit_artists
 from lyricmill.plans.lyrics import read_lemmas
+from lyricmill.plans.rosters import listed_artists
 from lyricmill.plans.terms import read_training_set
 from lyricmill.scratch import materialize
 from lyricmill.session import run_together
@@ -41,18 +44,27 @@ __all__ = [
     "tune_huber_penalty",
     "classify_catalog_songs",
     "ensemble_label_corpus",
+    "audit_rosters",
 ]
 
-ENSEMBLE: Mapping[str, Estimator] = {
-    "linear": ModifiedHuber(),
-    "multinomial": Multinomial(),
-    "bernoulli": Bernoulli(),
-}
+ESTIMATORS = {"linear": ModifiedHuber, "multinomial": Multinomial, "bernoulli": Bernoulli}
+# The linear model's penalty and the smoothing of the two others.
+DEFAULT_ALPHAS = {name: estimator.alpha for name, estimator in ESTIMATORS.items()}
 
 # The grids that the tuning jobs search unless told otherwise.
 BERNOULLI_ALPHAS = tuple(0.0001 + step * 0.0999 / 7 for step in range(8))
 MULTINOMIAL_ALPHAS = (0.0001, DEFAULT_SMOOTHING, 0.1)
 LINEAR_ALPHAS = (0.0001, 0.001, 0.01)
+MAX_WORDS = (1, 2)
+MAX_DF_PERCENTS = (50, 100)
+
+
+def ensemble(alphas: Mapping[str, float] = DEFAULT_ALPHAS) -> dict[str, Estimator]:
+    """The three estimators by name. One that `alphas` does not name keeps its default."""
+    if unknown := alphas.keys() - ESTIMATORS.keys():
+        raise ValueError(f"no such model: {', '.join(sorted(unknown))}")
+    chosen = {**DEFAULT_ALPHAS, **alphas}
+    return {name: estimator(float(chosen[name])) for name, estimator in ESTIMATORS.items()}
 
 
 def multinomial_nb_fit(
@@ -67,7 +79,7 @@ def multinomial_nb_fit(
     """
     model = _fit(spark, input_dir, {"multinomial": Multinomial(alpha)})
     stored = model.save(Output.at(spark, output_dir) / "multinomial_model")
-    listing = inspection.list_weights(stored, "multinomial", Multinomial.evidence, with_bias=False)
+    listing = inspection.list_weights(stored, "multinomial", with_bias=False)
     return listing.toDF("group_no", "term", "log_prob")
 
 
@@ -84,7 +96,7 @@ def bernoulli_nb_fit(
     """
     model = _fit(spark, input_dir, {"bernoulli": Bernoulli(alpha)})
     stored = model.save(Output.at(spark, output_dir) / "bernoulli_model")
-    listing = inspection.list_weights(stored, "bernoulli", Bernoulli.evidence)
+    listing = inspection.list_weights(stored, "bernoulli")
     return listing.withColumnRenamed("label", "group_no")
 
 
@@ -129,7 +141,7 @@ def top_terms_per_group(
 ) -> DataFrame:
     """Show the terms that speak most strongly for each group in the multinomial model."""
     model = _fit(spark, input_dir, {"multinomial": Multinomial()})
-    strongest = inspection.strongest_terms(model, "multinomial", Multinomial.evidence, limit)
+    strongest = inspection.strongest_terms(model, "multinomial", limit)
     return strongest.withColumnRenamed("label", "group_no")
 
 
@@ -169,22 +181,49 @@ def tune_bernoulli_alpha(
     spark: SparkSession, input_dir: str, alphas: Sequence[float] = BERNOULLI_ALPHAS
 ) -> DataFrame:
     """Choose the smoothing of Bernoulli naive Bayes by stratified five-fold cross-validation."""
-    training = _folded_training_set(spark, input_dir)
-    accuracies = tuning.cross_validate_bayes(training, [DEFAULT_TERMS], [*map(Bernoulli, alphas)])
-    return _best_alpha(accuracies, alphas)
+    return search_bernoulli(_read_folded(spark, input_dir), alphas)
 
 
 def tune_multinomial_grid(
     spark: SparkSession,
     input_dir: str,
-    max_words: Sequence[int] = (1, 2),
-    max_df_percents: Sequence[int] = (50, 100),
+    max_words: Sequence[int] = MAX_WORDS,
+    max_df_percents: Sequence[int] = MAX_DF_PERCENTS,
     alphas: Sequence[float] = MULTINOMIAL_ALPHAS,
 ) -> DataFrame:
     """Search term settings and smoothing of the multinomial model together, in five folds."""
+    return search_multinomial(_read_folded(spark, input_dir), max_words, max_df_percents, alphas)
+
+
+def tune_huber_penalty(
+    spark: SparkSession, input_dir: str, alphas: Sequence[float] = LINEAR_ALPHAS
+) -> DataFrame:
+    """Choose the penalty of the linear model by stratified five-fold cross-validation."""
+    return search_linear(_read_folded(spark, input_dir), alphas)
+
+
+def folded_training_set(rows: DataFrame) -> TrainingSet:
+    """Training rows with their stratified folds, as the three searches take them."""
+    folds = sampling.with_folds(rows.select("row_id", "group_no"), "group_no", ["row_id"])
+    folded = materialize(rows.join(broadcast_if_small(folds.drop("group_no")), "row_id"), "folds")
+    return TrainingSet(spread_if_small(folded, "row_id"))
+
+
+def search_bernoulli(training: TrainingSet, alphas: Sequence[float] = BERNOULLI_ALPHAS) -> DataFrame:
+    """The work of `tune_bernoulli_alpha`, for any `folded_training_set`."""
+    accuracies = tuning.cross_validate_bayes(training, [DEFAULT_TERMS], [*map(Bernoulli, alphas)])
+    return _best_alpha(accuracies, alphas)
+
+
+def search_multinomial(
+    training: TrainingSet,
+    max_words: Sequence[int] = MAX_WORDS,
+    max_df_percents: Sequence[int] = MAX_DF_PERCENTS,
+    alphas: Sequence[float] = MULTINOMIAL_ALPHAS,
+) -> DataFrame:
+    """The work of `tune_multinomial_grid`, for any `folded_training_set`."""
     term_grid = list(itertools.product(max_words, max_df_percents))
     variants = [TermSettings(words, percent / 100) for words, percent in term_grid]
-    training = _folded_training_set(spark, input_dir)
     accuracies = tuning.cross_validate_bayes(training, variants, [*map(Multinomial, alphas)])
     candidates = [
         {"max_words": words, "max_df_percent": percent, "alpha": alpha}
@@ -194,14 +233,9 @@ def tune_multinomial_grid(
     return tuning.choose_best(accuracies, candidates, schema)
 
 
-def tune_huber_penalty(
-    spark: SparkSession, input_dir: str, alphas: Sequence[float] = LINEAR_ALPHAS
-) -> DataFrame:
-    """Choose the penalty of the linear model by stratified five-fold cross-validation."""
-    training = _folded_training_set(spark, input_dir)
-    # The models of all folds and penalties share each broadcast.
-    estimator = ModifiedHuber(broadcast_weights=2 * ModifiedHuber.broadcast_weights)
-    return _best_alpha(tuning.cross_validate_linear(training, estimator, alphas), alphas)
+def search_linear(training: TrainingSet, alphas: Sequence[float] = LINEAR_ALPHAS) -> DataFrame:
+    """The work of `tune_huber_penalty`, for any `folded_training_set`."""
+    return _best_alpha(tuning.cross_validate_linear(training, ModifiedHuber(), alphas), alphas)
 
 
 def classify_catalog_songs(
@@ -226,7 +260,10 @@ def classify_catalog_songs(
 
 
 def ensemble_label_corpus(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    alphas: Mapping[str, float] = DEFAULT_ALPHAS,
 ) -> DataFrame:
     """Store the three-model ensemble and use it to check the folder label of every stored song.
 
@@ -234,7 +271,9 @@ def ensemble_label_corpus(
     three predictions, their `vote` and whether that `agrees` with the folder.
     """
     models, lemmas = run_together(
-        spark, lambda: _fit(spark, input_dir, ENSEMBLE), lambda: read_lemmas(spark, input_dir)
+        spark,
+        lambda: _fit(spark, input_dir, ensemble(alphas)),
+        lambda: read_lemmas(spark, input_dir),
     )
     stored = models.save(Output.at(spark, output_dir) / "ensemble_model")
     songs = corpus.only_songs(read_texts(spark, input_dir, "lyric_files"))
@@ -243,6 +282,38 @@ def ensemble_label_corpus(
     return stored.vote(texts).withColumn("agrees", F.col("vote") == F.col("group_no"))
 
 
+def audit_rosters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check the rosters against each artist's lyrics, and propose a group for unlisted artists.
+
+    An artist is judged by the multinomial model's predictions for their top songs. Publishes
+    `contradicted_artists`, once for each genre that lists them, and `unlisted_artists`. Returns
+    every judged artist with the figures and the `verdict` of `audit_artists`.
+    """
+    output = Output.at(spark, output_dir)
+    fetches = read_table(spark, input_dir, "song_catalog")
+    top = catalog.top_songs(catalog.current_songs(fetches))
+    model, lemmas, songs = run_together(
+        spark,
+        lambda: _fit(spark, input_dir, {"decision": Multinomial()}),
+        lambda: read_lemmas(spark, input_dir),
+        lambda: catalog.with_lyrics(top.select("song_id", "artist_key", "fetched_at"), fetches),
+    )
+    predictions = model.predict(usable_texts(songs.drop("fetched_at"), ["song_id"], lemmas))
+    listed = listed_artists(spark, input_dir).select("genre", "artist_key")
+    listed = corpus.with_group(listed, read_table(spark, input_dir, "genre_groups"))
+    audit = audit_artists(predictions.select("artist_key", "decision.predicted"), listed)
+    audit = materialize(audit, "audit")
+
+    def with_verdict(verdict: str) -> DataFrame:
+        judged = audit.filter(F.col("verdict") == verdict)
+        return judged.select("artist_key", "songs", "predicted", "votes_for")
+
+    contradicted = with_verdict("contradicted").join(listed, "artist_key")
+    (output / "contradicted_artists").publish_table(contradicted)
+    (output / "unlisted_artists").publish_table(with_verdict("unlisted"))
+    return audit
+
+
 def _fit(
     spark: SparkSession,
     input_dir: str,
@@ -262,10 +333,9 @@ def _predict_held_out(spark: SparkSession, input_dir: str, estimator: Estimator)
     return predictions.select("row_id", "group_no", "decision.*")
 
 
-def _folded_training_set(spark: SparkSession, input_dir: str) -> TrainingSet:
-    rows = preparation.training_rows(read_table(spark, input_dir, "song_features"))
-    folded = materialize(sampling.with_folds(rows, "group_no", ["row_id"]), "folds")
-    return TrainingSet(spread_if_small(folded, "row_id"))
+def _read_folded(spark: SparkSession, input_dir: str) -> TrainingSet:
+    features = read_table(spark, input_dir, "song_features")
+    return folded_training_set(preparation.training_rows(features))
 
 
 def _best_alpha(accuracies: DataFrame, alphas: Sequence[float]) -> DataFrame:

@@ -4,9 +4,10 @@ These statements fit every model on its own and spell out each class's probabili
 vocabulary term, which is plain to read and only feasible for small tables.
 """
 
-from lyricmill.plans.collection_sql import CURRENT_SONGS
+from lyricmill.plans.collection_sql import CURRENT_SONGS, TOP_SONGS
 from lyricmill.plans.examples_sql import training_rows
 from lyricmill.plans.lyrics_sql import cleaned
+from lyricmill.plans.rosters_sql import ROSTER_ARTISTS
 from lyricmill.plans.terms_sql import TERM_COUNTS
 
 _TRAINING = training_rows()
@@ -166,3 +167,23 @@ CATALOG_PREDICTIONS = f"""
 SELECT song_id, artist, predicted, score
 FROM ({CURRENT_SONGS}) JOIN ({predictions("multinomial", texts=_CATALOG_TEXTS)}) ON row_id = song_id
 """
+
+ROSTER_AUDIT = f"""
+WITH listed AS (
+    SELECT artist_key, list_distinct(list(group_no)) AS listed_groups
+    FROM ({ROSTER_ARTISTS}) LEFT JOIN genre_groups USING (genre) GROUP BY artist_key
+), tallies AS (
+    SELECT artist_key, predicted, count(*) AS votes_for
+    FROM ({TOP_SONGS}) JOIN ({CATALOG_PREDICTIONS}) USING (song_id) GROUP BY ALL
+)
+SELECT artist_key, (sum(votes_for) OVER own)::BIGINT AS songs, predicted, votes_for,
+       coalesce(len(listed_groups), 0) AS group_count,
+       (sum(if(list_contains(listed_groups, predicted), votes_for, 0)) OVER own)::BIGINT
+           AS agreeing_songs,
+       CASE WHEN listed_groups IS NULL THEN 'unlisted' WHEN len(listed_groups) = 0 THEN 'no_group'
+            WHEN list_contains(listed_groups, predicted) THEN 'confirmed'
+            ELSE 'contradicted' END AS verdict
+FROM tallies LEFT JOIN listed USING (artist_key)
+WINDOW own AS (PARTITION BY artist_key)
+QUALIFY row_number() OVER (PARTITION BY artist_key ORDER BY votes_for DESC, predicted) = 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,26 +30,35 @@ __all__ = [
 
 
 def clean_feature_table(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    excluded_genres: Sequence[str] = preparation.UNMODELLED_GENRES,
 ) -> DataFrame:
     """Prepare the feature file for modelling and publish the result as `cleaned_csv`.
 
-    Drops the genres that are not modelled and songs with non-ASCII text, deletes digits and cuts
-    all texts to the length of the shortest.
+    Drops the excluded genres and songs with non-ASCII text, deletes digits and cuts all texts
+    to the length of the shortest.
     """
-    cleaned = preparation.clean_for_models(read_table(spark, input_dir, "song_features"))
+    features = read_table(spark, input_dir, "song_features")
+    cleaned = preparation.clean_for_models(features, excluded_genres)
     publish_cleaned(cleaned, Output.at(spark, output_dir))
     return cleaned
 
 
 def publish_cleaned(cleaned: DataFrame, output: Output) -> None:
     """Publish rows from `clean_for_models` as `cleaned_csv`."""
-    (output / "cleaned_csv").publish(partial(write_csv, cleaned))
+    (output / "cleaned_csv").publish(partial(write_csv, cleaned[preparation.CLEANED_COLUMNS]))
 
 
-def training_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+def training_funnel(
+    spark: SparkSession,
+    input_dir: str,
+    excluded_genres: Sequence[str] = preparation.UNMODELLED_GENRES,
+) -> DataFrame:
     """Show for each genre how many songs, and how much text, cleaning and balancing leave."""
-    return preparation.count_preparation_steps(read_table(spark, input_dir, "song_features"))
+    features = read_table(spark, input_dir, "song_features")
+    return preparation.count_preparation_steps(features, excluded_genres)
 
 
 def balance_genres(spark: SparkSession, input_dir: str) -> DataFrame:

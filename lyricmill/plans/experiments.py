@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricmill.functions.randomness import DEFAULT_SEED
+from lyricmill.functions.titles import EXCLUDED_TERMS
 from lyricmill.locations import Location
-from lyricmill.models.classifier import Classifiers
-from lyricmill.models.term_table import TEXT
-from lyricmill.models.vocabulary import TrainingSet
-from lyricmill.operators import evaluation, preparation, sampling
+from lyricmill.models.classifier import Classifiers, Estimator
+from lyricmill.models.term_table import COUNTS, TEXT
+from lyricmill.models.vocabulary import TrainingSet, with_counts
+from lyricmill.operators import evaluation, sampling
 from lyricmill.operators.corpus import only_songs
 from lyricmill.operators.partitioning import spread_if_small
+from lyricmill.operators.preparation import UNMODELLED_GENRES, prepare_examples
 from lyricmill.operators.rosters import roster_artists
-from lyricmill.plans.classifiers import ENSEMBLE
+from lyricmill.plans.classifiers import DEFAULT_ALPHAS, ESTIMATORS, ensemble
 from lyricmill.plans.collection import collect_into_corpus
 from lyricmill.plans.examples import publish_cleaned
 from lyricmill.plans.features import FEATURE_TABLE_SCHEMA, publish_features
@@ -29,7 +31,9 @@ from lyricmill.sources.tables import read_table
 
 __all__ = ["train_and_evaluate", "rosters_to_reports"]
 
-MODELS = [*ENSEMBLE, "vote"]
+MODELS = [*ESTIMATORS, "vote"]
+
+_EXAMPLE_KEY = ["row_id", "genre"]
 
 PREDICTIONS_SCHEMA = "row_id bigint, genre string, group_no int, is_training int, " + ", ".join(
     f"{model} int" for model in MODELS
@@ -37,43 +41,85 @@ PREDICTIONS_SCHEMA = "row_id bigint, genre string, group_no int, is_training int
 
 
 def train_and_evaluate(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    excluded_genres: Sequence[str] = UNMODELLED_GENRES,
+    alphas: Mapping[str, float] = DEFAULT_ALPHAS,
 ) -> DataFrame:
     """Clean, balance and split the feature file, then train and test three models and their vote.
 
     Publishes `cleaned_csv`, `confusion_matrices`, `class_reports` and `predictions`. The last is
     returned: every balanced song with its side of the split and, if it was tested, four
-    predictions.
+    predictions. `alphas` takes tuned values by the name of their model.
     """
     features = read_table(spark, input_dir, "song_features")
     groups = read_table(spark, input_dir, "genre_groups")
-    return run_experiment(features, groups, Output.at(spark, output_dir), seed)
+    output = Output.at(spark, output_dir)
+    return run_experiment(features, groups, output, seed, excluded_genres, alphas)
 
 
 def run_experiment(
-    features: DataFrame, groups: DataFrame, output: Output, seed: int = DEFAULT_SEED
+    features: DataFrame,
+    groups: DataFrame,
+    output: Output,
+    seed: int = DEFAULT_SEED,
+    excluded_genres: Sequence[str] = UNMODELLED_GENRES,
+    alphas: Mapping[str, float] = DEFAULT_ALPHAS,
 ) -> DataFrame:
     """The work of `train_and_evaluate`, for features whose `row_id` is unique within a genre."""
-    spark = output.spark
-    cleaned = materialize(preparation.clean_for_models(features), "cleaned")
+    examples = prepare_examples(features, excluded_genres)
+    flag = sampling.drawn_for_training(_EXAMPLE_KEY, seed=seed).cast("int")
+    flagged = examples.balanced.withColumn("is_training", flag)
     predictions, _ = run_together(
-        spark,
-        lambda: (output / "predictions").publish_table(_split_and_predict(cleaned, seed)),
-        lambda: publish_cleaned(cleaned, output),
+        output.spark,
+        lambda: (output / "predictions").publish_table(train_and_vote(flagged, ensemble(alphas))),
+        lambda: publish_cleaned(examples.cleaned, output),
     )
-    outcomes = _outcomes(predictions)
-    matrices = evaluation.fill_matrix(outcomes, ["model"])
+    outcomes = model_outcomes(predictions)
+    publish_reports(outcomes, evaluation.fill_matrix(outcomes, ["model"]), groups, output)
+    return predictions
+
+
+def train_and_vote(examples: DataFrame, estimators: Mapping[str, Estimator]) -> DataFrame:
+    """Learn from the examples whose `is_training` is 1, and add predictions where it is 0.
+
+    Each text is split into terms once, for all passes of all models.
+    """
+    counted = examples.select(*_EXAMPLE_KEY, "group_no", "is_training", TEXT)
+    counted = materialize(with_counts(spread_if_small(counted, "row_id")), "examples")
+    trained, tested = counted.filter("is_training = 1"), counted.filter("is_training = 0")
+    models = Classifiers.fit(TrainingSet(trained, key=_EXAMPLE_KEY), estimators)
+    return trained.drop(COUNTS).unionByName(models.vote(tested), allowMissingColumns=True)
+
+
+def model_outcomes(predictions: DataFrame) -> DataFrame:
+    """Count the tested songs by `model`, `actual` and `predicted` class."""
+    stacked = evaluation.stack_models(predictions, "group_no", MODELS)
+    return evaluation.count_outcomes(stacked, ["model"])
+
+
+def publish_reports(outcomes: DataFrame, cells: DataFrame, groups: DataFrame, output: Output) -> None:
+    """Publish the `cells` as `confusion_matrices` and the outcomes' `class_reports`, both named."""
+    matrices = evaluation.with_class_names(cells, groups)
     reports = evaluation.report_classes(outcomes, ["model"], groups)
     run_together(
-        spark,
+        output.spark,
         lambda: (output / "confusion_matrices").publish_table(matrices),
         lambda: (output / "class_reports").publish_table(reports),
     )
-    return predictions
 
 
 def rosters_to_reports(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    excluded_genres: Sequence[str] = UNMODELLED_GENRES,
+    alphas: Mapping[str, float] = DEFAULT_ALPHAS,
+    excluded_terms: Mapping[str, str] = EXCLUDED_TERMS,
+    non_song_terms: Sequence[str] = (),
 ) -> DataFrame:
     """Run the whole chain from raw rosters and catalog to model reports, resuming after a stop.
 
@@ -89,7 +135,9 @@ def rosters_to_reports(
 
     def collect() -> None:
         artists = roster_artists(stored_roster_entries(output), order=["artist"])
-        collect_into_corpus(artists, read_table(spark, input_dir, "song_catalog"), output)
+        fetches = read_table(spark, input_dir, "song_catalog")
+        terms = {"excluded_terms": excluded_terms, "non_song_terms": non_song_terms}
+        collect_into_corpus(artists, fetches, output, **terms)
 
     def measure() -> None:
         songs = only_songs(corpus_table(output).read()).withColumn("doc_id", F.col("song_id"))
@@ -98,7 +146,8 @@ def rosters_to_reports(
     def train() -> None:
         features = (output / "features").read_table(FEATURE_TABLE_SCHEMA)
         groups = read_table(spark, input_dir, "genre_groups")
-        run_experiment(features.withColumnRenamed("doc_id", "row_id"), groups, output, seed)
+        numbered = features.withColumnRenamed("doc_id", "row_id")
+        run_experiment(numbered, groups, output, seed, excluded_genres, alphas)
 
     _run_once(output, "rosters", lambda: curate_rosters(spark, input_dir, output.path))
     _run_once(output, "corpus", collect)
@@ -107,26 +156,10 @@ def rosters_to_reports(
     return _group_scores((output / "predictions").read_table(PREDICTIONS_SCHEMA))
 
 
-def _split_and_predict(cleaned: DataFrame, seed: int) -> DataFrame:
-    key = ["row_id", "genre"]
-    balanced = sampling.balance_classes(cleaned, "genre", "row_id", counted="song")
-    flag = sampling.drawn_for_training(key, seed=seed).cast("int").alias("is_training")
-    labelled = balanced.filter(F.col("group_no").isNotNull()).select(*key, "group_no", flag, TEXT)
-    examples = spread_if_small(materialize(labelled, "examples"), "row_id")
-    trained, tested = examples.filter("is_training = 1"), examples.filter("is_training = 0")
-    models = Classifiers.fit(TrainingSet(trained, key=key), ENSEMBLE)
-    return trained.drop(TEXT).unionByName(models.vote(tested), allowMissingColumns=True)
-
-
-def _outcomes(predictions: DataFrame) -> DataFrame:
-    stacked = evaluation.stack_models(predictions, "group_no", MODELS)
-    return evaluation.count_outcomes(stacked, ["model"])
-
-
 def _group_scores(predictions: DataFrame) -> DataFrame:
     sizes = predictions.groupBy("group_no").agg(F.count("*").alias("songs"))
     expected = sizes.withColumn("model", F.explode(F.lit(MODELS)))
-    metrics = evaluation.class_metrics(_outcomes(predictions), ["model"])
+    metrics = evaluation.class_metrics(model_outcomes(predictions), ["model"])
     key = ["model", "group_no"]
     scores = expected.join(metrics.withColumnRenamed("label", "group_no"), key, "left")
     return scores.select(*key, "songs", "support", "precision", "recall", "f1").fillna(0)

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from lyricmill.functions.terms import words_in_term
 from lyricmill.models.term_table import TEXT
-from lyricmill.models.vocabulary import TrainingSet, count_common_terms, counted_terms
+from lyricmill.models.vocabulary import (
+    TrainingSet,
+    TrainingTexts,
+    count_common_terms,
+    counted_terms,
+)
 from lyricmill.operators import preparation, profiles
 from lyricmill.operators.ranking import with_position
 from lyricmill.sources.outputs import Output
@@ -41,7 +46,7 @@ def approx_common_terms(spark: SparkSession, input_dir: str) -> DataFrame:
 
     This avoids counting all pairs of words, and its shares are nevertheless exact.
     """
-    training = read_training_set(spark, input_dir)
+    training = read_training_texts(spark, input_dir)
     common = count_common_terms(training.rows, training.max_docs, training.settings.max_words)
     rows = F.lit(training.size).cast("bigint")
     share = F.try_divide("doc_count", rows)
@@ -53,7 +58,7 @@ def fit_vocabulary(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Publishes them as the table `vocabulary`.
     """
-    members = read_training_set(spark, input_dir).count_terms(["occurrences"]).members
+    members = read_training_texts(spark, input_dir).count_terms(["occurrences"]).members
     numbered = with_position(members, ["term"], name="term_index")
     vocabulary = numbered.select("term", "term_index", "doc_count", "occurrences")
     return (Output.at(spark, output_dir) / "vocabulary").publish_table(vocabulary)
@@ -61,7 +66,7 @@ def fit_vocabulary(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def term_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn every song into term frequencies of unit length over the training vocabulary."""
-    training = read_training_set(spark, input_dir)
+    training = read_training_texts(spark, input_dir)
     features = read_texts(spark, input_dir, "song_features")
     others = features.filter(~preparation.is_training_row()).select("row_id", TEXT)
     return training.term_weights().unionByName(
@@ -72,7 +77,12 @@ def term_weights(spark: SparkSession, input_dir: str) -> DataFrame:
 def term_presence(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each song's vocabulary terms, and count its terms that are too common or unseen."""
     texts = read_texts(spark, input_dir, "song_features").select("row_id", TEXT)
-    return read_training_set(spark, input_dir).count_terms().term_presence(texts, ["row_id"])
+    return read_training_texts(spark, input_dir).count_terms().term_presence(texts, ["row_id"])
+
+
+def read_training_texts(spark: SparkSession, input_dir: str) -> TrainingTexts:
+    """The texts of the feature table's training rows, without regard to their classes."""
+    return TrainingTexts(preparation.training_rows(read_texts(spark, input_dir, "song_features")))
 
 
 def read_training_set(spark: SparkSession, input_dir: str, label: str = "group_no") -> TrainingSet:

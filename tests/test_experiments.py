@@ -83,6 +83,7 @@ def test_training_run_beats_the_commonest_group_and_reports_it(spark, sample, tm
     reports = published(spark, tmp_path / "class_reports").to_pylist()
     matrices = published(spark, tmp_path / "confusion_matrices").to_pylist()
     assert {r["class_name"] for r in reports} >= {"Blues", "Rock", "Rap", "Country"}
+    assert {(c["actual"], c["actual_name"]) for c in matrices} >= {(1, "Blues"), (3, "Rap")}
     for model in experiments.MODELS:
         right = sum(row[model] == row["group_no"] for row in tested)
         (accuracy,) = [r["f1"] for r in reports if (r["model"], r["entry"]) == (model, "accuracy")]

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-import logging
+from functools import partial
+from unittest.mock import create_autospec
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lyricmill.models import huber
+from lyricmill.models import classifier, huber
 from lyricmill.models.bayes import Bernoulli, Multinomial
 from lyricmill.models.classifier import Classifiers
 from lyricmill.models.huber import ModifiedHuber
 from lyricmill.models.huber_loss import Problem, SparseRows, best_strain, loss_at
 from lyricmill.models.inspection import list_weights
+from lyricmill.models.joined_weights import JoinedWeights
 from lyricmill.models.quasi_newton import Descent
 from lyricmill.models.vocabulary import TermSettings, TrainingSet
 from lyricmill.operators import joins
+from lyricmill.operators.preparation import held_out_rows
 from lyricmill.operators.vector_sums import sum_over_batches
 from lyricmill.plans import classifiers, classifiers_sql, lyrics_sql, terms, terms_sql
 from lyricmill.sources.outputs import Output
+from lyricmill.sources.tables import read_table
+from tests.awkward import feature_row
 from tests.dense_models import fit_dense, huber_loss, training_records
-from tests.support import assert_rows, frame, plan_of, tuples
+from tests.support import Warehouse, assert_rows, frame, plan_of, tuples
 
 EXAMPLES = "row_id bigint, group_no int, cleaned_lyrics string"
 TEXTS = "row_id bigint, cleaned_lyrics string"
@@ -83,7 +88,7 @@ def test_stored_bayes_models_give_the_worked_scores(spark, tmp_path):
     ],
 )
 def test_degenerate_training_sets(spark, rows, expected):
-    models = Classifiers.fit(TrainingSet(frame(spark, rows, EXAMPLES)), classifiers.ENSEMBLE)
+    models = Classifiers.fit(TrainingSet(frame(spark, rows, EXAMPLES)), classifiers.ensemble())
     voted = models.vote(frame(spark, [(1, "la la blue"), (2, "")], TEXTS))
     assert_rows(voted.select("multinomial", "bernoulli", "vote"), [(expected,) * 3] * 2)
 
@@ -146,14 +151,20 @@ def test_the_linear_model_is_close_to_the_minimum(spark, request, tables):
     assert_near_minimum(classifiers.huber_linear_fit(spark, warehouse.path), dense)
 
 
-def test_sweeps_reach_the_minimum_when_most_weights_stay_in_tables(spark, sample, caplog):
-    # Ten times the penalty couples the rows as tightly as ten times the songs would.
-    estimator = ModifiedHuber(alpha=0.001, tolerance=0.02, broadcast_weights=4000)
-    with caplog.at_level(logging.INFO, "lyricmill"):
-        model = Classifiers.fit(terms.read_training_set(spark, sample.path), {"linear": estimator})
-    assert caplog.text.count("passes so far") > 1
+def test_the_broadcast_budget_does_not_change_the_linear_model(spark, sample, monkeypatch):
+    training = terms.read_training_set(spark, sample.path)
+    tested = held_out_rows(read_table(spark, sample.path, "song_features"))
     dense = fit_dense(training_records(sample.records("song_features")))
-    assert_near_minimum(list_weights(model, "linear"), dense, estimator.alpha)
+    record = create_autospec(JoinedWeights.record, side_effect=JoinedWeights.record)
+    monkeypatch.setattr(JoinedWeights, "record", record)
+
+    decisions = []
+    for budget, is_joined in ((2**20, False), (16_000, True)):
+        model = Classifiers.fit(training, {"linear": ModifiedHuber(broadcast_weights=budget)})
+        assert record.called == is_joined
+        assert_near_minimum(list_weights(model, "linear"), dense)
+        decisions.append(np.array(tuples(model.predict(tested).select("row_id", "linear.*"))))
+    np.testing.assert_allclose(*decisions, rtol=0, atol=1e-6)
 
 
 def test_training_repeats_after_a_lost_cache_and_on_other_partitions(spark, awkward, monkeypatch):
@@ -173,10 +184,31 @@ def test_training_repeats_after_a_lost_cache_and_on_other_partitions(spark, awkw
     assert [row[2] for row in disturbed] == pytest.approx([row[2] for row in undisturbed], abs=1e-9)
 
 
-def test_training_warns_when_it_runs_out_of_passes(spark, caplog):
-    estimator = ModifiedHuber(max_passes=3, tolerance=0.0)
-    Classifiers.fit(TrainingSet(frame(spark, FOUR_SONGS, EXAMPLES)), {"linear": estimator})
-    assert "before convergence" in caplog.text
+def test_a_model_that_has_not_converged_is_not_published(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifiers, "ModifiedHuber", partial(ModifiedHuber, max_passes=3))
+    with pytest.raises(huber.ConvergenceError):
+        classifiers.huber_linear_fit(spark, awkward.path, str(tmp_path))
+    assert not (tmp_path / "linear_model").exists()
+
+
+def test_a_thousand_and_one_classes(spark, tmp_path):
+    trained = [feature_row(n, f"g{n:04}", n, f"la own{n} pair{n // 2}") for n in range(1001)]
+    tested = [feature_row(2000, "g0007", 7, "la own7 pair3", is_training=0)]
+    tables = Warehouse.create(tmp_path, song_features=trained + tested)
+    predicted = classifiers.predict_subgenre(spark, tables.path)
+    assert_rows(predicted, [(2000, "g0007", "g0007", "g0006")])
+    tables.assert_matches(terms.fit_vocabulary(spark, tables.path), terms_sql.VOCABULARY)
+    tables.assert_matches(terms.term_weights(spark, tables.path), terms_sql.TERM_WEIGHTS)
+    tables.assert_matches(terms.term_presence(spark, tables.path), terms_sql.TERM_PRESENCE)
+    assert_rows(terms.approx_common_terms(spark, tables.path), [("la", 1.0, 1001)])
+
+
+def test_scores_do_not_depend_on_how_the_classes_are_summed(spark, monkeypatch):
+    models = Classifiers.fit(TrainingSet(frame(spark, FOUR_SONGS, EXAMPLES)), classifiers.ensemble())
+    texts = frame(spark, [(1, "blue guitar blue"), (2, "loud night"), (3, "")], TEXTS)
+    side_by_side = [row[1:] for row in tuples(models.score(texts))]
+    monkeypatch.setattr(classifier, "CLASSES_SIDE_BY_SIDE", 0)
+    np.testing.assert_allclose([row[1:] for row in tuples(models.score(texts))], side_by_side)
 
 
 def test_linear_predictions_agree_with_the_exact_model(spark, sample):
@@ -197,11 +229,11 @@ def test_the_stored_ensemble_labels_the_corpus(spark, awkward, tmp_path):
     dense = fit_dense(training_records(awkward.records("song_features")))
 
     assert [row["doc_id"] for row in rows] == usable["row_id"].to_pylist()
-    for model in classifiers.ENSEMBLE:
+    for model in classifiers.ensemble():
         assert [row[model] for row in rows] == getattr(dense, model)(texts)
     for row in rows:
-        ballots = sorted(row[model] for model in classifiers.ENSEMBLE)
+        ballots = sorted(row[model] for model in classifiers.ensemble())
         assert row["vote"] == max(ballots, key=ballots.count)
         assert row["agrees"] == (row["group_no"] and row["vote"] == row["group_no"])
     stored = Classifiers.load(Output(spark, str(tmp_path)) / "ensemble_model")
-    assert list(stored.scorers) == list(classifiers.ENSEMBLE)
+    assert list(stored.scorers) == list(classifiers.ensemble())

@@ -37,6 +37,8 @@ STATED = {
     rosters.merge_pasted_names: rosters_sql.MERGED_NAMES,
     rosters.cross_genre_artists: rosters_sql.CROSS_GENRE_ARTISTS,
     collection.screen_catalog_titles: collection_sql.TITLE_VERDICTS,
+    collection.rescreen_corpus: collection_sql.RESCREENED_CORPUS,
+    classifiers.audit_rosters: classifiers_sql.ROSTER_AUDIT,
     collection.top_songs_per_artist: collection_sql.TOP_SONGS,
     collection.match_catalog: collection_sql.MATCHED_SONGS,
     collection.unmatched_artists: collection_sql.UNMATCHED_ARTISTS,
