@@ -96,14 +96,15 @@ class BackoffAutomaton:
         failing = prior / (np.sqrt(counts) + prior)
         probabilities = np.ones(len(counts))
         probabilities[1 : tree.words + 1] = word_probabilities
+        # A history is at most `order - 1` words long, and does not reach into an earlier text.
         targets = np.arange(len(counts), dtype=np.int32)
+        targets[tree.levels[-2] :] = tree.suffixes[tree.levels[-2] :]
         for level in tree.longer_levels():
-            (parents, words), shorter = np.divmod(tree.arcs[level], tree.words), tree.suffixes[level]
+            parents, words = np.divmod(tree.arcs[level], tree.words)
+            shorter = tree.suffixes[level]
             share = counts[level] / np.maximum(counts[parents], 1)
             probabilities[level] = share + failing[parents] * (probabilities[shorter] - share)
-            # A history is at most `order - 1` words long, and does not reach into an earlier text.
-            is_history = (words != tree.end) & (level.stop < len(counts))
-            targets[level] = np.where(is_history, targets[level], targets[shorter])
+            targets[level] = np.where(words == tree.end, targets[shorter], targets[level])
 
         has_arc = counts > 0
         has_arc[1 : tree.words + 1] = True

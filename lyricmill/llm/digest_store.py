@@ -1,53 +1,18 @@
-"""Parquet folders that are bucketed and sorted by a key, so that joins need not shuffle them."""
+"""An append-only table that is looked up by a digest of the content."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyricmill.locations import Location
 from lyricmill.operators.joins import hot_key_salts, salted_join
 from lyricmill.session import working_partitions
+from lyricmill.sources.buckets import BucketLayout
 from lyricmill.sources.outputs import Output
 
 
-@dataclass(frozen=True)
-class BucketLayout:
-    """How a folder is bucketed. The files are the only state: no metastore has to remember them."""
-
-    schema: str
-    key: str
-    buckets: int
-
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write one sorted file per bucket into a new folder."""
-        self.write_in_place(rows.repartition(self.buckets, self.key), path)
-
-    def write_in_place(self, rows: DataFrame, path: str) -> None:
-        """Write without a shuffle, a file per task and bucket. This suits few, large rows."""
-        spark = rows.sparkSession
-        writer = rows.write.bucketBy(self.buckets, self.key).sortBy(self.key)
-        with _external_table(spark) as name:
-            location = Location(spark, path).absolute()
-            writer.saveAsTable(name, "parquet", path=location, compression="zstd")
-
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The rows of a folder, with their bucketing known to the optimizer."""
-        location = Location(spark, path).absolute().replace("\\", "\\\\").replace("'", "\\'")
-        with _external_table(spark) as name:
-            spark.sql(
-                f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({self.key})"
-                f" SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-            )
-            return spark.table(name)
-
-
 class DigestStore:
     """A persistent table with one row per `digest`, to which unseen digests are appended.
 
@@ -135,13 +100,3 @@ class DigestStore:
 
     def _nothing(self) -> DataFrame:
         return self._output.spark.createDataFrame([], self._schema).limit(0)
-
-
-@contextmanager
-def _external_table(spark: SparkSession) -> Iterator[str]:
-    """A catalog name for the moment. Dropping an external table leaves its files alone."""
-    name = f"lyricmill_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")

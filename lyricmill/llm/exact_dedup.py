@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lyricmill.llm.buckets import DigestStore
+from lyricmill.llm.digest_store import DigestStore
 from lyricmill.llm.documents import (
     WHITE_SPACE,
     ascending_batches,

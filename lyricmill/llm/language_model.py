@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from lyricmill.llm.backoff import BackoffAutomaton, NgramTree
 from lyricmill.llm.blocks import begins_run, combine_hashes, offsets_of, sized_blocks
-from lyricmill.llm.buckets import BucketLayout
 from lyricmill.llm.documents import document_texts
 from lyricmill.operators.partitioning import partitions_for
 from lyricmill.scratch import materialize, scratch_path
 from lyricmill.session import working_partitions
+from lyricmill.sources.buckets import BucketLayout
 
 _BLOCK_BYTES = 10 * 2**20
 _SOURCE_BYTES_PER_BUCKET = 64 * 2**20
@@ -74,8 +74,7 @@ def score_documents(
     texts = document_texts(documents, F.coalesce(F.lit(learns), F.lit(False)).alias("learns"))
     layout = BucketLayout(_BLOCKS, "block", partitions_for(texts, _SOURCE_BYTES_PER_BUCKET))
     path = scratch_path(spark, "token-blocks")
-    layout.write_in_place(texts.mapInArrow(_token_blocks, _BLOCKS), path)
-    blocks = layout.read(spark, path)
+    blocks = layout.store(texts.mapInArrow(_token_blocks, _BLOCKS), path, in_place=True)
     tokens, train_tokens = blocks.agg(F.sum("size"), F.sum("train_tokens")).fillna(0).first()
 
     shards = max(working_partitions(spark), math.ceil(tokens * order / _NGRAMS_PER_SHARD))

@@ -23,6 +23,19 @@ from lyricmill.llm.toxicity import THRESHOLD, ToxicityModel, ToxicityTrainer
 from lyricmill.llm.warc import WebArchive, page_id_of, page_records, warc_field
 from lyricmill.sources.outputs import Output
 
+__all__ = [
+    "archive_pages",
+    "chat_transcripts",
+    "exact_duplicates",
+    "packed_sequences",
+    "benchmark_contamination",
+    "language_model_scores",
+    "export_token_ids",
+    "near_duplicates",
+    "toxicity_scores",
+    "repeated_passages",
+]
+
 END_OF_DOCUMENT_ID = 1
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 EXPORT_TOKENIZER = "word_bpe_49k.json"
@@ -43,7 +56,6 @@ def archive_pages(spark: SparkSession, folder: str, output: str | None = None) -
         F.lower(F.hex("digest")).alias("payload_digest"),
         warc_field(header, "WARC-Type").alias("record_type"),
         page_id_of(warc_field(header, "WARC-Refers-To")).alias("refers_to"),
-        F.length("record").cast("long").alias("record_bytes"),
     )
 
 
