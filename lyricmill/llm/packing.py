@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lyricmill.llm.blocks import binary_array, offsets_of
 from lyricmill.llm.documents import document_texts
-from lyricmill.llm.tokenizing import EncodedBlock, TextEncoder
+from lyricmill.llm.tokenizing import EncodedBlock, TextEncoder, encoding_tasks
 from lyricmill.operators.ranking import with_position
 from lyricmill.scratch import materialize
 from lyricmill.sources.outputs import Output
@@ -45,7 +45,8 @@ def pack_documents(documents: DataFrame, encoder: TextEncoder, max_length: int =
         for block in encoder.encode(batches):
             yield _pieces(block, max_length)
 
-    pieces = document_texts(documents).mapInArrow(decompose, _PIECES)
+    texts = document_texts(documents)
+    pieces = texts.coalesce(encoding_tasks(texts)).mapInArrow(decompose, _PIECES)
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
     numbered = with_position(pieces, ["length", "doc_id", "start"], name="sequence_id")
     return numbered.withColumn("offset", F.lit(0).cast("long")).select(

@@ -32,14 +32,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lyricmill.llm.blocks import binary_array
 from lyricmill.llm.documents import document_texts
-from lyricmill.llm.tokenizing import EncodedBlock, TextEncoder
+from lyricmill.llm.tokenizing import EncodedBlock, TextEncoder, encoding_tasks
 from lyricmill.locations import Location
-from lyricmill.operators.partitioning import partitions_for
 from lyricmill.sources.outputs import Output
 
 MANIFEST = "manifest.json"
 
-_SOURCE_BYTES_PER_FILE = 512 * 2**20
 _FILES = "name string, tokens bigint, sequences bigint, batch_offsets array<bigint>"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
@@ -76,7 +74,7 @@ def write_token_files(
     """
     layout = _Format(encoder.id_type().name, sequence_length, batch_sequences)
     texts = document_texts(documents)
-    ranges = texts.repartitionByRange(partitions_for(texts, _SOURCE_BYTES_PER_FILE), "doc_id")
+    ranges = texts.repartitionByRange(encoding_tasks(texts), "doc_id")
 
     def write(path: str) -> None:
         folder = Location(output.spark, path).uri()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -11,18 +13,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from lyricmill.llm.blocks import binary_array, bytes_of, offsets_of, sized_blocks
+from lyricmill.operators.partitioning import source_bytes
+from lyricmill.session import task_slots
 
 _BLOCK_BYTES = 4 * 2**20
-_CACHE_BYTES = 48 * 2**20
-_STRINGS_PER_CALL = 2048
+_CACHE_BYTES = 64 * 2**20
+_SOURCE_BYTES_PER_TASK = 96 * 2**20
+_STRINGS_PER_CALL = 256
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
-_PROBE = "It's  a test,\n\n of the 12 345 cuts  in ́ ΟΔΟΣ texts . 語 'll \t end "
+_IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+
+_PROBE = "It's  a test.Of 3.5,\n\n of the 12 345 cuts  in ́ ΟΔΟΣ texts . 語 'll \t end "
 
 
 class EncodedBlock(NamedTuple):
@@ -40,8 +48,9 @@ class TextEncoder:
     Attributes:
         definition: the content of the tokenizer's JSON file.
         by_words: encode each distinct word once per task, which is several times faster. This is
-            exact if no token reaches across the start of a run of spaces, as in byte-level and
-            word-level BPE. A tokenizer that fails a probe of this gets whole texts regardless.
+            exact if no token reaches from a word into a following space, comma or full stop, as
+            in byte-level and word-level BPE. A tokenizer that fails a probe of this gets whole
+            texts regardless.
         plain_special_tokens: encode the strings of special tokens in a text as ordinary text.
     """
 
@@ -80,6 +89,12 @@ class TextEncoder:
         return tokenizer
 
 
+def encoding_tasks(texts: DataFrame) -> int:
+    """How many tasks should encode these texts: rather few, as each has to learn the words anew."""
+    tasks = math.ceil(source_bytes(texts) / _SOURCE_BYTES_PER_TASK)
+    return max(tasks, task_slots(texts.sparkSession))
+
+
 class _WordCache:
     """The ids of the words that a task has met, forgotten whenever they outgrow their budget."""
 
@@ -87,7 +102,8 @@ class _WordCache:
         self._tokenizer = tokenizer
         self._by_words = by_words
         self._forget()
-        probe = pa.array([_PROBE])
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([_PROBE, *added, _PROBE])])
         self._by_words &= self.encode(probe)[0].tolist() == self._tokenize(probe)[0].as_py()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,11 +147,16 @@ class _WordCache:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The offsets of the texts, and of each space that surely follows no other white space."""
+    """The offsets of the texts, and the places in them where a word surely ends.
+
+    Those are a space after anything but white space, and a comma or full stop after A-Z or 0-9.
+    """
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
     spaces = np.flatnonzero(data[2:] == 0x20) + 2
     last, last_but_one = data[spaces - 1], data[spaces - 2]
     may_be_wide_space = (last >= 0x80) & np.isin(last_but_one, _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[(last > 0x20) & ~may_be_wide_space]] = True
+    is_cut[stops[_IS_ALPHANUMERIC[data[stops - 1]]]] = True
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
