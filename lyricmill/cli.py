@@ -55,32 +55,41 @@ JOBS: dict[str, Job] = {
 }
 
 
+def stores_files(job: Job) -> bool:
+    """Whether a job takes an output folder."""
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def run_job(
-    spark: SparkSession, name: str, input_dir: str, output_dir: str, **options: object
+    spark: SparkSession, job: Job, input_dir: str, output_dir: str, **options: object
 ) -> DataFrame:
-    """Run a job by name. A report that stores nothing itself is published under that name."""
-    job = JOBS[name]
-    if "output_dir" in inspect.signature(job).parameters:
+    """Run a job. A report that stores nothing itself is published under the job's name."""
+    if stores_files(job):
         return job(spark, input_dir, output_dir, **options)
-    return (Output(spark, output_dir) / name).publish_table(job(spark, input_dir, **options))
+    report = job(spark, input_dir, **options)
+    return (Output(spark, output_dir) / job.__name__).publish_table(report)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    run: Callable[..., DataFrame] = run_job,
+) -> None:
     """Parse the command line and run its job."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, master, shown = options.pop("job"), options.pop("master"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lyricmill").setLevel(logging.INFO)
-    result = run_job(create_session(master), name, **options)
+    result = run(create_session(master), jobs[name], **options)
     if shown:
         result.show(shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="lyricmill", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,

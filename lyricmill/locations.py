@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as PyArrow takes it, which has one scheme for S3 where Hadoop has several."""
+    return re.sub(r"^s3[an]:", "s3:", uri)
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -13,8 +20,8 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The absolute URI, which means the same on every machine."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The absolute URI under which PyArrow reaches it from any machine."""
+        return arrow_uri(self._files.makeQualified(self._path).toUri().toASCIIString())
 
     def absolute(self) -> str:
         """The absolute path with its file system, without the escapes of a URI."""

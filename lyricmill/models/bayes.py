@@ -86,7 +86,8 @@ class NaiveBayes(ABC):
     def _totals(self, vocabulary: Vocabulary, sizes: list[int]) -> tuple[int, list[float]]:
         """The size of the vocabulary, and each class's total over it."""
         size = array_literal(sizes, "array<bigint>")[F.col("class_no")]
-        pairs = vocabulary.members.select(F.posexplode(self.evidence)).toDF("at", "class_no", "seen")
+        pairs = vocabulary.members.select(F.posexplode(self.evidence))
+        pairs = pairs.toDF("at", "class_no", "seen")
         summed = pairs.groupBy("class_no").agg(
             F.count_if(F.col("at") == 0).alias("first_of"),
             F.count("*").alias("terms"),

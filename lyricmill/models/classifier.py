@@ -63,7 +63,7 @@ class Classifiers:
     """One or more fitted classifiers over the same classes and vocabulary.
 
     Attributes:
-        weights: has a column per classifier, indexed by class and null for terms outside the vocabulary.
+        weights: has a column per classifier, indexed by class; null outside the vocabulary.
         notes: JSON values that are stored with the classifiers, such as how texts were prepared.
     """
 
@@ -120,7 +120,7 @@ class Classifiers:
         )
 
     def save(self, output: Output, **notes: object) -> Classifiers:
-        """Publish the classifiers with their vocabulary and further notes, and return the stored copy."""
+        """Publish the classifiers, their vocabulary and any notes; return the stored copy."""
         description = {
             "classes": self.classes,
             "label_type": self.label_type,
@@ -156,7 +156,8 @@ class Classifiers:
 
     def all_weights(self, name: str) -> Column:
         """A term's weight for every class, as an expression over the rows of `weights`."""
-        return F.transform(self.unseen(name), lambda base, k: base + F.nvl(F.col(name)[k], F.lit(0)))
+        stored = F.col(name)
+        return F.transform(self.unseen(name), lambda base, k: base + F.nvl(stored[k], F.lit(0)))
 
     def unseen(self, name: str) -> Column:
         """A classifier's `Scorer.unseen` as an array; zeros if it has none."""
@@ -201,7 +202,8 @@ def class_scores(
     if classes <= CLASSES_SIDE_BY_SIDE:
         sums = F.expr(sql_array(f"nvl(sum({amount} * {weights}[{k}]), 0)" for k in range(classes)))
     else:
-        places = F.map_keys(weights) if unseen is not None else F.expr(f"sequence(0, {classes - 1})")
+        every_class = F.sequence(F.lit(0), F.lit(classes - 1))
+        places = F.map_keys(weights) if unseen is not None else every_class
         values = F.map_values(weights) if unseen is not None else F.col(weights)
         scaled = F.transform(values, lambda value: value * F.expr(amount))
         sums = _sums_by_place(F.when(F.isnotnull(weights), places), scaled, classes)

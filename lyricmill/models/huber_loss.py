@@ -33,7 +33,7 @@ def loss_at(
 class SparseRows:
     """A batch of training rows as NumPy arrays.
 
-    A row has its `class_no`, `fold` and `stiffness`, and the `slots` and `values` of the terms whose
+    A row has its `class_no`, `fold` and `stiffness`, and the `slots` and `values` of terms whose
     weights are broadcast. If other weights are joined, `offsets` has their part of its scores.
     """
 

@@ -21,7 +21,7 @@ _ADVANTAGE_DECIMALS = 9
 def list_weights(models: Classifiers, name: str, with_bias: bool = True) -> DataFrame:
     """One classifier as rows of (label, term, weight).
 
-    The weight that a naive Bayes class gives to all terms it never saw is listed once, as "<other>".
+    The weight that a naive Bayes class gives to terms it never saw is listed once, as "<other>".
 
     Args:
         with_bias: list each class's bias as "<bias>".

@@ -74,7 +74,9 @@ def title_winners(taken: DataFrame) -> DataFrame:
     return latest_per_key(taken, ["genre", "title"], ["last_entry", "song_rank"])
 
 
-def corpus_entries(artists: DataFrame, songs: DataFrame, limit: int = SONGS_PER_ARTIST) -> DataFrame:
+def corpus_entries(
+    artists: DataFrame, songs: DataFrame, limit: int = SONGS_PER_ARTIST
+) -> DataFrame:
     """The `title_winners` under their file names: (genre, song, song_id, artist, fetched_at)."""
     song = song_file_name(F.col("title")).alias("song")
     winners = title_winners(taken_songs(artists, songs, limit))

@@ -73,7 +73,8 @@ def _forks(texts: DataFrame) -> DataFrame:
     letters = both_ways.select(
         _name_id(text), F.length(text).alias("length"), "backwards", spelled.alias("spelled")
     )
-    letters = letters.select("*", F.posexplode(F.array_append("spelled", "")).alias("depth", "letter"))
+    to_the_end = F.posexplode(F.array_append("spelled", ""))
+    letters = letters.select("*", to_the_end.alias("depth", "letter"))
 
     # A running hash of all that was read before each letter.
     reading = Window.partitionBy("name_id", "backwards").orderBy(depth)

@@ -90,7 +90,7 @@ def cut_text(length: int | None) -> Column:
 def prepare_examples(
     features: DataFrame, excluded_genres: Sequence[str] = UNMODELLED_GENRES
 ) -> Examples:
-    """Clean the rows, cut each genre to the named songs of the smallest, and drop unlabelled ones."""
+    """Clean the rows, cut each genre to the smallest one's named songs, and drop the unlabelled."""
     kept = features.filter(is_modelled(excluded_genres))
     shortest = F.min(F.length(strip_digits(F.col("cleaned_lyrics")))).alias("shortest")
     genres = kept.groupBy("genre").agg(shortest, F.count("song").alias("named"))
@@ -106,7 +106,8 @@ def count_preparation_steps(
 ) -> DataFrame:
     """For each genre, the rows and characters that cleaning and balancing leave."""
     text = F.col("text")
-    marked = features.withColumn("text", F.when(is_modelled(excluded_genres), F.col("cleaned_lyrics")))
+    modelled_text = F.when(is_modelled(excluded_genres), F.col("cleaned_lyrics"))
+    marked = features.withColumn("text", modelled_text)
     genres = marked.groupBy("genre").agg(
         F.count("*").alias("input_rows"),
         F.count(text).alias("clean_rows"),

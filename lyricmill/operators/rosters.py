@@ -133,6 +133,6 @@ def audit_artists(predictions: DataFrame, listed: DataFrame) -> DataFrame:
         F.sum(F.when(is_listed, F.col("votes")).otherwise(0)).alias("agreeing_songs"),
         F.first("groups").alias("groups"),
     )
-    verdict = F.when(F.col("groups").isNull(), "unlisted").when(F.col("group_count") == 0, "no_group")
+    verdict = F.when(F.isnull("groups"), "unlisted").when(F.col("group_count") == 0, "no_group")
     verdict = verdict.when(is_listed, "confirmed").otherwise("contradicted")
     return tallied.withColumn("verdict", verdict).drop("groups")

@@ -209,7 +209,9 @@ def folded_training_set(rows: DataFrame) -> TrainingSet:
     return TrainingSet(spread_if_small(folded, "row_id"))
 
 
-def search_bernoulli(training: TrainingSet, alphas: Sequence[float] = BERNOULLI_ALPHAS) -> DataFrame:
+def search_bernoulli(
+    training: TrainingSet, alphas: Sequence[float] = BERNOULLI_ALPHAS
+) -> DataFrame:
     """The work of `tune_bernoulli_alpha`, for any `folded_training_set`."""
     accuracies = tuning.cross_validate_bayes(training, [DEFAULT_TERMS], [*map(Bernoulli, alphas)])
     return _best_alpha(accuracies, alphas)

@@ -157,10 +157,9 @@ def rescreen_corpus(
     corpus = corpus_table(output)
     artists = listed_artists(spark, input_dir)
     fetches = read_table(spark, input_dir, "song_catalog")
-    old, new = (
-        materialize(catalog.corpus_entries(artists, catalog.current_songs(fetches, *terms)), "songs")
-        for terms in ((), (excluded_terms, non_song_terms))
-    )
+    rescreened = catalog.current_songs(fetches, excluded_terms, non_song_terms)
+    old = materialize(catalog.corpus_entries(artists, catalog.current_songs(fetches)), "old-songs")
+    new = materialize(catalog.corpus_entries(artists, rescreened), "new-songs")
     if not corpus.exists():
         corpus.upsert(catalog.with_lyrics(old, fetches))
 
@@ -242,7 +241,8 @@ def refresh_corpus(spark: SparkSession, input_dir: str, output_dir: str | None =
     corpus = corpus_table(Output.at(spark, output_dir))
     files = last_saved(read_table(spark, input_dir, "lyric_files"))
     incoming = lookups.last_saves(read_table(spark, input_dir, "artist_lookups"))
-    names = incoming.select(CORPUS_KEY).join(files.select(*CORPUS_KEY, "doc_id"), CORPUS_KEY, "left")
+    file_ids = files.select(*CORPUS_KEY, "doc_id")
+    names = incoming.select(CORPUS_KEY).join(file_ids, CORPUS_KEY, "left")
     names = broadcast_if_small(names)
 
     pending = files
@@ -257,7 +257,8 @@ def refresh_corpus(spark: SparkSession, input_dir: str, output_dir: str | None =
     unlisted = broadcast_if_small(stored.select(CORPUS_KEY).join(listed, CORPUS_KEY, "left_anti"))
     action = F.when(F.col("doc_id").isNull(), "inserted").otherwise("replaced").alias("action")
     current = stored.join(unlisted, CORPUS_KEY, "left_anti")
-    return current.join(names.select(*CORPUS_KEY, action), CORPUS_KEY, "left").fillna("kept", "action")
+    marked = current.join(names.select(*CORPUS_KEY, action), CORPUS_KEY, "left")
+    return marked.fillna("kept", "action")
 
 
 def export_corpus_tree(

@@ -213,7 +213,7 @@ def _best_settings(model: str, training: TrainingSet) -> dict:
 def _store_tuned(
     training: TrainingSet, winners: list[dict], output: Output, text_length: int
 ) -> list[Classifiers]:
-    """Fit and store each model with its winning settings. Equal term settings share their counts."""
+    """Fit and store each model with its winning settings. Equal term settings count once."""
     alike = defaultdict(dict)
     for best in winners:
         alike[TermSettings(best["max_words"], best["max_df_percent"] / 100)][best["model"]] = best

@@ -100,7 +100,9 @@ def model_outcomes(predictions: DataFrame) -> DataFrame:
     return evaluation.count_outcomes(stacked, ["model"])
 
 
-def publish_reports(outcomes: DataFrame, cells: DataFrame, groups: DataFrame, output: Output) -> None:
+def publish_reports(
+    outcomes: DataFrame, cells: DataFrame, groups: DataFrame, output: Output
+) -> None:
     """Publish the `cells` as `confusion_matrices` and the outcomes' `class_reports`, both named."""
     matrices = evaluation.with_class_names(cells, groups)
     reports = evaluation.report_classes(outcomes, ["model"], groups)

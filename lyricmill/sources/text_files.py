@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -102,7 +101,8 @@ def read_song_tree(
     is_plain = path.endswith(TEXT_SUFFIX)
     aside = F.from_json(text, "genre string, song string, lyrics string")
     files = read_whole_files(spark, root, (TEXT_SUFFIX, _SIDE_SUFFIX))
-    songs = files.select(F.inline(F.array(F.when(is_plain, plain).otherwise(aside))), path, "saved_at")
+    song = F.inline(F.array(F.when(is_plain, plain).otherwise(aside)))
+    songs = files.select(song, path, "saved_at")
     is_song = F.col("song").endswith(TEXT_SUFFIX) & (F.col("lyrics") != "")
     is_song &= is_plain | path.endswith(_side_path())
     hidden = F.col("genre").rlike(r"\A[._]") | F.col("song").rlike(r"\A[._]")
@@ -131,7 +131,8 @@ def write_song_tree(songs: DataFrame, root: str) -> None:
 
     is_plain = fits("genre") & fits("song")
     path = F.when(is_plain, F.concat_ws("/", "genre", "song")).otherwise(_side_path())
-    text = F.when(is_plain, F.col("lyrics")).otherwise(F.to_json(F.struct("genre", "song", "lyrics")))
+    aside = F.to_json(F.struct("genre", "song", "lyrics"))
+    text = F.when(is_plain, F.col("lyrics")).otherwise(aside)
     writable = songs.filter(reason_against_file().isNull())
     write_files(writable.select(path.alias("path"), text.alias("text")), root)
 
@@ -145,8 +146,7 @@ def write_files(pieces: DataFrame, root: str, protect_first_character: bool = Fa
     Line readers take a leading U+FEFF for an encoding mark and drop it. With
     `protect_first_character`, a text that starts with that character gets a mark in front.
     """
-    # Arrow has one scheme for S3 where Hadoop has several.
-    uri = re.sub(r"^s3[an]:", "s3:", Location(pieces.sparkSession, root).uri())
+    uri = Location(pieces.sparkSession, root).uri()
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(uri)

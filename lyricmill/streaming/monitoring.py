@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lyricmill.models.vocabulary import DEFAULT_TERMS, distinct_terms
 from lyricmill.operators.joins import broadcast_if_small
+from lyricmill.operators.partitioning import spread_if_small
 from lyricmill.operators.preparation import training_rows
-from lyricmill.session import run_together, task_slots
+from lyricmill.session import run_together
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import CountTable
 from lyricmill.sources.tables import stream_table
@@ -36,7 +37,7 @@ def stream_bayes_counts(
     present = distinct_terms(DEFAULT_TERMS.max_words)
 
     def add(examples: DataFrame, batch_id: int) -> None:
-        dealt = examples.repartition(task_slots(spark), "row_id")
+        dealt = spread_if_small(examples, "row_id")
         postings = dealt.select("group_no", F.explode(present).alias("term"))
         term_counts = postings.groupBy(by_term.key).agg(F.count("*").alias("doc_count"))
         group_counts = examples.groupBy(by_group.key).agg(F.count("*").alias("group_rows"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lyricmill.models.classifier import Classifiers
 from lyricmill.operators import corpus, lyrics
+from lyricmill.operators.partitioning import spread_if_small
 from lyricmill.plans.classifiers import bernoulli_nb_fit
 from lyricmill.plans.lyrics import read_lemmas, read_word_tables
-from lyricmill.session import run_together, task_slots
+from lyricmill.session import run_together
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.stored_tables import AppendTable
 from lyricmill.sources.tables import FEATURE_COLUMNS, feature_schema, read_table, stream_table
@@ -32,7 +33,8 @@ def stream_song_features(
     word_tables = read_word_tables(spark, input_dir)
     groups = read_table(spark, input_dir, "genre_groups")
 
-    def append(songs: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
+        songs = spread_if_small(batch, "doc_id")
         measured = lyrics.with_features(songs, _KEY, *word_tables).filter("long_enough")
         table.append(corpus.with_group(measured, groups), batch_id)
 
@@ -59,7 +61,8 @@ def stream_genre_predictions(
 
     model, lemmas = run_together(spark, stored_model, lambda: read_lemmas(spark, input_dir))
 
-    def append(songs: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
+        songs = spread_if_small(batch, "doc_id")
         texts = lyrics.usable_texts(songs.select("doc_id", "genre", "lyrics"), _KEY, lemmas)
         table.append(model.predict(texts).select("doc_id", "genre", "bernoulli.*"), batch_id)
 
@@ -69,6 +72,4 @@ def stream_genre_predictions(
 
 
 def _arriving_songs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The stream of songs, dealt out to all cores because a batch may be a single file."""
-    songs = corpus.only_songs(stream_table(spark, input_dir, "lyric_files"))
-    return songs.repartition(task_slots(spark), *_KEY)
+    return corpus.only_songs(stream_table(spark, input_dir, "lyric_files"))

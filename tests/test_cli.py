@@ -1,7 +1,10 @@
-"""The command line."""
+"""The command line and the examples that introduce the library."""
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from lyricmill import cli
@@ -35,3 +38,10 @@ def test_a_job_writes_its_own_outputs(spark, awkward, tmp_path, capsys):
     assert {entry.name for entry in tmp_path.iterdir()} == {"corpus", "unmatched_artists"}
     shown = capsys.readouterr().out
     assert "Song 5.txt" in shown and "Song 6.txt" not in shown
+
+
+def test_the_python_examples_in_the_readme_run(spark, awkward, capsys):
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    examples = re.findall(r"```python\n(.*?)```", readme.partition("## Input")[0], re.DOTALL)
+    exec("".join(examples).replace('"tables"', repr(awkward.path)), {})
+    assert len(examples) == 2 and "presence|vote|" in capsys.readouterr().out

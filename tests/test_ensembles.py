@@ -15,6 +15,10 @@ from tests.awkward import GROUPS, feature_row
 from tests.dense_models import cross_validate, fit_dense, training_records
 from tests.support import Warehouse, assert_rows, published, stopping_at, tuples
 
+FLAGGED_EXAMPLES = f"""
+SELECT balanced.*, is_training
+FROM ({examples_sql.BALANCED_EXAMPLES}) balanced JOIN song_features USING (row_id)
+"""
 WORDS = {
     ("blues", 1): "rain train delta sorrow",
     ("rock", 2): "loud guitar steel thunder",
@@ -61,7 +65,8 @@ def test_a_stored_ensemble_labels_lines_without_the_training_tables(spark, songs
     assert_rows(ensembles.apply_stored_ensemble(spark, songs.path, model), expected)
 
     lines = Warehouse.create(tmp_path / "in", feature_csv_lines=songs.records("feature_csv_lines"))
-    cli.main(["label_feature_csv", f"--input={lines.path}", f"--output={tmp_path}", "--model", model])
+    folders = ["--input", lines.path, "--output", str(tmp_path), "--model", model]
+    cli.main(["label_feature_csv", *folders])
     assert_rows(published(spark, tmp_path / "line_predictions"), expected)
     assert_rows(published(spark, tmp_path / "unscored_lines").drop_columns("line"), unscored)
 
@@ -71,17 +76,19 @@ def test_the_winning_settings_reach_the_ensemble(spark, songs, tmp_path):
     names = {(cell["actual_name"], cell["predicted_name"]) for cell in cells}
     assert len(cells) == 4 and ("Blues", "Rock") in names
 
-    balanced = songs.query(examples_sql.BALANCED_EXAMPLES).to_pylist()
+    balanced = songs.query(FLAGGED_EXAMPLES).to_pylist()
     tested = [row for row in balanced if row["is_training"] == 0]
     for best in published(spark, tmp_path / "best_settings").to_pylist():
         model, alpha = best["model"], best["alpha"]
         terms = {"max_words": best["max_words"], "max_df": best["max_df_percent"] / 100}
         accuracy = cross_validate(balanced, model, alpha, **terms)
-        assert best["mean_accuracy"] == pytest.approx(accuracy, abs=0.05 * (model == "linear") + 1e-9)
+        leeway = 0.05 if model == "linear" else 1e-9
+        assert best["mean_accuracy"] == pytest.approx(accuracy, abs=leeway)
         dense = fit_dense(training_records(balanced), **terms)
         predicted = getattr(dense, model)([row["cleaned_lyrics"] for row in tested], alpha)
         expected = Counter(zip((row["group_no"] for row in tested), predicted))
-        assert Counter({(c["actual"], c["predicted"]): c[f"{model}_songs"] for c in cells}) == expected
+        found = {(cell["actual"], cell["predicted"]): cell[f"{model}_songs"] for cell in cells}
+        assert Counter(found) == expected
         stored = Classifiers.load(Output(spark, str(tmp_path / "tuned_models" / model)))
         assert (list(stored.scorers), stored.notes["alpha"]) == ([model], alpha)
     assert sum(cell["vote_songs"] for cell in cells) == len(tested)
@@ -94,10 +101,11 @@ def test_each_exclusion_trial_balances_and_trains_on_its_own(spark, songs):
     assert [everything[name] for name in figures] == [20, 3, 45, 15, 1 / 3]
     assert [without[name] for name in figures] == [20, 2, 30, 10, 0.5]
 
-    balanced = songs.query(examples_sql.BALANCED_EXAMPLES).to_pylist()
+    balanced = songs.query(FLAGGED_EXAMPLES).to_pylist()
     tested = [row for row in balanced if row["is_training"] == 0]
     assert without["text_length"] == len(tested[0]["cleaned_lyrics"])
-    predicted = fit_dense(training_records(balanced)).bernoulli([r["cleaned_lyrics"] for r in tested])
+    texts = [row["cleaned_lyrics"] for row in tested]
+    predicted = fit_dense(training_records(balanced)).bernoulli(texts)
     right = sum(label == row["group_no"] for label, row in zip(predicted, tested))
     assert without["bernoulli_accuracy"] == right / len(tested)
 

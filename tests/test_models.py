@@ -204,7 +204,8 @@ def test_a_thousand_and_one_classes(spark, tmp_path):
 
 
 def test_scores_do_not_depend_on_how_the_classes_are_summed(spark, monkeypatch):
-    models = Classifiers.fit(TrainingSet(frame(spark, FOUR_SONGS, EXAMPLES)), classifiers.ensemble())
+    training = TrainingSet(frame(spark, FOUR_SONGS, EXAMPLES))
+    models = Classifiers.fit(training, classifiers.ensemble())
     texts = frame(spark, [(1, "blue guitar blue"), (2, "loud night"), (3, "")], TEXTS)
     side_by_side = [row[1:] for row in tuples(models.score(texts))]
     monkeypatch.setattr(classifier, "CLASSES_SIDE_BY_SIDE", 0)

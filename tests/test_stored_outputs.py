@@ -134,7 +134,8 @@ def test_a_stopped_rescreening_loses_no_song_and_a_rerun_completes_it(spark, awk
     assert_rows(rescreen().filter("action != 'removed'").select(columns), expected)
     assert_rows(stored(), expected)
     changes = tuples(published(spark, tmp_path / "corpus_changes").select(["song", "action"]))
-    assert ("Song 5.txt", "removed") in changes and "added" in dict(changes).values()
+    # The song that moves up has the title of an earlier one.
+    assert set(changes) == {("Song 5.txt", "removed"), ("Song 3.txt", "replaced")}
 
 
 def test_collecting_keeps_songs_stored_under_other_titles(spark, awkward, tmp_path):
