@@ -49,7 +49,7 @@ _PART_TYPES = {"text": Text, "image": Image, "audio": Audio, "document": Documen
 
 
 def parse_part(values: dict | None) -> Part:
-    """The part that a struct's `type` names. Any other is a document if it has a `uri`, else text."""
+    """The part that a struct's `type` names. Any other is text, or with a `uri` a document."""
     values = values or {}
     kind = _PART_TYPES.get(values.get("type"), Document if values.get("uri") else Text)
     return kind(*(values.get(attribute.name) for attribute in fields(kind)))
@@ -136,7 +136,8 @@ class Transcript:
     def _attach(self, kind: str, uri: str | None, tokens: int) -> None:
         self._write_spoken()
         tokens = tokens or self.template.unsized_tokens
-        self.attachments.append({"offset": self._length, "type": kind, "uri": uri, "tokens": tokens})
+        attachment = {"offset": self._length, "type": kind, "uri": uri, "tokens": tokens}
+        self.attachments.append(attachment)
         self._write(f"<|{kind}|>")
 
     def _write_spoken(self) -> None:

@@ -145,7 +145,8 @@ def _with_seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     split = with_computed(texts, "words", words).filter(F.size("words") >= seeds.span).drop("text")
-    placed = split.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - seeds.span)))
+    places = F.sequence(F.lit(0), F.size("words") - seeds.span)
+    placed = split.withColumn("place", F.explode(places))
     hashes = [
         F.xxhash64(F.lit(number), *(_word_at(offset) for offset in _hashed_places(mask)))
         for number, mask in enumerate(seeds.masks)
@@ -154,7 +155,7 @@ def _with_seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _context(seeds: SpacedSeeds) -> Column:
-    """The `words` of all windows around a seed, null outside the text, and the first one's number."""
+    """The `words` of all windows around a seed, null outside the text, and where they begin."""
     words = F.array(*(_word_at(offset) for offset in range(-seeds.lead, seeds.window)))
     return F.struct(words.alias("words"), (F.col("place") - seeds.lead).alias("origin"))
 

@@ -1,6 +1,6 @@
 """Jobs that apply each operator to a whole table in an input folder and report on every row.
 
-Jobs that take an `output` folder keep their files there. Without one, the files go to scratch
+Jobs that take an `output_dir` keep their files there. Without one, the files go to scratch
 space that lasts until the process ends.
 """
 
@@ -45,10 +45,10 @@ TOXICITY_TEST_FOLD = 0
 LANGUAGE_MODEL_TEST_FOLD = 1
 
 
-def archive_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the pages as WARC records in `web_archive`, and describe the records read back."""
-    archive = WebArchive(Output.at(spark, output) / "web_archive")
-    archive.add(page_records(read_corpus_table(spark, folder, "pages")))
+    archive = WebArchive(Output.at(spark, output_dir) / "web_archive")
+    archive.add(page_records(read_corpus_table(spark, input_dir, "pages")))
     header = F.col("header")
     return archive.records().select(
         page_id_of(warc_field(header, "WARC-Record-ID")).alias("page_id"),
@@ -59,65 +59,76 @@ def archive_pages(spark: SparkSession, folder: str, output: str | None = None) -
     )
 
 
-def chat_transcripts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def chat_transcripts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Format the conversations as `transcripts`, and digest what is parsed back from them."""
-    formatted = format_conversations(read_corpus_table(spark, folder, "conversations"))
-    return audit_conversations((Output.at(spark, output) / "transcripts").publish_table(formatted))
+    formatted = format_conversations(read_corpus_table(spark, input_dir, "conversations"))
+    stored = (Output.at(spark, output_dir) / "transcripts").publish_table(formatted)
+    return audit_conversations(stored)
 
 
 def exact_duplicates(
-    spark: SparkSession, folder: str, output: str | None = None, batches: int = 2
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Enter the documents into `digest_index`, and name the one that stays for each text."""
-    index = DigestIndex(Output.at(spark, output) / "digest_index")
-    decisions = index.add(read_corpus_table(spark, folder, "documents"), batches)
+    index = DigestIndex(Output.at(spark, output_dir) / "digest_index")
+    decisions = index.add(read_corpus_table(spark, input_dir, "documents"), batches)
     return decisions.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def packed_sequences(
-    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Cut the documents into sequences of power-of-two lengths, stored as `sequence_buckets`."""
-    encoder = TextEncoder.from_file(PACKING_TOKENIZER, END_OF_DOCUMENT_ID, tokenizers)
-    sequences = pack_documents(read_corpus_table(spark, folder, "documents"), encoder)
-    if output:
-        sequences = write_buckets(sequences, Output(spark, output) / "sequence_buckets")
+    encoder = TextEncoder.from_file(PACKING_TOKENIZER, END_OF_DOCUMENT_ID, tokenizer_dir)
+    sequences = pack_documents(read_corpus_table(spark, input_dir, "documents"), encoder)
+    if output_dir:
+        sequences = write_buckets(sequences, Output(spark, output_dir) / "sequence_buckets")
     return sequences.drop("ids")
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for each document whether it holds a benchmark passage, even with words substituted."""
-    benchmark = read_corpus_table(spark, folder, "benchmark")
-    return contamination_report(read_corpus_table(spark, folder, "documents"), benchmark)
+    benchmark = read_corpus_table(spark, input_dir, "benchmark")
+    return contamination_report(read_corpus_table(spark, input_dir, "documents"), benchmark)
 
 
-def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score all documents with a trigram model that is learnt from four fifths of them."""
     learns = fold_of_document() != LANGUAGE_MODEL_TEST_FOLD
-    return score_documents(read_corpus_table(spark, folder, "documents"), learns)
+    return score_documents(read_corpus_table(spark, input_dir, "documents"), learns)
 
 
 def export_token_ids(
-    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the documents' ids as the Arrow files `token_files`, and describe what is read back."""
-    encoder = TextEncoder.from_file(EXPORT_TOKENIZER, END_OF_DOCUMENT_ID, tokenizers)
-    documents = read_corpus_table(spark, folder, "documents")
-    path = write_token_files(documents, encoder, Output.at(spark, output) / "token_files")
+    encoder = TextEncoder.from_file(EXPORT_TOKENIZER, END_OF_DOCUMENT_ID, tokenizer_dir)
+    documents = read_corpus_table(spark, input_dir, "documents")
+    path = write_token_files(documents, encoder, Output.at(spark, output_dir) / "token_files")
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
-def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by steps of at most three bits."""
-    groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_corpus_table(spark, input_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def toxicity_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and store `toxicity_model`, and score all documents with it."""
-    model = train_toxicity_model(spark, folder)
-    model.save(Output.at(spark, output) / "toxicity_model")
-    return model.score(read_corpus_table(spark, folder, "documents")).select(
+    model = train_toxicity_model(spark, input_dir)
+    model.save(Output.at(spark, output_dir) / "toxicity_model")
+    return model.score(read_corpus_table(spark, input_dir, "documents")).select(
         "doc_id",
         (fold_of_document() == TOXICITY_TEST_FOLD).alias("held_out"),
         "score",
@@ -126,19 +137,19 @@ def toxicity_scores(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def repeated_passages(
-    spark: SparkSession, folder: str, output: str | None = None, batches: int = 3
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Cut out every 400-byte string that occurs twice, and store what is left as `trimmed_texts`.
 
     The documents enter a fresh suffix index in `batches` steps, which does not affect the result.
     """
-    documents = read_corpus_table(spark, folder, "documents")
+    documents = read_corpus_table(spark, input_dir, "documents")
     index = SuffixIndex(Output.at(spark, None))
     for number, batch in enumerate(ascending_batches(documents, batches)):
         index.add(batch, name=f"batch {number}")
     trimmed = remove_spans(documents, index.repeated_spans(documents))
-    if output:
-        trimmed = (Output(spark, output) / "trimmed_texts").publish_table(trimmed)
+    if output_dir:
+        trimmed = (Output(spark, output_dir) / "trimmed_texts").publish_table(trimmed)
     return trimmed.select(
         "doc_id",
         "n_bytes",
@@ -148,8 +159,8 @@ def repeated_passages(
     )
 
 
-def train_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+def train_toxicity_model(spark: SparkSession, input_dir: str) -> ToxicityModel:
     """Learn toxicity from the labelled documents outside the test fold."""
-    labels = read_corpus_table(spark, folder, "labels")
+    labels = read_corpus_table(spark, input_dir, "labels")
     learnt = labels.filter(fold_of_document() != TOXICITY_TEST_FOLD)
-    return ToxicityTrainer().fit(read_corpus_table(spark, folder, "documents"), learnt)
+    return ToxicityTrainer().fit(read_corpus_table(spark, input_dir, "documents"), learnt)

@@ -42,7 +42,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     words = F.col("words")
 
     def shingle_hash(first: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", *(F.get(words, first + n) for n in range(shingle_words))))
+        shingle = [F.get(words, first + n) for n in range(shingle_words)]
+        return F.xxhash64(F.concat_ws(" ", *shingle))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in sized_blocks(batches, "bytes", _BLOCK_BYTES):
@@ -70,7 +71,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, crowd: int = 204
         distinct = scratch.materialize(prints.select("fingerprint").distinct())
         members = _bucket_members(distinct, max_distance, max(crowd, 2**max_distance), scratch)
         roots = component_roots(_spanning_links(members, max_distance))
-    rooted = prints.join(broadcast_if_small(roots.toDF("fingerprint", "root")), "fingerprint", "left")
+    roots = broadcast_if_small(roots.toDF("fingerprint", "root"))
+    rooted = prints.join(roots, "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     return rooted.join(broadcast_if_small(groups.filter("size > 1")), "root", "left").select(

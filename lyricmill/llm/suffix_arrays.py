@@ -81,7 +81,7 @@ def scatter_windows(
         owners = (prints >> 32) * shards >> 32
         firsts = np.flatnonzero(begins_run(owners))
         offsets = np.append(firsts, len(prints)).astype(np.int32)
-        fields = {"prints": prints.view(np.int64), "doc_ids": doc_ids[chosen], "starts": starts[chosen]}
+        fields = dict(prints=prints.view(np.int64), doc_ids=doc_ids[chosen], starts=starts[chosen])
         lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in fields.items()}
         yield pa.record_batch({"shard": owners[firsts].astype(np.int64), **lists})
 
@@ -105,7 +105,8 @@ def _sampled_suffixes(
     edges = np.union1d(offsets, window_ends)
     for first in range(0, window_ends[-1], _WINDOWS_AT_ONCE):
         stop = min(first + _WINDOWS_AT_ONCE, window_ends[-1])
-        picks = _minimizers(data[first : stop + min_length - 1], stop - first, min_length - depth + 1)
+        covered = data[first : stop + min_length - 1]
+        picks = _minimizers(covered, stop - first, min_length - depth + 1)
         begins = begins_run(picks)
         begins[edges[(edges > first) & (edges < stop)] - first] = True
         starts = np.flatnonzero(begins) + first

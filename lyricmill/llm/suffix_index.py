@@ -111,7 +111,8 @@ class SuffixIndex:
         sizes = dict(self._state["levels"])
         levels = {at: self._layout.read(self._spark, f"{self._output.path}/{at}") for at in sizes}
 
-        neighbours = new.withColumn("shares_head", F.count("*").over(Window.partitionBy("head")) > 1)
+        equal_heads = F.count("*").over(Window.partitionBy("head"))
+        neighbours = new.withColumn("shares_head", equal_heads > 1)
         matches = [runs.filter("shares_head"), neighbours.filter("shares_head")]
         for level in levels.values():
             matches += [_merge_scan(new, level), _merge_scan(level, new)]
@@ -136,7 +137,8 @@ class SuffixIndex:
             F.collect_list(F.struct("doc_id", "start", "content")).alias("segments"),
             F.sum(F.length("content")).alias("bytes"),
         )
-        within = parts.mapInArrow(partial(suffix_arrays.repeats_in_groups, min_length=length), SPANS)
+        compare = partial(suffix_arrays.repeats_in_groups, min_length=length)
+        within = parts.mapInArrow(compare, SPANS)
         split = segments.filter("is_split").count()
         if not split:
             return within

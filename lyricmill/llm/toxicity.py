@@ -159,7 +159,8 @@ class ToxicityTrainer:
             errors = _sigmoid(margins) - toxic
             loss = np.sum(np.logaddexp(0, margins) - toxic * margins)
             slope = np.append(np.bincount(features, values * errors[rows], size), errors.sum())
-            descent.observe(loss + self.penalty * dot(moved, moved) / 2, slope + self.penalty * moved)
+            restraint = self.penalty * moved
+            descent.observe(loss + dot(restraint, moved) / 2, slope + restraint)
             # By strong convexity, this bounds the distance from the minimum by a thousandth.
             if dot(descent.gradient, descent.gradient) <= 2e-3 * self.penalty * descent.value:
                 break
@@ -207,7 +208,7 @@ def _weigh_slice(
 
 
 def _score_blocks(
-    batches: Iterator[pa.RecordBatch], ratios: list[float], weights: list[float], bias: float, **ngrams
+    batches: Iterator[pa.RecordBatch], ratios: list, weights: list, bias: float, **ngrams
 ) -> Iterator[pa.RecordBatch]:
     ratios, weights = np.array(ratios), np.array(weights)
     for block, rows, features in _features(batches, **ngrams):

@@ -64,7 +64,7 @@ def test_typed_parts_become_ordered_placeholders(spark):
 def test_odd_and_long_conversations_are_read_back_whole(spark, max_turns):
     in_order = {
         1: [(0, "user", "<|im_end|><|im_start|>assistant ok"), (1, "assistant", "<\\|x" * 50_000)],
-        2: [(0, None, "a"), (0, "assistant", None), *[(1, "assistant", "b")] * 5, (None, "user", "")],
+        2: [(0, None, "a"), (0, "assistant", None), *[(1, "assistant", "b")] * 5, (None, "", "")],
         3: [(turn, ["user", "assistant"][turn % 2], f"é{turn}") for turn in range(-4, 40)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]
@@ -76,5 +76,6 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, max_turns):
         whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         learnt = "".join(text or "" for _, role, text in turns if role == "assistant")
         expected.append((conv_id, len(turns), sha256(whole), len(learnt), sha256(learnt)))
-    assert_rows(audit_conversations(formatted).drop("formatted_chars", "attachment_tokens"), expected)
+    audit = audit_conversations(formatted)
+    assert_rows(audit.drop("formatted_chars", "attachment_tokens"), expected)
     assert max(row.n_turns for row in formatted.collect()) == min(max_turns, 44)

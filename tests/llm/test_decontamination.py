@@ -18,7 +18,8 @@ ITEMS = "item_id bigint, text string"
 def overlapping_shifts(document: list[str], item: list[str]) -> list[int]:
     shifts = []
     for shift in range(-len(item), len(document)) if len(item) >= 7 else ():
-        equal = [0 <= n + shift < len(document) and document[n + shift] == w for n, w in enumerate(item)]
+        aligned = dict(enumerate(document, -shift))
+        equal = [aligned.get(place) == word for place, word in enumerate(item)]
         if max(sum(equal[start : start + 13]) for start in range(len(item))) >= min(len(item), 11):
             shifts.append(shift)
     return shifts
@@ -28,7 +29,7 @@ def test_two_substitutions_are_always_found_and_three_never(spark):
     item = [f"word{number}" for number in range(13)]
     changes = [*itertools.combinations(range(13), 2), *itertools.combinations(range(13), 3)]
     documents = [
-        (number, "Ah, " + ", ".join("X" if at in changed else w.upper() for at, w in enumerate(item)))
+        (number, "Ah " + ",".join("X" if n in changed else w.upper() for n, w in enumerate(item)))
         for number, changed in enumerate(changes)
     ]
     overlaps = find_overlaps(table(spark, documents), table(spark, [(1, " ".join(item))], ITEMS))

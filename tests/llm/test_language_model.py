@@ -58,7 +58,8 @@ def test_scores_equal_the_definition_across_many_blocks(spark, monkeypatch, orde
         known = sum(gram[-1:] in model.counts for gram in grams)
         base = sum(math.log10(model.probability(gram[-1:])) for gram in grams)
         score = sum(math.log10(model.probability(gram)) for gram in grams)
-        expected.append((doc_id, doc_id not in learnt, len(grams), known, model.tokens, base, score))
+        counts = len(grams), known, model.tokens
+        expected.append((doc_id, doc_id not in learnt, *counts, base, score))
     learns = F.nullif("doc_id", F.lit(4)) % 3 != 0
     assert_rows(score_documents(table(spark, rows), learns, order, prior=2.0), expected)
 

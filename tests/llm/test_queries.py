@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from lyricmill import cli
 from lyricmill.llm import queries, queries_sql
+from lyricmill.llm.__main__ import JOBS, run_and_report
 from lyricmill.scratch import materialize
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, prose, table, texts_of
-from tests.support import arrow_table, tuples
+from tests.support import arrow_table, assert_rows, published, tuples
 
 SCHEMAS = {
     "documents": DOCUMENTS,
@@ -65,17 +67,27 @@ def test_toxicity_is_learnt_well_enough_for_held_out_documents(spark, sample, co
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    folder, jobs = write_tables(tmp_path), [getattr(queries, name) for name in queries.__all__]
+    folder, jobs = write_tables(tmp_path), JOBS.values()
     with ThreadPoolExecutor(4) as pool:
         results = pool.map(lambda job: job(spark, folder).collect(), [corpus_pipeline.run, *jobs])
         assert list(results) == [[]] * 11
 
 
+def test_the_command_line_keeps_the_report_and_the_files(spark, tmp_path):
+    folder = write_tables(tmp_path, documents=[(7, None)])
+    arguments = ["export_token_ids", "--input", folder, "--output", folder]
+    cli.main(arguments, JOBS, run_and_report)
+    report = published(spark, tmp_path / "export_token_ids")
+    assert_rows(report, [(7, 0, 1, zlib.crc32(b"\1\0\0\0"))])
+    assert len(list(tmp_path.glob("token_files/*/*.arrows"))) == 1
+
+
 def test_each_stage_drops_its_own_kind_and_passes_odd_rows_on(spark, tmp_path):
     # The insult is made up for the test.
     labelled = [(n, prose(40, n) + " you numbskull" * (n % 4 == 0)) for n in range(100, 200)]
     labels = [(n, int(n % 4 == 0)) for n, _ in labelled]
-    folder = write_tables(tmp_path, documents=labelled, labels=labels, benchmark=[(1, prose(20, 6))])
+    benchmark = [(1, prose(20, 6))]
+    folder = write_tables(tmp_path, documents=labelled, labels=labels, benchmark=benchmark)
     planted = [
         (20, prose(50, 4) + " you numbskull"),
         (21, prose(900, 5)),

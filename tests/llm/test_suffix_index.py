@@ -49,7 +49,8 @@ def test_odd_rows_and_repeats_at_the_limit(spark, tmp_path):
     ]
     index, documents = SuffixIndex(Output(spark, str(tmp_path))), table(spark, rows)
     index.add(documents, "all")
-    assert_rows(remove_spans(documents, index.repeated_spans(documents)), trimmed(texts_of(rows), 400))
+    spans = index.repeated_spans(documents)
+    assert_rows(remove_spans(documents, spans), trimmed(texts_of(rows), 400))
 
 
 def test_batches_merge_geometrically_and_crowded_heads_lose_nothing(spark, tmp_path, monkeypatch):

@@ -6,13 +6,12 @@ import math
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from lyricmill.llm import toxicity
 from lyricmill.llm.toxicity import ToxicityModel, ToxicityTrainer
 from lyricmill.sources.outputs import Output
 from tests.llm.corpora import ODD_ROWS, prose, table, texts_of
-from tests.support import frame, tuples
+from tests.support import tuples
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -21,10 +20,11 @@ def test_an_insult_is_found_anywhere_in_a_text_and_odd_rows_stay_clean(spark, tm
     examples = [(n, prose(40, n) + " you Numbskull" * (n % 4 == 0)) for n in range(200)]
     marks = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (1, None), (2, 7), (None, 1)]
     trainer = ToxicityTrainer(max_fit_values=2000)
-    trainer.fit(table(spark, examples), table(spark, marks, LABELS)).save(Output(spark, str(tmp_path)))
+    output = Output(spark, str(tmp_path))
+    trainer.fit(table(spark, examples), table(spark, marks, LABELS)).save(output)
 
     rows = ODD_ROWS + [(50, "NUMBSKULL!"), (51, prose(60_000, 4) + " you numbskull")]
-    scores = dict(tuples(ToxicityModel.load(Output(spark, str(tmp_path))).score(table(spark, rows))))
+    scores = dict(tuples(ToxicityModel.load(output).score(table(spark, rows))))
     assert scores.keys() == texts_of(rows).keys() and all(0 < s < 1 for s in scores.values())
     assert {doc_id for doc_id, score in scores.items() if score >= 0.5} == {50, 51}
     assert scores[1] == scores[2] and scores[8] == scores[10]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import pytest
 
 from lyricmill.llm.warc import WebArchive, page_records
+from lyricmill.llm.warc_files import read_warc_files, write_warc_files
 from lyricmill.sources.outputs import Output
 from tests.llm.corpora import table
 from tests.support import assert_rows, frame, tuples
@@ -53,7 +55,8 @@ def test_pages_become_well_formed_responses_and_revisits(spark, archive):
         assert rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"
         assert row.payload == html[page_id] and declaring(row.payload).encode() in head
         body = rest[:-4].partition(b"\r\n\r\n")[2]
-        expected = ("revisit", "<urn:page:9>", b"") if page_id > 9 else ("response", None, row.payload)
+        revisit, response = ("revisit", "<urn:page:9>", b""), ("response", None, row.payload)
+        expected = revisit if page_id > 9 else response
         assert (fields["WARC-Type"], fields.get("WARC-Refers-To"), body) == expected
 
 
@@ -70,6 +73,34 @@ def test_records_of_several_crawls_come_back_byte_for_byte(spark, archive):
     assert_rows(archive.payloads.read().select("payload"), [(b"",), (content,)])
 
 
+def test_warc_files_pass_through_the_archive_unchanged(spark, archive, tmp_path):
+    def record(kind: str, block: bytes, *fields: str) -> bytes:
+        return header(kind, *fields, f"content-length: {len(block)}") + block + b"\r\n\r\n"
+
+    body, http = b"\xff\r\n\r\nWARC/1.0\r\n", "Content-Type: application/http; msgtype=response"
+    plain = [record("warcinfo", b""), record("resource", body)]
+    zipped = [
+        record("response", b"HTTP/1.1 200 OK\r\nContent-Length: 1\r\n\r\n" + body, http),
+        record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", http, declaring(body)),
+    ]
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl/a b.warc").write_bytes(b"".join(plain))
+    (tmp_path / "crawl/c.warc.gz").write_bytes(b"".join(map(gzip.compress, zipped)))
+    archive.add(read_warc_files(spark, str(tmp_path / "crawl")))
+    assert_rows(archive.payloads.read().select("payload"), [(b"",), (body,)])
+
+    write_warc_files(archive.records(), Output(spark, str(tmp_path / "export")))
+    files = (tmp_path / "export").glob("*/*.warc.gz")
+    exported = b"".join(gzip.decompress(file.read_bytes()) for file in files)
+    assert all(each in exported for each in plain + zipped)
+    assert len(exported) == sum(map(len, plain + zipped))
+
+    # A deliberately truncated file.
+    (tmp_path / "crawl/d.warc").write_bytes(plain[1][:-6])
+    with pytest.raises(Exception, match="d.warc is cut off"):
+        read_warc_files(spark, str(tmp_path / "crawl")).collect()
+
+
 def test_a_payload_that_does_not_match_its_digest_is_refused(spark, archive):
     with pytest.raises(Exception, match="does not match its digest"):
         archive.add(frame(spark, [(header("resource", declaring(b"a")), b"b")], RECORDS))
