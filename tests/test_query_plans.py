@@ -12,7 +12,7 @@ from lyricmill.plans import lyrics as lyrics_jobs
 from lyricmill.plans.rosters import listed_artists
 from lyricmill.sources.tables import read_table
 from tests.awkward import feature_row
-from tests.support import Warehouse, plan_of, session_settings
+from tests.support import Warehouse, plan_of, session_settings, shuffled_row_counts
 
 
 @pytest.fixture(autouse=True)
