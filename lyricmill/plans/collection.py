@@ -242,22 +242,22 @@ def refresh_corpus(spark: SparkSession, input_dir: str, output_dir: str | None =
     files = last_saved(read_table(spark, input_dir, "lyric_files"))
     incoming = lookups.last_saves(read_table(spark, input_dir, "artist_lookups"))
     file_ids = files.select(*CORPUS_KEY, "doc_id")
-    names = incoming.select(CORPUS_KEY).join(file_ids, CORPUS_KEY, "left")
-    names = broadcast_if_small(names)
+    names = broadcast_if_small(incoming.select(CORPUS_KEY).join(file_ids, CORPUS_KEY, "left"))
 
-    pending = files
+    unlisted = None
     if corpus.exists():
-        overwritten = broadcast_if_small(corpus.read().join(names, CORPUS_KEY).select(CORPUS_KEY))
-        pending = files.join(overwritten, CORPUS_KEY, "left_anti")
-    corpus.upsert(corpus.changed_rows(pending, ["doc_id", "lyrics"]))
+        known = corpus.read().select(CORPUS_KEY)
+        unlisted = broadcast_if_small(known.join(file_ids.union(names), CORPUS_KEY, "left_anti"))
+        overwritten = broadcast_if_small(known.join(names, CORPUS_KEY, "left_semi"))
+        files = files.join(overwritten, CORPUS_KEY, "left_anti")
+    corpus.upsert(corpus.changed_rows(files, ["doc_id", "lyrics"]))
     corpus.upsert(incoming.join(names, CORPUS_KEY))
 
     stored = corpus.read().select(*CORPUS_KEY, "doc_id", "lyrics")
-    listed = files.select(CORPUS_KEY).union(names.select(CORPUS_KEY))
-    unlisted = broadcast_if_small(stored.select(CORPUS_KEY).join(listed, CORPUS_KEY, "left_anti"))
+    if unlisted is not None:
+        stored = stored.join(unlisted, CORPUS_KEY, "left_anti")
     action = F.when(F.col("doc_id").isNull(), "inserted").otherwise("replaced").alias("action")
-    current = stored.join(unlisted, CORPUS_KEY, "left_anti")
-    marked = current.join(names.select(*CORPUS_KEY, action), CORPUS_KEY, "left")
+    marked = stored.join(names.select(*CORPUS_KEY, action), CORPUS_KEY, "left")
     return marked.fillna("kept", "action")
 
 
