@@ -256,11 +256,13 @@ class _Trainer:
     def _pass(self, rows: DataFrame, weights: WeightSlice, searches: list[_Search]) -> None:
         """Evaluate the trial point of each search."""
         steps = [search.step() for search in searches]
-        trials = self.spark.sparkContext.broadcast(_trials(weights, searches))
+        problems, points = _trials(weights, searches)
+        trials = self.spark.sparkContext.broadcast(points)
 
         def summarize(batch: pa.RecordBatch) -> np.ndarray:
             sparse = SparseRows(batch)
-            return np.concatenate([each.loss_and_gradient(sparse, at) for each, at in trials.value])
+            pairs = zip(problems, trials.value)
+            return np.concatenate([each.loss_and_gradient(sparse, trial) for each, trial in pairs])
 
         try:
             if self.joined:
@@ -272,7 +274,7 @@ class _Trainer:
                 weights.record(step, summed[1:])
             measures = np.array([weights.measure(step) for step in steps])
             if self.joined:
-                measures += self.joined.record(steps, _with_pulls(rows, "joined", trials))
+                measures += self.joined.record(steps, _with_pulls(rows, "joined", problems, trials))
         finally:
             trials.destroy()
         for search, summed, measured in zip(searches, sums, measures):
@@ -281,43 +283,44 @@ class _Trainer:
     def _solutions(
         self, weights: WeightSlice, searches: list[_Search], list_singletons: bool
     ) -> tuple[DataFrame, list[float]]:
-        steps, trials = [search.step() for search in searches], _trials(weights, searches)
-        learned = as_lists([point[:-1] for _, point in trials])
+        steps = [search.step() for search in searches]
+        problems, points = _trials(weights, searches)
+        learned = as_lists([point[:-1] for point in points])
         table = pa.table({"term": self.frequent["term"], "weights": learned})
         table = self.spark.createDataFrame(table)
         if self.joined:
             table = table.union(self.joined.trial(steps))
         if list_singletons:
-            rows = self.rows
+            rows, broadcast = self.rows, self.spark.sparkContext.broadcast
             if self.joined:
                 rows = self.joined.scored_rows(steps)
                 entries = F.transform("others", lambda entry: entry.dropFields("slot"))
                 own = F.array_except(entries, F.coalesce("joined", F.array()))
                 rows = rows.withColumn("others", own)
-            pulled = _with_pulls(rows, "others", self.spark.sparkContext.broadcast(trials))
+            pulled = _with_pulls(rows, "others", problems, broadcast(points))
             scaled = F.transform("pulls", lambda pull: pull * F.col("value"))
             table = table.union(pulled.select("pulls", F.inline("others")).select("term", scaled))
-        return materialize(table, "weights"), [float(point[-1]) for _, point in trials]
+        return materialize(table, "weights"), [float(point[-1]) for point in points]
 
 
-def _trials(weights: WeightSlice, searches: list[_Search]) -> list[tuple[Problem, np.ndarray]]:
-    """Each problem, renumbered, with its frequent weights and its bias for uncentred rows."""
-    trials = []
-    for number, search in enumerate(searches):
-        step = search.step()
-        point = weights.trial(step)
-        point[-1] -= step.mixture @ search.centres
-        trials.append((replace(search.problem, number=number), point))
-    return trials
+def _trials(weights: WeightSlice, searches: list[_Search]) -> tuple[list[Problem], list]:
+    """The problems, renumbered, and for each its frequent weights and bias for uncentred rows."""
+    points = [weights.trial(search.step()) for search in searches]
+    for search, point in zip(searches, points):
+        point[-1] -= search.step().mixture @ search.centres
+    return [replace(search.problem, number=n) for n, search in enumerate(searches)], points
 
 
-def _with_pulls(rows: DataFrame, entries: str, trials: Broadcast) -> DataFrame:
+def _with_pulls(
+    rows: DataFrame, entries: str, problems: list[Problem], points: Broadcast
+) -> DataFrame:
     """Each row's column `entries` with its `pulls`, one for each of the `_trials`."""
 
     def add_pulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sparse = SparseRows(batch)
-            pulls = as_lists([problem.pulls(sparse, point) for problem, point in trials.value])
+            pairs = zip(problems, points.value)
+            pulls = as_lists([problem.pulls(sparse, point) for problem, point in pairs])
             yield batch.select([entries]).append_column("pulls", pulls)
 
     pulls = F.lit(None).cast("array<double>").alias("pulls")

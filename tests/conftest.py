@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Python workers cannot import from the working folder, as on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.driver.memory": "6g",
         # The tables are tiny, so optimising compilation would cost more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
