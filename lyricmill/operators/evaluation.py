@@ -45,7 +45,7 @@ def fill_matrix(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def class_names(groups: DataFrame) -> DataFrame:
     """Each `group_no` with its smallest `report_name`, or null."""
-    return groups.groupBy("group_no").agg(F.min("report_name").alias("report_name"))
+    return groups.coalesce(1).groupBy("group_no").agg(F.min("report_name").alias("report_name"))
 
 
 def with_class_names(cells: DataFrame, groups: DataFrame) -> DataFrame:

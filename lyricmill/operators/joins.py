@@ -23,11 +23,9 @@ _FILTER_PROBES = 3
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
-    """All rows as an Arrow table if the executors find them small enough to broadcast, else None.
-
-    The rows are computed twice, so they should be cheap or stored.
-    """
-    return rows.toArrow() if rows.agg(_fits_broadcast(rows)).first()[0] else None
+    """All rows as an Arrow table if the executors find them small enough, else None."""
+    stored, is_small = store_join_side(rows)
+    return stored.toArrow() if is_small else None
 
 
 def store_join_side(rows: DataFrame) -> tuple[DataFrame, bool]:

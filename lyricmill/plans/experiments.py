@@ -95,9 +95,12 @@ def train_and_vote(examples: DataFrame, estimators: Mapping[str, Estimator]) ->
 
 
 def model_outcomes(predictions: DataFrame) -> DataFrame:
-    """Count the tested songs by `model`, `actual` and `predicted` class."""
+    """Count the tested songs by `model`, `actual` and `predicted` class.
+
+    The counts are as few as the cells of the matrices, so reports on them need no more shuffles.
+    """
     stacked = evaluation.stack_models(predictions, "group_no", MODELS)
-    return evaluation.count_outcomes(stacked, ["model"])
+    return evaluation.count_outcomes(stacked, ["model"]).coalesce(1)
 
 
 def publish_reports(
