@@ -35,12 +35,13 @@ def page_records(
     A null url becomes `about:blank`, and spaces and line breaks in one are percent-encoded. Rows
     without a `page_id` are ignored, of rows that share one the greatest html counts, and other
     columns are not read.
+
+    Args:
+        date: when the pages were fetched. It keeps the record ids of different crawls apart.
     """
     pages = one_row_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
-    pages = pages.withColumn("payload", text_or_empty("html").cast("binary")).select(
-        "page_id", "url", "payload", _sha256("payload").alias("digest"), F.length("payload")
-    )
-    pages = pages.toDF("page_id", "url", "payload", "digest", "size")
+    pages = pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
+    pages = pages.withColumns({"digest": _sha256("payload"), "size": F.length("payload")})
     groups = pages.filter(F.col("size") >= min_revisit_bytes).groupBy("digest")
     originals = groups.agg(F.min("page_id").alias("original"), F.count("*").alias("pages"))
     originals = broadcast_if_small(originals.filter("pages > 1").drop("pages"))
@@ -52,11 +53,11 @@ def page_records(
     )
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
-        "WARC-Record-ID": _record_id("page_id"),
+        "WARC-Record-ID": _record_id("page_id", date),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": _target_uri("url"),
         "WARC-Profile": F.when(revisits, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(revisits, _record_id("original")),
+        "WARC-Refers-To": F.when(revisits, _record_id("original", date)),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.lower(F.hex("digest"))),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.length(http) + F.when(revisits, 0).otherwise(F.col("size")),
@@ -73,7 +74,7 @@ def warc_field(header: Column, name: str) -> Column:
 
 def page_id_of(record_id: Column) -> Column:
     """The `page_id` in a record id of `page_records`, or null."""
-    return F.regexp_extract(record_id, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+    return F.regexp_extract(record_id, r"^<urn:page:.*:(-?[0-9]+)>$", 1).try_cast("long")
 
 
 class WebArchive:
@@ -167,8 +168,8 @@ def _field_block(first_line: str, fields: dict[str, Column]) -> Column:
     return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n"))
 
 
-def _record_id(page_id: str) -> Column:
-    return F.concat(F.lit("<urn:page:"), F.col(page_id).cast("string"), F.lit(">"))
+def _record_id(page_id: str, date: str) -> Column:
+    return F.concat(F.lit(f"<urn:page:{date}:"), F.col(page_id).cast("string"), F.lit(">"))
 
 
 def _target_uri(url: str) -> Column:

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from lyricmill.llm.components import component_roots
+from lyricmill.llm.queries import near_duplicates
 from lyricmill.llm.simhash import link_fingerprints, near_duplicate_groups
 from tests.llm.corpora import ODD_ROWS, ascii_words, prose, table, texts_of
 from tests.support import assert_rows, frame
@@ -60,3 +61,9 @@ def test_a_chain_and_a_star_each_become_one_component(spark):
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 200)), (500, 500)]
     expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in range(101, 200)]
     assert_rows(component_roots(frame(spark, links, "a bigint, b bigint")), expected)
+
+
+def test_the_job_on_the_sample_documents(spark, sample):
+    prints = {row["doc_id"]: fingerprint(row["text"] or "") for row in sample.records("documents")}
+    expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, _, first in grouped(prints)]
+    assert_rows(near_duplicates(spark, sample.path), expected)

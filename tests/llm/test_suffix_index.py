@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 import pytest
 
 from lyricmill.llm import suffix_arrays
+from lyricmill.llm.queries import repeated_passages
 from lyricmill.llm.suffix_index import SuffixIndex, remove_spans
 from lyricmill.sources.outputs import Output
 from tests.llm.corpora import ODD_ROWS, prose, table, texts_of
@@ -18,14 +20,15 @@ from tests.support import assert_rows, stopping_at
 def trimmed(texts: dict[int, str], length: int) -> list[tuple]:
     """Rows of id, size, removed spans and remaining bytes."""
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
-    counts = Counter(
-        data[at : at + length] for data in encoded.values() for at in range(len(data) - length + 1)
-    )
-    rows = []
+
+    def windows(data: bytes) -> list[int]:
+        return [hash(data[at : at + length]) for at in range(len(data) - length + 1)]
+
+    counts, rows = Counter(window for data in encoded.values() for window in windows(data)), []
     for doc_id, data in encoded.items():
         marks = bytearray(len(data))
-        for at in range(len(data) - length + 1):
-            if counts[data[at : at + length]] > 1:
+        for at, window in enumerate(windows(data)):
+            if counts[window] > 1:
                 marks[at : at + length] = b"x" * length
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", marks)]
         rows.append((doc_id, len(data), spans, bytes(b for b, cut in zip(data, marks) if not cut)))
@@ -79,3 +82,12 @@ def test_batches_merge_geometrically_and_crowded_heads_lose_nothing(spark, tmp_p
     assert_rows(remove_spans(table(spark, rows), spans), trimmed(texts_of(rows), 32))
     with pytest.raises(ValueError, match="was built with"):
         SuffixIndex(Output(spark, str(tmp_path / "index")))
+
+
+def test_the_job_on_the_sample_documents(spark, sample):
+    rows = [(record["doc_id"], record["text"]) for record in sample.records("documents")]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in trimmed(texts_of(rows), 400)
+    ]
+    assert_rows(repeated_passages(spark, sample.path), expected)

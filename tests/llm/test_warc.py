@@ -43,7 +43,7 @@ def test_pages_become_well_formed_responses_and_revisits(spark, archive):
         (5, "http://a.example/", small),
         (None, "http://a.example/", large),
     ]
-    archive.add(page_records(table(spark, pages, PAGES)))
+    archive.add(page_records(table(spark, pages, PAGES), date="2024"))
 
     html = {page_id: (text or "").encode() for page_id, _, text in pages if page_id}
     records = archive.records().collect()
@@ -55,7 +55,7 @@ def test_pages_become_well_formed_responses_and_revisits(spark, archive):
         assert rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"
         assert row.payload == html[page_id] and declaring(row.payload).encode() in head
         body = rest[:-4].partition(b"\r\n\r\n")[2]
-        revisit, response = ("revisit", "<urn:page:9>", b""), ("response", None, row.payload)
+        revisit, response = ("revisit", "<urn:page:2024:9>", b""), ("response", None, row.payload)
         expected = revisit if page_id > 9 else response
         assert (fields["WARC-Type"], fields.get("WARC-Refers-To"), body) == expected
 
