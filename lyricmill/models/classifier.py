@@ -116,7 +116,7 @@ class Classifiers:
             saved["max_words"],
             {name: Scorer(**scorer) for name, scorer in saved["scorers"].items()},
             TermTable(rows, tuple(Band(*band) for band in saved["bands"])),
-            saved["notes"],
+            saved.get("notes", {}),
         )
 
     def save(self, output: Output, **notes: object) -> Classifiers:
