@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import functools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,21 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _ROW_OVERHEAD_BYTES = 16
 
 
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task's generator hand its freed memory back to the system when it ends.
+
+    Python workers are reused, and one allocator cannot draw on what another keeps in reserve.
+    """
+
+    @functools.wraps(task)
+    def run(*arguments, **options) -> Iterator:
+        yield from task(*arguments, **options)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def sized_blocks(
     batches: Iterable[pa.RecordBatch], column: str, size: int
 ) -> Iterator[pa.RecordBatch]:

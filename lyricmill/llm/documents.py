@@ -11,6 +11,8 @@ from lyricmill.operators.partitioning import spread_if_small
 # The characters that separate words, as the inside of a regular expression's character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `documents`, `pages`, `conversations`, `labels` or `benchmark` with all its columns."""
@@ -36,7 +38,13 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 
 def document_texts(documents: DataFrame, *more: Column) -> DataFrame:
-    """One row of `doc_id`, a non-null `text` and `more` per document, spread over the cores."""
+    """One row of `doc_id`, a non-null `text` and `more` per document, spread over the cores.
+
+    Unless the session says otherwise, texts will go to Python in batches of 4 MB. Spark's default
+    batches of long texts cost an executor hundreds of megabytes outside its heap.
+    """
+    if documents.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        documents.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     columns = F.col("doc_id").cast("long"), text_or_empty("text").alias("text"), *more
     return spread_if_small(one_row_per_id(documents).select(*columns), "doc_id")
 

@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from lyricmill.llm.blocks import binary_array, bytes_of, offsets_of, sized_blocks
+from lyricmill.llm.blocks import binary_array, bytes_of, offsets_of, releasing_memory, sized_blocks
 from lyricmill.operators.partitioning import source_bytes
 from lyricmill.session import task_slots
 
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 3 * 2**20
 _CACHE_BYTES = 64 * 2**20
 _SOURCE_BYTES_PER_TASK = 96 * 2**20
 _STRINGS_PER_CALL = 256
@@ -70,6 +70,7 @@ class TextEncoder:
         largest = max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
         return np.dtype("<u2" if largest < 2**16 else "<u4")
 
+    @releasing_memory
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[EncodedBlock]:
         """Encode a task's `doc_id` and non-null `text`, in order, as little-endian 32-bit ids."""
         # Spark already runs one task per core.
@@ -130,6 +131,8 @@ class _WordCache:
         new = words.take(missing)
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, self._tokenize(new.cast(pa.string()))])
+        # Arrow would keep the outgrown arrays in reserve, although nothing fits them any more.
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _tokenize(self, strings: pa.Array) -> pa.LargeListArray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lyricmill.functions.randomness import random_share
-from lyricmill.llm.blocks import begins_run, bytes_of, offsets_of, sized_blocks
+from lyricmill.llm.blocks import begins_run, bytes_of, offsets_of, releasing_memory, sized_blocks
 from lyricmill.llm.documents import document_texts, without_documents
 from lyricmill.locations import Location
 from lyricmill.models.quasi_newton import Descent, dot
@@ -31,7 +31,8 @@ THRESHOLD = 0.5
 _HASH_BITS = 24
 _SCREEN_BITS = 20
 _SLICE = 2**14
-_BLOCK_BYTES = 2**17
+_LARGEST_COUNT = 2**16 - 1
+_BLOCK_BYTES = 2**16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Added to a text's squared norm, so that a few weak features are not blown up to full length.
@@ -174,13 +175,22 @@ def drop_toxic(
     return without_documents(documents, model.score(documents).filter(F.col("score") >= threshold))
 
 
+@releasing_memory
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], ngram_sizes: list[int]
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 * 2**_HASH_BITS, np.uint32)
+    counts, texts = np.zeros(2 * 2**_HASH_BITS, np.uint16), 0
     for block in sized_blocks(batches, "text", _BLOCK_BYTES):
+        if texts + block.num_rows > _LARGEST_COUNT:
+            yield from _packed_slices(counts)
+            counts[:] = texts = 0
         rows, hashes = _distinct_ngrams(block["text"], ngram_sizes)
-        np.add.at(counts, 2 * hashes + block["toxic"].to_numpy()[rows], np.uint32(1))
+        np.add.at(counts, 2 * hashes + block["toxic"].to_numpy()[rows], np.uint16(1))
+        texts += block.num_rows
+    yield from _packed_slices(counts)
+
+
+def _packed_slices(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for number, part in enumerate(counts.reshape(-1, 2 * _SLICE)):
         if part.any():
             packed = pa.compress(part, "zstd", asbytes=True)
@@ -197,7 +207,7 @@ def _weigh_slice(
     counts = np.zeros(2 * _SLICE, np.int64)
     for batch in batches:
         for packed in batch["counts"].to_pylist():
-            counts += np.frombuffer(pa.decompress(packed, 8 * _SLICE, "zstd"), np.uint32)
+            counts += np.frombuffer(pa.decompress(packed, 4 * _SLICE, "zstd"), np.uint16)
     counts = counts.reshape(-1, 2).T.copy()
     evidence = _g_statistic(counts, texts)
     telling = np.flatnonzero(evidence >= min_evidence)

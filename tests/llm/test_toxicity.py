@@ -30,7 +30,9 @@ def test_an_insult_is_found_anywhere_in_a_text_and_odd_rows_stay_clean(spark, tm
     assert scores[1] == scores[2] and scores[8] == scores[10]
 
 
-def test_features_are_scaled_by_the_log_count_ratio(spark):
+def test_features_are_scaled_by_the_log_count_ratio(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_BLOCK_BYTES", 4)
+    monkeypatch.setattr(toxicity, "_LARGEST_COUNT", 1)
     texts = ["xxx"] * 3 + ["y"] + ["x"] + ["y"] * 5
     trainer = ToxicityTrainer(ngram_sizes=(1,), min_evidence=0.1, smoothing=1.0)
     marks = table(spark, [(n, int(n < 4)) for n in range(10)], LABELS)
