@@ -11,6 +11,7 @@ The prior's mass grows with the count as the number of distinct followers does.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from lyricmill.llm.blocks import begins_run
 
 _ROOT = 0
 _LANE_TOKENS = 128
+_NODES_AT_ONCE = 2**16
 
 
 class NgramTree(NamedTuple):
@@ -65,9 +67,12 @@ class NgramTree(NamedTuple):
             fits = np.roll(fits & (tokens != end), 1)
         return cls(words, end, *map(np.concatenate, (arcs, suffixes, counts)), levels)
 
-    def longer_levels(self) -> list[slice]:
-        """The nodes of each length from 2."""
-        return [slice(*bounds) for bounds in zip(self.levels[1:], self.levels[2:])]
+    def longer_ngrams(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The nodes of two or more words, the shorter first, with their parents and last words."""
+        for first, stop in zip(self.levels[1:], self.levels[2:]):
+            for start in range(first, stop, _NODES_AT_ONCE):
+                nodes = slice(start, min(start + _NODES_AT_ONCE, stop))
+                yield nodes, *np.divmod(self.arcs[nodes], self.words)
 
 
 @dataclass(frozen=True)
@@ -93,27 +98,28 @@ class BackoffAutomaton:
         cls, tree: NgramTree, counts: np.ndarray, word_probabilities: np.ndarray, prior: float
     ) -> BackoffAutomaton:
         """Weigh a tree by its nodes' `counts` in the whole training corpus."""
-        failing = prior / (np.sqrt(counts) + prior)
+        # The longest n-grams are no histories, and so no states.
+        failing = prior / (np.sqrt(counts[: tree.levels[-2]]) + prior)
         probabilities = np.ones(len(counts))
         probabilities[1 : tree.words + 1] = word_probabilities
         # A history is at most `order - 1` words long, and does not reach into an earlier text.
         targets = np.arange(len(counts), dtype=np.int32)
         targets[tree.levels[-2] :] = tree.suffixes[tree.levels[-2] :]
-        for level in tree.longer_levels():
-            parents, words = np.divmod(tree.arcs[level], tree.words)
-            shorter = tree.suffixes[level]
-            share = counts[level] / np.maximum(counts[parents], 1)
-            probabilities[level] = share + failing[parents] * (probabilities[shorter] - share)
-            targets[level] = np.where(words == tree.end, targets[shorter], targets[level])
+        for nodes, parents, words in tree.longer_ngrams():
+            shorter = tree.suffixes[nodes]
+            share = counts[nodes] / np.maximum(counts[parents], 1)
+            probabilities[nodes] = share + failing[parents] * (probabilities[shorter] - share)
+            targets[nodes] = np.where(words == tree.end, targets[shorter], targets[nodes])
 
         has_arc = counts > 0
         has_arc[1 : tree.words + 1] = True
         has_arc[_ROOT] = False
-        arcs = tree.arcs[has_arc], targets[has_arc], np.log10(probabilities[has_arc])
+        weights = np.log10(probabilities, out=probabilities)
+        arcs = tree.arcs[has_arc], targets[has_arc], weights[has_arc]
         return cls(tree.words, len(tree.levels) - 1, *arcs, tree.suffixes, np.log10(failing))
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Read one word in each state, failing until an arc takes it: the new states and weights."""
+        """Read a word in each state, failing until an arc takes it: the new states and weights."""
         states, weights = states.copy(), np.zeros(len(states))
         waiting = np.arange(len(states))
         while len(waiting):

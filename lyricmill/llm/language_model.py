@@ -26,7 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lyricmill.llm.backoff import BackoffAutomaton, NgramTree
-from lyricmill.llm.blocks import begins_run, combine_hashes, offsets_of, sized_blocks
+from lyricmill.llm.blocks import (
+    begins_run,
+    combine_hashes,
+    offsets_of,
+    releasing_memory,
+    sized_blocks,
+)
 from lyricmill.llm.documents import document_texts
 from lyricmill.operators.partitioning import partitions_for
 from lyricmill.scratch import materialize, scratch_path
@@ -34,6 +40,7 @@ from lyricmill.session import working_partitions
 from lyricmill.sources.buckets import BucketLayout
 
 _BLOCK_BYTES = 10 * 2**20
+_SPLIT_BYTES = 2**19
 _SOURCE_BYTES_PER_BUCKET = 64 * 2**20
 _NGRAMS_PER_SHARD = 3_000_000
 _PSEUDO_COUNT = 0.5
@@ -95,42 +102,59 @@ class _Block:
     def __init__(self, row: dict, order: int):
         self.tokens = _unpack(row["tokens"], np.int32)
         self.offsets = np.append(0, np.flatnonzero(self.tokens == self.tokens[-1]) + 1)
-        self.tree = NgramTree.of(self.tokens, np.repeat(row["learns"], np.diff(self.offsets)), order)
+        learnt = np.repeat(row["learns"], np.diff(self.offsets))
+        self.tree = NgramTree.of(self.tokens, learnt, order)
         self._vocabulary = np.cumsum(_unpack(row["vocabulary"], np.uint64))
 
     def keys(self) -> np.ndarray:
         """For each node but the root, the hash by which all blocks know its n-gram."""
         keys = np.zeros(len(self.tree.arcs), np.uint64)
         keys[1 : self.tree.words + 1] = self._vocabulary
-        for level in self.tree.longer_levels():
-            parents, words = np.divmod(self.tree.arcs[level], self.tree.words)
-            keys[level] = combine_hashes(keys[parents], self._vocabulary[words]) & _NGRAM_BITS
+        for nodes, parents, words in self.tree.longer_ngrams():
+            keys[nodes] = combine_hashes(keys[parents], self._vocabulary[words]) & _NGRAM_BITS
         return keys[1:]
 
+    def per_node(self, totals: list[bytes]) -> np.ndarray:
+        """The shards' answers, which come in the order of the keys, in the order of the nodes."""
+        asked = np.argsort(self.keys())
+        counts = np.zeros(len(self.tree.arcs), np.int64)
+        counts[1:][asked] = np.concatenate([_unpack(part, np.int64) for part in totals])
+        return counts
+
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """The sums of one value per token."""
         return np.add.reduceat(values, self.offsets[:-1])
 
 
+@releasing_memory
 def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, texts in enumerate(sized_blocks(batches, "text", _BLOCK_BYTES)):
-        # A trailing space leaves an empty last word, which serves as the end token.
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts["text"].cast(pa.string())))
-        ended = pc.binary_join_element_wise(trimmed, "", pc.if_else(pc.equal(trimmed, ""), "", " "))
-        split = pc.ascii_split_whitespace(ended)
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
-        vocabulary, numbers = np.unique(hashes | _WORD_BIT, return_inverse=True)
-        block = {
-            "block": TaskContext.get().partitionId() << 32 | number,
-            "size": len(words),
-            "train_tokens": pc.sum(split.value_lengths().filter(texts["learns"])).as_py() or 0,
-            "doc_ids": texts["doc_id"].to_pylist(),
-            "learns": texts["learns"].to_pylist(),
-            "vocabulary": _pack(_gaps(vocabulary)),
-            "tokens": _pack(numbers.astype(np.int32)[words.indices.to_numpy()]),
-        }
-        yield pa.RecordBatch.from_pylist([block])
+        yield _token_block(TaskContext.get().partitionId() << 32 | number, texts)
+
+
+def _token_block(block_id: int, texts: pa.RecordBatch) -> pa.RecordBatch:
+    parts = sized_blocks([texts], "text", _SPLIT_BYTES)
+    split = pa.chunked_array(_split_words(part["text"].cast(pa.string())) for part in parts)
+    words = pc.list_flatten(split).cast(pa.binary()).dictionary_encode().combine_chunks()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
+    vocabulary, numbers = np.unique(hashes | _WORD_BIT, return_inverse=True)
+    block = {
+        "block": block_id,
+        "size": len(words),
+        "train_tokens": pc.sum(pc.list_value_length(split).filter(texts["learns"])).as_py() or 0,
+        "doc_ids": texts["doc_id"].to_pylist(),
+        "learns": texts["learns"].to_pylist(),
+        "vocabulary": _pack(_gaps(vocabulary)),
+        "tokens": _pack(numbers.astype(np.int32)[words.indices.to_numpy()]),
+    }
+    return pa.RecordBatch.from_pylist([block])
+
+
+def _split_words(texts: pa.Array) -> pa.ListArray:
+    # A trailing space leaves an empty last word, which serves as the end token.
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    ended = pc.binary_join_element_wise(trimmed, "", pc.if_else(pc.equal(trimmed, ""), "", " "))
+    return pc.ascii_split_whitespace(ended)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -174,9 +198,7 @@ def _walk(batches: Iterator[pa.RecordBatch], **model) -> Iterator[pa.RecordBatch
 
 def _scores(row: dict, order: int, prior: float, tokens: int, words: int) -> pa.RecordBatch:
     block = _Block(row, order)
-    asked = 1 + np.argsort(block.keys())
-    counts = np.zeros(len(block.tree.arcs), np.int64)
-    counts[asked] = np.concatenate([_unpack(part, np.int64) for part in row["totals"]])
+    counts = block.per_node(row["totals"])
     word_counts = counts[1 : block.tree.words + 1]
     base = (word_counts + _PSEUDO_COUNT) / (tokens + _PSEUDO_COUNT * (words + 1))
     weights = BackoffAutomaton.build(block.tree, counts, base, prior).traverse(block.tokens)
