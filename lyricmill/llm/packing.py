@@ -48,7 +48,9 @@ def pack_documents(documents: DataFrame, encoder: TextEncoder, max_length: int =
     texts = document_texts(documents)
     pieces = texts.coalesce(encoding_tasks(texts)).mapInArrow(decompose, _PIECES)
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
-    numbered = with_position(pieces, ["length", "doc_id", "start"], name="sequence_id")
+    # Only the keys are sorted: ranges of equally many pieces would differ vastly in their bytes.
+    key = ["length", "doc_id", "start"]
+    numbered = pieces.join(with_position(pieces.select(key), key, name="sequence_id"), key)
     return numbered.withColumn("offset", F.lit(0).cast("long")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
