@@ -77,19 +77,29 @@ def hot_key_salts(keys: DataFrame) -> DataFrame:
     A key is hot if it holds more rows than an average shuffle partition, so there are fewer hot
     keys than partitions and the result can always be broadcast.
     """
-    fair_share = max(math.ceil(keys.count() / shuffle_partitions(keys.sparkSession)), 1)
-    hot = keys.groupBy(keys.columns).count().filter(F.col("count") > fair_share)
-    return hot.select(*keys.columns, F.ceil(F.col("count") / fair_share).alias("salts"))
+    return salts_of_counts(keys.groupBy(keys.columns).count(), keys.count())
 
 
-def salted_join(large: DataFrame, other: DataFrame, spread_by: str, salts: DataFrame) -> DataFrame:
-    """An inner join that deals the rows of each hot key out over several tasks.
+def salts_of_counts(counts: DataFrame, total: int) -> DataFrame:
+    """The `hot_key_salts` of a table of `total` rows, from its keys and their `count`."""
+    fair_share = max(math.ceil(total / shuffle_partitions(counts.sparkSession)), 1)
+    hot = counts.filter(F.col("count") > fair_share)
+    return hot.withColumn("salts", F.ceil(F.col("count") / fair_share)).drop("count")
+
+
+def salted_join(
+    large: DataFrame, other: DataFrame, spread_by: str, salts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """A join that deals the rows of each hot key out over several tasks.
 
     Args:
         large: the skewed side. Its rows are dealt out by the hash of `spread_by`.
         other: the side whose rows for hot keys are copied once per salt.
         salts: the result of `hot_key_salts`, whose key columns are those of the join.
+        how: an inner or any left join. Others would return the copies of `other`.
     """
+    if how != "inner" and not how.startswith("left"):
+        raise ValueError(f"a {how} join cannot be salted")
     key = [name for name in salts.columns if name != "salts"]
 
     def with_salts(side: DataFrame) -> DataFrame:
@@ -98,7 +108,18 @@ def salted_join(large: DataFrame, other: DataFrame, spread_by: str, salts: DataF
     dealt = with_salts(large).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "salts"))
     copies = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     copied = with_salts(other).withColumn("_salt", copies)
-    return dealt.drop("salts").join(copied.drop("salts"), [*key, "_salt"]).drop("_salt")
+    return dealt.drop("salts").join(copied.drop("salts"), [*key, "_salt"], how).drop("_salt")
+
+
+def balanced_join(
+    large: DataFrame, other: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast `other` if it proves small, and else make a `salted_join` of the stored sides."""
+    other, is_small = store_join_side(other)
+    if is_small:
+        return large.join(F.broadcast(other), key, how)
+    large = materialize(large, "skewed-side")
+    return salted_join(large, other, spread_by, hot_key_salts(large.select(key)), how)
 
 
 def _fits_broadcast(rows: DataFrame) -> Column:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from lyricmill.operators import joins
 from lyricmill.session import create_session
 from tests.awkward import tables as awkward_tables
 from tests.support import Warehouse
@@ -28,6 +29,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Plan joins as for large tables: no side counts as small, and partitions stay apart."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
