@@ -5,7 +5,8 @@ Ma et al. 2002, Burkhardt and Kärkkäinen 2003). Equal hashes are joined, and e
 by comparing the words around it. Everything here is a built-in Spark expression.
 
 Texts are never shuffled. A Bloom filter of the benchmark's seeds discards nearly all training
-seeds in the scan, and only the rest travel to the join, each with a few words of context.
+seeds in the scan, and only the rest travel to the join, each with a few words of context. That
+join broadcasts a benchmark that proves small, and otherwise salts the most frequent seeds.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lyricmill.llm.documents import document_texts, text_or_empty, without_documents
 from lyricmill.operators.columns import with_computed
-from lyricmill.operators.joins import possible_matches
+from lyricmill.operators.joins import balanced_join, possible_matches
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -84,7 +85,8 @@ def find_overlaps(
         "item_id", "seed", _context(seeds).alias("expected"), needed.alias("needed")
     )
     hits = possible_matches(_with_seeds(document_texts(documents), seeds), wanted.select("seed"))
-    hits = hits.select("doc_id", "seed", _context(seeds).alias("found")).join(wanted, "seed")
+    hits = hits.select("doc_id", "seed", _context(seeds).alias("found"))
+    hits = balanced_join(hits, wanted, "seed", spread_by="doc_id")
 
     places = F.sequence(F.lit(0), F.lit(seeds.lead + seeds.window - 1))
     agreeing = F.filter(places, lambda at: F.col("found.words")[at] == F.col("expected.words")[at])

@@ -12,6 +12,7 @@ from lyricmill.llm.documents import (
     document_texts,
     without_documents,
 )
+from lyricmill.operators.joins import salted_join, salts_of_counts
 from lyricmill.scratch import materialize
 from lyricmill.sources.outputs import Output
 
@@ -57,9 +58,10 @@ class DigestIndex:
         for batch in ascending_batches(digests, batches):
             self.store.append(batch.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
 
-        copies = digests.groupBy("digest").count().filter("count > 1")
+        copies = materialize(digests.groupBy("digest").count().filter("count > 1"), "copies")
+        salts = salts_of_counts(copies, digests.count())
         keepers = materialize(self.store.look_up(digests, spread_by="doc_id"), "keepers")
-        return keepers.join(materialize(copies, "copies"), "digest", "left").select(
+        return salted_join(keepers, copies, "doc_id", salts, "left").select(
             "doc_id",
             "keep_id",
             F.coalesce("count", F.lit(1)).alias("group_size"),

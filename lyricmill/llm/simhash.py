@@ -22,7 +22,7 @@ from lyricmill.llm.blocks import sized_blocks
 from lyricmill.llm.components import component_roots, local_roots
 from lyricmill.llm.documents import WHITE_SPACE, document_texts, without_documents
 from lyricmill.operators.columns import with_computed
-from lyricmill.operators.joins import broadcast_if_small
+from lyricmill.operators.joins import balanced_join
 from lyricmill.scratch import Scratch, materialize
 
 _BLOCK_BYTES = 2**18
@@ -71,11 +71,11 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, crowd: int = 204
         distinct = scratch.materialize(prints.select("fingerprint").distinct())
         members = _bucket_members(distinct, max_distance, max(crowd, 2**max_distance), scratch)
         roots = component_roots(_spanning_links(members, max_distance))
-    roots = broadcast_if_small(roots.toDF("fingerprint", "root"))
-    rooted = prints.join(roots, "fingerprint", "left")
+    roots = roots.toDF("fingerprint", "root")
+    rooted = balanced_join(prints, roots, "fingerprint", "doc_id", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return rooted.join(broadcast_if_small(groups.filter("size > 1")), "root", "left").select(
+    return balanced_join(rooted, groups.filter("size > 1"), "root", "doc_id", "left").select(
         "doc_id", "fingerprint", F.coalesce("first", "doc_id").alias("component_id")
     )
 

@@ -24,7 +24,12 @@ from lyricmill.llm import suffix_arrays
 from lyricmill.llm.documents import document_texts
 from lyricmill.llm.suffix_arrays import GRAM_BYTES, SORTED_RUNS, SPANS, SUFFIXES, WINDOWS
 from lyricmill.locations import Location
-from lyricmill.operators.joins import broadcast_if_small, possible_matches
+from lyricmill.operators.joins import (
+    broadcast_if_small,
+    possible_matches,
+    salted_join,
+    salts_of_counts,
+)
 from lyricmill.scratch import Scratch, materialize
 from lyricmill.session import working_partitions
 from lyricmill.sources.buckets import BucketLayout
@@ -94,11 +99,12 @@ class SuffixIndex:
         segment = F.struct("doc_id", "start", "length")
         with Scratch(self._spark, "segments") as scratch:
             variants = matches.groupBy("head", "digest").agg(
-                F.min(segment).alias("segment"), (F.min(segment) != F.max(segment)).alias("repeats")
+                F.min(segment).alias("segment"),
+                (F.min(segment) != F.max(segment)).alias("repeats"),
+                F.count("*").alias("count"),
             )
             variants = scratch.materialize(variants)
-            whole = matches.join(variants.filter("repeats"), ["head", "digest"], "left_semi")
-            whole = whole.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
+            whole = _copied_segments(matches, variants)
             unsettled = scratch.materialize(_unsettled_segments(variants, crowd, scratch))
             fetched = scratch.materialize(_with_content(unsettled, documents))
             return materialize(_merged(whole.union(self._checked(fetched, crowd))), "spans")
@@ -188,12 +194,22 @@ def _first_per_head(suffixes: DataFrame) -> DataFrame:
     return suffixes.withColumn("number", number).filter("number = 1").drop("number")
 
 
+def _copied_segments(matches: DataFrame, variants: DataFrame) -> DataFrame:
+    """The spans of the matches that have a copy. Very frequent ones are dealt out over tasks."""
+    copied = variants.filter("repeats").select("head", "digest", "count")
+    salts = salts_of_counts(copied, matches.count())
+    whole = salted_join(matches, copied, "doc_id", salts, "left_semi")
+    return whole.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
+
+
 def _unsettled_segments(variants: DataFrame, crowd: int, scratch: Scratch) -> DataFrame:
     """One segment of each variant of the heads that have a variant without a copy, in parts."""
     heads = variants.groupBy("head").agg(
-        F.ceil(F.count("*") / crowd).alias("parts"), F.every("repeats").alias("is_settled")
+        F.count("*").alias("count"), F.every("repeats").alias("is_settled")
     )
-    return variants.join(scratch.materialize(heads.filter("NOT is_settled")), "head").select(
+    heads = scratch.materialize(heads.filter("NOT is_settled").drop("is_settled"))
+    parts = heads.select("head", F.ceil(F.col("count") / crowd).alias("parts"))
+    return salted_join(variants, parts, "digest", salts_of_counts(heads, variants.count())).select(
         "head",
         F.pmod("digest", "parts").alias("part"),
         (F.col("parts") > 1).alias("is_split"),
