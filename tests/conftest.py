@@ -10,7 +10,7 @@ import pytest
 from lyricmill.operators import joins
 from lyricmill.session import create_session
 from tests.awkward import tables as awkward_tables
-from tests.support import Warehouse
+from tests.support import Warehouse, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -37,11 +37,8 @@ def no_broadcasts(spark, monkeypatch):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")
