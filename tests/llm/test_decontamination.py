@@ -10,7 +10,7 @@ import pytest
 
 from lyricmill.llm.decontamination import SpacedSeeds, contamination_report, find_overlaps
 from tests.llm.corpora import ODD_ROWS, prose, table, texts_of
-from tests.support import assert_rows, plan_of, session_settings, tuples
+from tests.support import assert_rows, plan_of, tuples
 
 ITEMS = "item_id bigint, text string"
 
@@ -40,6 +40,7 @@ def test_two_substitutions_are_always_found_and_three_never(spark):
     assert_rows(overlaps, expected)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_all_alignments_of_repetitive_texts_without_a_broadcast_of_the_benchmark(spark):
     draw = random.Random(2)
     documents, items = (
@@ -52,13 +53,12 @@ def test_all_alignments_of_repetitive_texts_without_a_broadcast_of_the_benchmark
         )
         for shift in overlapping_shifts(document, item)
     ]
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        overlaps = find_overlaps(
-            table(spark, list(enumerate(map(" ".join, documents)))),
-            table(spark, list(enumerate(map(" ".join, items))), ITEMS),
-        )
-        assert len(expected) > 50
-        assert_rows(overlaps.select("doc_id", "item_id", "shift"), expected)
+    overlaps = find_overlaps(
+        table(spark, list(enumerate(map(" ".join, documents)))),
+        table(spark, list(enumerate(map(" ".join, items))), ITEMS),
+    )
+    assert len(expected) > 50
+    assert_rows(overlaps.select("doc_id", "item_id", "shift"), expected)
 
 
 def test_odd_rows_are_reported_without_python(spark):
