@@ -2,7 +2,8 @@
 
 1. Texts become blocks of word numbers, stored once.
 2. Each block sends its distinct n-grams, with their training counts, to shards by hash range.
-3. Each shard adds the counts up and answers every block with the totals of its n-grams.
+3. Each shard adds the counts up and answers every block with the totals of its n-grams; see
+   `count_totals`.
 4. Each block turns the answers into the part of the `BackoffAutomaton` that its texts can reach,
    and walks through it.
 
@@ -20,22 +21,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lyricmill.llm.backoff import BackoffAutomaton, NgramTree
-from lyricmill.llm.blocks import (
-    begins_run,
-    combine_hashes,
-    offsets_of,
-    releasing_memory,
-    sized_blocks,
-)
+from lyricmill.llm.blocks import combine_hashes, releasing_memory, sized_blocks
+from lyricmill.llm.count_totals import QUESTIONS, Hop, answer, read_totals, route_to
 from lyricmill.llm.documents import document_texts
+from lyricmill.llm.packed_numbers import pack, pack_ascending, unpack, unpack_ascending
 from lyricmill.operators.partitioning import partitions_for
-from lyricmill.scratch import materialize, scratch_path
+from lyricmill.scratch import scratch_path
 from lyricmill.session import working_partitions
 from lyricmill.sources.buckets import BucketLayout
 
@@ -53,8 +49,6 @@ _BLOCKS = (
     "block bigint, size bigint, train_tokens bigint, doc_ids array<bigint>, learns array<boolean>,"
     " vocabulary binary, tokens binary"
 )
-_QUESTIONS = "shard bigint, block bigint, keys binary, counts binary"
-_ANSWERS = "shard bigint, block bigint, totals binary, train_words bigint"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
     " base_score double, score double"
@@ -62,7 +56,11 @@ _SCORES = (
 
 
 def score_documents(
-    documents: DataFrame, learns: Column | bool = True, order: int = 3, prior: float = 16.0
+    documents: DataFrame,
+    learns: Column | bool = True,
+    order: int = 3,
+    prior: float = 16.0,
+    max_fan_out: int = 4096,
 ) -> DataFrame:
     """Learn a model from the documents where `learns` holds, and score all documents with it.
 
@@ -72,6 +70,10 @@ def score_documents(
     document, and other columns are read only by `learns`. Without training texts, every token is
     the one unknown word and both scores are 0.
 
+    Args:
+        max_fan_out: the most rows into which a block's n-grams are cut at once, on their way to
+            the shards. It does not affect the result.
+
     Returns:
         Per document `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens seen in training),
         `train_tokens` (of the whole corpus), and two log10 probabilities of the text: `base_score`
@@ -85,11 +87,12 @@ def score_documents(
     tokens, train_tokens = blocks.agg(F.sum("size"), F.sum("train_tokens")).fillna(0).first()
 
     shards = max(working_partitions(spark), math.ceil(tokens * order / _NGRAMS_PER_SHARD))
-    questions = blocks.mapInArrow(partial(_ask, order=order, shards=shards), _QUESTIONS)
-    answers = materialize(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS), "totals")
-    train_words = answers.agg(F.sum("train_words")).first()[0] or 0
+    first_hop, *onward = route_to(shards, max_fan_out)
+    questions = blocks.mapInArrow(partial(_ask, order=order, hop=first_hop), QUESTIONS)
+    answers, train_words = answer(questions, onward)
 
-    in_order = F.array_sort(F.collect_list(F.struct("shard", "totals")))["totals"]
+    in_order = F.array_sort(F.collect_list(F.struct("receiver", "totals")))["totals"]
+    answers = answers.withColumnRenamed("asker", "block")
     gathered = answers.repartition(layout.buckets, "block").groupBy("block")
     answered = blocks.join(gathered.agg(in_order.alias("totals")).hint("merge"), "block")
     walk = partial(_walk, order=order, prior=prior, tokens=train_tokens, words=train_words)
@@ -100,11 +103,11 @@ class _Block:
     """A stored block, unpacked, with the tree of its n-grams."""
 
     def __init__(self, row: dict, order: int):
-        self.tokens = _unpack(row["tokens"], np.int32)
+        self.tokens = unpack(row["tokens"], np.int32)
         self.offsets = np.append(0, np.flatnonzero(self.tokens == self.tokens[-1]) + 1)
         learnt = np.repeat(row["learns"], np.diff(self.offsets))
         self.tree = NgramTree.of(self.tokens, learnt, order)
-        self._vocabulary = np.cumsum(_unpack(row["vocabulary"], np.uint64))
+        self._vocabulary = unpack_ascending(row["vocabulary"])
 
     def keys(self) -> np.ndarray:
         """For each node but the root, the hash by which all blocks know its n-gram."""
@@ -114,11 +117,18 @@ class _Block:
             keys[nodes] = combine_hashes(keys[parents], self._vocabulary[words]) & _NGRAM_BITS
         return keys[1:]
 
+    def counted_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys in ascending order, and how often each stands in the block's training texts."""
+        keys = self.keys()
+        counts = self.tree.counts[1:][np.argsort(keys)]
+        keys.sort()
+        return keys, counts
+
     def per_node(self, totals: list[bytes]) -> np.ndarray:
         """The shards' answers, which come in the order of the keys, in the order of the nodes."""
         asked = np.argsort(self.keys())
         counts = np.zeros(len(self.tree.arcs), np.int64)
-        counts[1:][asked] = np.concatenate([_unpack(part, np.int64) for part in totals])
+        counts[1:][asked] = read_totals(totals)
         return counts
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
@@ -144,8 +154,8 @@ def _token_block(block_id: int, texts: pa.RecordBatch) -> pa.RecordBatch:
         "train_tokens": pc.sum(pc.list_value_length(split).filter(texts["learns"])).as_py() or 0,
         "doc_ids": texts["doc_id"].to_pylist(),
         "learns": texts["learns"].to_pylist(),
-        "vocabulary": _pack(_gaps(vocabulary)),
-        "tokens": _pack(numbers.astype(np.int32)[words.indices.to_numpy()]),
+        "vocabulary": pack_ascending(vocabulary),
+        "tokens": pack(numbers.astype(np.int32)[words.indices.to_numpy()]),
     }
     return pa.RecordBatch.from_pylist([block])
 
@@ -157,40 +167,13 @@ def _split_words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(ended)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
+@releasing_memory
+def _ask(batches: Iterator[pa.RecordBatch], order: int, hop: Hop) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        yield _questions(row["block"], _Block(row, order), shards)
-
-
-def _questions(block_id: int, block: _Block, shards: int) -> pa.RecordBatch:
-    keys = block.keys()
-    counts = block.tree.counts[1:][np.argsort(keys)]
-    keys.sort()
-    owners = (keys >> 32) * shards >> 32
-    firsts = np.flatnonzero(begins_run(owners))
-    return pa.record_batch(
-        {
-            "shard": owners[firsts].astype(np.int64),
-            "block": np.full(len(firsts), block_id),
-            "keys": [_pack(_gaps(part)) for part in np.split(keys, firsts[1:])],
-            "counts": [_pack(part) for part in np.split(counts, firsts[1:])],
-        }
-    )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """The totals that each block asked for. The first row counts the shard's training words."""
-    asked = [np.cumsum(_unpack(part, np.uint64)) for part in questions["keys"].to_pylist()]
-    counts = np.concatenate([_unpack(part, np.int32) for part in questions["counts"].to_pylist()])
-    keys, numbers = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(numbers, counts).astype(np.int64)
-    parts = np.split(totals[numbers], offsets_of([len(part) for part in asked])[1:-1])
-    train_words = np.zeros(len(parts), np.int64)
-    train_words[0] = np.count_nonzero(keys[totals > 0] & _WORD_BIT)
-    answers = {"totals": [_pack(part) for part in parts], "train_words": train_words}
-    return pa.table({"shard": questions["shard"], "block": questions["block"], **answers})
+        yield hop.ask(row["block"], *_Block(row, order).counted_keys())
 
 
+@releasing_memory
 def _walk(batches: Iterator[pa.RecordBatch], **model) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         yield _scores(row, **model)
@@ -219,20 +202,3 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for number in range(batch.num_rows):
             yield from batch.slice(number, 1).to_pylist()
-
-
-def _gaps(ascending: np.ndarray) -> np.ndarray:
-    return np.diff(ascending, prepend=np.uint64(0))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress integers one byte position after the other, so that unused digits cost nothing."""
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=numbers.nbytes)
-    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
-    flush = partial(stream.flush, zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join(stream.compress(plane.tobytes()) + flush() for plane in planes) + stream.flush()
-
-
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return np.stack(np.split(planes, np.dtype(kind).itemsize), axis=1).view(kind).ravel()

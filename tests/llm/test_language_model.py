@@ -44,8 +44,8 @@ def test_the_definition_sums_to_one_after_any_history():
         assert total == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_definition_across_many_blocks(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "max_fan_out"), [(1, 64), (3, 64), (4, 64), (3, 2)])
+def test_scores_equal_the_definition_across_many_blocks(spark, monkeypatch, order, max_fan_out):
     monkeypatch.setattr(language_model, "_BLOCK_BYTES", 600)
     rows = ODD_ROWS + [(100 + number, prose(number, number % 9)) for number in range(50)]
     texts = texts_of(rows)
@@ -61,7 +61,8 @@ def test_scores_equal_the_definition_across_many_blocks(spark, monkeypatch, orde
         counts = len(grams), known, model.tokens
         expected.append((doc_id, doc_id not in learnt, *counts, base, score))
     learns = F.nullif("doc_id", F.lit(4)) % 3 != 0
-    assert_rows(score_documents(table(spark, rows), learns, order, prior=2.0), expected)
+    scores = score_documents(table(spark, rows), learns, order, 2.0, max_fan_out)
+    assert_rows(scores, expected)
 
 
 def test_without_training_texts_every_token_is_unknown(spark):
