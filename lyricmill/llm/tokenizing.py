@@ -20,7 +20,7 @@ from lyricmill.llm.blocks import binary_array, bytes_of, offsets_of, releasing_m
 from lyricmill.operators.partitioning import source_bytes
 from lyricmill.session import task_slots
 
-_BLOCK_BYTES = 3 * 2**20
+_BLOCK_BYTES = 3 * 2**19
 _CACHE_BYTES = 64 * 2**20
 _SOURCE_BYTES_PER_TASK = 96 * 2**20
 _STRINGS_PER_CALL = 256
