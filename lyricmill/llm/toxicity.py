@@ -7,7 +7,7 @@ toxic texts than in clean ones. See Wang and Manning 2012, "Baselines and Bigram
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -17,13 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyricmill.functions.randomness import random_share
-from lyricmill.llm.blocks import begins_run, bytes_of, offsets_of, releasing_memory, sized_blocks
+from lyricmill.llm.blocks import begins_run, bytes_of, releasing_memory, sized_blocks
 from lyricmill.llm.documents import document_texts, without_documents
+from lyricmill.llm.exact_dedup import text_digest
+from lyricmill.llm.packed_numbers import pack, unpack
 from lyricmill.locations import Location
 from lyricmill.models.quasi_newton import Descent, dot
 from lyricmill.operators.joins import broadcast_if_small
+from lyricmill.operators.vector_sums import sum_over_batches
 from lyricmill.scratch import Scratch
+from lyricmill.session import task_slots
 from lyricmill.sources.outputs import Output
 
 THRESHOLD = 0.5
@@ -39,10 +42,12 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _NORM_FLOOR = 25.0
 _MOST_STEPS = 400
 
+_FEATURE_BLOCKS = "size bigint, toxic binary, norms binary, lengths binary, gaps binary"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier, whose size is bounded by `ToxicityTrainer.max_features`.
+    """A fitted classifier, whose size is bounded by the 2^24 hashes that an n-gram can have.
 
     Attributes:
         hashes: those of the n-grams in use, ascending. `ratios` and `weights` have one value each.
@@ -61,15 +66,10 @@ class ToxicityModel:
         same. Rows without a `doc_id` are ignored, rows that share one are one document, and other
         columns are not read.
         """
-        score = partial(_score_blocks, **asdict(self))
+        fitted = {"ratios": np.array(self.ratios), "weights": np.array(self.weights)}
+        score = partial(_score_blocks, bias=self.bias, **fitted, **self._ngrams())
         return document_texts(documents).mapInArrow(score, "doc_id bigint, score double")
 
-    def feature_lists(self, texts: DataFrame) -> DataFrame:
-        """Replace `text` by `features`, the places in `hashes` of the n-grams that it contains."""
-        list_features = partial(_list_features, ngram_sizes=self.ngram_sizes, hashes=self.hashes)
-        listed = texts.drop("text").withColumn("features", F.lit(None).cast("array<int>"))
-        return texts.mapInArrow(list_features, listed.schema)
-
     def save(self, output: Output) -> None:
         """Publish the model as one JSON file."""
         content = json.dumps(asdict(self))
@@ -81,25 +81,28 @@ class ToxicityModel:
         file = Location(output.spark, f"{output.current()}/model.json")
         return cls(**json.loads(file.read_text()))
 
+    def _ngrams(self) -> dict:
+        """The n-grams in use, for the tasks. As an array they take far less memory than a list."""
+        return {"ngram_sizes": self.ngram_sizes, "hashes": np.array(self.hashes, np.int64)}
+
 
 @dataclass(frozen=True)
 class ToxicityTrainer:
     """Settings for learning a `ToxicityModel`.
 
-    The n-gram counts behind the ratios always cover all labelled texts. Only the final regression
-    runs on a bounded sample of them, which is all of them as long as they fit `max_fit_values`.
+    Both the n-gram counts and the regression cover all distinct labelled texts, and every n-gram
+    with enough evidence is used.
 
     Attributes:
         min_evidence: the least G statistic of an n-gram in use. 10.83 is a p-value of 0.001.
-        max_features: the most n-grams in use; those with the most evidence are taken.
         smoothing: pseudo-texts that hold each n-gram, shared out like the labels.
         penalty: the weight of the L2 term against the summed logistic loss.
-        max_fit_values: the expected bound on the sample's texts plus their non-zero features.
+        max_fit_values: the most texts plus non-zero features that the regression gathers in one
+            process. Beyond that, the executors compute the sums for the same steps.
     """
 
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     min_evidence: float = 10.83
-    max_features: int = 2**14
     smoothing: float = 2.0
     penalty: float = 0.03
     max_fit_values: int = 4_000_000
@@ -110,18 +113,21 @@ class ToxicityTrainer:
         Other label values are ignored, and a document with both labels is toxic. If either label
         is missing altogether, the model gives every text the smoothed share of toxic ones, which
         is below one half when there are no labels at all.
+
+        A copy is no new evidence: texts with the same `text_digest` count once for each label
+        that they have, as the one with the smallest `doc_id`.
         """
         marks = labels.select("doc_id", F.col("toxic").cast("int")).filter("toxic IN (0, 1)")
         marks = broadcast_if_small(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-        examples = document_texts(documents).join(marks, "doc_id")
+        examples = _distinct_examples(document_texts(documents), marks)
         clean, toxic = examples.agg(*(F.count_if(F.col("toxic") == y) for y in (0, 1))).first()
         bias = float(np.log((toxic + 0.5) / (clean + 1)))
         model = ToxicityModel(list(self.ngram_sizes), [], [], [], bias)
         if not (clean and toxic):
             return model
         chosen = self._telling_ngrams(examples, np.array([[clean], [toxic]])).sort_by("hashes")
-        model = replace(model, **chosen.select(["hashes", "ratios"]).to_pydict())
-        return self._regress(model, self._sample(model.feature_lists(examples)))
+        model = replace(model, **chosen.to_pydict())
+        return self._fit_weights(model, examples)
 
     def _telling_ngrams(self, examples: DataFrame, texts: np.ndarray) -> pa.Table:
         """Count the texts per n-gram and label; each task sends its sums in compressed slices."""
@@ -134,34 +140,29 @@ class ToxicityTrainer:
             yield _weigh_slice(key[0].as_py(), batches, *settings)
 
         slices = examples.mapInArrow(count, "first bigint, counts binary").groupBy("first")
-        weighed = slices.applyInArrow(weigh, "hashes bigint, ratios double, evidence double")
-        return weighed.orderBy(F.desc("evidence"), "hashes").limit(self.max_features).toArrow()
-
-    def _sample(self, listed: DataFrame) -> pa.Table:
-        with Scratch(listed.sparkSession, "features") as scratch:
-            listed = scratch.materialize(listed)
-            share = self.max_fit_values / listed.agg(F.sum(F.size("features") + 1)).first()[0]
-            drawn = listed.filter(random_share(["doc_id"], "toxicity") < share)
-            return drawn.toArrow().sort_by("doc_id")
-
-    def _regress(self, model: ToxicityModel, sample: pa.Table) -> ToxicityModel:
-        lists, toxic = sample["features"].combine_chunks(), sample["toxic"].to_numpy()
-        rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-        features = features.astype(np.intp)
-        values = _scaled(rows, np.array(model.ratios)[features], len(toxic))
-        size = len(model.hashes)
-        curvature = np.append(np.bincount(features, values**2, size), len(toxic)) / 4 + 1
+        return slices.applyInArrow(weigh, "hashes bigint, ratios double").toArrow()
+
+    def _fit_weights(self, model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+        describe = partial(_feature_blocks, ratios=np.array(model.ratios), **model._ngrams())
+        with Scratch(examples.sparkSession, "features") as scratch:
+            blocks = scratch.materialize(examples.mapInArrow(describe, _FEATURE_BLOCKS))
+            if blocks.agg(F.sum("size")).first()[0] > self.max_fit_values:
+                return self._regress(model, partial(_sum_on_executors, blocks))
+            gathered = blocks.toArrow()
+            return self._regress(model, lambda summarize, given: summarize(gathered, given))
+
+    def _regress(self, model: ToxicityModel, add_up: Callable[..., np.ndarray]) -> ToxicityModel:
+        """Minimise the penalised loss. `add_up` sums a function over all feature blocks."""
+        size, ratios = len(model.hashes), np.append(model.ratios, 1.0)
+        curvature = add_up(_squares, size) * ratios**2 / 4 + 1
         start = np.append(np.zeros(size), model.bias)
 
         descent = Descent(start, lambda vector: vector / np.sqrt(curvature))
         for _ in range(_MOST_STEPS):
-            point, moved = descent.trial, descent.trial - start
-            margins = np.bincount(rows, values * point[features], len(toxic)) + point[-1]
-            errors = _sigmoid(margins) - toxic
-            loss = np.sum(np.logaddexp(0, margins) - toxic * margins)
-            slope = np.append(np.bincount(features, values * errors[rows], size), errors.sum())
+            moved = descent.trial - start
+            sums = add_up(_slope_and_loss, descent.trial * ratios)
             restraint = self.penalty * moved
-            descent.observe(loss + dot(restraint, moved) / 2, slope + restraint)
+            descent.observe(sums[-1] + dot(restraint, moved) / 2, sums[:-1] * ratios + restraint)
             # By strong convexity, this bounds the distance from the minimum by a thousandth.
             if dot(descent.gradient, descent.gradient) <= 2e-3 * self.penalty * descent.value:
                 break
@@ -175,6 +176,13 @@ def drop_toxic(
     return without_documents(documents, model.score(documents).filter(F.col("score") >= threshold))
 
 
+def _distinct_examples(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """The first document of each text and label. Digests are grouped in place of the texts."""
+    copies = texts.join(marks, "doc_id").groupBy(text_digest(F.col("text")), "toxic")
+    firsts = copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic")
+    return texts.join(broadcast_if_small(firsts), "doc_id")
+
+
 @releasing_memory
 def _count_ngrams(
     batches: Iterator[pa.RecordBatch], ngram_sizes: list[int]
@@ -209,36 +217,89 @@ def _weigh_slice(
         for packed in batch["counts"].to_pylist():
             counts += np.frombuffer(pa.decompress(packed, 4 * _SLICE, "zstd"), np.uint16)
     counts = counts.reshape(-1, 2).T.copy()
-    evidence = _g_statistic(counts, texts)
-    telling = np.flatnonzero(evidence >= min_evidence)
+    telling = np.flatnonzero(_g_statistic(counts, texts) >= min_evidence)
     clean, toxic = np.log(counts[:, telling] / texts + smoothing / texts.sum())
-    return pa.record_batch(
-        {"hashes": first + telling, "ratios": toxic - clean, "evidence": evidence[telling]}
-    )
+    return pa.record_batch({"hashes": first + telling, "ratios": toxic - clean})
 
 
 def _score_blocks(
-    batches: Iterator[pa.RecordBatch], ratios: list, weights: list, bias: float, **ngrams
+    batches: Iterator[pa.RecordBatch],
+    ratios: np.ndarray,
+    weights: np.ndarray,
+    bias: float,
+    **ngrams,
 ) -> Iterator[pa.RecordBatch]:
-    ratios, weights = np.array(ratios), np.array(weights)
     for block, rows, features in _features(batches, **ngrams):
-        values = _scaled(rows, ratios[features], block.num_rows)
+        values = ratios[features] / _norms(rows, ratios[features], block.num_rows)[rows]
         margins = np.bincount(rows, values * weights[features], block.num_rows) + bias
         yield pa.record_batch({"doc_id": block["doc_id"], "score": _sigmoid(margins)})
 
 
-def _list_features(batches: Iterator[pa.RecordBatch], **ngrams) -> Iterator[pa.RecordBatch]:
+@releasing_memory
+def _feature_blocks(
+    batches: Iterator[pa.RecordBatch], ratios: np.ndarray, **ngrams
+) -> Iterator[pa.RecordBatch]:
+    """One row of `_FEATURE_BLOCKS` per block of texts, with its features packed by their gaps."""
     for block, rows, features in _features(batches, **ngrams):
-        offsets = offsets_of(np.bincount(rows, minlength=block.num_rows)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
-        yield block.drop_columns("text").append_column("features", lists)
+        row = {
+            "size": block.num_rows + len(features),
+            "toxic": block["toxic"].to_numpy().astype(float).tobytes(),
+            "norms": _norms(rows, ratios[features], block.num_rows).tobytes(),
+            "lengths": np.bincount(rows, minlength=block.num_rows).astype(np.int32).tobytes(),
+            "gaps": pack(np.diff(features, prepend=0).astype(np.int32)),
+        }
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def _sum_on_executors(
+    blocks: DataFrame, summarize: Callable[..., np.ndarray], given: object
+) -> np.ndarray:
+    """Add up `summarize(batch, given)`. The broadcast is freed, so that steps do not pile up."""
+    spark = blocks.sparkSession
+    shared = spark.sparkContext.broadcast(given)
+    try:
+        return sum_over_batches(
+            blocks, task_slots(spark), lambda batch: summarize(batch, shared.value)
+        )
+    finally:
+        shared.destroy()
+
+
+def _unpacked(blocks: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per feature block its texts' labels, norms and numbers of features, and those features."""
+    for row in blocks.to_pylist():
+        features = np.cumsum(unpack(row["gaps"], np.int32), dtype=np.intp)
+        lengths = np.frombuffer(row["lengths"], np.int32)
+        yield np.frombuffer(row["toxic"]), np.frombuffer(row["norms"]), lengths, features
+
+
+def _squares(blocks: pa.RecordBatch | pa.Table, size: int) -> np.ndarray:
+    """Per n-gram the summed inverse squared norms of its texts, and then the number of texts."""
+    sums = np.zeros(size + 1)
+    for toxic, norms, lengths, features in _unpacked(blocks):
+        np.add.at(sums, features, np.repeat(norms**-2, lengths))
+        sums[-1] += len(toxic)
+    return sums
+
+
+def _slope_and_loss(blocks: pa.RecordBatch | pa.Table, effects: np.ndarray) -> np.ndarray:
+    """The loss's gradient by `effects` (weights times ratios, and the bias), and then the loss."""
+    sums = np.zeros(len(effects) + 1)
+    for toxic, norms, lengths, features in _unpacked(blocks):
+        margins, filled = np.full(len(toxic), effects[-1]), lengths > 0
+        firsts = (np.cumsum(lengths) - lengths)[filled]
+        margins[filled] += np.add.reduceat(effects.take(features), firsts) / norms[filled]
+        errors = _sigmoid(margins) - toxic
+        np.add.at(sums, features, np.repeat(errors / norms, lengths))
+        sums[-2:] += errors.sum(), np.sum(np.logaddexp(0, margins) - toxic * margins)
+    return sums
 
 
 def _features(
-    batches: Iterator[pa.RecordBatch], ngram_sizes: list[int], hashes: list[int]
+    batches: Iterator[pa.RecordBatch], ngram_sizes: list[int], hashes: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Each block of texts, with the distinct pairs of a row and a place in `hashes`."""
-    hashes = np.array([*hashes, 2**_HASH_BITS])
+    hashes = np.append(hashes, 2**_HASH_BITS)
     screen = np.zeros(2**_SCREEN_BITS, bool)
     screen[hashes[:-1] >> (_HASH_BITS - _SCREEN_BITS)] = True
     for block in sized_blocks(batches, "text", _BLOCK_BYTES):
@@ -288,8 +349,8 @@ def _g_statistic(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return statistic
 
 
-def _scaled(rows: np.ndarray, ratios: np.ndarray, row_count: int) -> np.ndarray:
-    return ratios / np.sqrt(np.bincount(rows, ratios**2, row_count) + _NORM_FLOOR)[rows]
+def _norms(rows: np.ndarray, ratios: np.ndarray, row_count: int) -> np.ndarray:
+    return np.sqrt(np.bincount(rows, ratios**2, row_count) + _NORM_FLOOR)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pyarrow as pa
 import pytest
@@ -15,6 +16,9 @@ from tests.support import tuples
 
 LABELS = "doc_id bigint, toxic int"
 
+# Made up for the tests: random Greek letters, so that nearly all n-grams differ, and an insult.
+LONG_RANT = "".join(random.Random(0).choices("αβγδεζηθικλμνξοπρστυφχψω", k=5000)) + " you numbskull"
+
 
 def test_an_insult_is_found_anywhere_in_a_text_and_odd_rows_stay_clean(spark, tmp_path):
     examples = [(n, prose(40, n) + " you Numbskull" * (n % 4 == 0)) for n in range(200)]
@@ -30,10 +34,60 @@ def test_an_insult_is_found_anywhere_in_a_text_and_odd_rows_stay_clean(spark, tm
     assert scores[1] == scores[2] and scores[8] == scores[10]
 
 
+def fit_with(spark, long_texts: list[str], **settings) -> ToxicityModel:
+    """Learn from short texts, a few of them with a rare insult, and from long toxic ones."""
+    examples = [(prose(40, n) + " du Hohlkopf" * (n < 12), int(n < 12)) for n in range(300)]
+    examples += [(text, 1) for text in long_texts]
+    documents = table(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = table(spark, [(n, toxic) for n, (_, toxic) in enumerate(examples)], LABELS)
+    return ToxicityTrainer(**settings).fit(documents, labels)
+
+
+def test_copies_of_a_text_do_not_change_the_model(spark):
+    once, often = fit_with(spark, [LONG_RANT]), fit_with(spark, [LONG_RANT] * 100)
+    assert len(often.hashes) == len(once.hashes)
+    assert (often.hashes, often.ratios) == (once.hashes, once.ratios)
+    assert [*often.weights, often.bias] == pytest.approx([*once.weights, once.bias], abs=1e-6)
+
+
+def test_texts_beyond_what_one_process_holds_are_learnt_from_too(spark):
+    gathered, spread = fit_with(spark, []), fit_with(spark, [], max_fit_values=100)
+    assert spread.weights == pytest.approx(gathered.weights, abs=1e-6)
+    assert spread.bias == pytest.approx(gathered.bias, abs=1e-6)
+
+
+NEAR_COPIES_COUNT = pytest.mark.xfail(
+    strict=True, reason="each near copy is evidence, which weakens rare insults: 17 of 20 are found"
+)
+
+
+@pytest.mark.parametrize(
+    "ending", ["", pytest.param(" {}", marks=NEAR_COPIES_COUNT)], ids=["copies", "near_copies"]
+)
+def test_a_much_copied_long_text_does_not_push_out_a_rare_insult(spark, ending):
+    model = fit_with(spark, [LONG_RANT + ending.format(n) for n in range(100)])
+    held_out = [(n, prose(40, 1000 + n) + " du Hohlkopf" * (n < 20)) for n in range(60)]
+    scores = tuples(model.score(table(spark, held_out)))
+    assert {doc_id for doc_id, score in scores if score >= 0.5} == set(range(20))
+
+
+def test_every_ngram_with_enough_evidence_is_kept(spark):
+    model = fit_with(spark, [f"{LONG_RANT} {n}" for n in range(100)])
+    _, hashes = toxicity._distinct_ngrams(pa.array([LONG_RANT, "du Hohlkopf"]), [8])
+    assert len(model.hashes) > 2**14 and set(hashes.tolist()) <= set(model.hashes)
+
+
+def test_copies_that_disagree_count_once_for_each_label(spark):
+    documents = table(spark, [(n, "same") for n in range(10)])
+    labels = table(spark, [(n, int(n < 2)) for n in range(10)], LABELS)
+    model = ToxicityTrainer().fit(documents, labels)
+    assert model.bias == pytest.approx(0, abs=0.1)
+
+
 def test_features_are_scaled_by_the_log_count_ratio(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "_BLOCK_BYTES", 4)
     monkeypatch.setattr(toxicity, "_LARGEST_COUNT", 1)
-    texts = ["xxx"] * 3 + ["y"] + ["x"] + ["y"] * 5
+    texts = ["xx", "xxx", "xxxx", "y", "x"] + ["y" * size for size in range(2, 7)]
     trainer = ToxicityTrainer(ngram_sizes=(1,), min_evidence=0.1, smoothing=1.0)
     marks = table(spark, [(n, int(n < 4)) for n in range(10)], LABELS)
     model = trainer.fit(table(spark, list(enumerate(texts))), marks)
