@@ -40,16 +40,20 @@ def count_names(lines: DataFrame) -> DataFrame:
 
 
 def summarize_lists(lines: DataFrame) -> DataFrame:
-    """`count_names` with each list's `names` joined by commas.
+    """Per (list_id, genre, chunk) the `line_count`, the `name_count` and the comma-joined `names`.
 
-    A long list is sorted and joined in chunks by many tasks; only the joined chunks meet.
+    A chunk spans `LINES_PER_CHUNK` positions, so no task or value holds a whole long list. The
+    chunks that have names, joined by commas in ascending order, give the names of the list.
     """
-    key = ["list_id", "genre"]
-    names = extract_names(lines).withColumn("chunk", F.floor(F.col("pos") / LINES_PER_CHUNK))
-    chunks = join_in_order(names, [*key, "chunk"], ["pos", "item_no"], "artist", ",")
-    joined = join_in_order(chunks, key, ["chunk"], "artist", ",")
-    summary = count_names(lines).join(joined.withColumnRenamed("artist", "names"), key, "left")
-    return summary.fillna("", ["names"])
+    chunk = F.floor(F.col("pos") / LINES_PER_CHUNK).alias("chunk")
+    names = F.posexplode_outer(_names_on_line()).alias("item_no", "names")
+    items = lines.select("list_id", "genre", chunk, "pos", names)
+    counts = (
+        F.count_if(F.coalesce("item_no", F.lit(0)) == 0).alias("line_count"),
+        F.count("item_no").alias("name_count"),
+    )
+    key = ["list_id", "genre", "chunk"]
+    return join_in_order(items, key, ["pos", "item_no"], "names", ",", *counts)
 
 
 def _names_on_line() -> Column:

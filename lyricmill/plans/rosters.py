@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyricmill.operators import pasted_lists, rosters
-from lyricmill.operators.grouping import join_in_order
 from lyricmill.operators.ranking import with_position
 from lyricmill.scratch import materialize
 from lyricmill.session import run_together
@@ -51,7 +50,7 @@ def clean_pasted_lists(
 
 
 def pasted_list_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show what each pasted list yields: its line count, its name count and the joined names."""
+    """Show what each pasted list yields, in ordered chunks: line count, name count and names."""
     return pasted_lists.summarize_lists(read_table(spark, input_dir, "pasted_lines"))
 
 
@@ -92,17 +91,17 @@ def stored_roster_entries(output: Output) -> DataFrame:
 
 
 def export_rosters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each genre's curated artists as a single comma-joined line, and read the lines back.
+    """Write each genre's curated artists as a single comma-joined line, and read its parts back.
 
-    `roster_export` is written in parts, like the rosters of `curate_rosters`, at any size. Only the
-    returned column `roster`, if it is used, needs a genre's names to fit one string.
+    `roster_export` is written in parts, like the rosters of `curate_rosters`, at any size. Returns
+    (genre, part_no, artists, roster); joined by commas in ascending order, the parts give the line.
     """
     curated = rosters.curated_names(read_table(spark, input_dir, "roster_files"))
     write = partial(write_genre_parts, rosters.roster_parts(materialize(curated, "names")))
     path = (Output.at(spark, output_dir) / "roster_export").publish(write)
     parts = rosters.names_in_parts(read_genre_parts(spark, path))
-    artists = F.sum(F.regexp_count("roster", F.lit(",")) + 1).alias("artists")
-    return join_in_order(parts, ["genre"], ["part_no"], "roster", ",", artists)
+    artists = (F.regexp_count("roster", F.lit(",")).cast("long") + 1).alias("artists")
+    return parts.select("genre", "part_no", artists, "roster")
 
 
 def roster_duplicate_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -46,6 +46,14 @@ LEFT JOIN (
 ) USING (list_id, genre)
 """
 
+PASTED_LIST_CHUNKS = f"""
+SELECT list_id, genre, floor(pos / 4096)::BIGINT AS chunk, count(*) - count(item_no) AS line_count,
+       count(item_no) AS name_count,
+       coalesce(string_agg(artist, ',' ORDER BY pos, item_no), '') AS names
+FROM (SELECT list_id, genre, pos FROM pasted_lines UNION ALL BY NAME FROM ({PASTED_NAMES}))
+GROUP BY ALL
+"""
+
 _GENRE_FILES = """
 SELECT file_id, string_split(file_path, '/')[-1][:-5] AS genre, body
 FROM roster_files WHERE ends_with(file_path, '.txt')
@@ -74,6 +82,15 @@ SELECT genre, count(*) AS artists, string_agg(artist, ',' ORDER BY artist) AS ro
 FROM ({CURATED_NAMES}) GROUP BY genre
 """
 
+ROSTER_PARTS = f"""
+SELECT genre, part_no, count(*) AS artists, string_agg(artist, ',' ORDER BY artist) AS roster
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY genre ORDER BY artist) - 1) // 100000 AS part_no
+    FROM ({CURATED_NAMES})
+)
+GROUP BY genre, part_no
+"""
+
 ROSTER_DUPLICATES = f"""
 SELECT genre, files, coalesce(sum(mentions), 0)::BIGINT AS names_before,
        count(artist) AS names_after, names_before - names_after AS duplicates

@@ -29,10 +29,10 @@ from lyricmill.streaming import monitoring, results_sql, songs
 
 STATED = {
     rosters.clean_pasted_lists: rosters_sql.PASTED_NAMES,
-    rosters.pasted_list_summary: rosters_sql.PASTED_LIST_SUMMARY,
+    rosters.pasted_list_summary: rosters_sql.PASTED_LIST_CHUNKS,
     rosters.read_rosters: rosters_sql.ROSTER_ENTRIES,
     rosters.curate_rosters: rosters_sql.CURATED_NAMES,
-    rosters.export_rosters: rosters_sql.JOINED_ROSTERS,
+    rosters.export_rosters: rosters_sql.ROSTER_PARTS,
     rosters.roster_duplicate_report: rosters_sql.ROSTER_DUPLICATES,
     rosters.merge_pasted_names: rosters_sql.MERGED_NAMES,
     rosters.cross_genre_artists: rosters_sql.CROSS_GENRE_ARTISTS,
