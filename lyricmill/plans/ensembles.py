@@ -64,7 +64,8 @@ def compare_genre_exclusions(
     """
     features = read_table(spark, input_dir, "song_features")
     features = features.filter(F.length(TEXT) >= MIN_CLEANED_LENGTH)
-    results = run_together(spark, *(partial(_run_trial, features, trial) for trial in trials))
+    # Each trial ends before the next begins, so that only one's weights and broadcasts are held.
+    results = [materialize(_run_trial(features, trial), "trial") for trial in trials]
     comparison = reduce(DataFrame.union, results)
     return (Output.at(spark, output_dir) / "genre_exclusions").publish_table(comparison)
 

@@ -110,6 +110,20 @@ def test_each_exclusion_trial_balances_and_trains_on_its_own(spark, songs):
     assert without["bernoulli_accuracy"] == right / len(tested)
 
 
+def test_an_exclusion_trial_ends_before_the_next_begins(spark, songs, monkeypatch):
+    finished, finished_before = spark.sparkContext.accumulator(0), []
+
+    def run_trial(_, trial):
+        finished_before.append(finished.value)
+        lazy = spark.sparkContext.parallelize([trial], 1).map(lambda it: finished.add(1) or [it])
+        return spark.createDataFrame(lazy, "excluded string")
+
+    monkeypatch.setattr(ensembles, "_run_trial", run_trial)
+    trials = ensembles.compare_genre_exclusions(spark, songs.path)
+    assert_rows(trials, [(trial,) for trial in ensembles.EXCLUSION_TRIALS])
+    assert finished_before == [0, 1, 2, 3]
+
+
 def test_a_training_run_takes_excluded_genres_and_tuned_values(spark, songs):
     options = {"excluded_genres": ["rock"], "alphas": {"multinomial": "1e15"}}
     tested = experiments.train_and_evaluate(spark, songs.path, **options).filter("is_training = 0")
