@@ -7,6 +7,10 @@ its row accounts for it in closed form (see `huber_loss`).
 The solver sees only inner products, so the weights can lie anywhere. Those of the most frequent
 terms are broadcast, as far as a budget allows, and the rest stay in a table (see `joined_weights`).
 The budget thus decides how weights travel, but not which steps are taken or when they end.
+
+In a large corpus, the passes cover only the terms that curve the objective noticeably. Texts are
+unit vectors, so the number of those is bounded however many texts there are. All other terms are
+trained in a few rounds between the passes (see `faint_weights`), and the proof covers them too.
 """
 
 from __future__ import annotations
@@ -25,9 +29,11 @@ from pyspark.sql import functions as F
 
 from lyricmill.functions.dictionary import look_up
 from lyricmill.models.classifier import Scorer
+from lyricmill.models.faint_weights import FaintWeights
 from lyricmill.models.huber_loss import Problem, SparseRows, as_lists
 from lyricmill.models.joined_weights import JoinedWeights, squared_values
 from lyricmill.models.quasi_newton import SLOTS, VectorFreeDescent
+from lyricmill.models.term_table import TermTable, measure_bands
 from lyricmill.models.vocabulary import TrainingSet, Vocabulary, sql_array
 from lyricmill.models.weight_slices import Step, WeightSlice
 from lyricmill.operators.columns import with_computed
@@ -47,12 +53,28 @@ _WORK_PER_TASK = 2_000_000
 _ENTRIES_PER_TASK = 8_000_000
 # Problems take turns so that their weights fit the budget, but never fewer than this at a time.
 _LEAST_PROBLEMS_PER_TURN = 8
+# A block of `FaintWeights` holds at most so many matrix entries, and so many times the problems.
+_ENTRIES_PER_BLOCK = 3_000_000
+_WORK_PER_BLOCK = 2**28
+# The shares of their way that the faint weights may go in a round.
+_STRIDES = np.append(0.0, 0.75 ** np.arange(16))
+# If so many rounds do not suffice, training starts over with `faint_share` divided by the cut.
+_MOST_ROUNDS = 6
+_FAINT_LIMIT_CUT = 16
 
 
 class ConvergenceError(RuntimeError):
     """Training used up its passes before every objective was within the tolerance."""
 
 
+class _Stalled(Exception):
+    """The faint terms act together too strongly, as those of a much copied long text can."""
+
+    def __init__(self, passes: int):
+        super().__init__(passes)
+        self.passes = passes
+
+
 @dataclass(frozen=True)
 class ModifiedHuber:
     """Minimises, for each class, the mean weighted loss plus `alpha * |w|**2 / 2`.
@@ -64,6 +86,8 @@ class ModifiedHuber:
         max_passes: the most passes for one model. Beyond them, training raises `ConvergenceError`.
         broadcast_weights: the most weights that a pass sends to every executor. Training holds
             twenty times as many numbers in this process.
+        faint_share: from 1 / alpha texts on, a term is faint if its "balanced_mass" per text is
+            below this share of alpha. At most 2 / (alpha * faint_share) vocabulary terms are not.
     """
 
     alpha: float = DEFAULT_PENALTY
@@ -71,8 +95,9 @@ class ModifiedHuber:
     tolerance: float = 0.04
     max_passes: int = 400
     broadcast_weights: int = 2**21
+    faint_share: float = 0.05
 
-    statistics: ClassVar[tuple[str, ...]] = ("mass", "square_mass")
+    statistics: ClassVar[tuple[str, ...]] = ("mass", "square_mass", "balanced_mass")
 
     def add_weights(
         self, table: DataFrame, name: str, training: TrainingSet, vocabulary: Vocabulary
@@ -112,14 +137,17 @@ class ModifiedHuber:
 
         All terms are trained. Those of a single text are returned only with `list_singletons`.
         """
-        turn = self.broadcast_weights // max(vocabulary.table.terms_from(2), 1)
-        turn = min(max(turn, _LEAST_PROBLEMS_PER_TURN), len(problems))
-        with Scratch(training.rows.sparkSession, "training") as scratch:
-            trainer = _Trainer(self, turn, training, vocabulary, scratch)
-            solved = [
-                trainer.train(problems[first : first + turn], list_singletons)
-                for first in range(0, len(problems), turn)
-            ]
+        try:
+            with Scratch(training.rows.sparkSession, "training") as scratch:
+                trainer = _Trainer(self, problems, training, vocabulary, scratch)
+                solved = [
+                    trainer.train(problems[first : first + trainer.width], list_singletons)
+                    for first in range(0, len(problems), trainer.width)
+                ]
+        except _Stalled as stalled:
+            share, passes = self.faint_share / _FAINT_LIMIT_CUT, self.max_passes - stalled.passes
+            stricter = replace(self, faint_share=share, max_passes=passes)
+            return stricter.solve(problems, training, vocabulary, list_singletons)
         weights = solved[0][0]
         for later, _ in solved[1:]:
             both = weights.join(later.toDF("term", "later"), "term")
@@ -129,85 +157,176 @@ class ModifiedHuber:
 
 @dataclass
 class _Search:
-    """The progress on one problem. `solution` is the slot of its final point."""
+    """The progress on one problem.
+
+    Attributes:
+        solution: the slot of the point at which the passes have ended.
+        value, gap: the objective at the last trial, and the most that further passes can gain.
+        faint_squares: the sum of the squared faint weights.
+        floor: what the objective cannot fall below, whatever the faint weights.
+    """
 
     problem: Problem
+    tolerance: float
     descent: VectorFreeDescent = field(default_factory=VectorFreeDescent)
     centres: np.ndarray = field(default_factory=lambda: np.zeros(2 * SLOTS))
     solution: int | None = None
+    value: float = math.inf
+    gap: float = math.inf
+    faint_squares: float = 0.0
+    floor: float = 0.0
 
     def step(self) -> Step:
         is_open = self.solution is None
         mixture = self.descent.mixture if is_open else np.eye(2 * SLOTS)[self.solution]
         return Step(self.problem.number, self.problem.alpha, mixture, self.descent.slot)
 
-    def observe(self, loss: float, measures: np.ndarray, tolerance: float) -> None:
+    def observe(self, loss: float, measures: np.ndarray, share: float) -> None:
         """Learn from the mean loss at the trial and from the sum of `WeightSlice.measure`.
 
         The penalty makes the objective strongly convex, so the gradient bounds how far it can still
         fall. The bias counts like a weight there: the loss curves it far more than a penalty would.
+        The passes end once that bound is within `share` of the tolerance.
         """
         (squares, slopes), products = measures[:2], measures[2:].reshape(3, -1)
-        value, gap = loss + self.problem.alpha / 2 * squares, slopes / (2 * self.problem.alpha)
-        self.centres = products[2]
-        if gap <= tolerance * max(value - gap, 0.0) + _NEGLIGIBLE_GAP:
+        self.value = loss + self.problem.alpha / 2 * (squares + self.faint_squares)
+        self.gap, self.centres = slopes / (2 * self.problem.alpha), products[2]
+        if self.gap <= share * self._allowance(self.value - self.gap):
             self.solution = self.descent.slot
         else:
-            self.descent.observe(value, products[:2])
+            self.descent.observe(self.value, products[:2])
+
+    def choose_stride(self, distance: float, losses: np.ndarray, squares: np.ndarray) -> int:
+        """The place of the best stride, given the mean loss and the `faint_squares` after each.
+
+        The faint weights' gradient is alpha times their way, whose squared length is `distance`.
+        """
+        half_alpha = self.problem.alpha / 2
+        self.floor = max(self.floor, self.value - self.gap - half_alpha * distance)
+        values = losses + half_alpha * squares
+        best = int(np.argmin(values))
+        self.value, self.faint_squares = self.value + values[best] - values[0], squares[best]
+        return best
+
+    def resume_unless_proven(self) -> None:
+        """Go on with passes from the solution, if the objective may still be too high."""
+        if self.value - self.floor > self._allowance(self.floor):
+            self.descent, self.solution = VectorFreeDescent(self.solution), None
+
+    def _allowance(self, minimum: float) -> float:
+        return self.tolerance * max(minimum, 0.0) + _NEGLIGIBLE_GAP
 
 
 class _Trainer:
-    """The training rows, encoded for solving up to `width` problems at a time."""
+    """The training rows, encoded for solving up to `width` of the problems at a time.
+
+    A row's `others` are its terms that the passes leave out: the faint ones if there are any, and
+    else those that no other row has.
+    """
 
     def __init__(
         self,
         options: ModifiedHuber,
-        width: int,
+        problems: Sequence[Problem],
         training: TrainingSet,
         vocabulary: Vocabulary,
         scratch: Scratch,
     ):
         self.options, self.spark = options, training.rows.sparkSession
-        cutoff = max(vocabulary.table.frequent_from(width, options.broadcast_weights // width), 2)
+        terms = vocabulary.statistics.filter(~F.col("term").isin(training.common_terms))
+        restraint = training.size * min(problem.alpha for problem in problems)
+        is_faint = F.col("balanced_mass") < options.faint_share * restraint
+        self.has_faint_terms = restraint >= 1 and not terms.filter(is_faint).isEmpty()
+        table, min_docs = vocabulary.table, 2
+        if self.has_faint_terms:
+            terms = terms.filter(~is_faint)
+            table, min_docs = TermTable(terms, measure_bands(terms)), 1
+
+        width = options.broadcast_weights // max(table.terms_from(min_docs), 1)
+        self.width = width = min(max(width, _LEAST_PROBLEMS_PER_TURN), len(problems))
+        cutoff = max(table.frequent_from(width, options.broadcast_weights // width), min_docs)
         mean = F.col("mass") / training.size
         variance = F.col("square_mass") / training.size - mean * mean
         columns = "term", mean.alias("mean"), variance.alias("variance")
-        terms = vocabulary.statistics.filter(~F.col("term").isin(training.common_terms))
         self.frequent = terms.filter(F.col("doc_count") >= cutoff).select(*columns).toArrow()
         self.frequent = self.frequent.sort_by("term")
 
         entries = vocabulary.table.postings()
         for_speed = min(entries * width // _WORK_PER_TASK + 1, task_slots(self.spark))
         self.tasks = max(for_speed, math.ceil(entries / _ENTRIES_PER_TASK))
+        per_block = min(_ENTRIES_PER_BLOCK, _WORK_PER_BLOCK / width)
+        self.blocks = max(self.tasks, math.ceil(entries / per_block))
         self.rows, self.joined = scratch.materialize(self._encode(training)), None
-        rare = terms.filter(F.col("doc_count").between(2, cutoff - 1)).select(*columns)
-        if cutoff > 2 and not rare.isEmpty():
+        rare = terms.filter(F.col("doc_count").between(min_docs, cutoff - 1)).select(*columns)
+        if cutoff > min_docs and not rare.isEmpty():
             self.joined = JoinedWeights(rare, self.rows, self.tasks, scratch)
+            named = F.transform("others", lambda entry: entry.dropFields("slot"))
+            others = F.array_except(named, F.coalesce("joined", F.array()))
+            self.rows = self.joined.rows.withColumn("others", others)
+        if self.has_faint_terms:
+            self.rows = self.rows.withColumn("stiffness", F.lit(0.0))
 
     def train(
         self, problems: Sequence[Problem], list_singletons: bool
     ) -> tuple[DataFrame, list[float]]:
         """Return rows of (term, weights) and the biases, both in the order of the problems."""
-        searches = [_Search(replace(problem, number=n)) for n, problem in enumerate(problems)]
+        numbered = [replace(problem, number=n) for n, problem in enumerate(problems)]
+        searches = [_Search(problem, self.options.tolerance) for problem in numbered]
         weights = self._starting_weights(problems)
-        rows = self.rows.drop("id", "others")
         if self.joined:
             self.joined.start(len(problems))
-        else:
-            rows.persist()
+        self.passes, others = 0, None
+        scratch = Scratch(self.spark, "faint")
+        try:
+            self._descend(self.rows, weights, searches)
+            if self.has_faint_terms:
+                faint = FaintWeights(len(problems), self.blocks, scratch)
+                self._alternate(weights, searches, faint)
+                others = faint.weights_from(1 if list_singletons else 2)
+            elif list_singletons:
+                others = self._singletons(weights, searches)
+            logger.info("%d linear models converged in %d passes", len(problems), self.passes)
+            return self._solutions(weights, searches, others)
+        finally:
+            scratch.release()
+            if self.joined:
+                self.joined.release()
+
+    def _descend(self, rows: DataFrame, weights: WeightSlice, searches: list[_Search]) -> None:
+        """Make passes until every search has a solution."""
+        rows = rows.drop("block", "others")
+        if not self.joined:
+            rows = rows.drop("id").persist()
         try:
-            passes = 0
             while unsolved := [search for search in searches if search.solution is None]:
-                passes += 1
-                if passes >= self.options.max_passes:
-                    raise ConvergenceError(f"{len(unsolved)} models need over {passes} passes")
+                self._count_passes(1, unsolved)
                 self._pass(rows, weights, unsolved)
-            logger.info("%d linear models converged in %d passes", len(problems), passes)
-            return self._solutions(weights, searches, list_singletons)
         finally:
             rows.unpersist()
-            if self.joined:
-                self.joined.release()
+
+    def _alternate(
+        self, weights: WeightSlice, searches: list[_Search], faint: FaintWeights
+    ) -> None:
+        """Improve the faint weights and the others in turn, until all objectives are proven low."""
+        rows = self.rows
+        for number in range(_MOST_ROUNDS):
+            if number:
+                rows = self.joined.bucketed(rows) if self.joined else rows
+                self._descend(rows, weights, searches)
+            self._count_passes(3, searches)
+            rows = self._round(rows, weights, searches, faint)
+            for search in searches:
+                search.resume_unless_proven()
+            searches = [search for search in searches if search.solution is None]
+            logger.info("%d linear models are open after %d passes", len(searches), self.passes)
+            if not searches:
+                return
+        raise _Stalled(self.passes)
+
+    def _count_passes(self, passes: int, searches: list[_Search]) -> None:
+        self.passes += passes
+        if self.passes >= self.options.max_passes:
+            raise ConvergenceError(f"{len(searches)} models need over {self.passes} passes")
 
     def _encode(self, training: TrainingSet) -> DataFrame:
         """Split each unit vector into numbered frequent terms and named `others`."""
@@ -226,6 +345,7 @@ class _Trainer:
             ),
         )
         split = vectors.withColumn("entries", entries).select(
+            F.pmod(F.xxhash64(*training.key), F.lit(self.blocks)).cast("int").alias("block"),
             "class_no",
             "fold" if "fold" in vectors.columns else F.lit(0).alias("fold"),
             F.filter("entries", lambda entry: entry["slot"].isNotNull()).alias("frequent"),
@@ -233,6 +353,7 @@ class _Trainer:
         )
         return split.select(
             F.monotonically_increasing_id().alias("id"),
+            "block",
             "class_no",
             "fold",
             F.col("frequent.slot").alias("slots"),
@@ -266,7 +387,7 @@ class _Trainer:
 
         try:
             if self.joined:
-                rows = self.joined.scored_rows(steps).drop("others")
+                rows = self.joined.scored_rows(rows, steps)
             sums = sum_over_batches(rows.drop("joined"), self.tasks, summarize)
             sums = sums.reshape(len(steps), -1)
             steps = [step._replace(bias_slope=summed[-1]) for step, summed in zip(steps, sums)]
@@ -274,54 +395,82 @@ class _Trainer:
                 weights.record(step, summed[1:])
             measures = np.array([weights.measure(step) for step in steps])
             if self.joined:
-                measures += self.joined.record(steps, _with_pulls(rows, "joined", problems, trials))
+                pulled = _with_pulls(rows, ["joined"], problems, trials)
+                measures += self.joined.record(steps, pulled)
         finally:
             trials.destroy()
+        # Most of the tolerance is left for what the faint weights fall short of their best.
+        share = 0.25 if self.has_faint_terms else 1.0
         for search, summed, measured in zip(searches, sums, measures):
-            search.observe(summed[0], measured, self.options.tolerance)
+            search.observe(summed[0], measured, share)
+
+    def _round(
+        self, rows: DataFrame, weights: WeightSlice, searches: list[_Search], faint: FaintWeights
+    ) -> DataFrame:
+        """Take the best step down the faint weights' gradient, and return the rows after it."""
+        problems, points = _trials(weights, searches)
+        trials = self.spark.sparkContext.broadcast(points)
+
+        def summarize(batch: pa.RecordBatch) -> np.ndarray:
+            sparse = SparseRows(batch)
+            pairs = zip(problems, trials.value)
+            return np.ravel([each.shifted_losses(sparse, trial, _STRIDES) for each, trial in pairs])
+
+        try:
+            if self.joined:
+                rows = self.joined.scored_rows(rows, [search.step() for search in searches])
+            pulled = _with_pulls(rows, ["block", "others"], problems, trials)
+            distances = faint.aim(pulled, [problem.number for problem in problems])
+            rows = faint.with_shifts(rows)
+            losses = sum_over_batches(rows.drop("others", "joined"), self.tasks, summarize)
+        finally:
+            trials.destroy()
+        losses, squares = losses.reshape(len(searches), -1), faint.squares_after(_STRIDES[:, None])
+        chosen = [*map(_Search.choose_stride, searches, distances, losses, squares.T)]
+        return faint.move(rows.drop("offsets"), _STRIDES[chosen])
+
+    def _singletons(self, weights: WeightSlice, searches: list[_Search]) -> DataFrame:
+        """Rows of (term, weights) for the terms of a single text."""
+        rows, (problems, points) = self.rows, _trials(weights, searches)
+        if self.joined:
+            rows = self.joined.scored_rows(rows, [search.step() for search in searches])
+        pulled = _with_pulls(rows, ["others"], problems, self.spark.sparkContext.broadcast(points))
+        scaled = F.transform("pulls", lambda pull: pull * F.col("value"))
+        return pulled.select("pulls", F.inline("others")).select("term", scaled)
 
     def _solutions(
-        self, weights: WeightSlice, searches: list[_Search], list_singletons: bool
+        self, weights: WeightSlice, searches: list[_Search], others: DataFrame | None
     ) -> tuple[DataFrame, list[float]]:
-        steps = [search.step() for search in searches]
-        problems, points = _trials(weights, searches)
+        _, points = _trials(weights, searches)
         learned = as_lists([point[:-1] for point in points])
         table = pa.table({"term": self.frequent["term"], "weights": learned})
         table = self.spark.createDataFrame(table)
         if self.joined:
-            table = table.union(self.joined.trial(steps))
-        if list_singletons:
-            rows, broadcast = self.rows, self.spark.sparkContext.broadcast
-            if self.joined:
-                rows = self.joined.scored_rows(steps)
-                entries = F.transform("others", lambda entry: entry.dropFields("slot"))
-                own = F.array_except(entries, F.coalesce("joined", F.array()))
-                rows = rows.withColumn("others", own)
-            pulled = _with_pulls(rows, "others", problems, broadcast(points))
-            scaled = F.transform("pulls", lambda pull: pull * F.col("value"))
-            table = table.union(pulled.select("pulls", F.inline("others")).select("term", scaled))
+            table = table.union(self.joined.trial([search.step() for search in searches]))
+        if others is not None:
+            table = table.union(others)
         return materialize(table, "weights"), [float(point[-1]) for point in points]
 
 
 def _trials(weights: WeightSlice, searches: list[_Search]) -> tuple[list[Problem], list]:
-    """The problems, renumbered, and for each its frequent weights and bias for uncentred rows."""
+    """The problems of a pass, and for each its frequent weights and bias for uncentred rows."""
     points = [weights.trial(search.step()) for search in searches]
     for search, point in zip(searches, points):
         point[-1] -= search.step().mixture @ search.centres
-    return [replace(search.problem, number=n) for n, search in enumerate(searches)], points
+    return [replace(search.problem, step_no=n) for n, search in enumerate(searches)], points
 
 
 def _with_pulls(
-    rows: DataFrame, entries: str, problems: list[Problem], points: Broadcast
+    rows: DataFrame, kept: list[str], problems: list[Problem], points: Broadcast
 ) -> DataFrame:
-    """Each row's column `entries` with its `pulls`, one for each of the `_trials`."""
+    """Each row's `kept` columns with its `pulls`, one for each of the `_trials`."""
 
     def add_pulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sparse = SparseRows(batch)
             pairs = zip(problems, points.value)
             pulls = as_lists([problem.pulls(sparse, point) for problem, point in pairs])
-            yield batch.select([entries]).append_column("pulls", pulls)
+            yield batch.select(kept).append_column("pulls", pulls)
 
     pulls = F.lit(None).cast("array<double>").alias("pulls")
-    return rows.mapInArrow(add_pulls, rows.select(entries, pulls).schema)
+    return rows.mapInArrow(add_pulls, rows.select(*kept, pulls).schema)

@@ -35,13 +35,17 @@ class SparseRows:
 
     A row has its `class_no`, `fold` and `stiffness`, and the `slots` and `values` of terms whose
     weights are broadcast. If other weights are joined, `offsets` has their part of its scores.
+    `faint_scores` and `shifts` are those of `FaintWeights`, if that is in use.
     """
 
     def __init__(self, batch: pa.RecordBatch):
         self.classes = batch["class_no"].to_numpy()
         self.folds = batch["fold"].to_numpy()
         self.stiffness = batch["stiffness"].to_numpy()
-        self.offsets = as_matrix(batch["offsets"]) if "offsets" in batch.column_names else None
+        self.offsets, self.faint_scores, self.shifts = (
+            as_matrix(batch[name]) if name in batch.column_names else None
+            for name in ("offsets", "faint_scores", "shifts")
+        )
         self._slots = batch["slots"].flatten().to_numpy().astype(np.intp)
         self._values = batch["values"].flatten().to_numpy()
         self._lengths = batch["slots"].value_lengths().to_numpy()
@@ -69,6 +73,7 @@ class Problem:
         examples: the number of rows to train on.
         held_out: the fold whose rows do not count, if there is one.
         number: its place among the problems that are solved together.
+        step_no: its place among those of them that take part in a pass.
     """
 
     class_no: int
@@ -78,6 +83,7 @@ class Problem:
     alpha: float
     held_out: int | None = None
     number: int = 0
+    step_no: int = 0
 
     def loss_and_gradient(self, rows: SparseRows, point: np.ndarray) -> np.ndarray:
         """The batch's part of the mean loss, followed by the gradient of that."""
@@ -95,8 +101,17 @@ class Problem:
         reach = shares / self.alpha
         return signs * reach * best_strain(margins, rows.stiffness * reach)
 
+    def shifted_losses(self, rows: SparseRows, point: np.ndarray, strides: np.ndarray) -> list:
+        """The batch's part of the mean loss after each of these shares of the rows' `shifts`."""
+        signs, shares = self._signs_and_shares(rows)
+        margins = signs * (rows.scores(point) + self._offsets(rows))
+        shifts = signs * rows.shifts[:, self.step_no]
+        shifted = (margins + stride * shifts for stride in strides)
+        return [(shares * loss_at(each, best_strain(each))).sum() for each in shifted]
+
     def _offsets(self, rows: SparseRows) -> np.ndarray | float:
-        return 0.0 if rows.offsets is None else rows.offsets[:, self.number]
+        joined = 0.0 if rows.offsets is None else rows.offsets[:, self.step_no]
+        return joined if rows.faint_scores is None else joined + rows.faint_scores[:, self.number]
 
     def _signs_and_shares(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         own = rows.classes == self.class_no

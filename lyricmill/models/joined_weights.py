@@ -35,7 +35,7 @@ class JoinedWeights:
     """
 
     def __init__(self, terms: DataFrame, rows: DataFrame, buckets: int, scratch: Scratch):
-        self._terms, self._buckets = terms, buckets
+        self._terms, self._buckets, self._scratch = terms, buckets, scratch
         self._superseded: list[Scratch] = []
         postings = rows.select("id", F.inline("others")).join(terms, "term", "left_semi")
         self._postings = self._store(postings, "term", scratch)
@@ -45,7 +45,11 @@ class JoinedWeights:
         taken = F.coalesce(squared_values("joined"), F.lit(0.0))
         rows = rows.join(per_row, "id", "left")
         rows = rows.withColumn("stiffness", F.greatest(F.col("stiffness") - taken, F.lit(0.0)))
-        self.rows = self._store(rows, "id", scratch)
+        self.rows = self.bucketed(rows)
+
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        """Training rows, stored so that `scored_rows` need not shuffle them."""
+        return self._store(rows, "id", self._scratch)
 
     def start(self, problems: int) -> None:
         """Set all weights of so many problems to zero."""
@@ -62,13 +66,13 @@ class JoinedWeights:
 
         return self._state.mapInArrow(mix, "term string, weights array<double>")
 
-    def scored_rows(self, steps: Sequence[Step]) -> DataFrame:
+    def scored_rows(self, rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
         """The rows with `offsets`: for each step, what these terms add to their score."""
         weighted = self._postings.join(self.trial(steps).hint("merge"), "term")
         offsets = weighted.groupBy("id").agg(weighted_sums("weights", len(steps)).alias("offsets"))
-        self._superseded.append(Scratch(self.rows.sparkSession, "offsets"))
+        self._superseded.append(Scratch(rows.sparkSession, "offsets"))
         offsets = self._store(offsets, "id", self._superseded[-1]).hint("merge")
-        scored = self.rows.join(offsets, "id", "left")
+        scored = rows.join(offsets, "id", "left")
         return scored.withColumn("offsets", _or_zeros("offsets", len(steps)))
 
     def record(self, steps: Sequence[Step], pulled: DataFrame) -> np.ndarray:

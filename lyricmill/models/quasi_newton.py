@@ -79,17 +79,17 @@ class VectorFreeDescent:
 
     The caller stores `2 * SLOTS` vectors: a point in each slot, and then each slot's preconditioned
     gradient. Every trial is a `mixture` of those, so their inner products are all that is needed
-    here. The start is the point in slot 0.
+    here. The start is the point in the given slot.
 
     Attributes:
         slot: where the caller is to store the trial and its gradient.
     """
 
-    def __init__(self) -> None:
-        self.slot = 0
+    def __init__(self, slot: int = 0) -> None:
+        self.slot = slot
         self._products = np.zeros((2 * SLOTS, 2 * SLOTS))
         self._units = np.eye(2 * SLOTS)
-        self._descent = Descent(self._units[0], np.copy, lambda a, b: a @ self._products @ b)
+        self._descent = Descent(self._units[slot], np.copy, lambda a, b: a @ self._products @ b)
 
     @property
     def mixture(self) -> np.ndarray:

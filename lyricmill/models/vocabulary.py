@@ -131,7 +131,8 @@ class TrainingTexts:
             statistics: any of "occurrences" (the term's total count), "mass" and "square_mass"
                 (the sums of its weights in the unit vectors, and of their squares). A `TrainingSet`
                 also offers "class_docs" and "class_mass". These map only the classes that saw the
-                term to its texts and its mass there.
+                term to its texts and its mass there. Its "balanced_mass" is the "square_mass" that
+                results if classes below the mean size are weighted up to it.
             tallies: further aggregates over the rows that hold a term. They cannot be combined
                 with statistics by class.
         """
@@ -142,7 +143,7 @@ class TrainingTexts:
             postings = self.rows.select("*", F.inline(self._terms(counted=True)))
         else:
             postings = self._weighted_postings(COUNTS)
-        amounts = {"doc_count": "1", **{n: (_SUMS | _SUMS_BY_CLASS)[n] for n in sorted(wanted)}}
+        amounts = {"doc_count": "1", **{n: self._amounts()[n] for n in sorted(wanted)}}
         sums = [F.sum(F.expr(amount)).alias(name) for name, amount in amounts.items()]
         if wanted & _SUMS_BY_CLASS.keys():
             postings = postings.groupBy("term", "class_no").agg(*sums)
@@ -150,6 +151,9 @@ class TrainingTexts:
         table = materialize(postings.groupBy("term").agg(*sums, *tallies), "terms")
         return Vocabulary(table, self.settings.max_words, self.max_docs)
 
+    def _amounts(self) -> dict[str, str]:
+        return _SUMS | _SUMS_BY_CLASS
+
     def _terms(self, counted: bool) -> Column:
         return terms_of(self.rows, self.settings.max_words, counted)
 
@@ -183,6 +187,11 @@ class TrainingSet(TrainingTexts):
         place = F.array_position(labels, F.col(label)) - 1
         super().__init__(examples.withColumn("class_no", place.cast("int")), key, settings)
 
+    def _amounts(self) -> dict[str, str]:
+        factors = (max(self.size / (len(self.classes) * size), 1) for size in self.class_sizes)
+        factors = sql_array(f"{factor}D" for factor in factors)
+        return super()._amounts() | {"balanced_mass": f"weight * weight * {factors}[class_no]"}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
