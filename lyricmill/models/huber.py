@@ -388,7 +388,8 @@ class _Trainer:
         try:
             if self.joined:
                 rows = self.joined.scored_rows(rows, steps)
-            sums = sum_over_batches(rows.drop("joined"), self.tasks, summarize)
+            length = sum(map(len, points))
+            sums = sum_over_batches(rows.drop("joined"), self.tasks, summarize, length)
             sums = sums.reshape(len(steps), -1)
             steps = [step._replace(bias_slope=summed[-1]) for step, summed in zip(steps, sums)]
             for step, summed in zip(steps, sums):

@@ -11,16 +11,26 @@ from pyspark.sql import DataFrame
 
 # The number of partial sums that meet in one place.
 FAN_IN = 16
+# Partial sums with more numbers than this between them are added up before they are fetched.
+FETCHED_VALUES = 2**17
+
+_PIECE_VALUES = 2**14
 
 
 def sum_over_batches(
-    rows: DataFrame, partitions: int, summarize: Callable[[pa.RecordBatch], np.ndarray]
+    rows: DataFrame,
+    partitions: int,
+    summarize: Callable[[pa.RecordBatch], np.ndarray],
+    length: int = 0,
 ) -> np.ndarray:
     """Add up `summarize` over all Arrow batches of a non-empty table, in `partitions` tasks.
 
     Each task sends one vector. Many of them are added in a tree on the executors, so that no
-    process receives more than a few.
+    process receives more than a few. Vectors of a large `length`, which may be an estimate, are
+    added in pieces by many tasks, and this process receives the total alone.
     """
+    if partitions > 1 and partitions * length > FETCHED_VALUES:
+        return _sum_in_pieces(rows.coalesce(partitions), summarize)
     partial_sums = _sum_partitions(rows.coalesce(partitions), summarize)
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
@@ -39,5 +49,23 @@ def _sum_partitions(
     return rows.mapInArrow(add_up, "vector binary")
 
 
+def _sum_in_pieces(
+    rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(summarize(batch) for batch in batches if batch.num_rows)
+        if isinstance(total, np.ndarray):
+            for first in range(0, len(total), _PIECE_VALUES):
+                piece = total[first : first + _PIECE_VALUES]
+                yield pa.record_batch({"first": [first], "vector": [piece.tobytes()]})
+
+    def add_up(pieces: pa.Table) -> pa.Table:
+        return pa.table({"first": pieces["first"][:1], "vector": [_add_vectors(pieces).tobytes()]})
+
+    pieces = rows.mapInArrow(cut, "first bigint, vector binary")
+    totals = pieces.groupBy("first").applyInArrow(add_up, pieces.schema).toArrow().sort_by("first")
+    return np.concatenate([np.frombuffer(piece.as_buffer()) for piece in totals["vector"]])
+
+
 def _add_vectors(partial_sums: pa.RecordBatch | pa.Table) -> np.ndarray:
     return sum(np.frombuffer(vector.as_buffer()) for vector in partial_sums["vector"])

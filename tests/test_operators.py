@@ -149,6 +149,20 @@ def test_vectors_are_summed_through_a_tree(spark, monkeypatch):
     assert list(vector_sums.sum_over_batches(rows, 12, moments)) == [800, sum(range(200, 1000))]
 
 
+def test_of_long_vectors_only_the_total_is_fetched(spark, monkeypatch):
+    rows = spark.range(0, 1000, numPartitions=6).filter("id >= 200")
+    ramp, fetched, fetch = np.arange(50_000.0), [], type(rows).toArrow
+
+    def recorded(table):
+        fetched.append(fetch(table))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", recorded)
+    total = vector_sums.sum_over_batches(rows, 6, lambda batch: len(batch) * ramp, len(ramp))
+    np.testing.assert_array_equal(total, 800 * ramp)
+    assert sum(table.nbytes for table in fetched) < 1.1 * ramp.nbytes
+
+
 def test_the_parts_of_a_long_roster_make_up_one_line(spark):
     artists = sorted(["", " x", "é", *(f"artist {number}" for number in range(20))])
     names = frame(spark, [("rock", artist) for artist in artists], "genre string, artist string")
