@@ -13,7 +13,8 @@ from lyricmill.models.classifier import Classifiers
 from lyricmill.models.huber import ModifiedHuber
 from lyricmill.models.inspection import list_weights
 from lyricmill.models.joined_weights import JoinedWeights
-from lyricmill.plans import classifiers, terms
+from lyricmill.plans import classifiers, experiments, terms
+from lyricmill.sources.tables import read_table
 from tests.awkward import GROUPS, feature_row
 from tests.dense_models import cross_validate, fit_dense, training_records
 from tests.support import Warehouse, tuples
@@ -95,3 +96,26 @@ def test_training_starts_over_if_too_many_terms_were_taken_as_faint(
     model = fit(spark, songs, faint_share=100, tolerance=0.001)
     assert attempts.call_count == 2
     assert_near_minimum(list_weights(model, "linear"), dense, ALPHA)
+
+
+def longest_sum(monkeypatch) -> list[int]:
+    """A list that comes to hold the length of the longest vector that training fetches."""
+    longest, add_up = [0], huber.sum_over_batches
+
+    def measured(*arguments) -> np.ndarray:
+        total = add_up(*arguments)
+        longest[0] = max(longest[0], len(total))
+        return total
+
+    monkeypatch.setattr(huber, "sum_over_batches", measured)
+    return longest
+
+
+def test_ids_that_repeat_across_genres_train_without_fetching_rare_terms(spark, songs, monkeypatch):
+    longest = longest_sum(monkeypatch)
+    features = read_table(spark, songs.path, "song_features")
+    renumbered = "row_number() OVER (PARTITION BY genre ORDER BY row_id) AS row_id"
+    features = features.selectExpr(renumbered, *features.columns[1:])
+    votes = experiments.train_and_vote(features, {"linear": ModifiedHuber(ALPHA)})
+    assert (votes.count(), votes.dropna().count()) == (400, 100)
+    assert 0 < longest[0] < SMALL_BUDGET
