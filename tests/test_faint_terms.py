@@ -119,3 +119,13 @@ def test_ids_that_repeat_across_genres_train_without_fetching_rare_terms(spark,
     votes = experiments.train_and_vote(features, {"linear": ModifiedHuber(ALPHA)})
     assert (votes.count(), votes.dropna().count()) == (400, 100)
     assert 0 < longest[0] < SMALL_BUDGET
+
+
+def test_predictions_need_no_join_in_every_pass(spark, songs, dense, monkeypatch):
+    joins = watch(monkeypatch, JoinedWeights, "record")
+    model = fit(spark, songs, broadcast_weights=SMALL_BUDGET)
+    assert not joins.called
+    tested = classifiers._held_out(spark, songs.path)
+    exact = dense.linear([text for _, text in tuples(tested)], ALPHA)
+    predicted = [label for _, label, _ in tuples(model.vote(tested))]
+    assert np.mean(np.equal(predicted, exact)) >= 0.9
