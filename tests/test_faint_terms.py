@@ -129,3 +129,11 @@ def test_predictions_need_no_join_in_every_pass(spark, songs, dense, monkeypatch
     exact = dense.linear([text for _, text in tuples(tested)], ALPHA)
     predicted = [label for _, label, _ in tuples(model.vote(tested))]
     assert np.mean(np.equal(predicted, exact)) >= 0.9
+
+
+def test_every_term_is_trained_without_a_join_in_every_pass(spark, songs, dense, monkeypatch):
+    joins = watch(monkeypatch, JoinedWeights, "record")
+    listing = list_weights(fit(spark, songs, broadcast_weights=SMALL_BUDGET), "linear")
+    assert not joins.called
+    assert_near_minimum(listing, dense, ALPHA)
+    assert {term for _, term, weight in tuples(listing) if weight} == {*dense.terms, "<bias>"}
