@@ -137,3 +137,15 @@ def test_every_term_is_trained_without_a_join_in_every_pass(spark, songs, dense,
     assert not joins.called
     assert_near_minimum(listing, dense, ALPHA)
     assert {term for _, term, weight in tuples(listing) if weight} == {*dense.terms, "<bias>"}
+
+
+def test_the_ensemble_needs_no_join_in_every_pass(spark, songs, dense, monkeypatch):
+    joins = watch(monkeypatch, JoinedWeights, "record")
+    linear = {"linear": ModifiedHuber(ALPHA, broadcast_weights=SMALL_BUDGET)}
+    training = terms.read_training_set(spark, songs.path)
+    models = Classifiers.fit(training, classifiers.ensemble() | linear)
+    assert not joins.called
+    tested = classifiers._held_out(spark, songs.path)
+    votes = models.vote(tested).toArrow().sort_by("row_id").to_pydict()
+    for name in ("multinomial", "bernoulli"):
+        assert votes[name] == getattr(dense, name)([text for _, text in tuples(tested)])
