@@ -13,7 +13,8 @@ from lyricmill.models.classifier import Classifiers
 from lyricmill.models.huber import ModifiedHuber
 from lyricmill.models.inspection import list_weights
 from lyricmill.models.joined_weights import JoinedWeights
-from lyricmill.plans import classifiers, experiments, terms
+from lyricmill.plans import classifiers, ensembles, experiments, terms
+from lyricmill.sources.outputs import Output
 from lyricmill.sources.tables import read_table
 from tests.awkward import GROUPS, feature_row
 from tests.dense_models import cross_validate, fit_dense, training_records
@@ -149,3 +150,13 @@ def test_the_ensemble_needs_no_join_in_every_pass(spark, songs, dense, monkeypat
     votes = models.vote(tested).toArrow().sort_by("row_id").to_pydict()
     for name in ("multinomial", "bernoulli"):
         assert votes[name] == getattr(dense, name)([text for _, text in tuples(tested)])
+
+
+def test_a_stored_ensemble_has_the_weights_that_were_never_fetched(
+    spark, songs, tmp_path, monkeypatch
+):
+    longest = longest_sum(monkeypatch)
+    ensembles.store_ensemble(spark, songs.path, str(tmp_path), alphas={"linear": ALPHA})
+    stored = Classifiers.load(Output(spark, str(tmp_path)) / "ensemble").weights.rows
+    assert stored.filter("linear IS NULL").isEmpty()
+    assert 0 < longest[0] < SMALL_BUDGET < stored.count()
