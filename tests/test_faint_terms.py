@@ -160,3 +160,11 @@ def test_a_stored_ensemble_has_the_weights_that_were_never_fetched(
     stored = Classifiers.load(Output(spark, str(tmp_path)) / "ensemble").weights.rows
     assert stored.filter("linear IS NULL").isEmpty()
     assert 0 < longest[0] < SMALL_BUDGET < stored.count()
+
+
+def test_a_training_run_fetches_no_sums_of_rare_terms(spark, songs, monkeypatch):
+    longest = longest_sum(monkeypatch)
+    votes = experiments.train_and_evaluate(spark, songs.path, alphas={"linear": ALPHA})
+    tested = votes.filter("is_training = 0").collect()
+    assert np.mean([row.linear == row.group_no for row in tested]) > 0.5
+    assert 0 < longest[0] < SMALL_BUDGET
