@@ -32,7 +32,6 @@ from lyricmill.sources.outputs import Output
 THRESHOLD = 0.5
 
 _HASH_BITS = 24
-_SCREEN_BITS = 20
 _SLICE = 2**14
 _LARGEST_COUNT = 2**16 - 1
 _BLOCK_BYTES = 2**16
@@ -230,7 +229,8 @@ def _score_blocks(
     **ngrams,
 ) -> Iterator[pa.RecordBatch]:
     for block, rows, features in _features(batches, **ngrams):
-        values = ratios[features] / _norms(rows, ratios[features], block.num_rows)[rows]
+        values = ratios[features]
+        values /= _norms(rows, values, block.num_rows)[rows]
         margins = np.bincount(rows, values * weights[features], block.num_rows) + bias
         yield pa.record_batch({"doc_id": block["doc_id"], "score": _sigmoid(margins)})
 
@@ -299,44 +299,70 @@ def _features(
     batches: Iterator[pa.RecordBatch], ngram_sizes: list[int], hashes: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Each block of texts, with the distinct pairs of a row and a place in `hashes`."""
-    hashes = np.append(hashes, 2**_HASH_BITS)
-    screen = np.zeros(2**_SCREEN_BITS, bool)
-    screen[hashes[:-1] >> (_HASH_BITS - _SCREEN_BITS)] = True
+    in_use = _HashSet(hashes)
     for block in sized_blocks(batches, "text", _BLOCK_BYTES):
-        rows, found = _distinct_ngrams(block["text"], ngram_sizes, screen)
-        features = np.searchsorted(hashes, found)
-        in_use = hashes[features] == found
-        yield block, rows[in_use], features[in_use]
+        rows, found = _distinct_ngrams(block["text"], ngram_sizes, in_use)
+        yield block, rows, in_use.places(found)
+
+
+class _HashSet:
+    """A bit for every possible hash, so that a lookup costs the same however many are set."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._words = np.zeros(2**_HASH_BITS // 32, np.uint32)
+        np.bitwise_or.at(self._words, hashes >> 5, (1 << (31 - hashes % 32)).astype(np.uint32))
+        self._ends = np.cumsum(np.bitwise_count(self._words), dtype=np.int32)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each of these unsigned 32-bit hashes is in the set."""
+        return self._bits_from(hashes).view(np.int32) < 0
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """For each of these unsigned 32-bit hashes, how many in the set are smaller."""
+        places = self._ends.take(hashes >> 5) - np.bitwise_count(self._bits_from(hashes))
+        return places.astype(np.intp)
+
+    def _bits_from(self, hashes: np.ndarray) -> np.ndarray:
+        return self._words.take(hashes >> 5) << (hashes & 31)
 
 
 def _distinct_ngrams(
-    texts: pa.Array, sizes: list[int], screen: np.ndarray | None = None
+    texts: pa.Array, sizes: list[int], among: _HashSet | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a row and the hash of an n-gram in its lower-cased, padded text.
 
     Args:
-        screen: tells by a hash's leading bits whether it can be of interest.
+        among: the only hashes of interest.
     """
     padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
     joined = bytes_of(padded)[0].tobytes().decode()
     characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(padded).to_numpy())
-    pairs = np.empty(0, np.int64)
+    # A pair is one integer, and narrow integers sort much faster.
+    kind = np.uint32 if len(texts) <= 2 ** (32 - _HASH_BITS) else np.uint64
+    owners = np.arange(len(texts), dtype=kind) << _HASH_BITS
+    owners = np.repeat(owners, pc.utf8_length(padded).to_numpy())
+    pairs = np.empty(0, kind)
     for first in range(0, len(characters), 2 * _BLOCK_BYTES):
         stretch = slice(first, first + 2 * _BLOCK_BYTES + max(sizes) - 1)
         some, rows = characters[stretch], owners[stretch]
         found, state = [pairs], np.zeros(len(some) + 1, np.uint32)
         for size in range(1, max(sizes) + 1):
-            state = (state[:-1] ^ (state[:-1] >> 15) ^ some[size - 1 :]) * _MULTIPLIER
+            state = state[:-1]
+            state ^= state >> 15
+            state ^= some[size - 1 :]
+            state *= _MULTIPLIER
             if size in sizes:
-                wanted = rows[: len(state)] == rows[size - 1 :]
-                if screen is not None:
-                    wanted &= screen.take(state >> (32 - _SCREEN_BITS))
-                at = np.flatnonzero(wanted)
-                found.append(rows[at].astype(np.int64) << _HASH_BITS | state[at] >> 32 - _HASH_BITS)
-        pairs = np.sort(np.concatenate(found))
-        pairs = pairs[begins_run(pairs)]
-    return pairs >> _HASH_BITS, pairs & (2**_HASH_BITS - 1)
+                hashes, starts = state >> (32 - _HASH_BITS), rows[: len(state)]
+                wanted = starts == rows[size - 1 :]
+                if among is None:
+                    found.append((starts | hashes)[wanted])
+                else:
+                    found.append((starts | hashes).compress(wanted & among.holds(hashes)))
+        pairs = np.concatenate(found)
+        pairs.sort()
+        pairs = pairs.compress(begins_run(pairs))
+    hashes = (pairs & (2**_HASH_BITS - 1)).astype(np.uint32, copy=False)
+    return (pairs >> _HASH_BITS).astype(np.intp), hashes
 
 
 def _g_statistic(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:

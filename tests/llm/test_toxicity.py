@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -110,3 +112,24 @@ def test_ngrams_neither_cross_texts_nor_get_lost_between_stretches(monkeypatch):
     for number, text in enumerate(f" {text.lower()} " for text in texts):
         grams = {text[at : at + size] for size in (2, 5) for at in range(len(text) - size + 1)}
         assert list(rows).count(number) == len(grams)
+
+
+@pytest.mark.parametrize("count", [1, 256, 257])
+def test_only_the_ngrams_in_use_are_sorted_and_numbered(monkeypatch, count):
+    texts = pa.array([prose(8, n) for n in range(count)])
+    pairs = [
+        (row, found)
+        for row in range(count)
+        for found in toxicity._distinct_ngrams(texts[row : row + 1], [8])[1].tolist()
+    ]
+    # Every n-gram has a neighbouring hash in use, but only about a tenth are in use themselves.
+    hashes = sorted({found ^ bool(found % 10) for _, found in pairs} | {0, 2**24 - 1})
+    places = {found: place for place, found in enumerate(hashes)}
+    expected = [(row, places[found]) for row, found in pairs if found in places]
+
+    runs = Mock(wraps=toxicity.begins_run)
+    monkeypatch.setattr(toxicity, "begins_run", runs)
+    batches = [pa.record_batch({"text": texts})]
+    ((_, rows, features),) = toxicity._features(batches, [8], np.array(hashes))
+    assert list(zip(rows, features)) == expected
+    assert len(runs.call_args.args[0]) <= 2 * len(expected)
