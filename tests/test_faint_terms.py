@@ -147,9 +147,10 @@ def test_the_ensemble_needs_no_join_in_every_pass(spark, songs, dense, monkeypat
     models = Classifiers.fit(training, classifiers.ensemble() | linear)
     assert not joins.called
     tested = classifiers._held_out(spark, songs.path)
-    votes = models.vote(tested).toArrow().sort_by("row_id").to_pydict()
+    votes, texts = models.vote(tested).toArrow(), [text for _, text in tuples(tested)]
     for name in ("multinomial", "bernoulli"):
-        assert votes[name] == getattr(dense, name)([text for _, text in tuples(tested)])
+        predicted = [label for _, label in tuples(votes.select(["row_id", name]))]
+        assert predicted == getattr(dense, name)(texts)
 
 
 def test_a_stored_ensemble_has_the_weights_that_were_never_fetched(
