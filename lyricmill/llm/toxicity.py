@@ -10,6 +10,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyricmill.llm.blocks import begins_run, bytes_of, releasing_memory, sized_blocks
+from lyricmill.llm.blocks import begins_run, bytes_of, offsets_of, releasing_memory, sized_blocks
 from lyricmill.llm.documents import document_texts, without_documents
 from lyricmill.llm.exact_dedup import text_digest
 from lyricmill.llm.packed_numbers import pack, unpack
@@ -40,8 +41,18 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Added to a text's squared norm, so that a few weak features are not blown up to full length.
 _NORM_FLOOR = 25.0
 _MOST_STEPS = 400
+# From so many texts plus non-zero features on, the regression takes the steps of `_even_descent`.
+_MANY_VALUES = 2**22
+# Every text has the bias, so the loss curves it far more than a weight. This affects only speed.
+_BIAS_STRIDE = 0.05
 
-_FEATURE_BLOCKS = "size bigint, toxic binary, norms binary, lengths binary, gaps binary"
+# A stored block ends after so many values. It is read in stretches that fit a core's cache.
+_BLOCK_VALUES = 2**19
+_STRETCH_VALUES = 2**15
+
+_FEATURE_BLOCKS = (
+    "size bigint, toxic binary, norms binary, gaps binary, lengths binary, rows binary"
+)
 
 
 @dataclass(frozen=True)
@@ -145,23 +156,32 @@ class ToxicityTrainer:
         describe = partial(_feature_blocks, ratios=np.array(model.ratios), **model._ngrams())
         with Scratch(examples.sparkSession, "features") as scratch:
             blocks = scratch.materialize(examples.mapInArrow(describe, _FEATURE_BLOCKS))
-            if blocks.agg(F.sum("size")).first()[0] > self.max_fit_values:
-                return self._regress(model, partial(_sum_on_executors, blocks))
+            values = blocks.agg(F.sum("size")).first()[0]
+            if values > self.max_fit_values:
+                return self._regress(model, values, partial(_sum_on_executors, blocks))
             gathered = blocks.toArrow()
-            return self._regress(model, lambda summarize, given: summarize(gathered, given))
+            return self._regress(model, values, lambda summarize, given: summarize(gathered, given))
 
-    def _regress(self, model: ToxicityModel, add_up: Callable[..., np.ndarray]) -> ToxicityModel:
+    def _regress(
+        self, model: ToxicityModel, values: int, add_up: Callable[..., np.ndarray]
+    ) -> ToxicityModel:
         """Minimise the penalised loss. `add_up` sums a function over all feature blocks."""
         size, ratios = len(model.hashes), np.append(model.ratios, 1.0)
-        curvature = add_up(_squares, size) * ratios**2 / 4 + 1
         start = np.append(np.zeros(size), model.bias)
 
-        descent = Descent(start, lambda vector: vector / np.sqrt(curvature))
-        for _ in range(_MOST_STEPS):
-            moved = descent.trial - start
-            sums = add_up(_slope_and_loss, descent.trial * ratios)
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            sums, moved = add_up(_slope_and_loss, point * ratios), point - start
             restraint = self.penalty * moved
-            descent.observe(sums[-1] + dot(restraint, moved) / 2, sums[:-1] * ratios + restraint)
+            return sums[-1] + dot(restraint, moved) / 2, sums[:-1] * ratios + restraint
+
+        observed = objective(start)
+        if values >= _MANY_VALUES:
+            descent = _even_descent(start, *observed)
+        else:
+            curvature = add_up(_squares, size) * ratios**2 / 4 + 1
+            descent = Descent(start, lambda vector: vector / np.sqrt(curvature))
+        for step in range(_MOST_STEPS):
+            descent.observe(*(objective(descent.trial) if step else observed))
             # By strong convexity, this bounds the distance from the minimum by a thousandth.
             if dot(descent.gradient, descent.gradient) <= 2e-3 * self.penalty * descent.value:
                 break
@@ -175,6 +195,18 @@ def drop_toxic(
     return without_documents(documents, model.score(documents).filter(F.col("score") >= threshold))
 
 
+def _even_descent(start: np.ndarray, value: float, gradient: np.ndarray) -> Descent:
+    """A descent that scales all weights alike, given the objective at its start.
+
+    Most texts of a large corpus are soon classified beyond doubt and stop curving the loss. The
+    penalty, which is the same for all weights, then dominates, and scaling them by their frequency
+    only costs passes. The first step goes to the vertex of a parabola that falls to zero.
+    """
+    scales = np.append(np.ones(len(start) - 1), _BIAS_STRIDE)
+    scales *= 2 * value / max(dot(gradient, scales * gradient), value)
+    return Descent(start, lambda vector: vector * scales)
+
+
 def _distinct_examples(texts: DataFrame, marks: DataFrame) -> DataFrame:
     """The first document of each text and label. Digests are grouped in place of the texts."""
     copies = texts.join(marks, "doc_id").groupBy(text_digest(F.col("text")), "toxic")
@@ -239,16 +271,68 @@ def _score_blocks(
 def _feature_blocks(
     batches: Iterator[pa.RecordBatch], ratios: np.ndarray, **ngrams
 ) -> Iterator[pa.RecordBatch]:
-    """One row of `_FEATURE_BLOCKS` per block of texts, with its features packed by their gaps."""
+    """One row of `_FEATURE_BLOCKS` per block of texts."""
+    held, texts, values = [], 0, 0
     for block, rows, features in _features(batches, **ngrams):
-        row = {
-            "size": block.num_rows + len(features),
-            "toxic": block["toxic"].to_numpy().astype(float).tobytes(),
-            "norms": _norms(rows, ratios[features], block.num_rows).tobytes(),
-            "lengths": np.bincount(rows, minlength=block.num_rows).astype(np.int32).tobytes(),
-            "gaps": pack(np.diff(features, prepend=0).astype(np.int32)),
-        }
-        yield pa.RecordBatch.from_pylist([row])
+        toxic, norms = block["toxic"].to_numpy(), _norms(rows, ratios[features], block.num_rows)
+        held.append((toxic, norms, rows.astype(np.uint32) + texts, features.astype(np.uint32)))
+        texts, values = texts + block.num_rows, values + len(features)
+        if texts + values >= _BLOCK_VALUES:
+            yield _packed_by_feature(*map(np.concatenate, zip(*held)))
+            held, texts, values = [], 0, 0
+    if held:
+        yield _packed_by_feature(*map(np.concatenate, zip(*held)))
+
+
+def _packed_by_feature(
+    toxic: np.ndarray, norms: np.ndarray, rows: np.ndarray, features: np.ndarray
+) -> pa.RecordBatch:
+    """The distinct features by their gaps, the number of texts that hold each, and those texts."""
+    row_kind = np.min_scalar_type(len(toxic) - 1)
+    row_bits = 8 * row_kind.itemsize
+    pairs = features.astype(np.uint32 if _HASH_BITS + row_bits <= 32 else np.uint64)
+    pairs <<= row_bits
+    pairs |= rows
+    pairs.sort()
+    features = pairs >> row_bits
+    firsts = np.flatnonzero(begins_run(features))
+    row = {
+        "size": len(toxic) + len(pairs),
+        "toxic": toxic.astype(float).tobytes(),
+        "norms": norms.tobytes(),
+        "gaps": pack(np.diff(features[firsts], prepend=0).astype(np.int32)),
+        "lengths": pack(np.diff(firsts, append=len(pairs)).astype(np.int32)),
+        "rows": pack(pairs.astype(row_kind)),
+    }
+    return pa.RecordBatch.from_pylist([row])
+
+
+class _FeatureBlock:
+    """A row of `_FEATURE_BLOCKS`. It visits a weight once, however many of its texts need it."""
+
+    def __init__(self, row: dict):
+        self.toxic, self.norms = np.frombuffer(row["toxic"]), np.frombuffer(row["norms"])
+        features = np.cumsum(unpack(row["gaps"], np.int32), dtype=np.intp)
+        lengths = unpack(row["lengths"], np.int32)
+        rows = unpack(row["rows"], np.min_scalar_type(len(self.toxic) - 1))
+        firsts = offsets_of(lengths)
+        cuts = np.searchsorted(firsts, np.arange(0, firsts[-1], _STRETCH_VALUES))
+        self._stretches = [
+            (features[a:b], lengths[a:b], firsts[a:b] - firsts[a], rows[firsts[a] : firsts[b]])
+            for a, b in pairwise(np.unique([*cuts, len(features)]))
+        ]
+
+    def sum_by_text(self, effects: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the effects of its features."""
+        sums = np.zeros(len(self.toxic))
+        for features, lengths, _, rows in self._stretches:
+            sums += np.bincount(rows, np.repeat(effects.take(features), lengths), len(sums))
+        return sums
+
+    def add_by_feature(self, amounts: np.ndarray, sums: np.ndarray) -> None:
+        """Add each text's amount to the sums of its features."""
+        for features, _, firsts, rows in self._stretches:
+            np.add.at(sums, features, np.add.reduceat(amounts.take(rows), firsts))
 
 
 def _sum_on_executors(
@@ -265,33 +349,23 @@ def _sum_on_executors(
         shared.destroy()
 
 
-def _unpacked(blocks: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per feature block its texts' labels, norms and numbers of features, and those features."""
-    for row in blocks.to_pylist():
-        features = np.cumsum(unpack(row["gaps"], np.int32), dtype=np.intp)
-        lengths = np.frombuffer(row["lengths"], np.int32)
-        yield np.frombuffer(row["toxic"]), np.frombuffer(row["norms"]), lengths, features
-
-
 def _squares(blocks: pa.RecordBatch | pa.Table, size: int) -> np.ndarray:
     """Per n-gram the summed inverse squared norms of its texts, and then the number of texts."""
     sums = np.zeros(size + 1)
-    for toxic, norms, lengths, features in _unpacked(blocks):
-        np.add.at(sums, features, np.repeat(norms**-2, lengths))
-        sums[-1] += len(toxic)
+    for block in map(_FeatureBlock, blocks.to_pylist()):
+        block.add_by_feature(block.norms**-2, sums)
+        sums[-1] += len(block.toxic)
     return sums
 
 
 def _slope_and_loss(blocks: pa.RecordBatch | pa.Table, effects: np.ndarray) -> np.ndarray:
     """The loss's gradient by `effects` (weights times ratios, and the bias), and then the loss."""
     sums = np.zeros(len(effects) + 1)
-    for toxic, norms, lengths, features in _unpacked(blocks):
-        margins, filled = np.full(len(toxic), effects[-1]), lengths > 0
-        firsts = (np.cumsum(lengths) - lengths)[filled]
-        margins[filled] += np.add.reduceat(effects.take(features), firsts) / norms[filled]
-        errors = _sigmoid(margins) - toxic
-        np.add.at(sums, features, np.repeat(errors / norms, lengths))
-        sums[-2:] += errors.sum(), np.sum(np.logaddexp(0, margins) - toxic * margins)
+    for block in map(_FeatureBlock, blocks.to_pylist()):
+        margins = block.sum_by_text(effects) / block.norms + effects[-1]
+        errors = _sigmoid(margins) - block.toxic
+        block.add_by_feature(errors / block.norms, sums)
+        sums[-2:] += errors.sum(), np.sum(np.logaddexp(0, margins) - block.toxic * margins)
     return sums
 
 

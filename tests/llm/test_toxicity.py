@@ -133,3 +133,46 @@ def test_only_the_ngrams_in_use_are_sorted_and_numbered(monkeypatch, count):
     ((_, rows, features),) = toxicity._features(batches, [8], np.array(hashes))
     assert list(zip(rows, features)) == expected
     assert len(runs.call_args.args[0]) <= 2 * len(expected)
+
+
+@pytest.mark.parametrize("count", [1, 256, 257, 900])
+def test_stored_blocks_name_a_feature_once_and_give_the_exact_gradient(monkeypatch, count):
+    monkeypatch.setattr(toxicity, "_BLOCK_BYTES", 500)
+    monkeypatch.setattr(toxicity, "_BLOCK_VALUES", 9000)
+    monkeypatch.setattr(toxicity, "_STRETCH_VALUES", 50)
+    texts = pa.array([prose(8, n) if n % 5 else "" for n in range(count)])
+    hashes = np.unique(toxicity._distinct_ngrams(pa.array([prose(500, 1)]), [3])[1])[::2]
+    ratios, effects = np.random.default_rng(0).normal(size=(2, len(hashes) + 1))
+    marks, present = np.arange(count) % 2, np.zeros((count, len(hashes)))
+    for row in range(count):
+        present[row] = np.isin(hashes, toxicity._distinct_ngrams(texts[row : row + 1], [3])[1])
+    scaled = present / np.sqrt(present @ ratios[:-1] ** 2 + toxicity._NORM_FLOOR)[:, None]
+    margins = scaled @ effects[:-1] + effects[-1]
+    errors = 1 / (1 + np.exp(-margins)) - marks
+    loss = np.sum(np.log1p(np.exp(margins)) - marks * margins)
+
+    batches = [pa.record_batch({"text": texts, "toxic": marks})]
+    stored = toxicity._feature_blocks(batches, ratios, ngram_sizes=[3], hashes=hashes.astype(int))
+    blocks = pa.Table.from_batches(stored)
+    for gaps in blocks["gaps"].to_pylist():
+        assert (toxicity.unpack(gaps, np.int32)[1:] > 0).all()
+    expected = [*(errors @ scaled), errors.sum(), loss]
+    assert toxicity._slope_and_loss(blocks, effects) == pytest.approx(expected)
+
+
+def test_a_large_corpus_reaches_the_same_minimum_in_fewer_passes(spark, monkeypatch):
+    reached = []
+    for many_values in (math.inf, 0):
+        passes = Mock(wraps=toxicity._slope_and_loss)
+        with monkeypatch.context() as patched:
+            patched.setattr(toxicity, "_MANY_VALUES", many_values)
+            patched.setattr(toxicity, "_slope_and_loss", passes)
+            model = fit_with(spark, [prose(150, 500 + n) + " you numbskull" for n in range(60)])
+        blocks, start = passes.call_args_list[0].args
+        point = np.append(model.weights, model.bias)
+        loss = toxicity._slope_and_loss(blocks, point * np.append(model.ratios, 1))[-1]
+        penalty = ToxicityTrainer.penalty * np.sum((point - start) ** 2) / 2
+        reached.append((passes.call_count, loss + penalty))
+    (slow, minimum), (quick, value) = reached
+    assert value == pytest.approx(minimum, rel=1e-3)
+    assert quick < 0.7 * slow
