@@ -27,16 +27,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyricmill.functions.dictionary import look_up
 from lyricmill.models.classifier import Scorer
 from lyricmill.models.faint_weights import FaintWeights
 from lyricmill.models.huber_loss import Problem, SparseRows, as_lists
-from lyricmill.models.joined_weights import JoinedWeights, squared_values
+from lyricmill.models.joined_weights import JoinedWeights
 from lyricmill.models.quasi_newton import SLOTS, VectorFreeDescent
+from lyricmill.models.row_encoding import encode_rows
 from lyricmill.models.term_table import TermTable, measure_bands
 from lyricmill.models.vocabulary import TrainingSet, Vocabulary, sql_array
 from lyricmill.models.weight_slices import Step, WeightSlice
-from lyricmill.operators.columns import with_computed
 from lyricmill.operators.vector_sums import sum_over_batches
 from lyricmill.scratch import Scratch, materialize
 from lyricmill.session import task_slots
@@ -330,37 +329,14 @@ class _Trainer:
 
     def _encode(self, training: TrainingSet) -> DataFrame:
         """Split each unit vector into numbered frequent terms and named `others`."""
-        numbers = pa.array(np.arange(len(self.frequent), dtype=np.int32))
-        slots = self.spark.sparkContext.broadcast(
-            pa.table({"word": self.frequent["term"], "value": numbers})
-        )
-        vectors = with_computed(training.vectors(), "counts", F.col("counts"))
-        entries = F.zip_with(
-            "counts",
-            look_up(F.col("counts.term"), slots, "array<int>"),
-            lambda count, slot: F.struct(
-                count["term"].alias("term"),
-                slot.alias("slot"),
-                (count["occurrences"] / F.col("length")).alias("value"),
-            ),
-        )
-        split = vectors.withColumn("entries", entries).select(
+        encoded = encode_rows(
+            training,
+            self.frequent["term"].combine_chunks(),
             F.pmod(F.xxhash64(*training.key), F.lit(self.blocks)).cast("int").alias("block"),
             "class_no",
-            "fold" if "fold" in vectors.columns else F.lit(0).alias("fold"),
-            F.filter("entries", lambda entry: entry["slot"].isNotNull()).alias("frequent"),
-            F.filter("entries", lambda entry: entry["slot"].isNull()).alias("others"),
-        )
-        return split.select(
-            F.monotonically_increasing_id().alias("id"),
-            "block",
-            "class_no",
-            "fold",
-            F.col("frequent.slot").alias("slots"),
-            F.col("frequent.value").alias("values"),
-            "others",
-            squared_values("others").alias("stiffness"),
+            "fold" if "fold" in training.rows.columns else F.lit(0).alias("fold"),
         )
+        return encoded.select(F.monotonically_increasing_id().alias("id"), "*")
 
     def _starting_weights(self, problems: Sequence[Problem]) -> WeightSlice:
         """The frequent terms without weight, and last the bias that is best then."""
