@@ -3,13 +3,14 @@
 In a large corpus nearly all terms are faint. The objective is almost a round bowl in them, so one
 step down its gradient gets almost to the bottom, and they need not take part in every pass.
 
-Rows are grouped into blocks of bounded size, and a term's numbers travel once per block that holds
-it. They travel in single precision, which only turns the direction of a step by a hair.
+Rows are stored in blocks of bounded size, a bucket each, so a round need not shuffle them. A term's
+numbers travel once per block that holds it. They travel in single precision, which only turns the
+direction of a step by a hair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
@@ -22,6 +23,7 @@ from lyricmill.models.huber_loss import as_lists, as_matrix
 from lyricmill.models.vocabulary import sql_array
 from lyricmill.operators.vector_sums import sum_over_batches
 from lyricmill.scratch import Scratch
+from lyricmill.sources.buckets import BucketLayout
 
 _SUMS = "term string, sums array<float>, doc_count bigint"
 
@@ -38,15 +40,22 @@ class FaintWeights:
         self._weights: DataFrame | None = None
         self.squares = np.zeros(problems)
 
-    def aim(self, pulled: DataFrame, numbers: list[int]) -> np.ndarray:
+    def aim(
+        self, rows: DataFrame, pulls: Callable[[pa.RecordBatch], list], numbers: list[int]
+    ) -> np.ndarray:
         """Find the way to the weights that the rows pull for; return its squared lengths.
 
         Args:
-            pulled: rows of (block, others, pulls), where `others` holds their faint terms.
+            rows: the training rows with their `block`, and their faint terms as `others`.
+            pulls: gives the pulls of a batch of those rows, as a vector for each problem.
             numbers: the problems that the pulls are for. Only these take part in the next `move`.
         """
+
+        def sum_block(block: pa.Table) -> pa.Table:
+            return _sum_block(block, np.hstack([*map(pulls, block.to_batches())]))
+
         self._numbers = numbers
-        sums = pulled.groupBy("block").applyInArrow(_sum_block, f"{_SUMS}, block int")
+        sums = rows.groupBy("block").applyInArrow(sum_block, f"{_SUMS}, block int")
         by_term = sums.withColumn("part", F.pmod(F.xxhash64("term"), F.lit(self._blocks)))
         totals = by_term.groupBy("part").applyInArrow(_sum_terms, f"{_SUMS}, blocks array<int>")
         if self._weights is None:
@@ -71,7 +80,7 @@ class FaintWeights:
         ways = self._ways.select(F.explode("blocks").alias("block"), "term", "way")
         schema = rows.withColumn("shifts", F.lit(None).cast("array<double>")).schema
         blocks = rows.groupBy("block").cogroup(ways.groupBy("block"))
-        return self._scratch.materialize(blocks.applyInArrow(add_shifts, schema))
+        return store_blocks(blocks.applyInArrow(add_shifts, schema), self._blocks, self._scratch)
 
     def squares_after(self, strides: np.ndarray) -> np.ndarray:
         """What `squares` would be after going these shares of the way."""
@@ -99,9 +108,13 @@ class FaintWeights:
         return F.expr(sql_array(elements))
 
 
-def _sum_block(rows: pa.Table) -> pa.Table:
+def store_blocks(rows: DataFrame, blocks: int, scratch: Scratch) -> DataFrame:
+    """Store rows that are partitioned by `block`, so that grouping by it needs no shuffle."""
+    return BucketLayout.of(rows, "block", blocks).store(rows, scratch.path(), in_place=True)
+
+
+def _sum_block(rows: pa.Table, pulls: np.ndarray) -> pa.Table:
     owners, terms, values = _entries(rows)
-    pulls = as_matrix(rows["pulls"].combine_chunks()).T.copy()
     sums = _sums_by_term(terms, (pull[owners] * values for pull in pulls))
     return sums.append_column("block", pa.repeat(rows["block"][0], len(sums)))
 

@@ -19,16 +19,17 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lyricmill.models.classifier import Scorer
-from lyricmill.models.faint_weights import FaintWeights
+from lyricmill.models.faint_weights import FaintWeights, store_blocks
 from lyricmill.models.huber_loss import Problem, SparseRows, as_lists
 from lyricmill.models.joined_weights import JoinedWeights
 from lyricmill.models.quasi_newton import SLOTS, VectorFreeDescent
@@ -39,6 +40,7 @@ from lyricmill.models.weight_slices import Step, WeightSlice
 from lyricmill.operators.vector_sums import sum_over_batches
 from lyricmill.scratch import Scratch, materialize
 from lyricmill.session import task_slots
+from lyricmill.sources.buckets import bucket_label
 
 logger = logging.getLogger(__name__)
 
@@ -255,7 +257,7 @@ class _Trainer:
         self.tasks = max(for_speed, math.ceil(entries / _ENTRIES_PER_TASK))
         per_block = min(_ENTRIES_PER_BLOCK, _WORK_PER_BLOCK / width)
         self.blocks = max(self.tasks, math.ceil(entries / per_block))
-        self.rows, self.joined = scratch.materialize(self._encode(training)), None
+        self.rows, self.joined = self._store(training, scratch), None
         rare = terms.filter(F.col("doc_count").between(min_docs, cutoff - 1)).select(*columns)
         if cutoff > min_docs and not rare.isEmpty():
             self.joined = JoinedWeights(rare, self.rows, self.tasks, scratch)
@@ -327,12 +329,20 @@ class _Trainer:
         if self.passes >= self.options.max_passes:
             raise ConvergenceError(f"{len(searches)} models need over {self.passes} passes")
 
-    def _encode(self, training: TrainingSet) -> DataFrame:
+    def _store(self, training: TrainingSet, scratch: Scratch) -> DataFrame:
+        """The encoded rows. If they need blocks, they travel there as texts, which are smaller."""
+        if not self.has_faint_terms:
+            return scratch.materialize(self._encode(training))
+        block = bucket_label(self.spark, self.blocks, *training.key)
+        encoded = self._encode(training.repartitioned(self.blocks, block), block.alias("block"))
+        return store_blocks(encoded, self.blocks, scratch)
+
+    def _encode(self, training: TrainingSet, *carried: Column) -> DataFrame:
         """Split each unit vector into numbered frequent terms and named `others`."""
         encoded = encode_rows(
             training,
             self.frequent["term"].combine_chunks(),
-            F.pmod(F.xxhash64(*training.key), F.lit(self.blocks)).cast("int").alias("block"),
+            *carried,
             "class_no",
             "fold" if "fold" in training.rows.columns else F.lit(0).alias("fold"),
         )
@@ -396,8 +406,8 @@ class _Trainer:
         try:
             if self.joined:
                 rows = self.joined.scored_rows(rows, [search.step() for search in searches])
-            pulled = _with_pulls(rows, ["block", "others"], problems, trials)
-            distances = faint.aim(pulled, [problem.number for problem in problems])
+            pulls = partial(_pulls, problems=problems, points=trials)
+            distances = faint.aim(rows, pulls, [problem.number for problem in problems])
             rows = faint.with_shifts(rows)
             losses = sum_over_batches(rows.drop("others", "joined"), self.tasks, summarize)
         finally:
@@ -437,6 +447,11 @@ def _trials(weights: WeightSlice, searches: list[_Search]) -> tuple[list[Problem
     return [replace(search.problem, step_no=n) for n, search in enumerate(searches)], points
 
 
+def _pulls(batch: pa.RecordBatch, problems: list[Problem], points: Broadcast) -> list[np.ndarray]:
+    sparse = SparseRows(batch)
+    return [problem.pulls(sparse, point) for problem, point in zip(problems, points.value)]
+
+
 def _with_pulls(
     rows: DataFrame, kept: list[str], problems: list[Problem], points: Broadcast
 ) -> DataFrame:
@@ -444,9 +459,7 @@ def _with_pulls(
 
     def add_pulls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sparse = SparseRows(batch)
-            pairs = zip(problems, points.value)
-            pulls = as_lists([problem.pulls(sparse, point) for problem, point in pairs])
+            pulls = as_lists(_pulls(batch, problems, points))
             yield batch.select(kept).append_column("pulls", pulls)
 
     pulls = F.lit(None).cast("array<double>").alias("pulls")

@@ -110,8 +110,7 @@ class JoinedWeights:
     def _store(
         self, rows: DataFrame, key: str, scratch: Scratch, in_place: bool = False
     ) -> DataFrame:
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
-        return BucketLayout(schema, key, self._buckets).store(rows, scratch.path(), in_place)
+        return BucketLayout.of(rows, key, self._buckets).store(rows, scratch.path(), in_place)
 
 
 def weighted_sums(arrays: str, width: int) -> Column:

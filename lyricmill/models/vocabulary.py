@@ -107,6 +107,12 @@ class TrainingTexts:
         variant.common_terms = list(common_terms)
         return variant
 
+    def repartitioned(self, partitions: int, by: Column) -> TrainingTexts:
+        """The same texts, shuffled into so many partitions."""
+        variant = copy.copy(self)
+        variant.rows = self.rows.repartition(partitions, by)
+        return variant
+
     def vectors(self) -> DataFrame:
         """The rows with their vocabulary terms' `counts` and the Euclidean `length` of those.
 

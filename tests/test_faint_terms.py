@@ -8,17 +8,19 @@ from unittest.mock import create_autospec
 import numpy as np
 import pytest
 
-from lyricmill.models import huber, tuning
+from lyricmill.models import faint_weights, huber, tuning
 from lyricmill.models.classifier import Classifiers
 from lyricmill.models.huber import ModifiedHuber
 from lyricmill.models.inspection import list_weights
 from lyricmill.models.joined_weights import JoinedWeights
 from lyricmill.plans import classifiers, ensembles, experiments, terms
+from lyricmill.scratch import Scratch
+from lyricmill.sources.buckets import BucketLayout, bucket_label
 from lyricmill.sources.outputs import Output
 from lyricmill.sources.tables import read_table
 from tests.awkward import GROUPS, feature_row
 from tests.dense_models import cross_validate, fit_dense, training_records
-from tests.support import Warehouse, tuples
+from tests.support import Warehouse, plan_of, tuples
 from tests.test_models import assert_near_minimum
 
 # With this penalty, a few hundred texts behave like tens of thousands do with the default.
@@ -99,6 +101,30 @@ def test_training_starts_over_if_too_many_terms_were_taken_as_faint(
     assert_near_minimum(list_weights(model, "linear"), dense, ALPHA)
 
 
+def test_rounds_shuffle_no_training_rows(spark, songs, dense, monkeypatch):
+    monkeypatch.setattr(huber, "_ENTRIES_PER_BLOCK", 1000)
+    tables = watch(monkeypatch, Scratch, "materialize")
+    shifted = watch(monkeypatch, faint_weights.FaintWeights, "move")
+    bucketed = watch(monkeypatch, BucketLayout, "store")
+    assert_near_minimum(list_weights(fit(spark, songs, tolerance=0.0), "linear"), dense, ALPHA)
+    plans = [plan_of(call.args[1]) for call in tables.call_args_list + bucketed.call_args_list]
+    sums = [plan for plan in plans if "sum_block" in plan]
+    shifts = [plan for plan in plans if "add_shifts" in plan]
+    assert len(sums) == len(shifts) == shifted.call_count > 1
+    assert not any("Exchange hashpartitioning(block" in plan for plan in sums)
+    # The one shuffle is that of the terms' ways.
+    assert all(plan.count("Exchange hashpartitioning(block") == 1 for plan in shifts)
+
+
+def test_every_block_gets_a_bucket_of_its_own(spark):
+    rows = spark.range(7000).withColumn("block", bucket_label(spark, 7, "id"))
+    with Scratch(spark, "blocks") as scratch:
+        stored = faint_weights.store_blocks(rows.repartition(7, "block"), 7, scratch)
+        sizes = tuples(stored.groupBy("block").count().selectExpr("spark_partition_id()", "count"))
+    assert [task for task, _ in sizes] == list(range(7))
+    assert all(850 < size < 1150 for _, size in sizes)
+
+
 def longest_sum(monkeypatch) -> list[int]:
     """A list that comes to hold the length of the longest vector that training fetches."""
     longest, add_up = [0], huber.sum_over_batches
