@@ -97,9 +97,12 @@ class Classifiers:
         table: DataFrame,
         scorers: dict[str, Scorer],
     ) -> Classifiers:
-        """Put classifiers together from term statistics that have a weight column per scorer."""
-        members = {name: F.when(vocabulary.is_member, F.col(name)) for name in scorers}
-        weights = TermTable(table.withColumns(members), vocabulary.table.bands)
+        """Put classifiers together from term statistics that have a weight column per scorer.
+
+        The sums that only training needs are left behind, so they are neither joined nor stored.
+        """
+        members = [F.when(vocabulary.is_member, F.col(name)).alias(name) for name in scorers]
+        weights = TermTable(table.select("term", "doc_count", *members), vocabulary.table.bands)
         label_type = training.label_type.simpleString()
         return cls(training.classes, label_type, vocabulary.max_words, scorers, weights)
 

@@ -195,3 +195,11 @@ def test_a_training_run_fetches_no_sums_of_rare_terms(spark, songs, monkeypatch)
     tested = votes.filter("is_training = 0").collect()
     assert np.mean([row.linear == row.group_no for row in tested]) > 0.5
     assert 0 < longest[0] < SMALL_BUDGET
+
+
+def test_a_stored_model_holds_only_what_scoring_reads(spark, songs, dense, tmp_path):
+    listing = classifiers.huber_linear_fit(spark, songs.path, str(tmp_path), ALPHA)
+    assert_near_minimum(listing, dense, ALPHA)
+    stored = Classifiers.load(Output(spark, str(tmp_path)) / "linear_model")
+    assert stored.weights.rows.columns == ["term", "doc_count", "linear"]
+    assert stored.vote(classifiers._held_out(spark, songs.path)).dropna().count() == 100
