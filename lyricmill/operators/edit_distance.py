suggest_artist_matches: join on halves of names before signatures

Symptom: On 0.05 GB of input, the query wrote 208 MB of shuffle and read 208 MB.
Evidence: Every name was shuffled under about 150 deletion signatures, catalog names twice (164 MB); the search for places to cut took 30 MB, and the catalog was reduced to its artists twice.
Fix: Names first meet on two unedited quarters, with 6 keys per catalog name and 42 per roster name; only those in a crowd of over 128 candidates get signatures. The catalog's artists are computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 434 -> 354 s, shuffle 2.26 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 105 MB; at 6 GB of input CPU 1400 -> 696 s, shuffle 13.88 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.41 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 310 MB; with hot keys, at 1 GB of input CPU 471 -> 330 s, shuffle 2.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 303 -> 105 MB.

@@ -1,9 +1,13 @@
 """Finding each name's nearest candidate within two edits, exactly and without comparing all pairs.
 
-Two such names become equal once at most two characters are cut out of each: where they first differ
-from the left, and where from the right. Every name therefore emits a signature for each way to make
-up to two cuts, and only names that share a signature are compared. A signature holds all of a name
-but the cuts, so a common word or a long common beginning brings no names together.
+Two edits leave two of a candidate's four quarters whole, so a name is compared only with candidates
+of which it holds such a *half*. That takes few keys, but a common word or a long common beginning
+can give a whole crowd of candidates the same half. Names that meet in a crowd get finer keys.
+
+Two near names become equal once at most two characters are cut out of each: where they first differ
+from the left, and where from the right. A name in a crowd therefore emits a *signature* for each
+way to make up to two cuts, and is compared with those that share one. A signature holds all of a
+name but the cuts, so common parts bring no names together.
 
 A long name stays cheap because it can first differ from another only at a *fork*, a place after
 which names with the same beginning, or the same end, go on differently. Candidates that differ only
@@ -14,16 +18,22 @@ kept. A crowd of similar names thus costs a name no more comparisons than there
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lyricmill.functions.arrays import array_literal
 from lyricmill.operators.grouping import top_per_key
 from lyricmill.operators.partitioning import deal_out
 from lyricmill.scratch import materialize
 
 MAX_EDITS = 2
 
+# More candidates than this with one half are a crowd. Comparing a name with fewer is about as much
+# work as making its signatures, and the comparisons are not shuffled.
+_CROWD = 128
+
 # Nearly every place this close to either end is a fork, so these are cut without finding out.
 _MARGIN = 12
 
@@ -52,8 +62,56 @@ def nearest_matches(
 def candidate_pairs(
     names: DataFrame, name: str, candidates: DataFrame, candidate: str, preference: Sequence[Column]
 ) -> DataFrame:
-    """The pairs that `nearest_matches` measures, once for each signature that they share."""
+    """The pairs that `nearest_matches` measures, once for each half or signature they meet on."""
     names, candidates = materialize(names, "names"), materialize(candidates, "candidates")
+    asked = _halves(names, name, changes=[-1, 0, 1])
+    offered = _halves(candidates, candidate, changes=[0])
+    sizes = offered.groupBy("half").count()
+    crowds = materialize(sizes.filter(F.col("count") > _CROWD).select("half"), "crowds")
+
+    def outside_crowds(halves: DataFrame) -> DataFrame:
+        return halves.join(crowds, "half", "left_anti")
+
+    def in_crowds(halves: DataFrame) -> DataFrame:
+        members = halves.join(crowds, "half", "left_semi").drop("half").distinct()
+        return materialize(members, "crowd-members")
+
+    # Halves outnumber names, which the optimizer's size estimate does not know.
+    by_half = outside_crowds(asked).join(outside_crowds(offered).hint("merge"), "half")
+    finer = _signature_pairs(in_crowds(asked), name, in_crowds(offered), candidate, preference)
+    return by_half.drop("half").unionByName(finer)
+
+
+def _halves(names: DataFrame, name: str, changes: Sequence[int]) -> DataFrame:
+    """Hash each name without two quarters, as a `half` of any candidate that it may stem from.
+
+    Args:
+        changes: by how many characters each quarter left out may be longer than the candidate's.
+    """
+    # What lies between the two quarters moves by `shift`. Between neighbours, nothing does.
+    ways = {
+        (first, second, shift if second > first + 1 else 0, shift + change)
+        for first, second in combinations(range(4), 2)
+        for shift, change in product(changes, repeat=2)
+    }
+    way = F.explode(array_literal(sorted(ways), "array<array<int>>"))
+    first, second, shift, growth = (F.col("way")[place] for place in range(4))
+    text, length = F.col(name), F.length(name) - growth
+
+    def start(quarter: Column) -> Column:
+        return (length / 4 * quarter).cast("int")
+
+    before = F.left(text, start(first))
+    between = F.substr(text, start(first + 1) + shift + 1, start(second) - start(first + 1))
+    after = F.right(text, length - start(second + 1))
+    half = F.xxhash64(length, first, second, before, between, after)
+    return deal_out(names, name).withColumn("way", way).select(*names.columns, half.alias("half"))
+
+
+def _signature_pairs(
+    names: DataFrame, name: str, candidates: DataFrame, candidate: str, preference: Sequence[Column]
+) -> DataFrame:
+    """Pair stored names with the preferred candidates for each of their signatures."""
     forks = materialize(_forks(names.select(name).union(candidates.select(candidate))), "forks")
     offered = _signatures(candidates, candidate, forks)
     preferred = top_per_key(offered, ["signature", "first", "second"], preference, 1)

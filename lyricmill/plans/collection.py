@@ -89,6 +89,7 @@ def suggest_artist_matches(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     songs = _current_songs(spark, input_dir).filter(F.col("artist_key") != "")
     known = songs.groupBy(F.col("artist_key").alias("suggestion")).agg(F.count("*").alias("songs"))
+    known = materialize(known, "catalog-artists")
     listed = listed_artists(spark, input_dir).select("artist_key").distinct()
     unknown = listed.join(known, F.col("artist_key") == F.col("suggestion"), "left_anti")
     preference = [F.desc("songs"), F.asc("suggestion")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lyricmill.operators import edit_distance, grouping, joins, ranking, rosters, vector_sums
 from lyricmill.operators.corpus import last_saved
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, shuffled_row_counts, tuples
 
 
 def plain_distance(left: str, right: str) -> int:
@@ -125,6 +125,42 @@ def test_nearest_matches_equal_the_best_of_all_pairs(spark):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("crowd", [0, 2])
+def test_nearest_matches_are_the_same_in_crowds(spark, monkeypatch, no_broadcasts, crowd):
+    monkeypatch.setattr(edit_distance, "_CROWD", crowd)
+    test_nearest_matches_equal_the_best_of_all_pairs(spark)
+
+
+def test_two_edits_are_found_at_any_places_of_any_length(spark):
+    def edited(names: set[str]) -> set[str]:
+        cuts = [(name[:at], name[at:]) for name in names for at in range(len(name) + 1)]
+        return {a + new + b[gone:] for a, b in cuts for new in ("", "𝐀") for gone in (0, 1)}
+
+    known = ["".join(chr(0x100 + 16 * size + at) for at in range(size)) for size in range(14)]
+    names = frame(spark, zip(edited(edited(set(known)))), "a string")
+    others = frame(spark, zip(known), "b string")
+    found = edit_distance.nearest_matches(names, "a", others, "b", [F.asc("b")])
+    expected = [(a, *min((plain_distance(a, b), b) for b in known)) for (a,) in tuples(names)]
+    assert_rows(found.select("a", "distance", "b"), expected)
+
+
+def test_null_names_match_nothing_and_repeated_ones_once(spark):
+    names = frame(spark, zip([None, "", "nova", "nova", "far from all"]), "a string")
+    others = frame(spark, zip([None, "x", "novas", "novas"]), "b string")
+    found = edit_distance.nearest_matches(names, "a", others, "b", [F.asc("b")])
+    assert_rows(found, [("", "x", 1), ("nova", "novas", 1)])
+
+
+def test_names_outside_crowds_are_shuffled_under_few_keys(spark, no_broadcasts):
+    draw, letters = random.Random(7), "abcdefghijklmnop"
+    known = ["".join(draw.choices(letters, k=20)) for _ in range(200)]
+    names = frame(spark, [[misspell(other, 2, letters, draw)] for other in known], "a string")
+    others = frame(spark, zip(known), "b string")
+    found = edit_distance.nearest_matches(names, "a", others, "b", [F.asc("b")])
+    assert len(found.collect()) == len(known)
+    assert 0 < sum(shuffled_row_counts(found)) < 60 * len(known)
+
+
 def test_a_long_common_beginning_brings_no_more_names_together(spark):
     draw = random.Random(6)
     ends = [{"".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(400)} for _ in range(2)]

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from lyricmill import scratch
 from lyricmill.operators import catalog, joins, lyrics, partitioning
 from lyricmill.plans import classifiers, collection, examples, terms
 from lyricmill.plans import lyrics as lyrics_jobs
@@ -82,6 +84,14 @@ def test_reports_that_need_no_text_read_none(spark, sample, job):
     assert schemas and not any("lyric" in schema for schema in schemas)
 
 
+def test_suggestions_scan_the_catalog_once(spark, awkward, monkeypatch):
+    store = Mock(wraps=scratch._stored)
+    monkeypatch.setattr(scratch, "_stored", store)
+    result = collection.suggest_artist_matches(spark, awkward.path)
+    steps = [*(call.args[0] for call in store.call_args_list), result]
+    assert sum("song_catalog" in plan_of(step) for step in steps) == 1
+
+
 def test_the_training_filter_reaches_the_scan(spark, sample):
     plan = plan_of(terms.read_training_set(spark, sample.path).term_weights())
     assert re.search(r"PushedFilters: [^\n]*is_training,1", plan)
