@@ -113,6 +113,12 @@ class TrainingTexts:
         variant.rows = self.rows.repartition(partitions, by)
         return variant
 
+    def tokenized(self) -> TrainingTexts:
+        """The same texts, stored `with_counts`, so that no later pass reads or moves a text."""
+        variant = copy.copy(self)
+        variant.rows = materialize(with_counts(self.rows, self.settings), "examples")
+        return variant
+
     def vectors(self) -> DataFrame:
         """The rows with their vocabulary terms' `counts` and the Euclidean `length` of those.
 
@@ -245,6 +251,22 @@ class Vocabulary:
             (F.count("term") - F.count("doc_count")).cast("int").alias("unseen_count"),
         )
 
+    def training_presence(self, training: TrainingTexts) -> DataFrame:
+        """The `term_presence` of each `tokenized` text that this vocabulary was learned from.
+
+        Every term of such a text is in the vocabulary unless it is too common, so this needs no
+        join. The common terms are fewer than an average text's terms divided by `max_df`.
+        """
+        common = self.statistics.filter(~self.is_member).agg(F.collect_list("term")).scalar()
+        found = training.rows.select(*training.key, F.col(COUNTS)["term"].alias("found"))
+        return found.withColumn("present", F.array_except("found", common)).select(
+            *training.key,
+            F.array_join("present", "|").alias("present_terms"),
+            F.size("present").alias("present_count"),
+            (F.size("found") - F.size("present")).alias("too_common_count"),
+            F.lit(0).alias("unseen_count"),
+        )
+
 
 def count_common_terms(
     texts: DataFrame, max_docs: int, max_words: int, tallies: Sequence[Column] = ()

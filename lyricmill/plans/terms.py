@@ -77,7 +77,14 @@ def term_weights(spark: SparkSession, input_dir: str) -> DataFrame:
 def term_presence(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each song's vocabulary terms, and count its terms that are too common or unseen."""
     texts = read_texts(spark, input_dir, "song_features").select("row_id", TEXT)
-    return read_training_texts(spark, input_dir).count_terms().term_presence(texts, ["row_id"])
+    training = read_training_texts(spark, input_dir)
+    if not texts.groupBy("row_id").count().filter("count > 1").isEmpty():
+        # Rows that share an id are one song, so their terms have to be brought together.
+        return training.count_terms().term_presence(texts, ["row_id"])
+    training = training.tokenized()
+    vocabulary = training.count_terms()
+    others = vocabulary.term_presence(texts.filter(~preparation.is_training_row()), ["row_id"])
+    return others.unionByName(vocabulary.training_presence(training))
 
 
 def read_training_texts(spark: SparkSession, input_dir: str) -> TrainingTexts:

@@ -109,6 +109,35 @@ def test_a_vocabulary_too_large_to_broadcast_changes_nothing(spark, awkward, mon
     awkward.assert_matches(result, sql)
 
 
+@pytest.mark.parametrize(
+    "extra, changed",
+    [
+        ([], {}),
+        ([(1, "la blue", 1)], {1: ("blue|blue|la blue|la blue", 4, 2, 0)}),
+        ([(1, "rain new", 0)], {1: ("blue|la blue|rain", 3, 1, 2)}),
+        ([(None, "blue", 0)], {None: ("blue|la rain|rain", 3, 1, 0)}),
+    ],
+    ids=["unique", "copied", "trained and held out", "null twice"],
+)
+def test_presence_of_odd_texts_and_of_rows_that_share_an_id(spark, tmp_path, extra, changed):
+    songs = [(1, "la blue", 1), (None, "la rain", 1), (2, "LA", 1), (3, "", 1), (4, None, 1)]
+    songs += [(5, "la loud", None), *extra]
+    rows = [
+        feature_row(0, "rock", 2, text, is_training=flag) | {"row_id": row_id}
+        for row_id, text, flag in songs
+    ]
+    expected = {
+        1: ("blue|la blue", 2, 1, 0),
+        None: ("la rain|rain", 2, 1, 0),
+        2: ("", 0, 1, 0),
+        3: ("", 0, 0, 0),
+        4: ("", 0, 0, 0),
+        5: ("", 0, 1, 2),
+    }
+    presence = terms.term_presence(spark, Warehouse.create(tmp_path, song_features=rows).path)
+    assert_rows(presence, [(row_id, *rest) for row_id, rest in (expected | changed).items()])
+
+
 def test_the_loss_has_its_three_pieces():
     margins = np.array([2.0, 1.0, 0.0, -1.0, -2.0, 0.3, -7.5])
     np.testing.assert_allclose(loss_at(margins, best_strain(margins)), huber_loss(margins))

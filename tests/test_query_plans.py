@@ -98,6 +98,18 @@ def test_the_training_filter_reaches_the_scan(spark, sample):
     assert "Exchange" not in plan and plan.count("sort_array") == 1
 
 
+def test_presence_does_not_shuffle_the_terms_of_each_training_song(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    trained = [feature_row(n, "rock", 2, f"la word{n % 4}") for n in range(400)]
+    tested = [feature_row(400, "rock", 2, "la word0 new", is_training=0)]
+    warehouse = Warehouse.create(tmp_path, song_features=trained + tested)
+    presence = terms.term_presence(spark, warehouse.path)
+    rows = sorted(map(tuple, presence.collect()))
+    assert rows[:400] == [(n, f"la word{n % 4}|word{n % 4}", 2, 1, 0) for n in range(400)]
+    assert rows[400:] == [(400, "la word0|word0", 2, 1, 2)]
+    assert max(shuffled_row_counts(presence)) < 20
+
+
 def test_scoring_against_a_large_vocabulary_tokenizes_once(spark, awkward, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 2500)
     predictions = classifiers.multinomial_nb_predict(spark, awkward.path)
