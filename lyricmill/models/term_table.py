term_presence: shuffle texts in place of their terms

Symptom: Once the vocabulary outgrew one broadcast, term_presence shuffled about three times the size of its input.
Evidence: On 120,004 songs it wrote 149 MB and read 200 MB. The term arrays of the non-training songs took 51 MB and were read twice; regrouping the terms by song took another 49 MB.
Fix: Deal those texts out by song before tokenizing and send only the rare terms back to their song's partition, so that the grouping needs no shuffle. The rare-term lookup tokenizes the texts a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 860 -> 736 s, shuffle 3.34 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.95 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 101 -> 115 MB; at 6 GB of input CPU 3188 -> 2545 s, shuffle 17.15 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 5.41 GB, longest task 33 -> 35 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 729 -> 796 s, shuffle 3.34 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.95 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 101 -> 115 MB.

@@ -70,6 +70,7 @@ class TermTable:
         values_per_term: int,
         expand: Callable[[DataFrame], DataFrame] | None = None,
         on: Sequence[str] = ("term",),
+        regrouped: bool = False,
     ) -> DataFrame:
         """Left-join the terms of documents to this table. A document without any gets a null term.
 
@@ -82,8 +83,13 @@ class TermTable:
             found: a document's distinct terms, as strings or as structs that have a `term`.
             values_per_term: how many numbers will be read from each row of this table.
             expand: applied to the documents once they have the column `found`.
+            regrouped: whether the result will be grouped by document. It then comes partitioned
+                for that. The texts are shuffled in place of their terms, which are several times
+                as large, and are tokenized a second time if there are rare terms to look up.
         """
         on, carried = list(on), documents.drop(TEXT, COUNTS).columns
+        if regrouped:
+            documents = deal_out(documents, *carried, regrouped=True)
         tokenized = documents.select(*carried, found.alias("found"))
 
         def postings(rows: DataFrame) -> DataFrame:
@@ -95,12 +101,15 @@ class TermTable:
         if cutoff == 1:
             return postings(tokenized).join(F.broadcast(self.rows), on, "left")
 
-        # Both branches read this one exchange, so the texts are cleaned and tokenized once.
-        all_terms = postings(deal_out(tokenized, *carried))
+        # Both branches read one exchange, so whatever comes before it is computed once.
+        all_terms = postings(tokenized if regrouped else deal_out(tokenized, *carried))
         doc_count, term = F.col("doc_count"), F.col("term")
         frequent = F.broadcast(self.rows.filter(doc_count >= cutoff))
         looked_up = all_terms.join(frequent, on, "left")
         settled = looked_up.filter(doc_count.isNotNull() | term.isNull())
         remaining = all_terms.filter(term.isNotNull()).join(frequent, on, "left_anti")
         rare = self.rows.filter(doc_count < cutoff).hint("merge")
-        return settled.unionByName(remaining.join(rare, on, "left"))
+        joined = remaining.join(rare, on, "left")
+        if regrouped:
+            joined = deal_out(joined, *carried, regrouped=True)
+        return settled.unionByName(joined)

@@ -242,7 +242,8 @@ class Vocabulary:
 
     def term_presence(self, documents: DataFrame, key: Sequence[str]) -> DataFrame:
         """Each document's vocabulary terms, and how many of its others are too common or unseen."""
-        matched = self.table.match(documents.select(*key, TEXT), distinct_terms(self.max_words), 1)
+        texts = documents.select(*key, TEXT)
+        matched = self.table.match(texts, distinct_terms(self.max_words), 1, regrouped=True)
         present = F.collect_list(F.when(self.is_member, F.col("term")))
         return matched.groupBy(*key).agg(
             F.array_join(F.sort_array(present), "|").alias("present_terms"),

@@ -13,12 +13,19 @@ from lyricmill.session import task_slots, working_partitions
 ROW_GROUP_BYTES = 128 * 2**20
 
 
-def deal_out(rows: DataFrame, *key: str) -> DataFrame:
+def deal_out(rows: DataFrame, *key: str, regrouped: bool = False) -> DataFrame:
     """Shuffle rows evenly ahead of a step that multiplies them.
 
     Adaptive execution would merge the partitions, which look small. A fixed number prevents that,
     and hashing the key keeps this shuffle from being taken for an earlier one on the same key.
+
+    Args:
+        regrouped: whether the multiplied rows will be grouped by `key`. They are then dealt by the
+            key itself, so that the grouping needs no shuffle. A task runs both of its phases, and
+            therefore gets half as many rows.
     """
+    if regrouped:
+        return rows.repartition(2 * working_partitions(rows.sparkSession), *key)
     return rows.repartition(working_partitions(rows.sparkSession), F.xxhash64(*key))
 
 

@@ -8,13 +8,14 @@ from unittest.mock import Mock
 import pytest
 
 from lyricmill import scratch
+from lyricmill.models.vocabulary import TrainingTexts
 from lyricmill.operators import catalog, joins, lyrics, partitioning
 from lyricmill.plans import classifiers, collection, examples, terms
 from lyricmill.plans import lyrics as lyrics_jobs
 from lyricmill.plans.rosters import listed_artists
 from lyricmill.sources.tables import read_table
 from tests.awkward import feature_row
-from tests.support import Warehouse, plan_of, session_settings, shuffled_row_counts
+from tests.support import Warehouse, frame, plan_of, session_settings, shuffled_row_counts
 
 
 @pytest.fixture(autouse=True)
@@ -110,6 +111,26 @@ def test_presence_does_not_shuffle_the_terms_of_each_training_song(spark, tmp_pa
     assert max(shuffled_row_counts(presence)) < 20
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1000, 2**20])
+def test_presence_shuffles_texts_in_place_of_their_terms(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    schema = "row_id bigint, cleaned_lyrics string"
+    trained = frame(spark, [(n, f"la word{n % 2} own{n}") for n in range(20)], schema)
+    texts = [(1, "la word0 own2 new"), (2, "word1"), (2, "word1 own1"), (None, "own3 la")]
+    songs = frame(spark, [*texts, (3, None), (4, "")], schema)
+    presence = TrainingTexts(trained).count_terms().term_presence(songs, ["row_id"])
+    assert sorted(map(tuple, presence.collect()), key=str) == [
+        (1, "la word0|own2|word0|word0 own2", 4, 1, 2),
+        (2, "own1|word1|word1|word1 own1", 4, 0, 0),
+        (3, "", 0, 0, 0),
+        (4, "", 0, 0, 0),
+        (None, "own3", 1, 1, 1),
+    ]
+    final_plan = plan_of(presence).partition("Initial Plan")[0]
+    assert ("SortMergeJoin" in final_plan) == (broadcast_bytes == 1000)
+    assert not re.search(r"Exchange .*\n.*(collect_list|array_distinct)", final_plan)
+
+
 def test_scoring_against_a_large_vocabulary_tokenizes_once(spark, awkward, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 2500)
     predictions = classifiers.multinomial_nb_predict(spark, awkward.path)
