suggest_artist_matches: drop unpartnered halves before the join

Symptom: suggest_artist_matches shuffled each unmatched roster name 42 times and each catalog artist 6 times, though few of those rows met a partner.
Evidence: On 170,000 catalog rows, 325,998 rows entered the join on halves. That join and the count of crowded halves made about 8 of the 15.7 MB written.
Fix: Thin out both sides with the library's fixed-size Bloom filter before counting and joining. Every half that has a partner is kept, so the suggestions are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 434 -> 354 s, shuffle 2.26 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 105 MB; at 6 GB of input CPU 1400 -> 696 s, shuffle 13.88 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.41 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 310 MB; with hot keys, at 1 GB of input CPU 471 -> 330 s, shuffle 2.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 303 -> 105 MB.

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lyricmill.functions.arrays import array_literal
 from lyricmill.operators.grouping import top_per_key
+from lyricmill.operators.joins import possible_matches
 from lyricmill.operators.partitioning import deal_out
 from lyricmill.scratch import materialize
 
@@ -66,6 +67,10 @@ def candidate_pairs(
     names, candidates = materialize(names, "names"), materialize(candidates, "candidates")
     asked = _halves(names, name, changes=[-1, 0, 1])
     offered = _halves(candidates, candidate, changes=[0])
+    # Most halves have no partner, and are dropped before any shuffle of names. A half keeps all of
+    # its rows or none, so the crowds that remain are counted in full.
+    asked = materialize(possible_matches(asked, offered.select("half")), "asked-halves")
+    offered = materialize(possible_matches(offered, asked.select("half")), "offered-halves")
     sizes = offered.groupBy("half").count()
     crowds = materialize(sizes.filter(F.col("count") > _CROWD).select("half"), "crowds")
 
@@ -76,7 +81,7 @@ def candidate_pairs(
         members = halves.join(crowds, "half", "left_semi").drop("half").distinct()
         return materialize(members, "crowd-members")
 
-    # Halves outnumber names, which the optimizer's size estimate does not know.
+    # Both sides grow with the input, so neither is broadcast.
     by_half = outside_crowds(asked).join(outside_crowds(offered).hint("merge"), "half")
     finer = _signature_pairs(in_crowds(asked), name, in_crowds(offered), candidate, preference)
     return by_half.drop("half").unionByName(finer)

@@ -161,6 +161,17 @@ def test_names_outside_crowds_are_shuffled_under_few_keys(spark, no_broadcasts):
     assert 0 < sum(shuffled_row_counts(found)) < 60 * len(known)
 
 
+def test_halves_without_a_partner_are_not_shuffled(spark, no_broadcasts):
+    draw = random.Random(8)
+    asked = ["".join(draw.choices("abcdefgh", k=20)) for _ in range(200)]
+    known = ["".join(draw.choices("stuvwxyz", k=20)) for _ in range(200)]
+    names = frame(spark, zip([*asked, None, "", "nova lux", "nova lux"]), "a string")
+    others = frame(spark, zip([*known, None, "x", "nova luxe"]), "b string")
+    found = edit_distance.nearest_matches(names, "a", others, "b", [F.asc("b")])
+    assert sorted(map(tuple, found.collect())) == [("", "x", 1), ("nova lux", "nova luxe", 1)]
+    assert 0 < sum(shuffled_row_counts(found)) < len(asked)
+
+
 def test_a_long_common_beginning_brings_no_more_names_together(spark):
     draw = random.Random(6)
     ends = [{"".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(400)} for _ in range(2)]
